@@ -1,0 +1,14 @@
+"""SQL scripts against the session's own catalog."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def run_script(spark: SparkSession, script: str, **values: str) -> None:
+    """Run statements that each end in a semicolon, stopping at the first that fails.
+
+    ``values`` fill the script's ``:name`` markers; ``IDENTIFIER(:name)`` makes one a table or
+    namespace name. Spark binds them as data, so no value can add or change a statement.
+    """
+    spark.sql(f"BEGIN\n{script}\nEND", args=values)
