@@ -1,0 +1,208 @@
+"""The command line: ``python -m stowage [--warehouse FOLDER] COMMAND ...``."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import sys
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
+from stowage.catalog.scripts import run_script
+from stowage.catalog.table import ExternalFiles
+from stowage.catalog.types import Declared
+from stowage.errors import InvalidOption, StowageError
+from stowage.formats import FORMATS
+from stowage.jobs import exports, streams
+from stowage.jobs.registry import JOBS
+from stowage.session import build_session
+from stowage.sinks.files import export_files
+from stowage.warehouse import Warehouse
+
+WORDS_TABLE = "source.corpus_words"
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and show the first rows of its result. Returns the exit status."""
+    arguments = _parser().parse_args(argv)
+    try:
+        result = arguments.command(arguments)
+        if result is not None:
+            result.show(truncate=60)
+    except StowageError as refusal:
+        print(f"stowage: {refusal}", file=sys.stderr)
+        return 1
+    except AnalysisException as mistake:
+        print(f"stowage: {mistake.getMessage()}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _attach(arguments: Arguments) -> None:
+    """Give existing files a table name, without copying them."""
+    files = ExternalFiles(arguments.path, arguments.format, dict(arguments.file_option))
+    options = dict(arguments.option)
+    _open(arguments).create_external_table(arguments.table, files, arguments.schema, **options)
+
+
+def _read(arguments: Arguments) -> DataFrame | None:
+    """Show or export a table, a view or the result of SQL."""
+    return _deliver(_open(arguments).read(arguments.source, **dict(arguments.option)), arguments)
+
+
+def _write(arguments: Arguments) -> None:
+    """Write a table, a view or the result of SQL to a table."""
+    warehouse = _open(arguments)
+    rows = warehouse.read(arguments.source, views_enabled=True, cache_expiration_time_in_minutes=0)
+    table = warehouse.write(rows, arguments.table, arguments.mode, **dict(arguments.option))
+    print(f"{table.name}: version {table.version}" if table else "Skipped: the table exists")
+
+
+def _tables(arguments: Arguments) -> None:
+    """List the tables of every namespace."""
+    catalog = _open(arguments).catalog
+    for namespace in catalog.namespaces():
+        for table in catalog.tables(namespace):
+            print(f"{namespace}.{table.name.table}\t{table.kind.value}\tversion {table.version}")
+
+
+def _history(arguments: Arguments) -> DataFrame:
+    """Show the latest commits to a table."""
+    return _open(arguments).history(arguments.table).orderBy("version", ascending=False)
+
+
+def _maintain(arguments: Arguments) -> None:
+    """Expire a table's old partitions, if it has an expiration, and compact the others."""
+    warehouse = _open(arguments)
+    if warehouse.table(arguments.table).partition_expiration_ms is not None:
+        warehouse.expire_partitions(arguments.table, arguments.now_ms)
+    warehouse.compact(arguments.table)
+
+
+def _script(arguments: Arguments) -> None:
+    """Run a file of SQL statements on the session's catalog."""
+    script = arguments.file.read_text(encoding="utf-8")
+    run_script(build_session(), script, **dict(arguments.set))
+
+
+def _word_count(arguments: Arguments) -> DataFrame:
+    """Total each word into a new table."""
+    return exports.save_word_counts(_open(arguments), arguments.words, arguments.output_table)
+
+
+def _word_mentions(arguments: Arguments) -> DataFrame:
+    """Export the total mentions of one word as a single CSV file."""
+    words = _open(arguments).read(arguments.words)
+    return exports.export_mentions(words, arguments.word, arguments.output_folder)
+
+
+def _export_decimals(arguments: Arguments) -> DataFrame:
+    """Export a table's 38-digit decimals to CSV."""
+    return exports.export_wide_decimals(_open(arguments), arguments.table, arguments.output_folder)
+
+
+def _stream_json(arguments: Arguments) -> DataFrame:
+    """Append the new JSON files of a landing folder to a table."""
+    return streams.load_json_files(
+        _open(arguments),
+        arguments.source_folder,
+        arguments.dataset,
+        arguments.table,
+        arguments.staging_folder,
+        arguments.schema,
+        arguments.files_per_batch,
+    )
+
+
+def _jobs(arguments: Arguments) -> None:
+    """List the ready-made jobs."""
+    for name, job in JOBS.items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(arguments: Arguments) -> DataFrame | None:
+    """Run a ready-made job on a folder of Parquet tables."""
+    if arguments.job not in JOBS:
+        raise InvalidOption(f"There is no job {arguments.job}; the command 'jobs' lists them")
+    return _deliver(JOBS[arguments.job](build_session(), arguments.data_dir), arguments)
+
+
+def _open(arguments: Arguments) -> Warehouse:
+    if arguments.warehouse is None:
+        raise InvalidOption("This command needs --warehouse FOLDER")
+    return Warehouse(build_session(), arguments.warehouse, arguments.project)
+
+
+def _deliver(rows: DataFrame, arguments: Arguments) -> DataFrame | None:
+    if arguments.output is None:
+        return rows
+    export_files(rows, arguments.output, arguments.format)
+    return None
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _schema(text: str) -> Declared:
+    return json.loads(text) if text.lstrip().startswith("[") else text
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stowage", description="Tables on plain Parquet.")
+    parser.add_argument("--warehouse", metavar="FOLDER", help="the root folder of the tables")
+    parser.add_argument("--project", default="main", help="the project of names that give none")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    schema = {"type": _schema, "help": "DDL text, or a JSON list of field declarations"}
+
+    def add(command: Callable, *positionals: str) -> argparse.ArgumentParser:
+        name, summary = command.__name__.strip("_").replace("_", "-"), command.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        for positional in positionals:
+            subparser.add_argument(positional)
+        return subparser
+
+    attach = add(_attach, "table", "path")
+    attach.add_argument("--schema", **schema)
+    attach.add_argument("--file-option", **pairs, help="an option of Spark's file reader")
+    read = add(_read, "source")
+    write = add(_write, "source", "table")
+    write.add_argument("--mode", default="error", help="append, overwrite, ignore or error")
+    add(_tables)
+    add(_history, "table")
+    add(_maintain, "table").add_argument("--now-ms", type=int, help="the present, in epoch ms")
+    script = add(_script)
+    script.add_argument("file", type=Path)
+    script.add_argument("--set", **pairs, help="the value of a :NAME marker")
+
+    word_count = add(_word_count)
+    word_count.add_argument("output_table", nargs="?", default=exports.WORD_COUNT_TABLE)
+    word_mentions = add(_word_mentions, "output_folder")
+    word_mentions.add_argument("--word", default=exports.MENTIONED_WORD)
+    add(_export_decimals, "table", "output_folder")
+    stream_json = add(_stream_json, "source_folder", "dataset", "table", "staging_folder")
+    stream_json.add_argument("--schema", default=streams.JSON_RECORDS, **schema)
+    stream_json.add_argument("--files-per-batch", type=int)
+    add(_jobs)
+    run = add(_run, "job", "data_dir")
+
+    for subparser in (attach, read, write):
+        subparser.add_argument("--option", **pairs, help="an option such as filter or viewsEnabled")
+    for subparser in (attach, read, run):
+        subparser.add_argument("--format", choices=FORMATS, default="parquet")
+    for subparser in (read, run):
+        subparser.add_argument("--output", metavar="FOLDER", help="export all rows to a new folder")
+    for subparser in (word_count, word_mentions):
+        subparser.add_argument("--words", default=WORDS_TABLE, help="the table of words")
+    return parser

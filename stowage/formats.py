@@ -16,12 +16,16 @@ _MICROSECONDS = {
 }
 
 # In CSV, quotes are doubled as in RFC 4180. A null is an empty field and an empty text is "".
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 WRITE_OPTIONS = {
     "csv": {
-        "escape": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # A line that starts with this character gets quoted, so that no reader drops it.
+        "comment": "\N{BYTE ORDER MARK}",
+        **_DOUBLED_QUOTES,
         **_MICROSECONDS,
     },
     "json": _MICROSECONDS,
@@ -29,7 +33,7 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {
     # Spark reads an empty field as nullValue, and then every nullValue as null. The default would
     # take "" along, so the stand-in uses a code point that Unicode keeps out of real text.
-    "csv": {"escape": '"', "multiLine": "true", "nullValue": "﷐null"},
+    "csv": {"multiLine": "true", "nullValue": "\ufdd0null", **_DOUBLED_QUOTES},
 }
 
 

@@ -42,9 +42,12 @@ class ReadMeter:
 
     def result(self) -> Transfer:
         """The figures of the finished job. Bytes are the stored size of the files it covered."""
+        size = scanned_bytes(self._source)
+        # Spark discards the measurement along with a stage whose output turns out to be empty.
+        if not self._observation._jo.getRow().size():
+            return Transfer(self._source.count(), size, self._source.rdd.getNumPartitions())
         seen = self._observation.get
-        # A task that ran again after its executor was lost reports its rows twice. Only then
-        # is the source counted anew, which for a whole table needs just the file footers.
+        # A task that ran again after its executor was lost reports its rows twice. Then too the
+        # source is counted anew, which for a whole table needs just the file footers.
         repeated = seen["attempts"] > seen["tasks"]
-        rows = self._source.count() if repeated else seen["rows"]
-        return Transfer(rows, scanned_bytes(self._source), seen["tasks"])
+        return Transfer(self._source.count() if repeated else seen["rows"], size, seen["tasks"])

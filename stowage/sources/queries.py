@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,7 +80,7 @@ class KeptResults:
         values = options.named_parameters, options.positional_parameters
         key = repr((query, values, lineage.all_versions(rows)))
         kept_at, result = self._results.get(key, (None, None))
-        if result is None or time.monotonic() - kept_at >= lifetime:
+        if result is None or monotonic() - kept_at >= lifetime:
             result = lineage.tag(materialize(rows), lineage.direct_inputs(rows))
-            self._results[key] = time.monotonic(), result
+            self._results[key] = monotonic(), result
         return result

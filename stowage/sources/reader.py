@@ -13,7 +13,7 @@ from stowage.catalog.registry import Catalog
 from stowage.catalog.table import Kind, Table
 from stowage.catalog.types import as_schema, find_field, with_maps
 from stowage.errors import InvalidOption, NotAllowed, NotFound, SchemaMismatch
-from stowage.functions.nested import conform
+from stowage.functions.nested import conform, top_level
 from stowage.options import ReadOptions
 from stowage.plans import lineage
 from stowage.sources.queries import KeptResults, run_query
@@ -93,7 +93,8 @@ class Reader:
             )
             for table in tables
         ]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return rows.select(*map(top_level, rows.drop(TABLE_SUFFIX).columns), TABLE_SUFFIX)
 
 
 def _require_views(options: ReadOptions, what: str) -> None:
