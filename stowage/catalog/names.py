@@ -17,6 +17,8 @@ _QUERY_WORD = re.compile(r"\b(select|with|from|where|join|union)\b", re.IGNORECA
 
 @dataclass(frozen=True, order=True)
 class TableName:
+    """The full name of a table. A dataset is a namespace of tables, and a project of datasets."""
+
     project: str
     dataset: str
     table: str
@@ -34,6 +36,11 @@ class TableName:
             raise InvalidOption(f"{text!r} names no dataset, and no default dataset is set")
         return cls(parts["project"] or project, dataset, parts["table"])
 
+    @property
+    def is_wildcard(self) -> bool:
+        """Whether this stands for all tables whose names start with what precedes the ``*``."""
+        return self.table.endswith("*")
+
     @property
     def folder(self) -> str:
         """Where the table lives, relative to the warehouse's root."""
@@ -44,17 +51,21 @@ class TableName:
 
 
 def project_folder(project: str) -> str:
-    if not re.match(r"\w", project):
+    if not project[:1].isalnum():
         raise InvalidOption(f"{project!r} is not a project name: start with a letter or digit")
     return quote(project, safe="")
 
 
 def dataset_folder(project: str, dataset: str) -> str:
-    if not re.fullmatch(_DATASET, dataset):
+    if not is_dataset_name(dataset):
         raise InvalidOption(f"{dataset!r} is not a dataset name: use letters, digits and _")
     return f"{project_folder(project)}/{quote(dataset)}"
 
 
+def is_dataset_name(text: str) -> bool:
+    return re.fullmatch(_DATASET, text) is not None
+
+
 def is_query(text: str) -> bool:
     """Whether ``text`` is SQL. A name with spaces and an SQL word in it needs backticks."""
     text = text.strip()

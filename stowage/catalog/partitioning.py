@@ -25,6 +25,7 @@ PARTITION = "_partition"
 #: Pseudo columns of tables that are partitioned by ingestion time.
 PARTITION_TIME = "_PARTITIONTIME"
 PARTITION_DATE = "_PARTITIONDATE"
+PSEUDO_TYPES = {PARTITION_TIME: T.TimestampType(), PARTITION_DATE: T.DateType()}
 
 NULL_PARTITION_ID = "__NULL__"
 NULL_BUCKET = -1

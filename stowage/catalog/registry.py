@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from stowage.catalog.names import TableName, dataset_folder, project_folder
+from stowage.catalog.names import TableName, dataset_folder, is_dataset_name, project_folder
 from stowage.catalog.table import Event, Table
 from stowage.catalog.versions import Versions
 from stowage.errors import AlreadyExists, NotAllowed, NotFound
@@ -80,15 +80,20 @@ class Catalog:
         found = (self.find(name) for name in names if name.table.startswith(prefix))
         return [table for table in found if table is not None]
 
-    def names_ever_used(self) -> list[TableName]:
-        """The names of all tables of the project, dropped ones included."""
-        return [name for ds in self._datasets() for name in self._names_in(self.project, ds)]
+    def names_ever_used(self, project: str | None = None) -> list[TableName]:
+        """The names of all tables of a project, dropped ones included."""
+        project = project or self.project
+        return [name for ds in self._datasets(project) for name in self._names_in(project, ds)]
+
+    def projects(self) -> list[str]:
+        entries = map(unquote, self.storage.names_in(self.root))
+        return [entry for entry in entries if entry[0].isalnum()]
 
     def versions(self, name: TableName) -> Versions:
         return Versions(self.storage, f"{self.root}/{name.folder}/{VERSIONS_FOLDER}")
 
     def namespaces(self) -> list[str]:
-        return [dataset for dataset in self._datasets() if self.has_namespace(dataset)]
+        return [dataset for dataset in self._datasets(self.project) if self.has_namespace(dataset)]
 
     def has_namespace(self, dataset: str) -> bool:
         """A namespace exists once it is created, or while a table lies in it."""
@@ -115,8 +120,8 @@ class Catalog:
             self.drop(table.name)
         self._namespace(dataset).append(lambda _: {"dropped": True})
 
-    def _datasets(self) -> list[str]:
-        return self._subfolders(project_folder(self.project))
+    def _datasets(self, project: str) -> list[str]:
+        return list(filter(is_dataset_name, self._subfolders(project_folder(project))))
 
     def _names_in(self, project: str, dataset: str) -> list[TableName]:
         tables = self._subfolders(dataset_folder(project, dataset))

@@ -18,11 +18,13 @@ from stowage.catalog.partitioning import (
 
 #: The folder-level column that tells the outputs of different writes apart.
 BATCH = "_batch"
-# What Spark calls the folder of a null partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+#: What Spark calls the folder of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Kind(str, Enum):
+    """What a name stands for. Only a TABLE can be written to."""
+
     TABLE = "TABLE"
     SNAPSHOT = "SNAPSHOT"
     EXTERNAL = "EXTERNAL"
@@ -42,16 +44,21 @@ class Batch:
     row_count: int | None
     byte_count: int | None
 
+    @property
+    def is_whole(self) -> bool:
+        return self.row_count is not None
+
     @property
     def data_folders(self) -> list[str]:
-        names = [_NULL_FOLDER if number is None else number for number in self.partitions]
+        """The folders that directly hold the files in use."""
+        names = [NULL_FOLDER if number is None else number for number in self.partitions]
         return [f"{self.folder}/{PARTITION}={name}" for name in names] or [self.folder]
 
     @staticmethod
     def partitions_among(names: Iterable[str]) -> tuple[int | None, ...]:
         """The partitions that the entries of a batch's folder stand for."""
         values = [name.partition("=")[2] for name in names if name.startswith(f"{PARTITION}=")]
-        return tuple(None if value == _NULL_FOLDER else int(value) for value in values)
+        return tuple(None if value == NULL_FOLDER else int(value) for value in values)
 
 
 @dataclass(frozen=True)
@@ -76,10 +83,13 @@ class Event:
     file_count: int = 0
     #: The tables and folders that the rows were read from.
     inputs: tuple[str, ...] = ()
+    job_labels: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Table:
+    """An immutable value; every commit makes a new one."""
+
     name: TableName
     schema: StructType
     kind: Kind = Kind.TABLE

@@ -9,8 +9,8 @@ from stowage.errors import InvalidOption
 
 FORMATS = ("parquet", "orc", "avro", "csv", "json")
 
-# Spark's text formats cut times down to milliseconds unless told otherwise.
-_MICROSECONDS = {
+#: Spark's text formats cut times down to milliseconds unless told otherwise.
+EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -26,9 +26,9 @@ WRITE_OPTIONS = {
         # A line that starts with this character gets quoted, so that no reader drops it.
         "comment": "\N{BYTE ORDER MARK}",
         **_DOUBLED_QUOTES,
-        **_MICROSECONDS,
+        **EXACT_TIMES,
     },
-    "json": _MICROSECONDS,
+    "json": EXACT_TIMES,
 }
 READ_OPTIONS = {
     # Spark reads an empty field as nullValue, and then every nullValue as null. The default would

@@ -6,14 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether the text is one complete JSON value with nothing after it."""
+    pair, marker = _ahead_of_marker(text)
+    return F.get_json_object(pair, "$[1]").eqNullSafe(marker)
+
+
 def parse_document(text: Column) -> Column:
     """JSON text as a variant; null unless the whole text is exactly one valid value."""
-    # Spark stops reading after the first value. Putting the text in a list, ahead of a marker
-    # that it cannot contain, forces the parser to account for all of it.
-    marker = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
-    complete = F.try_variant_get(pair, "$[1]", "string") == marker
-    return F.when(complete, F.variant_get(pair, "$[0]", "variant"))
+    pair, marker = _ahead_of_marker(text)
+    parsed = F.try_parse_json(pair)
+    complete = F.try_variant_get(parsed, "$[1]", "string") == marker
+    return F.when(complete, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def string_at(document: Column, path: str) -> Column:
@@ -33,3 +37,10 @@ def length_at(document: Column, path: str) -> Column:
 
 def _kind_at(document: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+
+
+def _ahead_of_marker(text: Column) -> tuple[Column, Column]:
+    """Spark stops reading after the first value. Putting the text in a list, ahead of a marker
+    that it cannot contain, forces the parser to account for all of it."""
+    marker = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), marker

@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, UserDefinedType
 
+from stowage.functions.nested import computed_once
+from stowage.functions.numeric import whole_quotient
+
 # The tags by which Spark ML's records tell sparse from dense storage.
 _SPARSE, _DENSE = 0, 1
 
@@ -52,23 +55,42 @@ def vector_cells(vector: Column) -> Column:
 def matrix_cells(matrix: Column) -> Column:
     """All elements of a matrix row by row, with zeros where none is stored."""
     parts = F.unwrap_udt(matrix)
+    return F.when(parts["type"] == _DENSE, _dense_cells(parts)).otherwise(_sparse_cells(parts))
+
+
+# A matrix is stored line by line: by rows if it is transposed, else by columns.
+
+
+def _dense_cells(parts: Column) -> Column:
     height, width, values = parts["numRows"], parts["numCols"], parts["values"]
 
-    def cell(number: Column) -> Column:
-        row, column = F.floor(number / width).cast("int"), number % width
-        # A matrix is stored line by line: by rows if it is transposed, else by columns.
-        by_rows = parts["isTransposed"]
-        line, place = F.when(by_rows, row).otherwise(column), F.when(by_rows, column).otherwise(row)
-        first, end = parts["colPtrs"][line], parts["colPtrs"][line + 1]
-        found = F.array_position(F.slice(parts["rowIndices"], first + 1, end - first), place)
-        dense_index = F.when(by_rows, number).otherwise(column * height + row)
-        return (
-            F.when(parts["type"] == _DENSE, values[dense_index])
-            .when(found > 0, values[first + found - 1])
-            .otherwise(0.0)
-        )
-
-    return F.transform(F.array_repeat(F.lit(0), height * width), lambda _, number: cell(number))
+    def cell(_: Column, number: Column) -> Column:
+        return values[number % width * height + whole_quotient(number, width)]
+
+    return F.when(parts["isTransposed"], values).otherwise(F.transform(values, cell))
+
+
+def _sparse_cells(parts: Column) -> Column:
+    width, starts = parts["numCols"], parts["colPtrs"]
+
+    def numbers_in_line(start: Column, line: Column) -> Column:
+        places = F.slice(parts["rowIndices"], start + 1, starts[line + 1] - start)
+        return F.when(
+            parts["isTransposed"], F.transform(places, lambda place: line * width + place)
+        ).otherwise(F.transform(places, lambda place: place * width + line))
+
+    def with_zeros(stored: Column) -> Column:
+        def after_its_gap(cell: Column, position: Column) -> Column:
+            gap = cell["number"] - F.coalesce(F.get(stored, position - 1)["number"] + 1, F.lit(0))
+            return F.array_append(F.array_repeat(F.lit(0.0), gap), cell["value"])
+
+        return F.flatten(F.transform(stored, after_its_gap))
+
+    numbers = F.flatten(F.transform(F.slice(starts, 1, F.size(starts) - 1), numbers_in_line))
+    stored = F.sort_array(F.arrays_zip(numbers.alias("number"), parts["values"].alias("value")))
+    size = parts["numRows"] * width
+    padded = F.concat(computed_once(stored, with_zeros), F.array_repeat(F.lit(0.0), size))
+    return F.slice(padded, 1, size)
 
 
 def _row_matrix(width: Column, **parts: Column) -> Column:

@@ -86,5 +86,9 @@ def entries_to_map(entries: Column) -> Column:
         return F.transform(winners, lambda slot: entries[slot.position])
 
     slots = F.transform(entries, lambda e, i: F.struct(e.key.alias("key"), i.alias("position")))
-    # The one-element list names the sorted slots, so that they are not sorted again per entry.
-    return F.map_from_entries(F.transform(F.array(F.sort_array(slots)), last_of_each_key)[0])
+    return F.map_from_entries(computed_once(F.sort_array(slots), last_of_each_key))
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Inside a lambda, Spark would otherwise compute the value per element."""
+    return F.transform(F.array(value), use)[0]

@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of Parquet tables.
 
-Each job takes the session and that folder, and returns a DataFrame. A job that writes does so in
-a warehouse of its own in shared scratch space. Where plain SQL can state a job's result,
-``sql/<job>.sql`` does so in DuckDB's dialect, and the tests hold the job to it.
+Each job takes the session and that folder, and returns a DataFrame. A job that makes tables puts
+them in the warehouse ``into``, or without one in shared scratch space. Where plain SQL can state a
+job's result, ``sql/<job>.sql`` does so in DuckDB's dialect, and the tests hold the job to it.
 """
 
 from __future__ import annotations

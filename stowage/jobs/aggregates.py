@@ -12,6 +12,7 @@ from stowage.functions.text import matches_whole
 from stowage.jobs.inputs import load
 from stowage.operators.ordering import number_rows
 from stowage.operators.statistics import correlation, describe
+from stowage.session import materialize, small_frame
 
 MEASURES = ("confirmed_cases", "deaths")
 
@@ -54,8 +55,9 @@ def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "bikes": F.count_distinct("bike_number"),
     }
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    totals = per_bike.rollup(*levels).agg(depth, *(m.alias(name) for name, m in measures.items()))
-    return totals.select("depth", *levels, *measures)
+    rollup = _with_empty_group(per_bike, "trips").rollup(*levels)
+    totals = rollup.agg(depth, *(measure.alias(name) for name, measure in measures.items()))
+    return totals.where("trips > 0 OR depth = 0").select("depth", *levels, *measures)
 
 
 def pricing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +72,19 @@ def pricing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     finest = load(spark, data_dir, "lineitem").groupBy(*keys)
     finest = finest.agg(*(measure.alias(name) for name, measure in measures.items()))
     grouped_by = F.lit(["both", "flag", "status", "none"])[F.grouping_id()].alias("grouped_by")
-    cube = finest.cube(*keys).agg(grouped_by, *(F.sum(name).alias(name) for name in measures))
-    return cube.select("grouped_by", *keys, *measures)
+    return (
+        _with_empty_group(finest, "line_count")
+        .cube(*keys)
+        .agg(grouped_by, *(F.sum(name).alias(name) for name in measures))
+        .where("line_count > 0 OR grouped_by = 'none'")
+        .select("grouped_by", *keys, *measures)
+    )
+
+
+def _with_empty_group(totals: DataFrame, count: str) -> DataFrame:
+    """Spark gives no grand total of no rows. A group that counts nothing ensures one."""
+    nothing = small_frame(totals.sparkSession, [(0,)], f"{count} bigint")
+    return totals.unionByName(nothing, allowMissingColumns=True)
 
 
 def county_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +148,7 @@ def county_totals_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     county = ["state_name", "county"]
     reports = load(spark, data_dir, "county_cases").dropna(subset=county)
-    totals = reports.groupBy(*county).agg(*map(_total_or_zero, MEASURES))
+    totals = materialize(reports.groupBy(*county).agg(*map(_total_or_zero, MEASURES)))
     return (
         number_rows(totals, county, "column_no")
         .unpivot(["column_no", *county], list(MEASURES), "measure", "total")

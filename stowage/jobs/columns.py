@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stowage.catalog.types import mark_as, with_descriptions, with_required
 from stowage.functions import documents, linalg
-from stowage.jobs.inputs import load, workspace
+from stowage.jobs.inputs import Target, load, workspace
 
 DESCRIPTIONS = {
     "int_req": "The record's number",
@@ -17,9 +17,9 @@ DESCRIPTIONS = {
 }
 
 
-def copy_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_all_types(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Copy records of every supported type into a described and labelled table."""
-    warehouse = workspace(spark, data_dir, "all_types")
+    warehouse = workspace(spark, data_dir, "all_types", into=into)
     records = warehouse.read("source.all_types", allow_map_type_conversion=False)
     records = mark_as(mark_as(records, "json_f", "JSON"), "tm", "TIME")
     records = with_descriptions(records, DESCRIPTIONS)
@@ -28,9 +28,9 @@ def copy_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("copy", allow_map_type_conversion=False)
 
 
-def map_column_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_column_round_trip(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Read key-value lists as maps, store the maps, and look into them after reading them back."""
-    warehouse = workspace(spark, data_dir, "all_types")
+    warehouse = workspace(spark, data_dir, "all_types", into=into)
     warehouse.write(warehouse.read("source.all_types").select("int_req", "map_field"), "maps")
     stored = F.col("map_field")
     return warehouse.read("maps").select(
@@ -41,9 +41,9 @@ def map_column_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def json_column_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_column_fields(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Store a JSON column and pick typed members out of it, parsing each document once."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     records = load(spark, data_dir, "all_types").select("int_req", "json_f")
     warehouse.write(mark_as(records, "json_f", "JSON"), "documents")
     parsed = documents.parse_document(F.col("json_f")).alias("document")

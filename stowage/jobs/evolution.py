@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.catalog.types import Declared, with_required
 from stowage.errors import RowsRefused, SchemaMismatch
-from stowage.jobs.inputs import load, workspace
+from stowage.jobs.inputs import Target, load, workspace
 from stowage.session import concurrently, small_frame
 
 TYPED_MEMBERS = [
@@ -21,9 +21,9 @@ TYPED_MEMBERS = [
 ]
 
 
-def write_column_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_column_subset(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Append a delivery that has the table's required columns but only some of the others."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     trips, reloads = load(spark, data_dir, "bike_trips"), load(spark, data_dir, "trip_reloads")
     warehouse.create_table("trips", with_required(trips.schema, "trip_id", "loaded_at"))
     partial = reloads.select("loaded_at", "trip_id", "start_date", "duration_sec")
@@ -32,23 +32,27 @@ def write_column_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("trips")
 
 
-def write_field_addition(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_field_addition(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Append revisions that bring two new columns; the first reports read as null in them."""
     cases = load(spark, data_dir, "county_cases")
-    return append_with_new_fields(cases, load(spark, data_dir, "county_revisions"))
+    return append_with_new_fields(cases, load(spark, data_dir, "county_revisions"), into)
 
 
-def append_with_new_fields(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+def append_with_new_fields(
+    stored: DataFrame, delivery: DataFrame, into: Target = None
+) -> DataFrame:
     """Store rows, then append a delivery with more columns or subfields. No row is rewritten."""
-    warehouse = workspace(stored.sparkSession)
+    warehouse = workspace(stored.sparkSession, into=into)
     warehouse.write(stored, "widened")
     warehouse.write(delivery, "widened", "append", allow_field_addition=True)
     return warehouse.read("widened")
 
 
-def write_required_and_relaxed(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_required_and_relaxed(
+    spark: SparkSession, data_dir: str, into: Target = None
+) -> DataFrame:
     """A required name keeps out deliveries with nulls, until a write is allowed to relax it."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     warehouse.create_table("members", "person_id bigint, person_name string NOT NULL")
     persons = load(spark, data_dir, "persons").select("person_id", "person_name")
     attempts = (
@@ -70,9 +74,9 @@ def write_required_and_relaxed(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, states, f"{columns}, row_count bigint, null_names bigint")
 
 
-def write_type_widening(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_type_widening(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Load narrow decimals and textual times into typed columns, setting invalid rows aside."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     members = warehouse.create_table("members", TYPED_MEMBERS)
     accepted, refused = warehouse.screen(load(spark, data_dir, "persons"), "members")
     warehouse.write(refused, "rejected_members")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.jobs.inputs import load, workspace
+from stowage.jobs.inputs import Target, load, workspace
 from stowage.session import scratch_folder
 from stowage.sinks.files import export_files
 from stowage.sources.files import read_files
@@ -23,10 +23,11 @@ def word_count_to_csv(spark: SparkSession, data_dir: str, folder: str | None = N
 
 
 def word_count_to_table(
-    spark: SparkSession, data_dir: str, table: str = WORD_COUNT_TABLE
+    spark: SparkSession, data_dir: str, table: str = WORD_COUNT_TABLE, into: Target = None
 ) -> DataFrame:
     """Total each word over all works into a new table."""
-    return save_word_counts(workspace(spark, data_dir, "corpus_words"), "source.corpus_words", table)
+    warehouse = workspace(spark, data_dir, "corpus_words", into=into)
+    return save_word_counts(warehouse, "source.corpus_words", table)
 
 
 def save_word_counts(warehouse: Warehouse, words: str, table: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking back: earlier states of a table, snapshots, lineage, sizes and job metrics."""
+"""Looking back: earlier states of a table, snapshots, restoring, lineage, sizes and job metrics."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.temporal import instant, utc_date
-from stowage.jobs.inputs import load, load_revised_reports, workspace
-from stowage.operators.sets import count_copies, stack
+from stowage.jobs.inputs import Target, load, load_revised_reports, workspace
+from stowage.operators.sets import stack
 from stowage.plans.metrics import ReadMeter
 from stowage.session import concurrently, small_frame
 
@@ -18,9 +18,9 @@ TRIP_LANDMARKS = """
 """
 
 
-def read_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_as_of(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Daily trip totals as they stood after each of a table's four commits."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     trips, reloads = load(spark, data_dir, "bike_trips"), load(spark, data_dir, "trip_reloads")
     early = F.col("loaded_at") < instant("2024-01-01")
     commits = [
@@ -40,17 +40,42 @@ def read_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def snapshot_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_table_diff(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """The county reports that a revision added or removed, against a snapshot taken before it."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     warehouse.write(load(spark, data_dir, "county_cases"), "cases", partition_field="report_date")
     warehouse.snapshot("cases", "cases_before")
     revisions = load_revised_reports(spark, data_dir)
     warehouse.write(revisions, "cases", "overwrite", partition_overwrite_mode="DYNAMIC")
-    copies = count_copies(
-        snapshot_copies=warehouse.read("cases_before"), current_copies=warehouse.read("cases")
+    return warehouse.changes("cases", since="cases_before").withColumnsRenamed(
+        {"old_copies": "snapshot_copies", "new_copies": "current_copies"}
     )
-    return copies.where(F.col("snapshot_copies") != F.col("current_copies"))
+
+
+def restore_after_overwrite(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
+    """Undo an overwrite that should have been an append, and list what each commit left behind."""
+    warehouse = workspace(spark, into=into)
+    cases, revisions = load(spark, data_dir, "county_cases"), load_revised_reports(spark, data_dir)
+    loaded = warehouse.write(cases, "cases", job_labels={"delivery": "first"})
+    revised = {"job_labels": {"delivery": "revised"}}
+    commits = [
+        loaded,
+        warehouse.write(revisions, "cases", "overwrite", **revised),
+        warehouse.restore("cases", as_of_ms=loaded.commit_time_ms),
+        warehouse.write(revisions, "cases", "append", **revised),
+    ]
+    sizes = [
+        (commit.version, warehouse.count("cases", snapshot_time_millis=commit.commit_time_ms))
+        for commit in commits
+    ]
+    events = warehouse.history("cases").select(
+        "version",
+        "operation",
+        "save_mode",
+        F.col("job_labels")["delivery"].alias("delivery"),
+        F.col("row_count").alias("written_rows"),
+    )
+    return events.join(small_frame(spark, sizes, "version bigint, table_rows bigint"), "version")
 
 
 def lineage_of_writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +92,9 @@ def lineage_of_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_statistics(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """The rows, filtered rows and bytes of three stored tables."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     # Per table: the deliveries that fill it, and the condition to count by.
     tables = {
         "trips": (["bike_trips", "trip_reloads"], "subscriber_type = 'Customer'"),
@@ -88,9 +113,9 @@ def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, concurrently(spark, measure, tables), columns)
 
 
-def read_write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_write_metrics(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """What the job that counts trips per bike read and wrote, measured as it ran."""
-    warehouse = workspace(spark, data_dir, "bike_trips")
+    warehouse = workspace(spark, data_dir, "bike_trips", into=into)
     meter = ReadMeter(warehouse.read("source.bike_trips"))
     per_bike = meter.rows.groupBy("bike_number").agg(F.count("*").alias("trips"))
     written = warehouse.write(per_bike, "bike_usage").event

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowage.catalog.table import ExternalFiles
 from stowage.session import scratch_folder
 from stowage.warehouse import Warehouse
 
+#: A warehouse of the caller's, with a default dataset, for a job whose tables should last.
+Target = Warehouse | None
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -21,9 +25,13 @@ def load_revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "county_revisions").drop("probable_cases", "revision")
 
 
-def workspace(spark: SparkSession, data_dir: str | None = None, *tables: str) -> Warehouse:
-    """A new warehouse in scratch space, whose dataset ``source`` names the given input tables."""
-    warehouse = Warehouse(spark, scratch_folder(spark), dataset="work")
+def workspace(
+    spark: SparkSession, data_dir: str | None = None, *tables: str, into: Target = None
+) -> Warehouse:
+    """``into`` or else a new scratch warehouse, with ``tables`` in its dataset ``source``."""
+    warehouse = into or Warehouse(spark, scratch_folder(spark), dataset="work")
     for table in tables:
-        warehouse.create_external_table(f"source.{table}", table_path(data_dir, table))
+        name, files = f"source.{table}", ExternalFiles(table_path(data_dir, table))
+        if not (warehouse.exists(name) and warehouse.table(name).files == files):
+            warehouse.create_external_table(name, files)
     return warehouse

@@ -91,13 +91,11 @@ def join_semi_anti_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = load(spark, data_dir, "bike_stations").select(
         F.col("station_id").alias("start_station_id")
     )
-    checked = load(spark, data_dir, "trip_reloads").select(
-        "trip_id", "start_station_id", "loaded_at"
-    )
-    columns = checked.columns
+    columns = ["trip_id", "start_station_id", "loaded_at"]
+    checked = delivery = load(spark, data_dir, "trip_reloads").select(*columns)
     for flag, keys in (("is_known", trip_ids), ("has_station", stations)):
         flagged = keys.withColumn(flag, F.lit(True))
-        checked = skew_safe_join(checked, flagged, keys.columns, "left", unique_right=True)
+        checked = skew_safe_join(checked, flagged, keys.columns, "left", {"left": delivery})
     findings = {
         "known": F.col("is_known").isNotNull(),
         "new": F.col("is_known").isNull(),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.linalg import vector_cells
 from stowage.functions.numeric import uniform_draw
-from stowage.jobs.inputs import load, workspace
+from stowage.jobs.inputs import Target, load, workspace
 from stowage.ml import classifier
 from stowage.ml.scaling import with_scaled_vector
 from stowage.operators.annotation import annotate
@@ -22,6 +22,7 @@ POPULAR_SCORE = 10
 HELD_OUT_SHARE = 0.1
 HELD_OUT_SEED = 7
 OPEN_LICENSE = "https://licenses.example/by/2.0/"
+NO_LABELS = "No labels detected"
 
 LabelRule = Callable[[str | None], list[str]]
 
@@ -59,9 +60,9 @@ def _labelled_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     return stories.select("story_id", F.col("body").alias("text"), label.alias("label"))
 
 
-def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_feature_vectors(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Store each question's score and views as a vector scaled to the range 0 to 1."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     questions = load(spark, data_dir, "questions")
     scaled = with_scaled_vector(questions, ["score", "view_count"], "features")
     warehouse.write(scaled.select("question_id", "features"), "question_features")
@@ -71,12 +72,12 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def county_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_dummies(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """The county reports with their text columns as sparse indicator variables.
 
     The numbers and names of the indicators are delivered in the table ``indicators``.
     """
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     reports = load(spark, data_dir, "county_cases")
     texts = ["county", "state_name", "county_code"]
     warehouse.write(list_indicators(reports, texts), "indicators")
@@ -105,7 +106,7 @@ def confident_labels(least_score: float = 0.9) -> LabelRule:
         except (TypeError, ValueError, KeyError, RecursionError):
             found = []
         # JSON can spell half of a surrogate pair, which is not valid text.
-        return [label.encode(errors="replace").decode() for label in found] or ["No labels detected"]
+        return [label.encode(errors="replace").decode() for label in found] or [NO_LABELS]
 
     return labels
 
@@ -113,7 +114,7 @@ def confident_labels(least_score: float = 0.9) -> LabelRule:
 def image_label_annotation(
     spark: SparkSession, data_dir: str, rule: LabelRule | None = None
 ) -> DataFrame:
-    """Label the openly licensed photos with a rule of the user's, and search the labels for birds."""
+    """Label the openly licensed photos with the user's rule, and search the labels for birds."""
     images = load(spark, data_dir, "images").where(F.col("license") == OPEN_LICENSE)
     images = images.select("image_id", "original_url", "title", "service_reply")
     rule = rule or confident_labels()

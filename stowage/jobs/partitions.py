@@ -1,16 +1,15 @@
-"""Partitioned tables: creating them, reading parts, replacing parts and expiring old ones."""
+"""Partitioned and clustered tables: creating them, reading parts of them and expiring old parts."""
 
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.catalog.partitioning import PARTITION_DATE, PARTITION_TIME
-from stowage.functions.temporal import instant, local_time, utc_date
-from stowage.jobs.inputs import load, load_revised_reports, workspace
+from stowage.functions.temporal import instant, utc_date
+from stowage.jobs.inputs import Target, load, workspace
 from stowage.operators.sets import stack
 from stowage.session import concurrently
 
@@ -24,9 +23,9 @@ RETENTION_MS = 30 * 24 * 60 * 60 * 1000
 RETENTION_CHECK_TIME = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
-def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_time_partitioned(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Store the trips by hour, day, month and year of their start, and list the partitions."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     trips = load(spark, data_dir, "bike_trips")
     first, last = F.min("start_date").alias("first_start"), F.max("start_date").alias("last_start")
 
@@ -39,9 +38,9 @@ def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("partition_type", dict(concurrently(spark, partition_by, periods)))
 
 
-def write_range_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_range_partitioned(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Store the trips by ranges of ten billing runs, and list the partitions."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     warehouse.write(load(spark, data_dir, "bike_trips"), "trips", **BY_BILLING_RUN)
     buckets = warehouse.partitions(
         "trips", F.min("billing_run").alias("least_run"), F.max("billing_run").alias("greatest_run")
@@ -50,9 +49,11 @@ def write_range_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.select(bucket, "row_count", "least_run", "greatest_run")
 
 
-def write_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_partitioned_clustered(
+    spark: SparkSession, data_dir: str, into: Target = None
+) -> DataFrame:
     """Read one week from a daily, clustered table that refuses to be read without a date filter."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     warehouse.write(
         load(spark, data_dir, "bike_trips"),
         "trips",
@@ -65,9 +66,9 @@ def write_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.read("trips", filter=week)
 
 
-def read_ingestion_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ingestion_partitions(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """The trips that were loaded on one day, and in one hour, found by the pseudo columns."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     # A backfill states when each row arrived; otherwise rows count as ingested now.
     trips = load(spark, data_dir, "bike_trips").withColumn(PARTITION_TIME, F.col("loaded_at"))
     filters = {
@@ -89,12 +90,12 @@ def read_ingestion_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("partition_type", dict(concurrently(spark, one_partition, filters)))
 
 
-def join_pruned_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_pruned_partitions(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """The traffic on each station's installation day, reading only the partitions of those days.
 
     Trips are counted before they meet the stations, so no trip is paired with several of them.
     """
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     warehouse.write(load(spark, data_dir, "bike_trips"), "trips", partition_field="start_date")
     stations = load(spark, data_dir, "bike_stations").select("station_id", "installation_date")
     trips = warehouse.read("trips", partitions_of=stations.select("installation_date"))
@@ -111,86 +112,33 @@ def join_pruned_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overwrite_dynamic_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the hours that a new delivery of trips covers."""
-    return _restate_trips(spark, data_dir, partition_field="start_date", partition_type="HOUR")
-
-
-def overwrite_dynamic_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the days that a new delivery of trips covers."""
-    return _restate_trips(spark, data_dir, partition_field="start_date", partition_type="DAY")
-
-
-def overwrite_dynamic_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the ranges of billing runs that a new delivery of trips covers."""
-    return _restate_trips(spark, data_dir, **BY_BILLING_RUN)
-
-
-def overwrite_dynamic_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the months of county reports that a revision covers."""
-    cases, revisions = load(spark, data_dir, "county_cases"), load_revised_reports(spark, data_dir)
-    return _restate(cases, revisions, partition_field="report_date", partition_type="MONTH")
-
-
-def _restate_trips(spark: SparkSession, data_dir: str, **layout: Any) -> DataFrame:
-    trips, reloads = load(spark, data_dir, "bike_trips"), load(spark, data_dir, "trip_reloads")
-    return _restate(trips, reloads, **layout)
-
-
-def _restate(stored: DataFrame, delivery: DataFrame, **layout: Any) -> DataFrame:
-    """Store rows in the given layout, then replace the partitions that ``delivery`` covers."""
-    warehouse = workspace(stored.sparkSession)
-    warehouse.write(stored, "restated", **layout)
-    warehouse.write(delivery, "restated", "overwrite", partition_overwrite_mode="DYNAMIC")
-    return warehouse.read("restated")
-
-
-def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a summary per day and station by recomputing only the restated days."""
-
-    def summary(table: str, restated: bool) -> DataFrame:
-        trips = load(spark, data_dir, table).dropna(subset="start_date")
-        return trips.groupBy(utc_date("start_date").alias("start_day"), "start_station_id").agg(
-            F.count("*").alias("trips"),
-            F.sum("duration_sec").alias("total_seconds"),
-            F.lit(restated).alias("restated"),
-        )
-
-    first, refresh = summary("bike_trips", False), summary("trip_reloads", True)
-    return _restate(first, refresh, partition_field="start_day")
-
-
-def overwrite_dynamic_year_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge closed orders from recent years by overwriting the table with a read of itself."""
-    warehouse = workspace(spark)
-    orders = load(spark, data_dir, "orders")
-    warehouse.write(orders, "orders", partition_field="o_orderdate", partition_type="YEAR")
-    recent = warehouse.read("orders", filter=F.col("o_orderdate") >= local_time("2000-01-01"))
-    still_open = recent.where(F.col("o_orderstatus").isin("O", "P"))
-    warehouse.write(still_open, "orders", "overwrite", partition_overwrite_mode="DYNAMIC")
-    return warehouse.read("orders")
-
-
-def overwrite_single_partition(
-    spark: SparkSession, data_dir: str, day: date = date(2021, 2, 15)
+def join_pruned_clusters(
+    spark: SparkSession, data_dir: str, since: date = date(2023, 12, 1), into: Target = None
 ) -> DataFrame:
-    """Replace one named day of the county reports with its revisions, even if there are none."""
-    warehouse = workspace(spark)
-    warehouse.write(load(spark, data_dir, "county_cases"), "cases", partition_field="report_date")
-    revised = load_revised_reports(spark, data_dir).where(F.col("report_date") == day)
-    warehouse.write(revised, "cases", "overwrite", date_partition=f"{day:%Y%m%d}")
-    return warehouse.read("cases")
+    """How the newest stations are used, skipping the row groups that hold only other stations."""
+    warehouse = workspace(spark, into=into)
+    trips = load(spark, data_dir, "bike_trips")
+    warehouse.write(trips, "trips", clustered_fields=["start_station_id"])
+    stations = load(spark, data_dir, "bike_stations").where(F.col("installation_date") >= since)
+    keys = stations.select(F.col("station_id").alias("start_station_id"))
+    usage = (
+        warehouse.read("trips", matching=keys)
+        .groupBy(F.col("start_station_id").alias("station_id"))
+        .agg(F.count("*").alias("trips"), F.min("start_date").alias("first_start"))
+    )
+    return stations.select("station_id", "installation_date").join(usage, "station_id")
 
 
 def partition_expiration(
-    spark: SparkSession, data_dir: str, now: datetime = RETENTION_CHECK_TIME
+    spark: SparkSession, data_dir: str, now: datetime = RETENTION_CHECK_TIME, into: Target = None
 ) -> DataFrame:
     """The days of trips that are left at the time ``now`` under a retention of thirty days."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     trips = load(spark, data_dir, "bike_trips")
     layout = {"partition_field": "start_date", "partition_expiration_ms": RETENTION_MS}
     warehouse.write(trips, "trips", **layout)
-    warehouse.expire_partitions("trips", now_ms=int(now.timestamp() * 1000))
+    in_utc = now if now.tzinfo else now.replace(tzinfo=timezone.utc)
+    warehouse.expire_partitions("trips", now_ms=round(in_utc.timestamp() * 1000))
     return (
         warehouse.read("trips")
         .groupBy(utc_date("start_date").alias("start_day"))

@@ -1,4 +1,4 @@
-"""Reading the results of SQL: joins, parameters, views, kept results and stored functions."""
+"""Reading the results of SQL: joins, parameters, views, wildcards, kept results and functions."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.geography import register_geography
-from stowage.jobs.inputs import workspace
+from stowage.jobs.inputs import Target, load, workspace
 from stowage.operators.sets import stack
 
 STATION_TRIPS = """
@@ -40,6 +40,25 @@ ROUTE_COUNTS = """
     GROUP BY start_station_id, end_station_id
 """
 
+REPORTS_PER_DELIVERY = """
+    SELECT _TABLE_SUFFIX AS delivery, state_name, count(*) AS reports,
+           max(report_date) AS last_date, sum(probable_cases) AS probable_cases
+    FROM `source.county_*`
+    GROUP BY _TABLE_SUFFIX, state_name
+"""
+
+DEPARTURES = "SELECT start_station_id AS station_id, start_date AS departed_at FROM trips"
+
+WEEK_ON_WEEK = """
+    SELECT station_id,
+           count_if(departed_at < @week_start) AS week_before,
+           count_if(departed_at >= @week_start) AS this_week
+    FROM departures
+    WHERE departed_at >= @week_start - INTERVAL 168 HOURS
+      AND departed_at < @week_start + INTERVAL 168 HOURS
+    GROUP BY station_id
+"""
+
 ROUTE_DISTANCES = """
     WITH routes AS (
         SELECT start_station_id, end_station_id, count(*) AS trips, avg(duration_sec) AS mean_sec
@@ -57,19 +76,21 @@ ROUTE_DISTANCES = """
 
 RIDE_TIME_MODEL = """
     SELECT regr_intercept(mean_sec, meters) AS intercept, regr_slope(mean_sec, meters) AS slope
-    FROM work.routes
+    FROM routes
 """
 
 PREDICTED_RIDE_TIMES = """
-    SELECT *, (SELECT intercept FROM models.ride_time)
-            + (SELECT slope FROM models.ride_time) * meters AS predicted_sec
-    FROM work.routes
+    SELECT *, (SELECT intercept FROM ride_time_model)
+            + (SELECT slope FROM ride_time_model) * meters AS predicted_sec
+    FROM routes
 """
 
 
-def station_trips_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_trips_query_result(
+    spark: SparkSession, data_dir: str, into: Target = None
+) -> DataFrame:
     """Keep the SQL join of stations and their departures as a table, and read that table."""
-    warehouse = workspace(spark, data_dir, "bike_stations", "bike_trips")
+    warehouse = workspace(spark, data_dir, "bike_stations", "bike_trips", into=into)
     result = warehouse.write(warehouse.sql(STATION_TRIPS), "results.station_trips").name
     return warehouse.read(result.table, dataset=result.dataset)
 
@@ -89,9 +110,9 @@ def read_query_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("style", {"named": named, "positional": positional})
 
 
-def read_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_view(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """The works that use one word, read through a view and through a materialized view."""
-    warehouse = workspace(spark, data_dir, "corpus_words")
+    warehouse = workspace(spark, data_dir, "corpus_words", into=into)
     works = {}
     for view, materialized in (("view", False), ("materialized_view", True)):
         warehouse.create_view(view, "SELECT * FROM source.corpus_words", materialized)
@@ -100,6 +121,26 @@ def read_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("view_kind", works)
 
 
+def read_wildcard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery of county reports covers, from one query over all tables of a prefix."""
+    warehouse = workspace(spark, data_dir, "county_cases", "county_revisions")
+    return warehouse.sql(REPORTS_PER_DELIVERY)
+
+
+def query_pruned_partitions(
+    spark: SparkSession, data_dir: str, week_start: str = "2024-01-01", into: Target = None
+) -> DataFrame:
+    """Compare two weeks of departures in SQL, listing and reading only those fourteen days.
+
+    The table demands a partition filter. It gets one from the query's parameter, through a view.
+    """
+    warehouse = workspace(spark, into=into)
+    trips = load(spark, data_dir, "bike_trips")
+    warehouse.write(trips, "trips", partition_field="start_date", partition_require_filter=True)
+    warehouse.create_view("departures", DEPARTURES)
+    return warehouse.sql(WEEK_ON_WEEK, named_parameters={"week_start": f"TIMESTAMP:{week_start}"})
+
+
 def materialized_query_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes out of and into each station, both served by one kept count of the trips."""
     warehouse = workspace(spark, data_dir, "bike_trips")
@@ -116,14 +157,14 @@ def materialized_query_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("direction", {direction: per_station(end) for direction, end in ends.items()})
 
 
-def warehouse_native_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_native_query(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Each route's length, its mean ride time, and the time that its length predicts.
 
     All of it is SQL inside the warehouse: a geography function measures the routes, a regression
     is trained on them and stored as a table, and a last query applies that model.
     """
     register_geography(spark)
-    warehouse = workspace(spark, data_dir, "bike_stations", "bike_trips")
-    warehouse.write(warehouse.sql(ROUTE_DISTANCES), "work.routes")
-    warehouse.write(warehouse.sql(RIDE_TIME_MODEL), "models.ride_time")
+    warehouse = workspace(spark, data_dir, "bike_stations", "bike_trips", into=into)
+    warehouse.write(warehouse.sql(ROUTE_DISTANCES), "routes")
+    warehouse.write(warehouse.sql(RIDE_TIME_MODEL), "ride_time_model")
     return warehouse.sql(PREDICTED_RIDE_TIMES)

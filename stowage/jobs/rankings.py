@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.jobs.inputs import load
-from stowage.operators.ordering import Frame, frames_in_groups, number_rows, rank_in_groups
+from stowage.operators.ordering import (
+    Frame,
+    descending,
+    frames_in_groups,
+    number_rows,
+    rank_in_groups,
+)
 from stowage.operators.selection import random_sample
 
 
 def sort_all_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all trips from the longest to the shortest, without a single-task sort."""
     trips = load(spark, data_dir, "bike_trips").select("duration_sec", "start_date", "trip_id")
-    order = [F.desc_nulls_last("duration_sec"), F.asc_nulls_first("start_date"), "trip_id"]
+    order = [*descending("duration_sec"), "start_date", "trip_id"]
     return number_rows(trips, order, "row_no").select("row_no", *trips.columns)
 
 

@@ -12,7 +12,7 @@ from stowage.catalog.table import ExternalFiles
 from stowage.catalog.types import Declared
 from stowage.functions.temporal import instant, local_time
 from stowage.jobs.inputs import load, workspace
-from stowage.operators.selection import top_per_group
+from stowage.operators.selection import summarize_matches
 from stowage.operators.sets import once_per_condition, stack
 
 NARROW_SCHEMA = """
@@ -89,10 +89,7 @@ def read_balanced_splits(spark: SparkSession, data_dir: str, splits: int = 5) ->
 
 
 def filter_predicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each kind of row filter, how many word rows match and which words come first.
-
-    All filters are answered by one scan, which is reduced to a row per word before the shuffle.
-    """
+    """For each kind of row filter, how many word rows match and which words come first."""
     count, corpus = F.col("word_count"), F.col("corpus")
     predicates = {
         "eq": count == 4,
@@ -110,23 +107,8 @@ def filter_predicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "ends": corpus.endswith("king"),
         "contains": corpus.contains("king"),
     }
-    names = list(predicates)
-    per_word = load(spark, data_dir, "corpus_words").groupBy("word")
-    per_word = per_word.agg(*(F.count_if(test).alias(name) for name, test in predicates.items()))
-
-    totals = per_word.agg(*(F.sum(name).alias(name) for name in names))
-    matches = per_word.unpivot("word", names, "predicate", "rows").where(F.col("rows") > 0)
-    first_words = (
-        top_per_group(matches, ["predicate"], ["word"], 3, "place")
-        .groupBy("predicate")
-        .agg(F.sort_array(F.collect_list("word")).alias("first_words"))
-    )
-    return (
-        totals.unpivot([], names, "predicate", "row_count")
-        .fillna(0)
-        .join(first_words, "predicate", "left")
-        .withColumn("first_words", F.coalesce("first_words", F.array()))
-    )
+    summary = summarize_matches(load(spark, data_dir, "corpus_words"), predicates, "word", 3)
+    return summary.toDF("predicate", "row_count", "first_words")
 
 
 def filter_typed_and_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,13 @@ from stowage.jobs import (
     history,
     joins,
     learning,
+    overwrites,
     partitions,
     queries,
     rankings,
     reads,
     scalars,
+    streams,
     writes,
 )
 
@@ -32,9 +34,11 @@ _MODULES = (
     exports,
     writes,
     partitions,
+    overwrites,
     evolution,
     columns,
     history,
+    streams,
     catalogs,
     joins,
     aggregates,

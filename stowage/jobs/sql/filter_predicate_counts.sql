@@ -1,3 +1,4 @@
+-- The row without a word counts nowhere, but lists the predicates even for an empty table.
 WITH tested AS (
     SELECT word, unnest(map_entries(MAP {
         'eq': word_count = 4,
@@ -15,11 +16,12 @@ WITH tested AS (
         'ends': ends_with(corpus, 'king'),
         'contains': contains(corpus, 'king')
     })) AS test
-    FROM corpus_words
+    FROM (FROM corpus_words UNION ALL BY NAME SELECT NULL AS word)
 )
 SELECT
     test.key AS predicate,
-    count(*) FILTER (test.value) AS row_count,
-    coalesce((list(DISTINCT word ORDER BY word) FILTER (test.value))[1:3], []) AS first_words
+    count(word) FILTER (test.value) AS row_count,
+    coalesce((list(DISTINCT word ORDER BY word) FILTER (test.value AND word IS NOT NULL))[1:3], [])
+        AS first_words
 FROM tested
 GROUP BY ALL

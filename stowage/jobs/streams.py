@@ -2,37 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.catalog.types import Declared
 from stowage.functions.temporal import utc_date
-from stowage.streaming.landing import json_documents, stream_files
+from stowage.jobs.inputs import table_path, workspace
+from stowage.session import scratch_folder
+from stowage.sources.documents import json_records
+from stowage.sources.files import batched_listing
+from stowage.streaming.landing import stream_documents
 from stowage.streaming.sink import TableSink, drain
 from stowage.warehouse import Warehouse
 
 JSON_RECORDS = "col1 int, col2 string"
 
 
+def json_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the archive of landed JSON files into a table of their records."""
+    archive = table_path(data_dir, "json_files")
+    return load_json_files(workspace(spark), archive, "landed", "records", scratch_folder(spark))
+
+
 def load_json_files(
     warehouse: Warehouse,
-    source_folder: str,
+    source: str,
     dataset: str,
     table: str,
     staging_folder: str,
     schema: Declared = JSON_RECORDS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append the JSON files of a landing folder that are new since the last call.
+    """Append the records of the JSON files that are new since the last call. Returns the table.
 
-    The checkpoint that remembers them is kept in ``staging_folder``. Returns the whole table.
+    ``source`` is a landing folder or a Parquet archive of its files. The checkpoint that remembers
+    what has been loaded is kept in ``staging_folder``.
     """
     name = f"{dataset}.{table}"
     if not warehouse.exists(name):
         warehouse.create_table(name, schema)
-    records = stream_files(warehouse.spark, json_documents(source_folder), schema, files_per_batch)
     checkpoint = f"{staging_folder}/checkpoints/{warehouse.catalog.name(name).folder}"
-    drain(warehouse.write_stream(records, name, checkpoint))
+    sink = warehouse.sink(name, checkpoint)
+
+    def append_records(documents: DataFrame, batch_id: int) -> None:
+        with json_records(documents, schema, staging_folder) as records:
+            sink(records, batch_id)
+
+    arrivals = stream_documents(warehouse.spark, source, files_per_batch)
+    with batched_listing(warehouse.spark):
+        drain(sink.writer(arrivals).foreachBatch(append_records))
     return warehouse.read(name, schema=schema)
 
 

@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.errors import AlreadyExists, NotFound
-from stowage.jobs.inputs import load, load_revised_reports, workspace
+from stowage.jobs.inputs import Target, load, load_revised_reports, workspace
 from stowage.operators.selection import latest_per_key
 from stowage.operators.sets import stack
 from stowage.session import concurrently, small_frame
 
 
-def write_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_append(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Append two deliveries of trips to one table; the second has its columns in reverse order."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     reloads = load(spark, data_dir, "trip_reloads")
     warehouse.write(load(spark, data_dir, "bike_trips"), "trips", "append")
     warehouse.write(reloads.select(*reversed(reloads.columns)), "trips", "append")
     return warehouse.read("trips")
 
 
-def write_overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_overwrite_table(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """The three ways in which an overwrite replaces a whole table but keeps its definition."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     trips, reloads = load(spark, data_dir, "bike_trips"), load(spark, data_dir, "trip_reloads")
     # Per table: the column that it is partitioned by, the overwrite mode and the new rows.
     scenarios = {
@@ -74,9 +74,9 @@ def write_save_mode_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_at_least_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_at_least_once(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Append members at least once, then audit per member that no row was lost or altered."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     persons = load(spark, data_dir, "persons")
     warehouse.create_table("persons", persons.schema)
     warehouse.write(persons, "persons", "append", write_at_least_once=True)
@@ -89,9 +89,9 @@ def write_at_least_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.join(stored, "person_id", "right")
 
 
-def write_staged_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_staged_formats(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Load nested member records by way of staged Parquet files, and of staged ORC files."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     persons = load(spark, data_dir, "persons").select("person_id", "person_name", "friends")
 
     def load_through(file_format: str) -> tuple[str, DataFrame]:
@@ -102,9 +102,9 @@ def write_staged_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("staging_format", dict(concurrently(spark, load_through, ("parquet", "orc"))))
 
 
-def upsert_corrected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_corrected_trips(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Keep the latest version of each trip, then merge a delivery of corrections in by key."""
-    warehouse = workspace(spark)
+    warehouse = workspace(spark, into=into)
     trips, corrections = (
         latest_per_key(load(spark, data_dir, table), ["trip_id"], "loaded_at")
         for table in ("bike_trips", "trip_reloads")

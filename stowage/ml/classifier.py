@@ -9,30 +9,35 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowage.session import small_frame, spread
+
 FEATURES = 2**18
 L2_PENALTY = 0.001
 MAX_ITERATIONS = 10
 
 # Spark's Tokenizer lowers by the machine's locale and makes empty tokens of double spaces.
 _TOKENIZE = r"SELECT *, regexp_extract_all(lower(text), r'(?U)\S+', 0) AS tokens FROM __THIS__"
+_NO_EVIDENCE = [("", 0.0), ("", 1.0)]
 
 
 def train(examples: DataFrame, folder: str) -> None:
     """Fit on non-null ``text`` and a ``label`` of 0 or 1, and save the model to a new folder.
 
-    The saved model includes the preparation of the text.
+    The saved model includes the preparation of the text. Without examples it gives even odds.
     """
+    if examples.isEmpty():
+        examples = small_frame(examples.sparkSession, _NO_EVIDENCE, "text string, label double")
     stages = [
         SQLTransformer(statement=_TOKENIZE),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES),
         LogisticRegression(regParam=L2_PENALTY, maxIter=MAX_ITERATIONS, family="binomial"),
     ]
-    Pipeline(stages=stages).fit(examples.select("text", "label")).save(folder)
+    Pipeline(stages=stages).fit(spread(examples.select("text", "label"))).save(folder)
 
 
 def score(texts: DataFrame, folder: str) -> DataFrame:
     """``texts`` with the saved model's ``probability`` of label 1, and its ``prediction``."""
     model = PipelineModel.load(folder)
     chance = vector_to_array("probability")[1].alias("probability")
-    scored = model.transform(texts).select(*texts.columns, chance)
+    scored = model.transform(spread(texts)).select(*texts.columns, chance)
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))

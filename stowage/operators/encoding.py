@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.operators.joins import skew_safe_join
 from stowage.operators.ordering import number_rows
+from stowage.session import materialize
 
 
 def list_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,7 +19,8 @@ def list_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     underscore and the value. The list is a table of its own, since it grows with the data.
     """
     values = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-    numbered = number_rows(values.dropna().distinct(), ["position", "value"], "number")
+    # Numbering passes over its input several times, and the values are far fewer than the rows.
+    numbered = number_rows(materialize(values.dropna().distinct()), ["position", "value"], "number")
     column = F.lit(list(columns))[F.col("position")]
     return numbered.select(
         (F.col("number") - 1).alias("indicator"),
@@ -34,11 +36,12 @@ def encode_indicators(rows: DataFrame, columns: Sequence[str], indicators: DataF
     Nulls and values that ``indicators`` does not list set no indicator.
     """
     others = [name for name in rows.columns if name not in columns]
+    encoded = rows
     for column in columns:
         numbers = indicators.where(F.col("column") == column).select(
             F.col("value").alias(column), F.col("indicator").alias(f"_{column}_indicator")
         )
-        rows = skew_safe_join(rows, numbers, [column], "left").drop(column)
+        encoded = skew_safe_join(encoded, numbers, [column], "left", {"left": rows}).drop(column)
     ones = F.array_compact(F.array(*(f"_{column}_indicator" for column in columns)))
     width = indicators.agg(F.count("*")).scalar()
-    return rows.select(*others, ones.alias("ones"), width.alias("width"))
+    return encoded.select(*others, ones.alias("ones"), width.alias("width"))

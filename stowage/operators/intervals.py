@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.functions.numeric import distance_above
 from stowage.operators.joins import skew_safe_join
 
-# An interval is entered in at most about 2**_LEVEL_BITS cells. A longer one goes to a grid whose
-# cells are that many times wider.
-_LEVEL_BITS = 8
+# Lengths and cell widths are given in bits, as powers of two. Cells are this much wider than the
+# length that their grid is made for, and no interval is this much longer than its cells.
+_MARGIN_BITS = 6
+_MOST_SPAN_BITS = 14
 _WIDEST_BITS = 63
 
 
@@ -21,50 +25,72 @@ def overlapping_pairs(intervals: DataFrame, group: str, item: str) -> DataFrame:
     items in order, and ``overlap``, the longest stretch that any two of their intervals share.
 
     Of two overlapping intervals, one starts inside the other. So each interval is entered in the
-    grid cells that it covers and meets only the intervals that start in those cells. Cells are
-    about as wide as a typical interval, which keeps the work in proportion to the result and
-    spreads a busy group over many tasks.
+    grid cells that it covers and meets only the intervals that start in those cells. A cell has
+    room for only so many typical intervals that do not overlap, which keeps the work in proportion
+    to input and result, and spreads a busy group over many tasks.
     """
-    start, end = F.col("start"), F.col("end")
-    valid = intervals.select(group, item, start, end).dropna().where(end > start)
-    length_bits = F.log2(F.coalesce(F.try_subtract(end, start), F.lit(2.0**64)))
-    widths = _cell_widths(valid, length_bits)
-    distinct = valid.distinct()
-
-    width = F.lit(widths[-1])
-    for bits in reversed(widths[:-1]):
-        width = F.when(length_bits <= bits + _LEVEL_BITS, bits).otherwise(width)
-    covering = distinct.withColumn("_width", width).withColumn(
-        "_cell", F.explode(F.sequence(_cell(start), _cell(end - 1)))
-    )
-    starting = distinct.withColumn("_width", F.explode(F.lit(widths))).select(
-        group,
-        "_width",
-        _cell(start).alias("_cell"),
-        F.col(item).alias("_other"),
-        start.alias("_other_start"),
-        end.alias("_other_end"),
-    )
+    valid = intervals.select(group, item, "start", "end").dropna().where("end > start")
+    one_row_per_bit = valid.groupBy(F.floor(F.log2(_length()))).count()
+    grids = _grids(dict(sorted(one_row_per_bit.collect())))
+
+    def sides(rows: DataFrame) -> dict[str, DataFrame]:
+        return {"left": _covering(rows, grids), "right": _starting(rows, grids, group, item)}
+
+    # Repeats are removed, or they would be paired with each other. That changes no key, so hot
+    # cells can be looked for without paying for it.
+    covering, starting = sides(valid.distinct()).values()
+    met = skew_safe_join(covering, starting, [group, "_width", "_cell"], "inner", sides(valid))
 
     other_start = F.col("_other_start")
-    starts_inside = (other_start >= start) & (other_start < end)
+    starts_inside = (other_start >= F.col("start")) & (other_start < F.col("end"))
     pair = F.least(item, "_other").alias("low"), F.greatest(item, "_other").alias("high")
     return (
-        skew_safe_join(covering, starting, [group, "_width", "_cell"], "inner")
-        .where(starts_inside & (F.col(item) != F.col("_other")))
+        met.where(starts_inside & (F.col(item) != F.col("_other")))
         .groupBy(group, *pair)
-        .agg(F.max(F.least(end, F.col("_other_end")) - other_start).alias("overlap"))
+        .agg(F.max(F.least("end", "_other_end") - other_start).alias("overlap"))
+    )
+
+
+def _grids(counts: dict[int, int]) -> dict[int, int]:
+    """The cell width to use from each length on, given how many intervals have each, ascending.
+
+    The finest grid is made for the lower quartile. Every start is entered in every grid, so a
+    coarser one is opened only once long intervals would add about as many entries without it.
+    """
+    total = sum(counts.values())
+    shorter = zip(counts, accumulate(counts.values()))
+    lengths, entries = [next((bits for bits, so_far in shorter if 4 * so_far >= total), 0)], 0
+    for bits, count in counts.items():
+        if (span := bits - lengths[-1] - _MARGIN_BITS) > 0:
+            entries += count << span
+            if 2 * entries > total or span > _MOST_SPAN_BITS:
+                lengths, entries = [*lengths, bits], 0
+    return {bits: min(bits + _MARGIN_BITS, _WIDEST_BITS) for bits in lengths}
+
+
+def _covering(rows: DataFrame, grids: dict[int, int]) -> DataFrame:
+    """Each interval once per cell that it covers in the grid for its length."""
+    width = F.lit(min(grids.values()))
+    for length, bits in grids.items():
+        width = F.when(_length() >= 2.0**length, bits).otherwise(width)
+    cells = F.sequence(_cell(F.col("start")), _cell(F.col("end") - 1))
+    return rows.withColumn("_width", width).withColumn("_cell", F.explode(cells))
+
+
+def _starting(rows: DataFrame, grids: dict[int, int], group: str, item: str) -> DataFrame:
+    """Each interval once per grid, in the cell where it starts."""
+    return rows.withColumn("_width", F.explode(F.lit(list(grids.values())))).select(
+        group,
+        "_width",
+        _cell(F.col("start")).alias("_cell"),
+        F.col(item).alias("_other"),
+        F.col("start").alias("_other_start"),
+        F.col("end").alias("_other_end"),
     )
 
 
-def _cell_widths(intervals: DataFrame, length_bits: Column) -> list[int]:
-    """The cell widths, as powers of two, from above the median length to what the longest needs."""
-    lengths = intervals.agg(F.percentile_approx(length_bits, 0.5, 100), F.max(length_bits))
-    median, longest = lengths.first()
-    widths = [min(int(median or 0) + 2, _WIDEST_BITS)]
-    while widths[-1] + _LEVEL_BITS < (longest or 0):
-        widths.append(min(widths[-1] + _LEVEL_BITS, _WIDEST_BITS))
-    return widths
+def _length() -> Column:
+    return distance_above(F.col("end"), F.col("start"))
 
 
 def _cell(position: Column) -> Column:

@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from stowage.errors import InvalidOption
 from stowage.functions.nested import top_level
+from stowage.operators.sets import count_copies
 from stowage.plans.inspection import estimated_bytes, fits_broadcast
 from stowage.session import task_count
 
 # Hot keys are looked for in about this much of each side, and in no less than this share of it.
-_PROBE_BYTES = 4 * 2**20
+_PROBE_BYTES = 2**20
 _LEAST_PROBE_SHARE = 1e-3
 # A key is cut into pieces of no fewer probed rows than this.
 _LEAST_PIECE_ROWS = 500
+# Up to this many join keys are turned into a filter.
+_MOST_LISTED_KEYS = 1_000
 
 _SIDES = ("left", "right")
 _JOIN_TYPES = ("inner", "left", "right", "full", "semi", "anti")
 
 
 def skew_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, unique_right: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    probes: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The same rows as ``left.join(right, keys, how)``.
 
     If the side that Spark could broadcast is under the session's size limit, or no key is hot,
     that is all there is to do. Otherwise the rows of each hot key are cut into pieces on the side
     where they are many, and copied to every piece from the other. Unlike adaptive execution, this
-    also covers full outer joins and keys that are hot on both sides. ``unique_right`` saves the
-    search on a right side that is known to have one row per key.
+    also covers full outer joins and keys that are hot on both sides.
+
+    ``probes`` says where to look for the hot keys of the side ``left`` or ``right``. Leave out a
+    side that has one row per key, or give rows that have the side's keys but cost less to compute.
     """
     if how not in _JOIN_TYPES:
         raise InvalidOption(f"Unknown join type {how!r}: use one of {', '.join(_JOIN_TYPES)}")
@@ -44,9 +54,9 @@ def skew_safe_join(
     if how != "full" and fits_broadcast(left if how == "right" else right):
         return left.join(right, keys, how)
 
-    right = right.distinct() if only_filters else right
-    probed = {"left": left} if only_filters or unique_right else {"left": left, "right": right}
-    hot = _hot_keys(probed, keys)
+    if only_filters:
+        right, probes = right.distinct(), probes or {"left": left}
+    hot = _hot_keys(probes or {"left": left, "right": right}, keys)
     if hot is None:
         return left.join(right, keys, how)
 
@@ -61,32 +71,56 @@ def skew_safe_join(
     return joined.drop("_left_piece", "_right_piece", "_left_copied", "_right_copied")
 
 
-def _hot_keys(sides: dict[str, DataFrame], keys: list[str]) -> DataFrame | None:
-    """The keys that hold over half a task's share of a side, and their number of pieces.
+def membership_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows whose value occurs in the one, equally named column of ``keys``.
+
+    A few keys become an IN list, by which a scan can skip files and row groups. More than that
+    are joined, which gives the same rows.
+    """
+    (field,) = keys.schema
+    # Values of these types pass through Python unchanged in any time zone.
+    if isinstance(field.dataType, IntegralType | StringType | DateType):
+        listed = [key for (key,) in keys.dropna().distinct().take(_MOST_LISTED_KEYS + 1)]
+        if len(listed) <= _MOST_LISTED_KEYS:
+            return lambda rows: rows.where(top_level(field.name).isin(listed))
+    return lambda rows: skew_safe_join(rows, keys, [field.name], "semi").select(
+        *map(top_level, rows.columns)
+    )
+
+
+def _hot_keys(probes: Mapping[str, DataFrame], keys: list[str]) -> DataFrame | None:
+    """The keys that hold over half a task's share of a side, and their pieces on each side.
 
     Fewer than twice as many keys as there are tasks can be that large on either side, which
     bounds what is fetched and broadcast. The probe only decides where rows go, never whether.
     """
-    spark = sides["left"].sparkSession
-    nulls_as_one = [F.when(~_has_null(keys), top_level(key)).alias(key) for key in keys]
-    pieces = []
-    for side, rows in sides.items():
-        keyed = rows.select(*nulls_as_one)
-        share = min(1.0, max(_LEAST_PROBE_SHARE, _PROBE_BYTES / max(estimated_bytes(keyed), 1)))
-        counts = keyed.sample(share, seed=0).groupBy(*map(top_level, keys))
-        counts = counts.agg(F.count("*").alias("_rows"))
-        fair = counts.agg(F.sum("_rows") / (2 * task_count(spark))).scalar()
-        needed = F.ceil(F.col("_rows") / F.greatest(fair, F.lit(_LEAST_PIECE_ROWS)))
-        sized = counts.withColumns({"_side": F.lit(side), "_pieces": needed})
-        pieces.append(sized.where(F.col("_pieces") > 1))
-    per_side = [
-        F.max(F.when(F.col("_side") == side, F.col("_pieces"))).alias(f"_{side}_pieces")
-        for side in _SIDES
-    ]
-    hot = reduce(DataFrame.union, pieces).groupBy(*map(top_level, keys)).agg(*per_side)
-    # Fetched once, because both sides must be cut by exactly the same figures.
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
+    counts = count_copies(**{f"_{side}": _sample_keys(rows, keys) for side, rows in probes.items()})
+    spark, totals = counts.sparkSession, Observation()
+    shares = 2 * task_count(spark)
+    size = F.greatest(*(f"_{side}" for side in probes), F.lit(0))
+    largest = (
+        counts.observe(totals, *(F.sum(f"_{side}").alias(side) for side in probes))
+        .where(size > _LEAST_PIECE_ROWS)
+        .orderBy(size.desc())
+        .limit(shares * len(probes))
+        .toArrow()
+    )
+    if not largest.num_rows:
+        return None
+    pieces = {f"_{side}_pieces": F.lit(1) for side in _SIDES}
+    for side, total in totals.get.items():
+        needed = F.ceil(F.col(f"_{side}") / max(total / shares, _LEAST_PIECE_ROWS))
+        pieces[f"_{side}_pieces"] = F.greatest(needed, F.lit(1))
+    sized = spark.createDataFrame(largest, counts.schema).withColumns(pieces)
+    hot = sized.where(F.greatest(*pieces) > 1).select(*map(top_level, keys), *pieces)
+    return None if hot.isEmpty() else hot
+
+
+def _sample_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of a random share of the rows. All keys with a null in them count as one."""
+    keyed = rows.select(*(F.when(~_has_null(keys), top_level(key)).alias(key) for key in keys))
+    share = max(_LEAST_PROBE_SHARE, _PROBE_BYTES / max(estimated_bytes(keyed), _PROBE_BYTES))
+    return keyed.sample(share, seed=0)
 
 
 def _in_cells(rows: DataFrame, side: str, keys: list[str], hot: DataFrame) -> DataFrame:

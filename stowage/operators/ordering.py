@@ -1,28 +1,26 @@
 """Row numbers, ranks and running figures over groups of any size.
 
-A Spark window sorts each group in a single task. Here the rows are range-sorted across tasks and
-numbered, and the numbered rows are cut into blocks of equal size. Windows run inside blocks, and
-what a group brings along from earlier blocks comes from a summary of at most two rows per block.
+A Spark window sorts each group in a single task. Here windows run inside pieces of about equal
+size, and what a group brings along from earlier pieces comes from a small summary. The rows are
+shuffled once, as for a plain window.
+
+An order is a list of columns that sort ascending with nulls first; :func:`descending` turns one
+around. Within a group it must tell the rows apart, or the result would be left to chance.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowage.functions.numeric import whole_quotient
-from stowage.session import materialize, small_frame
-
-# monotonically_increasing_id keeps the task's number above this many bits of row counter.
-_COUNTER_BITS = 33
-_INDEX, _BLOCK = "_index", "_block"
+from stowage.operators.pieces import HOME, PIECE, Order, Pieces
+from stowage.session import materialize
 
-Order = Sequence[Column | str]
+_WHOLE = Window.unboundedPreceding, Window.unboundedFollowing
+_SO_FAR = Window.unboundedPreceding, Window.currentRow
 
 
 class Frame(NamedTuple):
@@ -33,64 +31,96 @@ class Frame(NamedTuple):
     last: int
 
 
+def descending(integer: str) -> list[Column]:
+    """The part of an order that puts an integer column's greatest value first and nulls last."""
+    return [F.col(integer).isNull(), F.bitwise_not(integer)]
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, tasks: int | None = None) -> DataFrame:
-    """``rows`` with a column ``name`` that counts from 1, without gaps, in the given order."""
-    indexed, _ = _indexed(rows, order, tasks)
-    return indexed.withColumn(name, F.col(_INDEX) + 1).drop(_INDEX)
+    """``rows`` with a column ``name`` that counts from 1, without gaps, in the given order.
+
+    Rows that are equal in the whole order take consecutive numbers.
+    """
+    pieces = Pieces(rows, [], order, count=tasks)
+    if pieces.has_mass_of_ties:
+        # An id lets boundaries fall among them. It is stored, or each pass might deal other ids.
+        order = [*order, "_id"]
+        with_ids = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+        pieces = Pieces(with_ids, [], order, count=tasks)
+    local = pieces.distributed().withColumn(name, F.row_number().over(pieces.part.orderBy(*order)))
+    sizes = pieces.rows.groupBy(PIECE).count()
+    joined = pieces.with_carry(local, sizes, _rows_before=F.sum("count").over(pieces.earlier_parts))
+    return joined.select(*rows.columns, (_or_zero("_rows_before") + F.col(name)).alias(name))
 
 
 def rank_in_groups(
     rows: DataFrame, group: Sequence[str], value: str, ties: Order, tasks: int | None = None
 ) -> DataFrame:
-    """Rank the rows of each group by a numeric column, greatest first and nulls last.
+    """Rank the rows of each group by an integer column, greatest first and nulls last.
 
     Adds ``row_number`` (in which ``ties`` decides), ``rank``, ``dense_rank``, ``percent_rank`` and
     ``group_total``, the sum of the value over the group.
     """
-    blocks = _Blocks(rows, group, [F.desc(value), *ties], tasks)
-    index = F.col(_INDEX)
-
-    # A run is the rows of one group with one value. It can reach across several blocks.
-    runs = blocks.rows.groupBy(*group, value).agg(
-        F.min(index).alias("_start"), F.max(index).alias("_end"), F.sum(value).alias("_sum")
+    pieces = Pieces(rows, group, [*descending(value), *ties], identity=ties, count=tasks)
+    by_value = pieces.part.orderBy(F.desc(value))
+    in_order = pieces.part.orderBy(F.desc(value), *ties)
+    local = pieces.distributed().withColumns(
+        {
+            "_number": F.row_number().over(in_order),
+            "_part_rows": F.count("*").over(in_order.rowsBetween(*_WHOLE)),
+            "_part_total": F.sum(value).over(in_order.rowsBetween(*_WHOLE)),
+            "_rank": F.rank().over(by_value),
+            "_dense_rank": F.dense_rank().over(by_value),
+        }
     )
-    last_block = blocks.of(F.col("_end"))
-    ends_here = last_block == F.col(_BLOCK)
-    summary = (
-        runs.withColumn(_BLOCK, F.explode(F.sequence(blocks.of(F.col("_start")), last_block)))
-        .groupBy(*group, _BLOCK)
-        .agg(
-            F.min("_start").alias("_start"),
-            F.max("_end").alias("_end"),
-            F.count_if(ends_here).alias("_runs"),
-            F.sum(F.when(ends_here, F.col("_sum"))).alias("_sum"),
-        )
-    )
-    joined = blocks.with_carry(
-        blocks.rows,
-        summary,
-        _first_run_start=F.col("_start"),
-        _runs_before=F.sum("_runs").over(blocks.earlier_blocks),
-        _group_start=F.min("_start").over(blocks.all_blocks),
-        _group_end=F.max("_end").over(blocks.all_blocks),
-        _group_sum=F.sum("_sum").over(blocks.all_blocks),
+
+    # A part's first run may have begun in an earlier part, and then it has that part's ranks.
+    carries_on = F.col("carries_on")
+    new_runs = F.col("runs") - carries_on.cast("long")
+    last_run_start = F.col("rows_before") + F.col("rows") - F.col("last_run.rows")
+    open_run_start = F.max(F.when(new_runs > 0, last_run_start)).over(pieces.earlier_parts)
+    joined = pieces.with_carry(
+        local,
+        _runs_per_part(pieces, group, value),
+        _rows_before=F.col("rows_before"),
+        _runs_before=F.sum(new_runs).over(pieces.earlier_parts) - carries_on.cast("long"),
+        _first_run_start=F.when(carries_on, open_run_start),
+        _group_rows=F.sum("rows").over(pieces.all_parts),
+        _group_total=F.sum("total").over(pieces.all_parts),
     )
 
-    by_value = blocks.local.orderBy(F.desc(value))
-    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local_start, local_rank = F.min(index).over(whole), F.rank().over(by_value)
-    start = F.coalesce("_group_start", local_start)
-    end = F.coalesce("_group_end", F.max(index).over(whole))
-    run_start = F.coalesce(
-        F.when(local_rank == 1, F.col("_first_run_start")), local_start + local_rank - 1
+    rows_before, local_rank = _or_zero("_rows_before"), F.col("_rank")
+    better_rows = F.coalesce(
+        F.when(local_rank == 1, F.col("_first_run_start")), rows_before + local_rank - 1
     )
+    other_rows = F.coalesce("_group_rows", "_part_rows") - 1
     return joined.select(
         *rows.columns,
-        (index - start + 1).alias("row_number"),
-        (run_start - start + 1).alias("rank"),
-        (F.coalesce("_runs_before", F.lit(0)) + F.dense_rank().over(by_value)).alias("dense_rank"),
-        F.coalesce(F.try_divide(run_start - start, end - start), F.lit(0.0)).alias("percent_rank"),
-        F.coalesce("_group_sum", F.sum(value).over(whole)).alias("group_total"),
+        (rows_before + F.col("_number")).alias("row_number"),
+        (better_rows + 1).alias("rank"),
+        (_or_zero("_runs_before") + F.col("_dense_rank")).alias("dense_rank"),
+        F.coalesce(F.try_divide(better_rows, other_rows), F.lit(0.0)).alias("percent_rank"),
+        F.coalesce("_group_total", "_part_total").alias("group_total"),
+    )
+
+
+def _runs_per_part(pieces: Pieces, group: Sequence[str], value: str) -> DataFrame:
+    """One row per group and piece that describes its runs, the stretches of one value."""
+    runs = pieces.rows.groupBy(*group, PIECE, F.col(value).alias("_value")).count()
+    run = F.struct(F.col("_value").alias("value"), F.col("count").alias("rows"))
+    parts = runs.groupBy(*group, PIECE).agg(
+        F.count("*").alias("runs"),
+        F.sum("count").alias("rows"),
+        F.sum(F.col("_value") * F.col("count")).alias("total"),
+        F.max("_value").alias("first_value"),
+        F.min(run).alias("last_run"),
+    )
+    previous = F.lag("last_run").over(pieces.in_turn)
+    return parts.withColumns(
+        {
+            "carries_on": previous.isNotNull() & previous["value"].eqNullSafe(F.col("first_value")),
+            "rows_before": _or_zero(F.sum("rows").over(pieces.earlier_parts)),
+        }
     )
 
 
@@ -106,96 +136,45 @@ def frames_in_groups(
 
     Also adds ``earlier_rows`` and ``later_rows``, the number of the group's rows on either side.
     """
-    blocks = _Blocks(rows, group, order, tasks)
-    index = F.col(_INDEX)
-    summary = blocks.rows.groupBy(*group, _BLOCK).agg(
-        F.min(index).alias("_start"),
-        F.max(index).alias("_end"),
-        *(F.sum(term).alias(name) for name, term in running_sums.items()),
-    )
+    reach = max((max(-frame.first, frame.last) for frame in moving.values()), default=0)
+    pieces = Pieces(rows, group, order, identity=order, count=tasks, reach=reach)
+
+    # Visitors from neighbouring pieces fill the moving frames, and count for nothing else.
+    at_home = F.col(PIECE) == F.col(HOME)
+    in_order = pieces.part.orderBy(*order)
+    figures = {
+        "_number": F.count_if(at_home).over(in_order.rowsBetween(*_SO_FAR)),
+        "_part_rows": F.count_if(at_home).over(in_order.rowsBetween(*_WHOLE)),
+    }
+    for name, term in running_sums.items():
+        figures[name] = F.sum(F.when(at_home, term)).over(in_order.rowsBetween(*_SO_FAR))
+    for name, (aggregate, first, last) in moving.items():
+        figures[name] = aggregate.over(in_order.rowsBetween(first, last))
 
-    # Rows near the edge of a block also visit the blocks whose frames reach them.
-    back = max([0, *(-frame.first for frame in moving.values())])
-    ahead = max([0, *(frame.last for frame in moving.values())])
-    visited = F.sequence(blocks.of(index - ahead), blocks.of(index + back))
-    at_home = F.col(_BLOCK) == blocks.of(index)
-    joined = blocks.with_carry(
-        blocks.rows.withColumn(_BLOCK, F.explode(visited)),
+    summary = pieces.rows.groupBy(*group, PIECE).agg(
+        F.count("*").alias("_rows"), *(F.sum(term).alias(n) for n, term in running_sums.items())
+    )
+    joined = pieces.with_carry(
+        pieces.distributed_with_visitors().withColumns(figures).where(at_home),
         summary,
-        _group_start=F.min("_start").over(blocks.all_blocks),
-        _group_end=F.max("_end").over(blocks.all_blocks),
-        **{f"_before_{name}": F.sum(name).over(blocks.earlier_blocks) for name in running_sums},
+        _rows_before=F.sum("_rows").over(pieces.earlier_parts),
+        _group_rows=F.sum("_rows").over(pieces.all_parts),
+        **{f"_before_{name}": F.sum(name).over(pieces.earlier_parts) for name in running_sums},
+    )
+    number = _or_zero("_rows_before") + F.col("_number")
+    return joined.select(
+        *rows.columns,
+        *(_sum_of(F.col(f"_before_{name}"), F.col(name)).alias(name) for name in running_sums),
+        *moving,
+        (number - 1).alias("earlier_rows"),
+        (F.coalesce("_group_rows", "_part_rows") - number).alias("later_rows"),
     )
 
-    in_order = blocks.local.orderBy(index)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    figures = {}
-    for name, term in running_sums.items():
-        before, here = F.col(f"_before_{name}"), F.sum(F.when(at_home, term)).over(so_far)
-        figures[name] = F.coalesce(before + here, before, here)
-    for name, (aggregate, first, last) in moving.items():
-        figures[name] = aggregate.over(in_order.rowsBetween(first, last))
-    figures["earlier_rows"] = index - F.coalesce("_group_start", F.min(index).over(whole))
-    figures["later_rows"] = F.coalesce("_group_end", F.max(index).over(whole)) - index
-    return joined.withColumns(figures).where(at_home).select(*rows.columns, *figures)
-
-
-class _Blocks:
-    """Rows in the order of group and ``order``, each with its index and its block."""
-
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Order, tasks: int | None):
-        indexed, sizes = _indexed(rows, [*group, *order], tasks)
-        self._group = list(group)
-        self._count = max(len(sizes), 1)
-        self._size = max(math.ceil(sum(sizes) / self._count), 1)
-        self.rows = indexed.withColumn(_BLOCK, self.of(F.col(_INDEX)))
-        #: Over rows: the part of one group that lies in one block.
-        self.local: WindowSpec = Window.partitionBy(_BLOCK, *group)
-        #: Over a summary with one row per group and block.
-        self.all_blocks: WindowSpec = Window.partitionBy(*group)
-        self.earlier_blocks: WindowSpec = self.all_blocks.orderBy(_BLOCK).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-
-    def of(self, index: Column) -> Column:
-        """The block that holds ``index``, or that is nearest to it."""
-        block = F.greatest(whole_quotient(index, self._size), F.lit(0))
-        return F.least(block, F.lit(self._count - 1)).cast("int")
-
-    def with_carry(self, rows: DataFrame, summary: DataFrame, **carried: Column) -> DataFrame:
-        """``rows``, one block per task, with the ``carried`` columns taken from ``summary``.
-
-        They are null for groups that lie within one block. Only the first and the last group of a
-        block can reach beyond it, so at most two summary rows per block are broadcast.
-        """
-        keys = [*self._group, _BLOCK]
-        carry = summary.select(
-            *(F.col(key).alias(f"_carry_{key}") for key in keys),
-            *(column.alias(name) for name, column in carried.items()),
-            F.count("*").over(self.all_blocks).alias("_blocks"),
-        ).where(F.col("_blocks") > 1)
-        same = [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in keys]
-        return rows.repartitionById(self._count, _BLOCK).join(F.broadcast(carry), same, "left")
-
-
-def _indexed(rows: DataFrame, order: Order, tasks: int | None) -> tuple[DataFrame, list[int]]:
-    """``rows`` with their index in ``order``, from 0, and the sizes of the sorted ranges."""
-    # The input split is the last sort key, so that a mass of equal rows can still be divided.
-    keys = [*order, "_split"]
-    ranges = rows.withColumn("_split", F.spark_partition_id())
-    ranges = ranges.repartitionByRange(*([tasks] if tasks else []), *keys).drop("_split")
-    # Range boundaries are drawn anew in every job, so the outcome must be stored before reuse.
-    stored = materialize(
-        ranges.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
-    ).withColumn("_range", F.shiftright("_id", _COUNTER_BITS))
-
-    sizes = dict(sorted(stored.groupBy("_range").count().collect()))
-    shifts = [
-        (number, rows_before - (number << _COUNTER_BITS))
-        for number, rows_before in zip(sizes, accumulate(sizes.values(), initial=0))
-    ]
-    one_row_per_task = small_frame(rows.sparkSession, shifts, "_range long, _shift long")
-    indexed = stored.join(F.broadcast(one_row_per_task), "_range")
-    index = (F.col("_id") + F.col("_shift")).alias(_INDEX)
-    return indexed.select(*rows.columns, index), list(sizes.values())
+
+def _or_zero(count: Column | str) -> Column:
+    return F.coalesce(count, F.lit(0))
+
+
+def _sum_of(first: Column, second: Column) -> Column:
+    """Like the aggregate ``sum``: null only if both terms are."""
+    return F.coalesce(first + second, first, second)

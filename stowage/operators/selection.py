@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.errors import InvalidOption
 from stowage.functions.numeric import uniform_draw
+from stowage.operators.sets import once_per_condition, union_by_name
+from stowage.session import small_frame
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -32,6 +34,35 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return top_per_group(rows, keys, [F.desc(version)], 1, "_place").drop("_place")
 
 
+def summarize_matches(
+    rows: DataFrame, conditions: Mapping[str, Column], column: str, count: int
+) -> DataFrame:
+    """Per condition, its number of matching rows and their ``count`` least values of ``column``.
+
+    Rows are classed by the set of up to 63 conditions that they meet. Only the small summaries of
+    the classes are repeated per condition, so the cost hardly grows with their number.
+    """
+    bits = {name: 1 << place for place, name in enumerate(conditions)}
+    met = sum(F.when(conditions[name], bit).otherwise(0) for name, bit in bits.items())
+    classed = rows.select(met.alias("_met"), F.col(column).alias("_value"))
+    is_met = {name: F.col("_met").bitwiseAND(bit) != 0 for name, bit in bits.items()}
+
+    sizes = once_per_condition(classed.groupBy("_met").count(), "condition", is_met)
+    # Each input split keeps only its own least values, so hardly any row is shuffled.
+    in_split = Window.partitionBy("_met", "_split").orderBy("_value")
+    ranked = classed.dropna().withColumn("_split", F.spark_partition_id())
+    ranked = ranked.withColumn("_place", F.dense_rank().over(in_split))
+    kept = ranked.where(F.col("_place") <= count).select("_met", "_value").distinct()
+    least = top_per_group(kept, ["_met"], ["_value"], count, "_place")
+    candidates = once_per_condition(least, "condition", is_met)
+    unmatched = small_frame(rows.sparkSession, zip(conditions), "condition string")
+    parts = union_by_name([unmatched, sizes, candidates])
+    return parts.groupBy("condition").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+        F.slice(F.sort_array(F.collect_set("_value")), 1, count).alias("least_values"),
+    )
+
+
 def random_sample(rows: DataFrame, share: float, seed: int, key: str | None = None) -> DataFrame:
     """The rows whose uniform random ``draw`` is below ``share``.
 

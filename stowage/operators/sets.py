@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.functions.nested import top_level
+
+
+def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all ``parts``, with nulls in the columns that a part lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
 
 def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
     """All rows of all ``parts``, each led by a column ``label`` with its part's key."""
-    labelled = [rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return union_by_name(rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())
 
 
 def once_per_condition(rows: DataFrame, label: str, conditions: Mapping[str, Column]) -> DataFrame:
@@ -33,4 +39,4 @@ def count_copies(**sides: DataFrame) -> DataFrame:
     columns = next(iter(sides.values())).columns
     stacked = stack("_side", dict(enumerate(sides.values())))
     counts = [F.count_if(F.col("_side") == number).alias(name) for number, name in enumerate(sides)]
-    return stacked.groupBy(*columns).agg(*counts)
+    return stacked.groupBy(*map(top_level, columns)).agg(*counts)

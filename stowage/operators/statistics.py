@@ -42,4 +42,10 @@ def describe(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) ->
 def correlation(x: Column, y: Column) -> Column:
     """Pearson's coefficient as an aggregate. Spark's ``corr`` fails if a column is constant."""
     spread = F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x))
-    return F.try_divide(F.regr_sxy(y, x), spread)
+    return F.when(_varies(x, y) & _varies(y, x), F.try_divide(F.regr_sxy(y, x), spread))
+
+
+def _varies(value: Column, partner: Column) -> Column:
+    """Judged by the extremes, since rounding gives a constant a tiny spread across tasks."""
+    paired = F.when(partner.isNotNull(), value)
+    return F.min(paired) < F.max(paired)

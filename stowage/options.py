@@ -53,6 +53,12 @@ def _by_position(value: Mapping | Sequence) -> dict:
     return dict(value) if isinstance(value, Mapping) else dict(enumerate(value, start=1))
 
 
+def _one_column(value: DataFrame) -> DataFrame:
+    if not isinstance(value, DataFrame) or len(value.columns) != 1:
+        raise ValueError("expected a DataFrame with exactly one column")
+    return value
+
+
 def _option(convert=None, default=None):
     return field(default=default, metadata={"convert": convert})
 
@@ -129,7 +135,10 @@ class ReadOptions(Options):
     #: A row condition. Partitions that it rules out are neither listed nor read.
     filter: str | Column | None = _option()
     #: Read only the partitions that the values of this one-column DataFrame fall into.
-    partitions_of: DataFrame | None = _option()
+    partitions_of: DataFrame | None = _option(_one_column)
+    #: Keep the rows whose value occurs in the equally named column of this one-column DataFrame.
+    #: Few values reach the scan as a filter, which skips partitions and clustered row groups.
+    matching: DataFrame | None = _option(_one_column)
     #: The columns and types to deliver, matched by name at every level.
     schema: StructType | str | Sequence[Mapping] | None = _option()
     allow_map_type_conversion: bool = _option(_flag, True)
@@ -138,6 +147,10 @@ class ReadOptions(Options):
     preferred_min_parallelism: int | None = _option(_at_least(1))
     max_parallelism: int | None = _option(_at_least(1))
 
+    @property
+    def restricts_rows(self) -> bool:
+        return any(given is not None for given in (self.filter, self.partitions_of, self.matching))
+
 
 @dataclass(frozen=True)
 class WriteOptions(Options):
@@ -164,6 +177,8 @@ class WriteOptions(Options):
 
     description: str | None = _option(str)
     labels: Mapping[str, str] = _mapping()
+    #: Recorded with this one commit, for finding it in the history.
+    job_labels: Mapping[str, str] = _mapping()
 
     allow_field_addition: bool = _option(_flag, False)
     allow_field_relaxation: bool = _option(_flag, False)

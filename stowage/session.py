@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stowage.errors import InvalidOption
+from stowage.plans.inspection import estimated_bytes
 from stowage.storage import OwnPath, Storage
 
 Item = TypeVar("Item")
@@ -25,14 +26,23 @@ Result = TypeVar("Result")
 SCRATCH_SETTING = "spark.checkpoint.dir"
 KEEP_SCRATCH_SETTING = "spark.stowage.keepScratch"
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_LEAST_TASK_BYTES = 2**19
+_FULL_SPLIT_BYTES = 2**26
+
 _defaults_lock = threading.Lock()
 _defaults_in_use: Counter = Counter()
 
 
 def build_session(app_name: str = "stowage", settings: dict | None = None) -> SparkSession:
     """A session in UTC. The master and resources come from ``settings`` or ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -81,6 +91,13 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` over more cores for costly work per row, if they are too few to fill many splits."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_SPLIT_BYTES else rows
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

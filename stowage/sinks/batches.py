@@ -25,6 +25,7 @@ from stowage.storage import OwnPath
 SMALL_WRITE_BYTES = 8 * 2**20
 
 _REFUSAL = "_refusal"
+_SCATTER = "_scatter"
 
 
 class PendingBatch:
@@ -47,7 +48,8 @@ class PendingBatch:
         self._folder = OwnPath(catalog.storage, data_folder, prefix=f"{BATCH}=")
         try:
             prepared = _prepared(rows, table, only_partition)
-            self.row_count = _store(prepared, table, self._folder.path, at_least_once)
+            options = catalog.storage.parquet_options | _committer_options(at_least_once)
+            self.row_count = _store(prepared, table, self._folder.path, options)
             self.byte_count, self.file_count = catalog.storage.usage(self._folder.path)
             names = catalog.storage.names_in(self._folder.path) if table.partitioning else []
             self.partitions = Batch.partitions_among(names)
@@ -113,7 +115,15 @@ def _partition_number(rows: DataFrame, table: Table, only_partition: int | None)
     return F.coalesce(stated, F.lit(default))
 
 
-def _store(prepared: DataFrame, table: Table, folder: str, at_least_once: bool) -> int:
+def _committer_options(at_least_once: bool) -> dict[str, str]:
+    """In version 2 of Hadoop's protocol each task moves its files; in version 1 the job does."""
+    return {
+        "mapreduce.fileoutputcommitter.algorithm.version": "2" if at_least_once else "1",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+
+
+def _store(prepared: DataFrame, table: Table, folder: str, options: dict[str, str]) -> int:
     """Write the rows and return their number, checking them in the same pass."""
     # Observed after the last shuffle, where Spark counts a retried task only once.
     observation = Observation()
@@ -128,11 +138,8 @@ def _store(prepared: DataFrame, table: Table, folder: str, at_least_once: bool)
     if table.clustering:
         rows = rows.sortWithinPartitions(*folders, *map(top_level, table.clustering))
 
-    writer = rows.write.partitionBy(*folders)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2 if at_least_once else 1)
     with standard_timestamps(rows.sparkSession):
-        writer.parquet(folder)
+        rows.write.options(**options).partitionBy(*folders).parquet(folder)
 
     seen = observation.get
     if seen["refused"]:
@@ -148,8 +155,10 @@ def _distributed(rows: DataFrame, table: Table) -> DataFrame:
     if table.clustering:
         keys = [PARTITION] if table.partitioning else []
         keys += map(top_level, table.clustering)
-        # The last key lets a range boundary fall inside a run of equal clustering values.
-        return rows.repartitionByRange(*keys, F.xxhash64(*map(top_level, table.schema.names)))
+        # The last key lets a range boundary fall inside a run of equal clustering values, and
+        # by way of the input split even inside a run of identical rows.
+        scatter = F.xxhash64(*map(top_level, table.schema.names), F.spark_partition_id())
+        return rows.withColumn(_SCATTER, scatter).repartitionByRange(*keys, _SCATTER).drop(_SCATTER)
     if table.partitioning is None:
         return rows
     if estimated_bytes(rows) <= SMALL_WRITE_BYTES:

@@ -10,8 +10,7 @@ from pyspark.sql.types import AtomicType, StructType
 from stowage.catalog.names import TableName
 from stowage.catalog.partitioning import (
     PARTITION,
-    PARTITION_DATE,
-    PARTITION_TIME,
+    PSEUDO_TYPES,
     TimePartitioning,
     requested_partitioning,
 )
@@ -24,7 +23,7 @@ from stowage.sinks.schema import schema_after_write
 
 def new_table(name: TableName, source: StructType, options: WriteOptions) -> Table:
     """An empty table for rows of schema ``source``, laid out as the options ask."""
-    if name.table.endswith("*"):
+    if name.is_wildcard:
         raise InvalidOption(f"{name} is a wildcard and cannot name a table")
     schema = _data_columns(source)
     layout = requested_partitioning(options, schema)
@@ -63,7 +62,7 @@ def require_writable(table: Table) -> None:
 
 def _data_columns(source: StructType) -> StructType:
     """The source's columns in stored types. Pseudo columns place rows but are not stored."""
-    fields = [f for f in source if f.name.upper() not in (PARTITION_TIME, PARTITION_DATE)]
+    fields = [f for f in source if f.name.upper() not in PSEUDO_TYPES]
     if not fields:
         raise InvalidOption("A table needs at least one column")
     for name, uses in Counter(field.name.lower() for field in fields).items():

@@ -1,4 +1,4 @@
-"""Upkeep of tables: copies and snapshots, retention, and compaction."""
+"""Upkeep of tables: copies and snapshots, restoring, retention, and compaction."""
 
 from __future__ import annotations
 
@@ -23,6 +23,16 @@ def copy_table(catalog: Catalog, source: Table, name: TableName, kind: Kind) ->
     return catalog.create(replace(source, name=name, kind=kind, streams={}, event=event))
 
 
+def restore(catalog: Catalog, earlier: Table) -> Table:
+    """Commit the rows and definition of an earlier version again. History keeps what it undoes."""
+
+    def change(current: Table | None) -> Table:
+        # Streams have moved on, and must not be able to deliver their old batches again.
+        return replace(earlier, streams=(current or earlier).streams, event=Event("restore"))
+
+    return catalog.commit(earlier.name, change)
+
+
 def expire_partitions(catalog: Catalog, name: TableName, now_ms: int) -> Table | None:
     """Drop the partitions whose first instant is at least the table's expiration ago.
 

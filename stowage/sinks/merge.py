@@ -51,7 +51,9 @@ def merge_into(
             raise ConcurrentChange(f"Table {table.name} was changed during the merge")
         return untouched
 
-    return batch.commit(Event("merge", format="parquet", inputs=tuple(direct_inputs(source))), base)
+    inputs = tuple(direct_inputs(source))
+    event = Event("merge", format="parquet", inputs=inputs, job_labels=options.job_labels)
+    return batch.commit(event, base)
 
 
 def _checked(source: DataFrame, table: Table) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from functools import partial
 
 from stowage.catalog.names import TableName
 from stowage.catalog.registry import Catalog
@@ -14,18 +13,20 @@ from stowage.options import WriteOptions
 from stowage.plans import lineage
 from stowage.sinks.batches import PendingBatch
 from stowage.sinks.definitions import new_table
+from stowage.sources.resolver import Resolver
+from stowage.sources.scan import with_pruned_scans
 
 
-def define_view(catalog: Catalog, name: TableName, query: str, rows: DataFrame) -> Table:
-    """Record ``query``, whose analyzed form is ``rows``, under a name."""
-    event = Event("create", inputs=tuple(lineage.direct_inputs(rows)))
-    return catalog.create(Table(name, rows.schema, Kind.VIEW, query=query, event=event))
+def define_view(catalog: Catalog, name: TableName, query: str) -> Table:
+    """Check ``query`` and record it under a name."""
+    outline = Resolver(catalog).outline(name, query)
+    event = Event("create", inputs=tuple(lineage.direct_inputs(outline)))
+    return catalog.create(Table(name, outline.schema, Kind.VIEW, query=query, event=event))
 
 
-def store_view(
-    catalog: Catalog, name: TableName, query: str, rows: DataFrame, previous: Table | None
-) -> Table:
-    """Store ``rows`` as the materialized view of ``query``, in place of ``previous``."""
+def store_view(catalog: Catalog, name: TableName, query: str, previous: Table | None) -> Table:
+    """Store the result of ``query`` as a materialized view, in place of ``previous``."""
+    rows = with_pruned_scans(catalog, partial(Resolver(catalog).view, name, query))
     view = replace(
         new_table(name, rows.schema, WriteOptions()),
         kind=Kind.MATERIALIZED_VIEW,

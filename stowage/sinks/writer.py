@@ -57,8 +57,14 @@ def write_table(
         return write.without_replaced_rows(table, set(batch.partitions))
 
     file_format = options.intermediate_format if options.write_method == "indirect" else "parquet"
-    inputs = tuple(direct_inputs(rows))
-    event = Event("write", options.mode, options.write_method, file_format, inputs=inputs)
+    event = Event(
+        "write",
+        options.mode,
+        options.write_method,
+        file_format,
+        inputs=tuple(direct_inputs(rows)),
+        job_labels=options.job_labels,
+    )
     return batch.commit(event, base)
 
 

@@ -1,29 +1,30 @@
-"""Figures and records about tables: sizes, partitions, history and lineage."""
+"""Figures and records about tables: sizes, partitions, history, lineage and unused folders."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.catalog.names import TableName
 from stowage.catalog.partitioning import PARTITION
 from stowage.catalog.registry import Catalog
-from stowage.catalog.table import Table
+from stowage.catalog.table import NULL_FOLDER, Table
 from stowage.errors import NotAllowed
-from stowage.options import ReadOptions
 from stowage.plans.inspection import scanned_bytes
 from stowage.sources.files import batched_listing
-from stowage.sources.scan import pruned, scan, scan_with_partition
+from stowage.sources.scan import scan, scan_with_partition
 
 _RECORD_SCHEMA = """
     name struct<project: string, dataset: string, table: string>,
     version long,
     commit_time_ms long,
     event struct<operation: string, save_mode: string, write_method: string, format: string,
-                 row_count: long, byte_count: long, file_count: long, inputs: array<string>>
+                 row_count: long, byte_count: long, file_count: long, inputs: array<string>,
+                 job_labels: map<string, string>>,
+    batches array<struct<folder: string, partitions: array<long>>>
 """
 
 
@@ -38,25 +39,16 @@ def statistics(catalog: Catalog, table: Table) -> Statistics:
     They come from the table's record, and from file footers for writes that are only partly in
     use and for external files.
     """
-    _require_stored(table)
-    whole = [batch for batch in table.batches if batch.row_count is not None]
+    require_stored(table)
+    whole = [batch for batch in table.batches if batch.is_whole]
     rows, size = sum(b.row_count for b in whole), sum(b.byte_count for b in whole)
-    uncounted = replace(table, batches=tuple(b for b in table.batches if b.row_count is None))
+    uncounted = replace(table, batches=tuple(b for b in table.batches if not b.is_whole))
     if uncounted.batches or uncounted.files:
         rest = scan(catalog, uncounted)
         rows, size = rows + rest.count(), size + scanned_bytes(rest)
     return Statistics(rows, size)
 
 
-def count_rows(catalog: Catalog, table: Table, options: ReadOptions) -> int:
-    """The number of rows under the filter option. No table demands a partition filter for it."""
-    _require_stored(table)
-    table = pruned(catalog, table, options, enforce=False)
-    if options.filter is None:
-        return statistics(catalog, table).row_count
-    return scan(catalog, table).where(options.filter).count()
-
-
 def partition_summary(catalog: Catalog, table: Table, *measures: Column) -> DataFrame:
     """One row per stored partition: ``partition_id``, ``row_count`` and the given aggregates."""
     if table.partitioning is None:
@@ -69,11 +61,7 @@ def partition_summary(catalog: Catalog, table: Table, *measures: Column) -> Data
 
 def history(catalog: Catalog, names: list[TableName]) -> DataFrame:
     """One row per commit to these tables: when, what it did, what it wrote and what it read."""
-    folders = [catalog.versions(name).folder for name in names]
-    with batched_listing(catalog.spark):
-        reader = catalog.spark.read.schema(_RECORD_SCHEMA)
-        records = reader.json(list(filter(catalog.storage.exists, folders)))
-    return records.select("name.*", "version", "commit_time_ms", "event.*")
+    return _records(catalog, names).select("name.*", "version", "commit_time_ms", "event.*")
 
 
 def lineage(commits: DataFrame) -> DataFrame:
@@ -87,6 +75,36 @@ def lineage(commits: DataFrame) -> DataFrame:
     )
 
 
-def _require_stored(table: Table) -> None:
+def unused_folders(catalog: Catalog, since_ms: int) -> DataFrame:
+    """The data folders that no table, snapshot or copy has used since the given time.
+
+    Deleting them frees the space, and ends only reads as of earlier times.
+    """
+    names = [name for project in catalog.projects() for name in catalog.names_ever_used(project)]
+    replaced_at = F.lead("commit_time_ms").over(Window.partitionBy("name").orderBy("version"))
+    batches = (
+        _records(catalog, names)
+        .withColumn("in_use", replaced_at.isNull() | (replaced_at > since_ms))
+        .select("in_use", F.inline("batches"))
+    )
+
+    def subfolder(number: Column) -> Column:
+        name = F.coalesce(number.cast("string"), F.lit(NULL_FOLDER))
+        return F.concat(F.lit(f"{PARTITION}="), name)
+
+    uses = batches.withColumn("subfolder", F.explode_outer(F.transform("partitions", subfolder)))
+    folder = F.concat_ws("/", F.lit(catalog.root), "folder", "subfolder").alias("folder")
+    in_use = uses.groupBy(folder).agg(F.bool_or("in_use").alias("in_use"))
+    return in_use.where(~F.col("in_use")).select("folder")
+
+
+def _records(catalog: Catalog, names: list[TableName]) -> DataFrame:
+    folders = [catalog.versions(name).folder for name in names]
+    with batched_listing(catalog.spark):
+        reader = catalog.spark.read.schema(_RECORD_SCHEMA)
+        return reader.json(list(filter(catalog.storage.exists, folders)))
+
+
+def require_stored(table: Table) -> None:
     if table.query is not None:
-        raise NotAllowed(f"{table.name} is a view; read it and count its rows instead")
+        raise NotAllowed(f"{table.name} is a view and has no stored rows of its own")

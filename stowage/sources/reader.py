@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stowage.catalog.names import TableName, is_query
 from stowage.catalog.registry import Catalog
-from stowage.catalog.table import Kind, Table
+from stowage.catalog.table import Table
 from stowage.catalog.types import as_schema, find_field, with_maps
-from stowage.errors import InvalidOption, NotAllowed, NotFound, SchemaMismatch
-from stowage.functions.nested import conform, top_level
+from stowage.errors import InvalidOption, NotAllowed, SchemaMismatch
+from stowage.functions.nested import conform
+from stowage.operators.joins import membership_filter
 from stowage.options import ReadOptions
-from stowage.plans import lineage
-from stowage.sources.queries import KeptResults, run_query
-from stowage.sources.scan import pruned, scan
-
-#: The pseudo column of a wildcard read: the part of each table's name that ``*`` stood for.
-TABLE_SUFFIX = "_TABLE_SUFFIX"
+from stowage.plans.pruning import partitions_holding
+from stowage.sources.metadata import statistics
+from stowage.sources.queries import KeptResults
+from stowage.sources.resolver import Resolver
+from stowage.sources.scan import Scan, scan, with_pruned_scans
 
 
 class Reader:
+    """Applies the options of a read, and keeps query results from one read to the next."""
+
     def __init__(self, catalog: Catalog):
         self._catalog = catalog
         self._kept = KeptResults()
@@ -32,69 +34,46 @@ class Reader:
         if (source is None) == (options.query is None):
             raise InvalidOption("A read takes either a table or query, or the query option")
         if source is None or is_query(source):
-            _require_views(options, "a query")
-            query = source or options.query
-            rows = self._kept.serve(query, options, self.query(query, options))
+            rows = self._query(source or options.query, options)
         else:
             rows = self._named(self._catalog.name(source, options), options)
-        return _delivered(rows, options)
-
-    def query(self, text: str, options: ReadOptions) -> DataFrame:
-        """SQL text as a lazy DataFrame. It sees tables in their stored types."""
-        whole_tables = replace(options, filter=None, partitions_of=None, views_enabled=True)
-
-        def find_table(name: str) -> DataFrame | None:
-            try:
-                parsed = self._catalog.name(name, options)
-            except InvalidOption:
-                return None
-            known = parsed.table.endswith("*") or self._catalog.find(
-                parsed, options.snapshot_time_millis
-            )
-            return self._named(parsed, whole_tables) if known else None
-
-        return run_query(self._catalog.spark, text, options, find_table)
-
-    def view_rows(self, name: TableName, text: str, as_of_ms: int | None = None) -> DataFrame:
-        """The rows of a view's query. Short names in it refer to the view's own dataset."""
-        options = ReadOptions(name.project, name.dataset, snapshot_time_millis=as_of_ms)
-        return self.query(text, options)
+        rows = _typed(rows, options)
+        return _split(rows, options.preferred_min_parallelism, options.max_parallelism)
+
+    def count(self, name: TableName, options: ReadOptions) -> int:
+        """The number of rows that a read would give. No table demands a partition filter for it."""
+        table = self._catalog.get(name, options.snapshot_time_millis)
+        if table.query is None and not options.restricts_rows:
+            return statistics(self._catalog, table).row_count
+        return self._table(replace(table, require_partition_filter=False), options).count()
+
+    def _query(self, text: str, options: ReadOptions) -> DataFrame:
+        _require_views(options, "a query")
+        resolver = Resolver(self._catalog, options.snapshot_time_millis)
+        rows = with_pruned_scans(self._catalog, partial(resolver.query, text, options))
+        # A kept result also serves reads with other filters, so it is stored whole.
+        return _row_filter(options)(self._kept.serve(text, options, rows))
 
     def _named(self, name: TableName, options: ReadOptions) -> DataFrame:
-        if name.table.endswith("*"):
-            return self._wildcard(name, options)
-        return self._table(self._catalog.get(name, options.snapshot_time_millis), options)
+        if not name.is_wildcard:
+            return self._table(self._catalog.get(name, options.snapshot_time_millis), options)
+        resolver = Resolver(self._catalog, options.snapshot_time_millis)
+        return self._filtered(partial(resolver.wildcard, name), options)
 
     def _table(self, table: Table, options: ReadOptions) -> DataFrame:
-        if table.query is None:
-            rows = scan(self._catalog, pruned(self._catalog, table, options))
-        else:
+        if table.query is not None:
             _require_views(options, f"the view {table.name}")
-            rows = self.view_rows(table.name, table.query, options.snapshot_time_millis)
-        if table.kind is Kind.MATERIALIZED_VIEW:
-            # Stored rows serve only while they are current; otherwise the query does.
-            if lineage.all_versions(rows) == table.built_from:
-                rows = lineage.tag(scan(self._catalog, table), table.built_from)
-            else:
-                rows = conform(rows, table.schema)
-        return lineage.tag(rows, {str(table.name): table.version})
-
-    def _wildcard(self, pattern: TableName, options: ReadOptions) -> DataFrame:
-        if options.snapshot_time_millis is not None:
-            raise InvalidOption("A wildcard read cannot take a snapshot time")
-        prefix = pattern.table.removesuffix("*")
-        tables = self._catalog.tables(pattern.dataset, pattern.project, prefix)
-        if not tables:
-            raise NotFound(f"No table matches {pattern}")
-        # The suffix is a constant per table, so Spark drops the tables that a filter rules out.
-        parts = [
-            self._table(table, replace(options, filter=None)).withColumn(
-                TABLE_SUFFIX, F.lit(table.name.table.removeprefix(prefix))
-            )
-            for table in tables
-        ]
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        return rows.select(*map(top_level, rows.drop(TABLE_SUFFIX).columns), TABLE_SUFFIX)
+        if options.partitions_of is not None:
+            chosen = table.only(partitions_holding(table, options.partitions_of))
+            table = replace(chosen, require_partition_filter=False)
+        rows_of = partial(Resolver(self._catalog, options.snapshot_time_millis).table, table)
+        if table.query or table.require_partition_filter or options.restricts_rows:
+            return self._filtered(rows_of, options)
+        return rows_of(partial(scan, self._catalog))
+
+    def _filtered(self, rows_of: Callable[[Scan], DataFrame], options: ReadOptions) -> DataFrame:
+        keep = _row_filter(options)
+        return with_pruned_scans(self._catalog, lambda scan_table: keep(rows_of(scan_table)))
 
 
 def _require_views(options: ReadOptions, what: str) -> None:
@@ -102,19 +81,26 @@ def _require_views(options: ReadOptions, what: str) -> None:
         raise NotAllowed(f"Views are disabled. To read {what}, set the option viewsEnabled to true")
 
 
-def _delivered(rows: DataFrame, options: ReadOptions) -> DataFrame:
-    """``rows`` filtered, typed and split as the options ask."""
-    if options.filter is not None:
-        rows = rows.where(options.filter)
-    if options.schema is not None:
-        schema = as_schema(options.schema, options)
-        for field in schema:
-            if find_field(rows.schema, field.name) is None:
-                raise SchemaMismatch((field.name,), "is asked for but is not in the table")
-        rows = conform(rows, schema)
-    elif options.allow_map_type_conversion:
-        rows = conform(rows, with_maps(rows.schema))
-    return _split(rows, options.preferred_min_parallelism, options.max_parallelism)
+def _row_filter(options: ReadOptions) -> Callable[[DataFrame], DataFrame]:
+    """The step that applies the options ``filter`` and ``matching``."""
+    match = None if options.matching is None else membership_filter(options.matching)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        rows = rows if options.filter is None else rows.where(options.filter)
+        return rows if match is None else match(rows)
+
+    return keep
+
+
+def _typed(rows: DataFrame, options: ReadOptions) -> DataFrame:
+    """``rows`` in the user's schema, or else with maps in place of key-value lists."""
+    if options.schema is None:
+        return conform(rows, with_maps(rows.schema)) if options.allow_map_type_conversion else rows
+    schema = as_schema(options.schema, options)
+    for field in schema:
+        if find_field(rows.schema, field.name) is None:
+            raise SchemaMismatch((field.name,), "is asked for but is not in the table")
+    return conform(rows, schema)
 
 
 def _split(rows: DataFrame, least: int | None, greatest: int | None) -> DataFrame:

@@ -3,29 +3,63 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from stowage.catalog.partitioning import PARTITION, PARTITION_TIME
+from stowage.catalog.partitioning import PARTITION, TimePartitioning
 from stowage.catalog.registry import Catalog
 from stowage.catalog.table import BATCH, Table
-from stowage.errors import NotAllowed
 from stowage.functions.nested import conform
-from stowage.options import ReadOptions
-from stowage.plans.pruning import PartitionFilter, partitions_holding
+from stowage.plans.pruning import StandIns
 from stowage.sources.files import batched_listing, read_files
 
+Scan = Callable[[Table], DataFrame]
+
+
+def with_pruned_scans(catalog: Catalog, build: Callable[[Scan], DataFrame]) -> DataFrame:
+    """``build(scan)``, where ``scan`` lists only the partitions that the result may need.
+
+    If it uses any partitioned table, ``build`` is called twice, first to draft the result.
+    """
+    stand_ins, unpartitioned = StandIns(catalog.spark), {}
+
+    def draft_scan(table: Table) -> DataFrame:
+        if table.partitioning is not None:
+            return stand_ins.of(table)
+        if table.name not in unpartitioned:
+            unpartitioned[table.name] = scan(catalog, table)
+        return unpartitioned[table.name]
+
+    def final_scan(table: Table) -> DataFrame:
+        if table.partitioning is None:
+            return draft_scan(table)
+        return scan(catalog, narrowed.get(table.name, table))
+
+    draft = build(draft_scan)
+    if not stand_ins:
+        return draft
+    narrowed = stand_ins.narrowed(draft)
+    return build(final_scan)
+
 
 def scan(catalog: Catalog, table: Table) -> DataFrame:
     """The rows of ``table`` in its stored types, followed by its pseudo columns."""
     if table.files is not None:
         return read_files(catalog.spark, table.files, table.schema)
-    rows = scan_with_partition(catalog, table)
-    if table.partitioning is None:
+    rows, layout = scan_with_partition(catalog, table), table.partitioning
+    if layout is None:
         return rows
-    return rows.withColumns(table.partitioning.pseudo_columns).drop(PARTITION)
+    derived = layout.pseudo_columns
+    field = layout.field and table.schema[layout.field]
+    if field and field.dataType == DateType() and layout == TimePartitioning(field.name, "DAY"):
+        # The folder tells the whole value, so Spark itself can prune by later filters and joins.
+        day = F.date_from_unix_date(PARTITION)
+        derived = {field.name: day.alias(field.name, metadata=field.metadata)}
+    return rows.withColumns(derived).drop(PARTITION)
 
 
 def scan_with_partition(catalog: Catalog, table: Table) -> DataFrame:
@@ -39,7 +73,8 @@ def scan_with_partition(catalog: Catalog, table: Table) -> DataFrame:
     # A copy of a table shares the original's folders and adds its own elsewhere.
     by_owner = defaultdict(list)
     for batch in table.batches:
-        by_owner[batch.folder.rpartition("/")[0]] += batch.data_folders
+        folders = [batch.folder] if batch.is_whole else batch.data_folders
+        by_owner[batch.folder.rpartition("/")[0]] += folders
     with batched_listing(spark):
         scans = [
             spark.read.schema(schema)
@@ -49,23 +84,3 @@ def scan_with_partition(catalog: Catalog, table: Table) -> DataFrame:
         ]
     rows = reduce(DataFrame.union, scans) if scans else conform(spark.range(0).select(), schema)
     return rows.drop(BATCH)
-
-
-def pruned(catalog: Catalog, table: Table, options: ReadOptions, enforce: bool = True) -> Table:
-    """``table`` without the partitions that the read's options rule out.
-
-    With ``enforce``, a table that requires a partition filter refuses a read without one.
-    """
-    if table.partitioning is None:
-        return table
-    restricted = options.partitions_of is not None
-    if options.filter is not None:
-        condition = PartitionFilter(catalog.spark, table, options.filter)
-        restricted = restricted or condition.uses_partition_column()
-        table = table.only(condition.partitions())
-    if enforce and table.require_partition_filter and not restricted:
-        column = table.partitioning.field or PARTITION_TIME
-        raise NotAllowed(f"Table {table.name} can only be read with a filter option on {column}")
-    if options.partitions_of is not None:
-        table = table.only(partitions_holding(table, options.partitions_of))
-    return table

@@ -15,6 +15,12 @@ from pyspark.sql import SparkSession
 # there this lock is what keeps the writers of one application apart.
 _RENAME_LOCK = threading.Lock()
 
+# On a mounted disk Hadoop puts a checksum file beside every file. Parquet has checksums of its own.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Storage:
     """The file system that holds ``root``."""
@@ -25,9 +31,17 @@ class Storage:
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
+    @property
+    def parquet_options(self) -> dict[str, str]:
+        """Writer options that suit this file system."""
+        return _WITHOUT_CHECKSUM_FILES if self.root.startswith("file:") else {}
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``; none if it does not exist."""
         if not self.exists(folder):

@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stowage.catalog.table import ExternalFiles
 from stowage.catalog.types import Declared, as_schema
 from stowage.formats import READ_OPTIONS, require_format
-
-# One JSON value per file, without the extensions that Spark accepts by default.
-_JSON_DOCUMENTS = {
-    "multiLine": "true",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+from stowage.storage import Storage
 
 
 def stream_files(
@@ -21,15 +15,30 @@ def stream_files(
 ) -> DataFrame:
     """The files that arrive in a folder, as a stream of rows of the declared schema."""
     file_format = require_format(spark, files.format)
-    options = READ_OPTIONS.get(file_format, {}) | dict(files.options)
-    if files_per_batch is not None:
-        options["maxFilesPerTrigger"] = files_per_batch
-    return spark.readStream.load(files.path, file_format, as_schema(schema), **options)
+    options = READ_OPTIONS.get(file_format, {}) | dict(files.options) | _pace(files_per_batch)
+    path = _watched_path(spark, files.path)
+    return spark.readStream.load(path, file_format, as_schema(schema), **options)
 
 
-def json_documents(folder: str) -> ExternalFiles:
-    """A folder of JSON files that each hold one object or an array of objects.
+def stream_documents(
+    spark: SparkSession, location: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The whole text of each file that arrives in a folder, as a stream with the column ``body``.
 
-    A blank file gives no row, and a file that cannot be read gives one row of nulls.
+    A location that ends in ``.parquet`` is an archive of such files, with a ``body`` in each row.
     """
-    return ExternalFiles(folder, "json", _JSON_DOCUMENTS)
+    if location.endswith(".parquet"):
+        return stream_files(spark, ExternalFiles(location), "body string", files_per_batch)
+    reader = spark.readStream.options(**_pace(files_per_batch))
+    return reader.text(_watched_path(spark, location), wholetext=True).toDF("body")
+
+
+def _pace(files_per_batch: int | None) -> dict:
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
+def _watched_path(spark: SparkSession, path: str) -> str:
+    """Spark streams from folders and patterns only, so a single file becomes a pattern."""
+    storage = Storage(spark, path)
+    parent, _, name = storage.root.rpartition("/")
+    return f"{parent}/{{{name}}}" if storage.is_file(storage.root) else path

@@ -21,6 +21,7 @@ from stowage.sinks.merge import merge_into
 from stowage.sinks.validation import refusal
 from stowage.sinks.writer import write_table
 from stowage.sources import metadata
+from stowage.sources.changes import changed_rows
 from stowage.sources.files import embedded_schema
 from stowage.sources.reader import Reader
 from stowage.streaming.sink import TableSink
@@ -57,8 +58,12 @@ class Warehouse:
     def count(self, table: str, **options: Any) -> int:
         """The number of rows of a table, under the ``filter`` option if it is given."""
         parsed = ReadOptions.parse(self.spark, options)
-        found = self.catalog.get(self.catalog.name(table, parsed), parsed.snapshot_time_millis)
-        return metadata.count_rows(self.catalog, found, parsed)
+        return self._reader.count(self.catalog.name(table, parsed), parsed)
+
+    def changes(self, table: str, since: str | int) -> DataFrame:
+        """The rows whose number of copies differs from a named snapshot or an earlier time."""
+        old = self.table(since) if isinstance(since, str) else self.table(table, since)
+        return changed_rows(self.catalog, old, self.table(table))
 
     # Writing
 
@@ -126,18 +131,16 @@ class Warehouse:
         name = self.catalog.name(view)
         if self.catalog.find(name):
             raise AlreadyExists(f"Table {name} already exists")
-        rows = self._reader.view_rows(name, query)
         if materialized:
-            return views.store_view(self.catalog, name, query, rows, previous=None)
-        return views.define_view(self.catalog, name, query, rows)
+            return views.store_view(self.catalog, name, query, previous=None)
+        return views.define_view(self.catalog, name, query)
 
     def refresh_view(self, view: str) -> Table:
         """Compute and store the rows of a materialized view again."""
         stored = self.table(view)
         if stored.kind is not Kind.MATERIALIZED_VIEW:
             raise NotAllowed(f"{stored.name} is not a materialized view")
-        rows = self._reader.view_rows(stored.name, stored.query)
-        return views.store_view(self.catalog, stored.name, stored.query, rows, previous=stored)
+        return views.store_view(self.catalog, stored.name, stored.query, previous=stored)
 
     def snapshot(self, table: str, snapshot: str, as_of_ms: int | None = None) -> Table:
         """Freeze a table's present or earlier state under another, read-only name."""
@@ -164,6 +167,14 @@ class Warehouse:
         """Rewrite the partitions that many small writes have scattered."""
         return maintenance.compact(self.catalog, self.table(table))
 
+    def restore(self, table: str, as_of_ms: int) -> Table:
+        """Make a table's earlier state its current one, also after a drop. No row is moved."""
+        return maintenance.restore(self.catalog, self.table(table, as_of_ms))
+
+    def unused_folders(self, since_ms: int) -> DataFrame:
+        """The data folders that nothing has used since then. The library never deletes them."""
+        return metadata.unused_folders(self.catalog, since_ms)
+
     # Describing
 
     def exists(self, table: str) -> bool:

@@ -9,6 +9,10 @@ import pytest
 
 from stowage import Warehouse
 from stowage.session import build_session
+from tests.extreme_tables import write_tables
+
+# Tests run many short jobs, which the JVM's optimizing compiler only slows down.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("session-catalog")),
             "spark.ui.enabled": "false",
@@ -34,12 +39,29 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """Ordinary tables, and a copy with nulls, repeated rows and repeated keys."""
-    if request.param == "odd" and not (data_root / "odd").is_dir():
+@pytest.fixture(scope="session")
+def data_folders(data_root, tmp_path_factory) -> dict[str, str]:
+    """Ordinary tables, a copy with nulls and repeats, rows of extreme values, and no rows."""
+    given = {name: str(data_root / name) for name in ("sf0.01", "odd")}
+    built = {
+        name: write_tables(data_root / "sf0.001", tmp_path_factory.mktemp(name), row_count)
+        for name, row_count in (("extreme", 150), ("empty", 0))
+    }
+    return given | built
+
+
+@pytest.fixture(params=["sf0.01", "odd", "extreme", "empty"])
+def data_dir(request, data_folders, settings) -> str:
+    """Each kind of input in turn. Odd rows get an odd session too: no result may depend on it."""
+    folder = data_folders[request.param]
+    if request.param == "odd" and not Path(folder).is_dir():
         pytest.skip("the data folder has no odd tables")
-    return str(data_root / request.param)
+    if request.param in ("odd", "extreme"):
+        settings("spark.sql.session.timeZone", "America/St_Johns")
+    if request.param == "odd":
+        settings("spark.sql.ansi.enabled", False)
+        settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    return folder
 
 
 @pytest.fixture

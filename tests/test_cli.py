@@ -1,3 +1,5 @@
+"""The command line, run in this process."""
+
 from __future__ import annotations
 
 import pytest
@@ -6,7 +8,7 @@ from stowage import Warehouse
 from stowage.cli import main
 from stowage.jobs.inputs import table_path
 from stowage.jobs.registry import JOBS
-from tests.support import assert_rows
+from tests.support import assert_rows, column_of
 
 
 @pytest.fixture
@@ -53,6 +55,29 @@ def test_write_read_list_and_maintain(run, warehouse, tmp_path, capsys):
     assert run("read", "stats.top", "--option", "filter=missing > 1") == 1
 
 
+def test_merge_compare_restore_and_drop(run, warehouse, capsys):
+    run("write", "SELECT 1 AS id, 1 AS seen", "shop.t", "--option", "partitionType=YEAR")
+    first = warehouse.table("t").commit_time_ms
+    assert run("snapshot", "shop.t", "shop.before") == 0
+    delivery = "SELECT * FROM VALUES (1, 2), (1, 33) AS delivery(id, seen)"
+    assert run("merge", delivery, "shop.t", "--key", "id", "--latest-by", "seen") == 0
+    assert run("changes", "shop.t", "shop.before") == run("describe", "shop.t") == 0
+    output = capsys.readouterr().out
+    assert " 33|" in output and "row_count=1" in output and "partition_id" in output
+
+    assert run("--dataset", "shop", "drop", "t") == run("restore", "shop.t", first) == 0
+    assert_rows(warehouse.read("t").select("id", "seen"), [(1, 1)])
+    assert run("unused-folders", 2**62) == 0
+    assert "shop/t/data" in capsys.readouterr().out
+
+
+def test_views_and_lineage(run, capsys):
+    query = "SELECT count(*) AS words FROM source.corpus_words"
+    assert run("create-view", "stats.size", query, "--materialized") == 0
+    assert run("maintain", "stats.size") == run("describe", "stats.size") == run("lineage") == 0
+    assert "main.source.corpus_words|main.stats.size" in capsys.readouterr().out
+
+
 def test_stream_json(run, warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.json").write_text('[{"col1": 1,\n"col2": "a"}]')
@@ -68,6 +93,24 @@ def test_script(spark, tmp_path):
     spark.sql("DROP TABLE from_script")
 
 
+def test_a_script_can_read_tables_of_the_warehouse(spark, run, warehouse, tmp_path):
+    warehouse.write(spark.range(3), "t")
+    script = tmp_path / "copy.sql"
+    script.write_text("CREATE TABLE copied USING parquet AS SELECT sum(id) AS total FROM numbers;")
+    assert run("script", script, "--table", "numbers=shop.t") == 0
+    assert_rows(warehouse.sql("TABLE copied"), [(3,)])
+    spark.sql("DROP TABLE copied")
+    spark.catalog.dropTempView("numbers")
+
+
+def test_a_job_takes_parameters_and_keeps_its_tables_in_the_warehouse(run, warehouse, data_root):
+    job = "run", "partition_expiration", data_root / "sf0.001"
+    assert run(*job, "--set", "now=soon") == run(*job, "--set", "unknown=1") == 1
+    assert run(*job, "--set", "now=2024-02-29") == 0
+    days = column_of(warehouse.partitions("partition_expiration.trips"), "partition_id")
+    assert days[0] == "20240131"
+
+
 def test_jobs_are_listed_and_run(spark, data_root, capsys):
     assert main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)

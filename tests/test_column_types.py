@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.linalg import Matrices, SparseMatrix, Vectors
+from pyspark.ml.linalg import DenseMatrix, Matrices, SparseMatrix, Vectors
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,7 +83,8 @@ def test_nesting_is_limited(spark):
 )
 def test_extreme_values_survive_and_numbers_widen(spark, warehouse, method):
     schema = """tiny tinyint, small smallint, ints array<int>, single float, bytes binary,
-        day date, at timestamp, local timestamp_ntz, exact struct<d: decimal(38,38)>, `a.b` string"""
+        day date, at timestamp, local timestamp_ntz, exact struct<d: decimal(38,38)>,
+        `a.b` string"""
     nines = Decimal("-0." + "9" * 38)
     times = date(1, 1, 1), utc("1582-10-10 00:00:00.000001"), datetime(9999, 12, 31, 23, 59, 59, 9)
     rows = [(-128, 32767, [None, 1], float("nan"), b"\0\xff", *times, (nines,), ""), (None,) * 10]
@@ -93,7 +95,8 @@ def test_extreme_values_survive_and_numbers_widen(spark, warehouse, method):
     warehouse.write(source, "typed", **method)
     stored = warehouse.read("typed")
     assert_rows(stored, source)
-    assert [kind for _, kind in stored.dtypes[:4]] == ["bigint", "bigint", "array<bigint>", "double"]
+    numeric_types = [kind for _, kind in stored.dtypes[:4]]
+    assert numeric_types == ["bigint", "bigint", "array<bigint>", "double"]
 
 
 def test_descriptions_marks_and_labels_read_back(spark, warehouse):
@@ -152,6 +155,20 @@ def test_vectors_and_matrices_keep_their_kind(spark, warehouse):
     )
 
 
+def test_matrix_cells_equal_those_of_numpy_in_every_storage_order(spark):
+    rng, matrices = np.random.default_rng(0), []
+    for height, width in ((0, 0), (1, 5), (4, 1), (3, 4)):
+        values = rng.choice([0.0, 0.0, 1.5, -2.0], height * width)
+        dense = DenseMatrix(height, width, values)
+        sparse = dense.toSparse()
+        parts = sparse.colPtrs, sparse.rowIndices, sparse.values
+        matrices += [dense, DenseMatrix(height, width, values, isTransposed=True), sparse]
+        matrices.append(SparseMatrix(width, height, *parts, isTransposed=True))
+    rows = spark.createDataFrame(enumerate(matrices), ["id", "m"])
+    expected = [(number, m.toArray().flatten().tolist()) for number, m in enumerate(matrices)]
+    assert_rows(rows.select("id", linalg.matrix_cells(F.col("m"))), expected)
+
+
 def test_a_read_schema_narrows_reorders_and_keeps_nulls(spark, warehouse):
     rows = [(2**31, [(128, "x"), None, (None, None)]), (-1, []), (None, None)]
     warehouse.write(spark.createDataFrame(rows, "n long, l array<struct<i: long, s: string>>"), "t")

@@ -37,19 +37,28 @@ def nulls(*inputs) -> dict:
 
 
 def test_utc_date_rounds_down_before_1970(check):
-    expected = {utc("1969-12-31 23:59:59.999999"): date(1969, 12, 31), utc("1970-01-01"): date(1970, 1, 1)}
+    expected = {
+        utc("1969-12-31 23:59:59.999999"): date(1969, 12, 31),
+        utc("1970-01-01"): date(1970, 1, 1),
+    }
     check(temporal.utc_date(value()), expected | nulls(), "timestamp")
 
 
 @pytest.mark.parametrize(
     ("period", "start"),
-    [("HOUR", "1969-03-10 02"), ("DAY", "1969-03-10"), ("MONTH", "1969-03-01"), ("YEAR", "1969-01-01")],
+    [
+        ("HOUR", "1969-03-10 02"),
+        ("DAY", "1969-03-10"),
+        ("MONTH", "1969-03-01"),
+        ("YEAR", "1969-01-01"),
+    ],
 )
 def test_truncation_keeps_the_type(check, period, start):
     moment, start = datetime(1969, 3, 10, 2, 30, 0, 1), datetime.fromisoformat(start)
     instants = {utc(moment.isoformat()): utc(start.isoformat())}
     check(temporal.truncate(value(), T.TimestampType(), period), instants, "timestamp")
-    check(temporal.truncate(value(), T.TimestampNTZType(), period), {moment: start}, "timestamp_ntz")
+    local_start = temporal.truncate(value(), T.TimestampNTZType(), period)
+    check(local_start, {moment: start}, "timestamp_ntz")
     check(temporal.truncate(value(), T.DateType(), period), {moment.date(): start.date()}, "date")
 
 
@@ -65,7 +74,8 @@ def test_strict_numbers(check):
     junk = nulls("", "1e3", "1.", ".5", "0x1", "NaN", "1d", "1 ", "1\n", "١", "--1")
     check(casts.to_integer(value()), {"+007": 7, "-0": 0} | junk | nulls("1.0", str(2**63)))
     check(casts.to_double(value()), {"-1.50": -1.5, str(2**63): 2.0**63} | junk)
-    rounded = {"-0.125": Decimal("-0.13"), "0." + "0" * 50 + "9": 0, "0" * 50 + "9.994": Decimal("9.99")}
+    zeros = "0" * 50
+    rounded = {"-0.125": Decimal("-0.13"), f"0.{zeros}9": 0, f"{zeros}9.994": Decimal("9.99")}
     check(casts.to_decimal(value(), 3, 2), rounded | junk | nulls("9.995", "9" * 50))
 
 
@@ -100,7 +110,8 @@ def test_special_doubles(check):
 def test_the_exact_mean_is_rounded_once(spark):
     # The mean is 0.04999...: with four more places it would first become 0.05000.
     just_below_half = spark.range(100_001).select(
-        F.lit("below").alias("case"), F.when(F.col("id") < 50_000, 0.1).otherwise(0.0).alias("value")
+        F.lit("below").alias("case"),
+        F.when(F.col("id") < 50_000, 0.1).otherwise(0.0).alias("value"),
     )
     others = [("half", -0.1), ("half", 0.0), ("half", None), ("none", None)]
     rows = just_below_half.union(small_frame(spark, others, "case string, value double"))
@@ -115,8 +126,8 @@ def test_base64_has_no_line_breaks(check):
 
 
 def test_web_host(check):
-    hosts = {"https://a.example:1/b/c": "a.example:1", "http://a": "a", "HTTP://a": "", "x\nhttp://a": ""}
-    check(text.web_host(value()), hosts | nulls())
+    hosts = {"https://a.example:1/b/c": "a.example:1", "http://a": "a"}
+    check(text.web_host(value()), hosts | {"HTTP://a": "", "x\nhttp://a": ""} | nulls())
 
 
 def test_distances_on_the_globe(spark):

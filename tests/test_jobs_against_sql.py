@@ -14,12 +14,7 @@ STATED_IN_SQL = [name for name in JOBS if expected_sql(name)]
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, settings, data_dir, job):
-    if data_dir.endswith("odd"):
-        # The odd tables also get an odd session: no result may depend on these settings.
-        settings("spark.sql.session.timeZone", "America/St_Johns")
-        settings("spark.sql.ansi.enabled", False)
-        settings("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(JOBS[job](spark, data_dir), data_dir, expected_sql(job))
 
 

@@ -37,11 +37,13 @@ def test_splits_are_even_and_complete(spark, data_dir):
 def test_statistics_are_exact_and_sizes_positive(spark, data_dir):
     result = history.table_statistics(spark, data_dir)
     sql = """
-        SELECT 'trips' AS table_name, count(*) AS row_count,
-            count(*) FILTER (subscriber_type = 'Customer') AS filtered_count, true AS has_size
-        FROM (FROM bike_trips UNION ALL FROM trip_reloads)
-        UNION ALL SELECT 'words', count(*), count(*) FILTER (word_count > 3), true FROM corpus_words
-        UNION ALL SELECT 'cases', count(*), count(*) FILTER (deaths > 0), true FROM county_cases
+        SELECT *, row_count > 0 AS has_size FROM (
+            SELECT 'trips' AS table_name, count(*) AS row_count,
+                count(*) FILTER (subscriber_type = 'Customer') AS filtered_count
+            FROM (FROM bike_trips UNION ALL FROM trip_reloads)
+            UNION ALL SELECT 'words', count(*), count(*) FILTER (word_count > 3) FROM corpus_words
+            UNION ALL SELECT 'cases', count(*), count(*) FILTER (deaths > 0) FROM county_cases
+        )
     """
     sized = result.withColumn("has_size", F.col("size_bytes") > 0).drop("size_bytes")
     assert_matches_sql(sized, data_dir, sql)
@@ -51,13 +53,16 @@ def test_metrics_count_what_was_read_and_written(spark, data_dir):
     bikes = values_of(data_dir, "bike_trips", "bike_number")
     read, write = rows_of(history.read_write_metrics(spark, data_dir))
     assert (read[:2], write[:2]) == (("read", len(bikes)), ("write", len(set(bikes))))
-    assert min(*read[2:], *write[2:]) > 0
+    assert not bikes or min(*read[2:], *write[2:]) > 0
 
 
 def test_description_is_exact_except_for_close_quartiles(spark, data_dir):
     for row in aggregates.county_cases_describe(spark, data_dir).collect():
         column = values_of(data_dir, "county_cases", row.column_name)
         values = sorted(value for value in column if value is not None)
+        if not values:
+            assert row[1:] == (0, *[None] * 7)
+            continue
         assert (row.n, row.min_value, row.max_value) == (len(values), values[0], values[-1])
         assert (row.mean, row.std) == pytest.approx((np.mean(values), np.std(values, ddof=1)))
         for share, quartile in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
@@ -74,12 +79,13 @@ def test_sample_is_a_fair_tenth_and_repeatable(spark, data_dir):
     for group in [questions, *(rows for _, rows in questions.groupby("asked"))]:
         assert abs(group.kept.sum() - len(group) / 10) <= 1.5 * math.sqrt(len(group)) + 3
     assert sample.draw.between(0, 0.1, inclusive="left").all()
-    assert abs(sample.draw.mean() - 0.05) <= 0.15 / math.sqrt(len(sample))
+    assert abs(sample.draw.sum() - 0.05 * len(sample)) <= 0.15 * math.sqrt(len(sample))
 
     def kept(seed: int) -> set:
         return {row[0] for row in rankings.random_row_sample(spark, data_dir, seed=seed).collect()}
 
-    assert kept(1) == set(sample.question_id) != kept(2)
+    assert kept(1) == set(sample.question_id)
+    assert questions.empty or kept(2) != kept(1)
 
 
 def reshaped_title(question_id: int, title: str | None) -> tuple:
@@ -126,6 +132,17 @@ def test_classifier_generalizes_to_held_out_stories(spark, data_root):
     assert area_under_roc(scored[scored.held_out]) >= 0.7
 
 
+@pytest.mark.parametrize("kind", ["extreme", "empty"])
+def test_every_text_gets_a_probability_however_odd_the_stories(spark, data_folders, kind):
+    scored = learning.saved_model_scoring(spark, data_folders[kind]).toPandas()
+    texts = [
+        *values_of(data_folders[kind], "stories", "body"),
+        *values_of(data_folders[kind], "questions", "title"),
+    ]
+    assert len(scored) == len(texts) - texts.count(None)
+    assert scored.probability.between(0, 1).all()
+
+
 def test_held_out_scores_do_not_affect_the_model(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
     scored = learning.story_score_classifier(spark, data_dir)

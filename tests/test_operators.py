@@ -11,16 +11,28 @@ from pyspark.sql import functions as F
 
 from stowage.errors import InvalidOption
 from stowage.functions.linalg import vector_cells
+from stowage.jobs.inputs import load
 from stowage.ml.scaling import with_scaled_vector
 from stowage.operators.encoding import encode_indicators, list_indicators
 from stowage.operators.intervals import overlapping_pairs
 from stowage.operators.joins import skew_safe_join
-from stowage.operators.ordering import Frame, frames_in_groups, number_rows, rank_in_groups
-from stowage.operators.selection import latest_per_key, random_sample, top_per_group
+from stowage.operators.ordering import (
+    Frame,
+    descending,
+    frames_in_groups,
+    number_rows,
+    rank_in_groups,
+)
+from stowage.operators.selection import (
+    latest_per_key,
+    random_sample,
+    summarize_matches,
+    top_per_group,
+)
 from stowage.operators.sets import count_copies
 from stowage.operators.statistics import correlation, describe
 from stowage.session import small_frame
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, column_of, physical_plan
 
 GROUPED = "grp string, id long, value long"
 
@@ -52,9 +64,9 @@ SIZES = [(0, 4), (1, 4), (9, 16), (300, 1), (300, 13)]
 @pytest.mark.parametrize(("count", "tasks"), SIZES)
 def test_row_numbers_equal_those_of_one_window(spark, count, tasks):
     rows = grouped_rows(spark, count).drop("id")
-    order = [F.desc_nulls_last("value"), "grp"]
-    expected = rows.withColumn("n", F.row_number().over(Window.orderBy(*order)))
-    assert_rows(number_rows(rows, order, "n", tasks), expected)
+    number = F.row_number().over(Window.orderBy(F.desc_nulls_last("value"), "grp"))
+    numbered = number_rows(rows, [*descending("value"), "grp"], "n", tasks)
+    assert_rows(numbered, rows.withColumn("n", number))
 
 
 @pytest.mark.parametrize(("count", "tasks"), SIZES)
@@ -86,10 +98,21 @@ def test_frames_equal_those_of_one_window(spark, count, tasks):
         F.row_number().over(in_order) - 1,
         F.count("*").over(in_order.rowsBetween(1, Window.unboundedFollowing)),
     )
-    result = frames_in_groups(rows, ["grp"], [F.desc("id")], {"so_far": value}, moving, tasks)
+    result = frames_in_groups(rows, ["grp"], descending("id"), {"so_far": value}, moving, tasks)
     assert_rows(result, expected)
 
 
+def test_boundaries_are_exact_for_extreme_times_and_texts(spark, data_folders, settings):
+    settings("spark.sql.session.timeZone", "America/St_Johns")
+    order = ["ts", "dt", "cal_date", "str", "flt", "bin_val", "int_null"]
+    rows = load(spark, data_folders["extreme"], "all_types").select("bl", *order).distinct()
+    neighbours = {"next": Frame(F.max("int_null"), 1, 1), "last": Frame(F.max("str"), -1, -1)}
+    in_pieces, in_one = (
+        frames_in_groups(rows, ["bl"], order, {}, neighbours, tasks) for tasks in (70, 1)
+    )
+    assert_rows(in_pieces, in_one)
+
+
 def test_a_hot_group_of_ties_and_a_mass_of_copies_are_spread(spark, no_shortcuts):
     rows = spark.range(24_000, numPartitions=24).select(
         F.lit("hot").alias("grp"), "id", F.lit(1).alias("value")
@@ -145,7 +168,8 @@ def test_overlaps_equal_brute_force_for_any_mix_of_lengths(spark, no_shortcuts,
     for _ in range(250):
         start = rng.randrange(-2000, 2000)
         length = rng.choice([-1, 0, 1, 1, 2, 3, 5, 8, 16, 700, 5000, 10**12])
-        rows += [(rng.randrange(3), rng.randrange(1, 200), start, start + length)] * rng.choice([1, 2])
+        ride = rng.randrange(3), rng.randrange(1, 200), start, start + length
+        rows += [ride] * rng.choice([1, 2])
 
     longest = {}
     for a, b in combinations([row for row in rows if None not in row], 2):
@@ -161,7 +185,9 @@ def test_overlaps_equal_brute_force_for_any_mix_of_lengths(spark, no_shortcuts,
 
 def test_one_huge_group_of_intervals_takes_no_quadratic_work(spark):
     count = 300_000
-    chain = spark.range(count).selectExpr("0 AS bike", "id", "id * 10 AS start", "id * 10 + 11 AS end")
+    chain = spark.range(count).selectExpr(
+        "0 AS bike", "id", "id * 10 AS start", "id * 10 + 11 AS end"
+    )
     assert overlapping_pairs(chain, "bike", "id").count() == count - 1
     assert overlapping_pairs(chain.limit(0), "bike", "id").count() == 0
 
@@ -189,8 +215,27 @@ def test_undefined_statistics_are_null(spark):
     assert_rows(rows.agg(*coefficients), [(1.0, None, None)])
 
 
+def test_a_constant_has_no_correlation_however_it_is_split(spark):
+    for constant in (7, 13, 1_000_003):
+        rows = spark.range(1_000, numPartitions=21).withColumn("constant", F.lit(constant))
+        assert rows.agg(correlation(F.col("id"), F.col("constant"))).first()[0] is None
+
+
+def test_matches_are_summarized_per_condition(spark):
+    rows = grouped_rows(spark, 300).repartition(7)
+    value = F.col("value")
+    conditions = {"one": value == 1, "positive": value > 0, "null": value.isNull()}
+    conditions["never"] = value > 99
+    expected = []
+    for name, condition in conditions.items():
+        groups = column_of(rows.where(condition), "grp")
+        expected.append((name, len(groups), sorted(set(groups) - {None})[:2]))
+    assert_rows(summarize_matches(rows, conditions, "grp", 2), expected)
+
+
 def test_indicators_are_numbered_by_column_then_value(spark):
-    rows = small_frame(spark, [("b", "B", 1), ("B", None, 2), (None, None, 3)], "x string, y string, n int")
+    texts = [("b", "B", 1), ("B", None, 2), (None, None, 3)]
+    rows = small_frame(spark, texts, "x string, y string, n int")
     indicators = list_indicators(rows, ["x", "y"])
     assert_rows(indicators.select("indicator", "name"), [(0, "x_B"), (1, "x_b"), (2, "y_B")])
     encoded = encode_indicators(rows, ["x", "y"], indicators)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
@@ -11,12 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
-from stowage import Warehouse
+from stowage import Warehouse, with_descriptions
 from stowage.catalog.partitioning import RangePartitioning, TimePartitioning
 from stowage.errors import InvalidOption, NotAllowed, RowsRefused
 from stowage.session import small_frame
 from stowage.sinks import batches
-from tests.support import assert_rows, column_of, files_read, rows_of, utc
+from tests.support import assert_rows, column_of, files_read, physical_plan, rows_of, utc
 
 DYNAMIC = {"mode": "overwrite", "partition_overwrite_mode": "dynamic"}
 TENS = {
@@ -99,7 +100,8 @@ def test_later_writes_may_repeat_but_not_contradict_the_layout(spark, warehouse)
     rows = timed(spark, {1: "2024-01-01"})
     assert warehouse.write(rows, "t", partition_field="at").partitioning.period == "DAY"
     warehouse.write(rows, "t", "append", partition_field="AT", partition_type="DAY")
-    for other in ({"partition_type": "YEAR"}, {"partition_field": "id"}, {"clustered_fields": "id"}):
+    others = {"partition_type": "YEAR"}, {"partition_field": "id"}, {"clustered_fields": "id"}
+    for other in others:
         with pytest.raises(InvalidOption):
             warehouse.write(rows, "t", "append", **other)
 
@@ -228,6 +230,61 @@ def test_a_filter_skips_partitions_but_no_matching_row(ten_days, table, conditio
     assert_rows(pruned, ten_days.read(table).where(condition))
 
 
+@pytest.mark.parametrize(
+    ("query", "found", "partitions"),
+    [
+        ("SELECT id FROM t WHERE at >= '2024-01-09'", [9, 10], 2),
+        ("SELECT id FROM (SELECT id, at AS seen FROM t) WHERE seen < '2024-01-02'", [1], 1),
+        ("SELECT a.id FROM t a JOIN t b USING (at) WHERE a.at < '2024-01-03'", [1, 2], 2),
+        ("SELECT id FROM t WHERE at IS NULL UNION SELECT id FROM t WHERE at > '2031-1-1'", [0], 1),
+        ("SELECT id FROM t WHERE at < '2024-01-02' UNION SELECT max(id) FROM t", [1, 10], 11),
+        ("SELECT id FROM (SELECT * FROM t ORDER BY id LIMIT 3) WHERE at > '2024-01-02'", [2], 11),
+        ("SELECT id FROM t WHERE false", [], 0),
+    ],
+)
+def test_a_query_lists_only_the_partitions_it_needs(ten_days, query, found, partitions):
+    result = ten_days.sql(query)
+    assert (column_of(result, "id"), len(folders_read(result))) == (found, partitions)
+
+
+def test_a_subquery_keeps_the_partitions_that_the_outer_query_skips(ten_days):
+    query = "SELECT id FROM t WHERE at < '2024-01-03' AND id = (SELECT count(*) - 9 FROM t)"
+    assert column_of(ten_days.sql(query), "id") == [2]
+
+
+def test_views_and_queries_can_supply_a_required_partition_filter(spark, warehouse):
+    rows = timed(spark, {1: "2024-01-01", 2: "2024-01-02"})
+    warehouse.write(rows, "t", partition_field="at", partition_require_filter=True)
+    warehouse.create_view("v", "SELECT id, at AS seen FROM t")
+    for query in ("TABLE v", "SELECT * FROM t WHERE at > '2024-01-01' UNION ALL TABLE t"):
+        with pytest.raises(NotAllowed, match="condition on at"):
+            warehouse.sql(query)
+    filtered = warehouse.read("v", views_enabled=True, filter="seen >= '2024-01-02'")
+    assert (column_of(filtered, "id"), len(folders_read(filtered))) == ([2], 1)
+
+
+def test_spark_prunes_daily_date_partitions_by_any_later_filter(spark, warehouse):
+    rows = timed(spark, {1: "2024-01-01", 2: "2024-01-02", 3: None}, "date")
+    warehouse.write(with_descriptions(rows, {"at": "The day"}), "t", partition_field="at")
+    tuesdays = warehouse.read("t").where("weekday(at) = 1")
+    assert re.search(r"PartitionFilters: \[.*\(weekday\(", physical_plan(tuesdays))
+    assert column_of(tuesdays, "id") == [2]
+    assert tuesdays.schema["at"].metadata["description"] == "The day"
+
+
+def test_few_matching_keys_prune_and_many_are_joined(spark, ten_days):
+    few = small_frame(spark, zip([15, 15, 16, None]), "at long")
+    pruned = ten_days.read("r", matching=few)
+    assert (column_of(pruned, "at"), len(folders_read(pruned))) == ([15, 16], 1)
+    assert "PushedFilters: [In(at, [15,16])]" in physical_plan(pruned)
+
+    joined = ten_days.read("r", matching=spark.range(103, 5000).toDF("at"))
+    assert column_of(joined, "at") == [103, 104, 105] and "LeftSemi" in physical_plan(joined)
+    noon = timed(spark, {0: "2024-01-04 12:00:00"}).select("at")
+    assert_rows(ten_days.read("t", matching=noon), [(4, utc("2024-01-04 12:00:00"))])
+    assert ten_days.count("r", matching=few.limit(0)) == 0
+
+
 def test_the_values_of_another_table_choose_partitions(spark, ten_days):
     days = timed(spark, {1: "2024-01-02", 2: "2024-01-02", 3: "1999-01-01", 4: None}, "date")
     assert ids(ten_days, partitions_of=days.select("at")) == [2]
@@ -301,6 +358,14 @@ def test_clustered_rows_are_in_order_and_a_hot_value_is_split(spark, warehouse,
         assert max(map(len, files)) < 6_000
 
 
+def test_a_mass_of_copies_is_clustered_by_several_tasks(spark, warehouse, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    copies = spark.range(24_000, numPartitions=24).select(F.lit(5).alias("station"))
+    warehouse.write(copies, "t", clustered_fields=["station"])
+    sizes = [pq.ParquetFile(path).metadata.num_rows for path in files_read(warehouse.read("t"))]
+    assert sum(sizes) == 24_000 and max(sizes) <= 6_000
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, warehouse, settings, monkeypatch):
     monkeypatch.setattr(batches, "SMALL_WRITE_BYTES", 0)
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")

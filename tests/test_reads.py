@@ -33,12 +33,13 @@ def test_a_missing_table_is_an_error(warehouse):
 
 def test_the_filter_option_holds_as_a_whole_next_to_other_filters(spark, warehouse):
     warehouse.write(spark.range(10), "t")
-    assert column_of(warehouse.read("t", filter="id < 3 OR id > 7").where("id > 1"), "id") == [2, 8, 9]
+    ends = warehouse.read("t", filter="id < 3 OR id > 7")
+    assert column_of(ends.where("id > 1"), "id") == [2, 8, 9]
     assert warehouse.count("t", filter="id < 3 OR id > 7") == 5
 
 
 def test_filters_and_columns_reach_the_scan_of_a_stored_table(spark, warehouse):
-    rows = spark.sql("SELECT 1L AS id, now() AS at, named_struct('a', 1L, 'b', 2L) AS s, 'x' AS pad")
+    rows = spark.sql("SELECT 1L AS id, now() AS at, named_struct('a', 1L, 'b', 2L) AS s, 0 AS pad")
     warehouse.write(rows, "t", partition_field="at")
     plan = physical_plan(warehouse.read("t", filter="id > 0").where("s.a = 1").select("at"))
     assert "GreaterThan(id,0)" in plan and "EqualTo(s.a,1)" in plan

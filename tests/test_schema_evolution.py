@@ -24,7 +24,8 @@ TARGET = "id long NOT NULL, name string, price decimal(6,1), tags array<struct<w
 )
 def test_sources_that_fit(spark, warehouse, source):
     created = warehouse.create_table("t", TARGET)
-    assert warehouse.write(spark.createDataFrame([], source), "t", "append").schema == created.schema
+    written = warehouse.write(spark.createDataFrame([], source), "t", "append")
+    assert written.schema == created.schema
 
 
 @pytest.mark.parametrize("mode", ["append", "overwrite"])

@@ -106,6 +106,9 @@ JSON_FILES = {
     '[{"col1": 5}, null]': NOTHING_KNOWN,
     "{'col1': 5}": NOTHING_KNOWN,
     "7": NOTHING_KNOWN,
+    '{"col1": 5}\n{"col1": 6}': NOTHING_KNOWN,
+    '[{"col1": 5}]]': NOTHING_KNOWN,
+    '{"col1": 5, "col2": "a\x1eb"}': NOTHING_KNOWN,
 }
 
 

@@ -169,7 +169,9 @@ def test_staged_files_stay_only_in_a_persistent_folder(spark, warehouse, tmp_pat
         warehouse.write(failing, "t", "append", temporary_staging_folder=str(temporary), **staging)
     assert [path.name for path in temporary.iterdir()] == ["unrelated.txt"]
 
-    kept = warehouse.write(spark.range(2), "u", persistent_staging_folder=str(persistent), **staging)
+    kept = warehouse.write(
+        spark.range(2), "u", persistent_staging_folder=str(persistent), **staging
+    )
     assert list(persistent.rglob(f"*.{file_format}"))
     assert (kept.event.write_method, kept.event.format) == ("indirect", file_format)
     assert ids(warehouse) == ids(warehouse, "u") == [0, 1]
