@@ -91,7 +91,7 @@ class TimePartitioning:
         """Those of ``numbers`` that can hold a time from ``low`` through ``high`` microseconds."""
         first = -np.inf if low is None else self.number_at(low)
         last = np.inf if high is None else self.number_at(high)
-        return {number for number in numbers - {None} if first <= number <= last}
+        return _between(numbers, first, last)
 
     def holding_null(self, numbers: set) -> set:
         return numbers & {None}
@@ -131,7 +131,7 @@ class RangePartitioning:
         found = set() if (low, high) == (inner_low, inner_high) else numbers & {OUTSIDE_BUCKET}
         if inner_low <= inner_high:
             first, last = ((v - self.start) // self.interval + 1 for v in (inner_low, inner_high))
-            found |= {number for number in numbers if first <= number <= last}
+            found |= _between(numbers, first, last)
         return found
 
     def holding_null(self, numbers: set) -> set:
@@ -141,6 +141,12 @@ class RangePartitioning:
 Partitioning = TimePartitioning | RangePartitioning
 
 
+def _between(numbers: set, first: float, last: float) -> set:
+    if first == last:
+        return numbers & {first}
+    return {number for number in numbers - {None} if first <= number <= last}
+
+
 def requested_partitioning(options: WriteOptions, schema: T.StructType) -> Partitioning | None:
     """The partitioning that ``options`` ask for, checked against the table's columns."""
     field = None

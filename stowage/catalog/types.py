@@ -17,6 +17,7 @@ from stowage.options import Options
 
 TYPE_MARK = "sqlType"
 MAX_LENGTH = "maxLength"
+DESCRIPTION_KEYS = ("description", "comment")
 MAX_NESTING = 15
 MAX_DECIMAL_DIGITS = 38
 
@@ -193,4 +194,4 @@ def mark_as(rows: DataFrame, column: str, kind: str) -> DataFrame:
 
 
 def _described(text: str) -> dict:
-    return {"description": text, "comment": text}
+    return dict.fromkeys(DESCRIPTION_KEYS, text)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from stowage.cli import jobs, tables
+from stowage.cli.arguments import pairs
 from stowage.errors import StowageError
 from stowage.sinks.files import export_files
 
@@ -36,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", metavar="FOLDER", help="the root folder of the tables")
     parser.add_argument("--project", default="main", help="the project of names that give none")
     parser.add_argument("--dataset", help="the dataset of names that give none")
+    flag, settings = pairs("--conf", "a Spark setting")
+    parser.add_argument(flag, **settings)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for group in (tables.command, jobs.command):
         group.add_to(subparsers)

@@ -7,7 +7,7 @@ import json
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stowage.catalog.types import Declared
 from stowage.errors import InvalidOption
@@ -59,11 +59,15 @@ def schema(default: str | None = None) -> Argument:
     return argument("--schema", type=_declared, default=default, help=meaning)
 
 
+def open_session(arguments: Arguments) -> SparkSession:
+    return build_session(settings=dict(arguments.conf))
+
+
 def open_warehouse(arguments: Arguments, default_dataset: str | None = None) -> Warehouse:
     if arguments.warehouse is None:
         raise InvalidOption("This command needs --warehouse FOLDER")
     dataset = arguments.dataset or default_dataset
-    return Warehouse(build_session(), arguments.warehouse, arguments.project, dataset)
+    return Warehouse(open_session(arguments), arguments.warehouse, arguments.project, dataset)
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -12,6 +12,7 @@ from stowage.cli.arguments import (
     Arguments,
     CommandGroup,
     argument,
+    open_session,
     open_warehouse,
     pairs,
     schema,
@@ -19,7 +20,6 @@ from stowage.cli.arguments import (
 from stowage.errors import InvalidOption
 from stowage.jobs import exports, streams
 from stowage.jobs.registry import JOBS, Job
-from stowage.session import build_session
 
 WORDS = argument("--words", default="source.corpus_words", help="the table of words")
 
@@ -84,7 +84,7 @@ def run(arguments: Arguments) -> DataFrame:
     values = {name: _parameter(job, name, text) for name, text in arguments.set}
     if arguments.warehouse is not None and "into" in _defaults(job):
         values["into"] = open_warehouse(arguments, default_dataset=arguments.job)
-    return job(build_session(), arguments.data_dir, **values)
+    return job(open_session(arguments), arguments.data_dir, **values)
 
 
 def _defaults(job: Job) -> dict[str, object]:

@@ -15,18 +15,23 @@ from stowage.cli.arguments import (
     Arguments,
     CommandGroup,
     argument,
+    open_session,
     open_warehouse,
     pairs,
     schema,
 )
 from stowage.operators.selection import latest_per_key
-from stowage.session import build_session
+from stowage.sources.files import embedded_schema
+from stowage.streaming.landing import stream_files
+from stowage.streaming.sink import drain
 from stowage.warehouse import Warehouse
 
+FILE_OPTIONS = pairs("--file-option", "an option of Spark's file reader")
+
 command = CommandGroup()
 
 
-@command("table", "path", FORMAT, schema(), pairs("--file-option", "a reader option"), OPTIONS)
+@command("table", "path", FORMAT, schema(), FILE_OPTIONS, OPTIONS)
 def attach(arguments: Arguments) -> None:
     """Give existing files a table name, without copying them."""
     files = ExternalFiles(arguments.path, arguments.format, dict(arguments.file_option))
@@ -69,6 +74,16 @@ def merge(arguments: Arguments) -> None:
     _report(warehouse.merge(rows, arguments.table, arguments.key, **dict(arguments.option)))
 
 
+@command("folder", "table", "checkpoint", FORMAT, schema(), FILE_OPTIONS, OPTIONS)
+def stream(arguments: Arguments) -> None:
+    """Append the files that have arrived in a folder since the last run with this checkpoint."""
+    warehouse, options = open_warehouse(arguments), dict(arguments.option)
+    files = ExternalFiles(arguments.folder, arguments.format, dict(arguments.file_option))
+    columns = arguments.schema or embedded_schema(warehouse.spark, files)
+    arrivals = stream_files(warehouse.spark, files, columns)
+    drain(warehouse.write_stream(arrivals, arguments.table, arguments.checkpoint, **options))
+
+
 @command("view", "query", argument("--materialized", action="store_true"))
 def create_view(arguments: Arguments) -> None:
     """Give a query a name."""
@@ -169,7 +184,8 @@ def script(arguments: Arguments) -> None:
     """Run a file of SQL statements on the session's catalog."""
     for name, table in arguments.table:
         _rows_of(open_warehouse(arguments), table).createOrReplaceTempView(name)
-    run_script(build_session(), arguments.file.read_text(encoding="utf-8"), **dict(arguments.set))
+    statements = arguments.file.read_text(encoding="utf-8")
+    run_script(open_session(arguments), statements, **dict(arguments.set))
 
 
 def _rows_of(warehouse: Warehouse, source: str) -> DataFrame:

@@ -16,17 +16,19 @@ _FUNCTIONS = (
         RETURN try_cast(regexp_extract(point, r'{_POINT}', 2) AS DOUBLE)""",
     """st_geogpoint(longitude DOUBLE, latitude DOUBLE) RETURNS STRING
         RETURN concat('POINT(', longitude, ' ', latitude, ')')""",
-    """st_haversine(a STRING, b STRING) RETURNS DOUBLE
-        RETURN pow(sin(radians(st_y(b) - st_y(a)) / 2), 2)
-             + pow(sin(radians(st_x(b) - st_x(a)) / 2), 2)
-             * cos(radians(st_y(a))) * cos(radians(st_y(b)))""",
-    f"""st_distance(a STRING, b STRING) RETURNS DOUBLE
-        RETURN 2 * {EARTH_RADIUS_METERS}
-             * atan2(sqrt(st_haversine(a, b)), sqrt(abs(1 - st_haversine(a, b))))""",
+    f"""great_circle_meters(lon1 DOUBLE, lat1 DOUBLE, lon2 DOUBLE, lat2 DOUBLE) RETURNS DOUBLE
+        RETURN 2 * {EARTH_RADIUS_METERS} * asin(sqrt(
+            pow(sin(radians(lat2 - lat1) / 2) * cos(radians(lon2 - lon1) / 2), 2)
+          + pow(cos(radians(lat2 + lat1) / 2) * sin(radians(lon2 - lon1) / 2), 2)))""",
+    """st_distance(a STRING, b STRING) RETURNS DOUBLE
+        RETURN great_circle_meters(st_x(a), st_y(a), st_x(b), st_y(b))""",
 )
 
 
 def register_geography(spark: SparkSession) -> None:
-    """Define ``st_x``, ``st_y``, ``st_geogpoint`` and ``st_distance`` (meters) for the session."""
+    """Define ``st_x``, ``st_y``, ``st_geogpoint`` and ``st_distance`` (meters) for the session.
+
+    Where one point meets many, parse it once and use ``great_circle_meters`` on its coordinates.
+    """
     for definition in _FUNCTIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

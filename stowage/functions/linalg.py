@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, UserDefinedType
 
-from stowage.functions.nested import computed_once
+from stowage.functions.columns import computed_once
 from stowage.functions.numeric import whole_quotient
 
 # The tags by which Spark ML's records tell sparse from dense storage.

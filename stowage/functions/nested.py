@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from stowage.catalog.types import TYPE_MARK, entries_type, find_field
 from stowage.functions import temporal
-from stowage.functions.text import quoted
+from stowage.functions.columns import computed_once, top_level
 
 _INTEGER_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32}
 
@@ -22,11 +22,6 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*conformed_fields(top_level, rows.schema, schema))
 
 
-def top_level(name: str) -> Column:
-    """The column called exactly ``name``, even if that has a dot in it."""
-    return F.col(quoted(name))
-
-
 def conformed_fields(
     member: Callable[[str], Column], source: T.StructType, target: T.StructType
 ) -> list[Column]:
@@ -87,8 +82,3 @@ def entries_to_map(entries: Column) -> Column:
 
     slots = F.transform(entries, lambda e, i: F.struct(e.key.alias("key"), i.alias("position")))
     return F.map_from_entries(computed_once(F.sort_array(slots), last_of_each_key))
-
-
-def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``. Inside a lambda, Spark would otherwise compute the value per element."""
-    return F.transform(F.array(value), use)[0]

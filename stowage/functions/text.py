@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quoted(name: str) -> str:
-    """``name`` as one SQL identifier, even with dots, spaces or backticks in it."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether all of ``text`` matches. Unlike with ``$``, a trailing line break does not."""
     return text.rlike(rf"\A(?:{pattern})\z")

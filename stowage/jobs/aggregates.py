@@ -6,6 +6,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.functions.columns import not_null
 from stowage.functions.numeric import exact_mean, exact_sum, finite
 from stowage.functions.temporal import utc_date
 from stowage.functions.text import matches_whole
@@ -18,7 +19,11 @@ MEASURES = ("confirmed_cases", "deaths")
 
 
 def station_trip_summary(spark: SparkSession, data_dir: str, least_trips: int = 5) -> DataFrame:
-    """Counts and durations of the departures from each station that has enough of them."""
+    """Counts and durations of the departures from each station that has enough of them.
+
+    Stations with fewer than ``least_trips`` rows are left out, as their means say little. Trips
+    without a station form one group. The distinct figures take each duration once.
+    """
     duration = F.col("duration_sec")
     return (
         load(spark, data_dir, "bike_trips")
@@ -39,7 +44,11 @@ def station_trip_summary(spark: SparkSession, data_dir: str, least_trips: int =
 
 
 def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips by year, month and rider type, with subtotals at each level and a grand total."""
+    """Trips by year, month and rider type, with subtotals at each level and a grand total.
+
+    ``depth`` says how many of the three columns a row is grouped by, which tells a subtotal from a
+    group whose value is null. Years and months are those of UTC.
+    """
     day = utc_date("start_date")
     levels = ["start_year", "start_month", "subscriber_type"]
     # A rollup repeats each row per level, so it is given one row per bike rather than per trip.
@@ -61,7 +70,11 @@ def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pricing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines totalled over every combination of return flag and line status."""
+    """Order lines totalled over every combination of return flag and line status.
+
+    ``grouped_by`` names a row's grouping. Terms that are NaN or infinite are skipped, so one bad
+    line cannot spoil every total above it.
+    """
     keys = ["l_returnflag", "l_linestatus"]
     measures = {
         "line_count": F.count("*"),
@@ -88,7 +101,11 @@ def _with_empty_group(totals: DataFrame, count: str) -> DataFrame:
 
 
 def county_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete the county reports are by state, by county and by date, in one pass."""
+    """How complete the county reports are by state, by county and by date, in one pass.
+
+    It shows where reports, or their death counts, are missing. ``grouped_by`` names a row's
+    grouping; a county is known by its name together with its state's.
+    """
     keys = ["state_name", "county", "report_date"]
     groupings = [["state_name"], ["state_name", "county"], ["report_date"]]
     grouped_by = (
@@ -110,7 +127,11 @@ def county_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispersion_and_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, how the case counts spread and how deaths move with them."""
+    """Per state, how the case counts spread and how deaths move with them.
+
+    Covariances and the correlation use only reports that have both counts. A figure that is
+    undefined, as for a state that reports nothing but zeros, is null.
+    """
     cases, deaths = F.col("confirmed_cases"), F.col("deaths")
     return (
         load(spark, data_dir, "county_cases")
@@ -130,13 +151,21 @@ def dispersion_and_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_cases_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread, extremes and quartiles of the reported cases and deaths."""
+    """Count, mean, spread, extremes and quartiles of the reported cases and deaths.
+
+    This is the first look that one takes at a delivery. Only the quartiles are approximate, which
+    spares a sort of the whole table.
+    """
     return describe(load(spark, data_dir, "county_cases"), MEASURES)
 
 
 def state_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deaths per confirmed case in each state."""
-    reports = load(spark, data_dir, "county_cases").dropna(subset="state_name")
+    """Deaths per confirmed case in each state.
+
+    The reported running totals of all dates are summed as they stand. A state without a case has no
+    rate.
+    """
+    reports = load(spark, data_dir, "county_cases").where(not_null("state_name"))
     totals = reports.groupBy("state_name").agg(*map(_total_or_zero, MEASURES))
     return totals.withColumn("death_rate", F.try_divide("deaths", "confirmed_cases"))
 
@@ -147,7 +176,7 @@ def county_totals_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
     The number of counties has no bound, so columns are numbered instead of being pivoted out.
     """
     county = ["state_name", "county"]
-    reports = load(spark, data_dir, "county_cases").dropna(subset=county)
+    reports = load(spark, data_dir, "county_cases").where(not_null(*county))
     totals = materialize(reports.groupBy(*county).agg(*map(_total_or_zero, MEASURES)))
     return (
         number_rows(totals, county, "column_no")
@@ -161,7 +190,11 @@ def _total_or_zero(measure: str) -> Column:
 
 
 def exact_decimal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact decimal totals and means of the members' amounts, by their number of friends."""
+    """Exact decimal totals and means of the members' amounts, by their number of friends.
+
+    No double is involved, so every digit is the same in any row order. ``overflow_rows`` counts the
+    products that a decimal(7,2) column would not hold.
+    """
     persons = load(spark, data_dir, "persons")
     amount, rate = F.col("num"), F.col("bignum")
     product = amount * rate
@@ -175,7 +208,11 @@ def exact_decimal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_word_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's most frequent word that is not an English stop word, in lower case."""
+    """Each work's most frequent word that is not an English stop word, in lower case.
+
+    It hints at what a work is about. Rows compete singly rather than being added up, and a tie goes
+    to the greater word.
+    """
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     return (
         load(spark, data_dir, "corpus_words")
@@ -188,7 +225,10 @@ def top_word_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soundex_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary grouped by Soundex code, to find different spellings of one sound."""
+    """The vocabulary grouped by Soundex code, to find different spellings of one sound.
+
+    Soundex is defined for the letters A to Z only, so words with anything else are left out.
+    """
     spellings = (
         load(spark, data_dir, "corpus_words")
         .where(matches_whole(F.col("word"), "[A-Za-z]+"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,11 @@ NAMESPACE_TABLES = {
 
 
 def catalog_create_as_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the word table in the catalog, and create a table from a query on that name."""
+    """Name the word table in the catalog, and create a table from a query on that name.
+
+    This is how a pure SQL script derives a table. The source is not copied, and the new table
+    exists even if the query finds no row.
+    """
     with (
         _mapped(spark, data_dir, "corpus_words") as words,
         _created(spark, "default", CREATE_AS_SELECT, source=words) as totals,
@@ -61,7 +65,11 @@ def catalog_create_as_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_create_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a table in the default namespace and one in a new namespace, and insert into both."""
+    """Create a table in the default namespace and one in a new namespace, and insert into both.
+
+    One script serves both tables, as their names are its parameters. Each gets a literal row and
+    then every question's id and title.
+    """
     with (
         _mapped(spark, data_dir, "questions") as questions,
         _namespace(spark) as namespace,
@@ -73,7 +81,10 @@ def catalog_create_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_mapped_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query the word table through a catalog name, drop the name, and count the intact source."""
+    """Query the word table through a catalog name, drop the name, and count the intact source.
+
+    A mapped name only points at its files, so the count shows that dropping it cost no data.
+    """
     with _mapped(spark, data_dir, "corpus_words") as words:
         mentions = spark.sql(MENTIONS, args={"source": words})
     rows_after_drop = load(spark, data_dir, "corpus_words").agg(F.count("*")).scalar()
@@ -81,7 +92,10 @@ def catalog_mapped_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_namespace_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill three namespaces, drop a table and a whole namespace, and list what is left."""
+    """Fill three namespaces, drop a table and a whole namespace, and list what is left.
+
+    Rows and columns are taken from the tables' records, so the listing reads no data.
+    """
     warehouse = workspace(spark)
     catalog = warehouse.catalog
     for namespace, comment in NAMESPACES.items():
@@ -118,7 +132,7 @@ def _created(spark: SparkSession, namespace: str, script: str, **values: str) ->
         run_script(spark, DROP_TABLE, table=table)
 
 
-def _mapped(spark: SparkSession, data_dir: str, source: str):
+def _mapped(spark: SparkSession, data_dir: str, source: str) -> AbstractContextManager[str]:
     # The catalog would take a relative location to lie inside its own warehouse folder.
     location = Storage(spark, table_path(data_dir, source)).root
     return _created(spark, "default", MAP_TABLE, location=location)

@@ -18,7 +18,11 @@ DESCRIPTIONS = {
 
 
 def copy_all_types(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Copy records of every supported type into a described and labelled table."""
+    """Copy records of every supported type into a described and labelled table.
+
+    The copy is returned as read back. Key-value lists stay lists, since a map would lose their
+    repeated and null keys.
+    """
     warehouse = workspace(spark, data_dir, "all_types", into=into)
     records = warehouse.read("source.all_types", allow_map_type_conversion=False)
     records = mark_as(mark_as(records, "json_f", "JSON"), "tm", "TIME")
@@ -29,7 +33,10 @@ def copy_all_types(spark: SparkSession, data_dir: str, into: Target = None) -> D
 
 
 def map_column_round_trip(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Read key-value lists as maps, store the maps, and look into them after reading them back."""
+    """Read key-value lists as maps, store the maps, and look into them after reading them back.
+
+    Entries without a key are dropped, and the last entry of a repeated key wins.
+    """
     warehouse = workspace(spark, data_dir, "all_types", into=into)
     warehouse.write(warehouse.read("source.all_types").select("int_req", "map_field"), "maps")
     stored = F.col("map_field")
@@ -42,7 +49,11 @@ def map_column_round_trip(spark: SparkSession, data_dir: str, into: Target = Non
 
 
 def json_column_fields(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Store a JSON column and pick typed members out of it, parsing each document once."""
+    """Store a JSON column and pick typed members out of it, parsing each document once.
+
+    A member that is missing or of another kind is null and leaves the others alone; nothing is
+    converted, so quoted digits are not a number.
+    """
     warehouse = workspace(spark, into=into)
     records = load(spark, data_dir, "all_types").select("int_req", "json_f")
     warehouse.write(mark_as(records, "json_f", "JSON"), "documents")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.catalog.types import Declared, with_required
 from stowage.errors import RowsRefused, SchemaMismatch
+from stowage.functions.columns import not_null
 from stowage.jobs.inputs import Target, load, workspace
 from stowage.session import concurrently, small_frame
 
@@ -22,7 +23,11 @@ TYPED_MEMBERS = [
 
 
 def write_column_subset(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Append a delivery that has the table's required columns but only some of the others."""
+    """Append a delivery that has the table's required columns but only some of the others.
+
+    Feeds seldom carry every column. The appended rows are null in those that they lack, and the
+    table's schema stays.
+    """
     warehouse = workspace(spark, into=into)
     trips, reloads = load(spark, data_dir, "bike_trips"), load(spark, data_dir, "trip_reloads")
     warehouse.create_table("trips", with_required(trips.schema, "trip_id", "loaded_at"))
@@ -33,7 +38,10 @@ def write_column_subset(spark: SparkSession, data_dir: str, into: Target = None)
 
 
 def write_field_addition(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Append revisions that bring two new columns; the first reports read as null in them."""
+    """Append revisions that bring two new columns; the first reports read as null in them.
+
+    The wider schema and the new rows arrive in one commit, so no reader sees one without the other.
+    """
     cases = load(spark, data_dir, "county_cases")
     return append_with_new_fields(cases, load(spark, data_dir, "county_revisions"), into)
 
@@ -51,12 +59,16 @@ def append_with_new_fields(
 def write_required_and_relaxed(
     spark: SparkSession, data_dir: str, into: Target = None
 ) -> DataFrame:
-    """A required name keeps out deliveries with nulls, until a write is allowed to relax it."""
+    """A required name keeps out deliveries with nulls, until a write is allowed to relax it.
+
+    One row per delivery tells whether it was accepted and what the table held afterwards. A single
+    null refuses the whole delivery.
+    """
     warehouse = workspace(spark, into=into)
     warehouse.create_table("members", "person_id bigint, person_name string NOT NULL")
     persons = load(spark, data_dir, "persons").select("person_id", "person_name")
     attempts = (
-        ("clean", persons.dropna(subset="person_name"), False),
+        ("clean", persons.where(not_null("person_name")), False),
         ("strict", persons, False),
         ("relaxed", persons, True),
     )
@@ -75,7 +87,11 @@ def write_required_and_relaxed(
 
 
 def write_type_widening(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Load narrow decimals and textual times into typed columns, setting invalid rows aside."""
+    """Load narrow decimals and textual times into typed columns, setting invalid rows aside.
+
+    One mistyped time would fail the whole write. Such rows go unchanged to the table
+    ``rejected_members``, where they can be corrected, and the others to ``members``.
+    """
     warehouse = workspace(spark, into=into)
     members = warehouse.create_table("members", TYPED_MEMBERS)
     accepted, refused = warehouse.screen(load(spark, data_dir, "persons"), "members")

@@ -16,7 +16,11 @@ MENTIONED_WORD = "spark"
 
 
 def word_count_to_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export how often each word without an apostrophe occurs, most frequent first."""
+    """Export how often each word without an apostrophe occurs, most frequent first.
+
+    Only positive counts are added up. The result is read back from the files, which shows what a
+    consumer of the export gets.
+    """
     words = load(spark, data_dir, "corpus_words").where(~F.col("word").contains("'"))
     # Sorting by the word as well lets the many words with a small total spread over tasks.
     return _through_csv(_positive_totals(words).orderBy(F.desc("total_count"), "word"), folder)
@@ -25,7 +29,11 @@ def word_count_to_csv(spark: SparkSession, data_dir: str, folder: str | None = N
 def word_count_to_table(
     spark: SparkSession, data_dir: str, table: str = WORD_COUNT_TABLE, into: Target = None
 ) -> DataFrame:
-    """Total each word over all works into a new table."""
+    """Total each word over all works into a new table.
+
+    An existing table is never replaced: the job fails instead. Words that differ in case or Unicode
+    form stay apart.
+    """
     warehouse = workspace(spark, data_dir, "corpus_words", into=into)
     return save_word_counts(warehouse, "source.corpus_words", table)
 
@@ -40,7 +48,10 @@ def save_word_counts(warehouse: Warehouse, words: str, table: str) -> DataFrame:
 def word_mentions_export(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Export how often one word is mentioned, as a single CSV file."""
+    """Export how often one word is mentioned, as a single CSV file.
+
+    Small answers are easier to pick up from one file. It is empty if the word never occurs.
+    """
     return export_mentions(load(spark, data_dir, "corpus_words"), MENTIONED_WORD, folder)
 
 
@@ -50,7 +61,10 @@ def export_mentions(words: DataFrame, word: str, folder: str | None) -> DataFram
 
 
 def wide_decimal_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export 38-digit decimals to CSV with every digit intact."""
+    """Export 38-digit decimals to CSV with every digit intact.
+
+    The values never pass through a double, which would keep only about sixteen of their digits.
+    """
     return export_wide_decimals(workspace(spark, data_dir, "all_types"), "source.all_types", folder)
 
 

@@ -19,7 +19,11 @@ TRIP_LANDMARKS = """
 
 
 def read_as_of(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Daily trip totals as they stood after each of a table's four commits."""
+    """Daily trip totals as they stood after each of a table's four commits.
+
+    A first load, an append, a dynamic and a static overwrite are committed, and only then is each
+    state read by its commit's time. That is how an old report is reproduced.
+    """
     warehouse = workspace(spark, into=into)
     trips, reloads = load(spark, data_dir, "bike_trips"), load(spark, data_dir, "trip_reloads")
     early = F.col("loaded_at") < instant("2024-01-01")
@@ -41,7 +45,10 @@ def read_as_of(spark: SparkSession, data_dir: str, into: Target = None) -> DataF
 
 
 def snapshot_table_diff(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """The county reports that a revision added or removed, against a snapshot taken before it."""
+    """The county reports that a revision added or removed, against a snapshot taken before it.
+
+    The snapshot shares the table's files, and only the revised days are compared.
+    """
     warehouse = workspace(spark, into=into)
     warehouse.write(load(spark, data_dir, "county_cases"), "cases", partition_field="report_date")
     warehouse.snapshot("cases", "cases_before")
@@ -53,7 +60,10 @@ def snapshot_table_diff(spark: SparkSession, data_dir: str, into: Target = None)
 
 
 def restore_after_overwrite(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Undo an overwrite that should have been an append, and list what each commit left behind."""
+    """Undo an overwrite that should have been an append, and list what each commit left behind.
+
+    Restoring commits the earlier version again, so it writes no row however large the table is.
+    """
     warehouse = workspace(spark, into=into)
     cases, revisions = load(spark, data_dir, "county_cases"), load_revised_reports(spark, data_dir)
     loaded = warehouse.write(cases, "cases", job_labels={"delivery": "first"})
@@ -79,7 +89,11 @@ def restore_after_overwrite(spark: SparkSession, data_dir: str, into: Target = N
 
 
 def lineage_of_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run three writes and report which tables the warehouse recorded as the inputs of each."""
+    """Run three writes and report which tables the warehouse recorded as the inputs of each.
+
+    Inputs are taken from what a write really read, be it a DataFrame or SQL, so the record cannot
+    drift from the code. Only direct inputs are listed.
+    """
     warehouse = workspace(spark, data_dir, "corpus_words", "bike_stations", "bike_trips")
     per_word = warehouse.read("source.corpus_words").groupBy("word")
     warehouse.write(per_word.agg(F.sum("word_count").alias("word_count")), "word_totals")
@@ -93,7 +107,10 @@ def lineage_of_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """The rows, filtered rows and bytes of three stored tables."""
+    """The rows, filtered rows and bytes of three stored tables.
+
+    Rows and bytes come from each table's record. The filtered count reads one column.
+    """
     warehouse = workspace(spark, into=into)
     # Per table: the deliveries that fill it, and the condition to count by.
     tables = {
@@ -114,7 +131,11 @@ def table_statistics(spark: SparkSession, data_dir: str, into: Target = None) ->
 
 
 def read_write_metrics(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """What the job that counts trips per bike read and wrote, measured as it ran."""
+    """What the job that counts trips per bike read and wrote, measured as it ran.
+
+    The read is observed in passing rather than repeated, and the write's figures are those that its
+    commit recorded.
+    """
     warehouse = workspace(spark, data_dir, "bike_trips", into=into)
     meter = ReadMeter(warehouse.read("source.bike_trips"))
     per_bike = meter.rows.groupBy("bike_number").agg(F.count("*").alias("trips"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.functions.columns import not_null
 from stowage.functions.numeric import exact_sum, is_finite, whole_quotient
 from stowage.functions.temporal import MICROS_PER_SECOND, local_time, utc_date
 from stowage.jobs.inputs import load
@@ -64,7 +65,11 @@ def join_outer_station_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_full_revision_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each county report against its revisions, keeping what only one side has."""
+    """Set each county report against its revisions, keeping what only one side has.
+
+    Reports match on date, state and county, and a null in any of them matches nothing. ``status``
+    tells whether a pair's case counts agree, or which side is missing.
+    """
     keys = ["report_date", "state_name", "county"]
     reports, revisions = (
         load(spark, data_dir, table).select(*keys, F.struct("confirmed_cases").alias(side))
@@ -111,7 +116,7 @@ def join_cross_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = (
         load(spark, data_dir, "bike_trips")
-        .dropna(subset="start_date")
+        .where(not_null("start_date"))
         .groupBy(
             F.col("start_station_id").alias("station_id"), utc_date("start_date").alias("start_day")
         )
@@ -124,7 +129,11 @@ def join_cross_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of trips that claim the same bike at the same time, and for how long."""
+    """The pairs of trips that claim the same bike at the same time, and for how long.
+
+    A bike cannot be in two places, so each pair points to a recording error. Trips that merely
+    touch do not overlap, and of a trip's several versions the longest overlap counts.
+    """
     rides = load(spark, data_dir, "bike_trips").select(
         "bike_number",
         "trip_id",
@@ -140,7 +149,11 @@ def join_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_set_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The union, intersection and difference of the routes in two deliveries, from one count."""
+    """The union, intersection and difference of the routes in two deliveries, from one count.
+
+    A route is a start and an end station, and null equals null. ``copies`` is 1 except in the union
+    that keeps repeats.
+    """
     first, second = (
         load(spark, data_dir, table).select("start_station_id", "end_station_id")
         for table in ("bike_trips", "trip_reloads")
@@ -160,7 +173,10 @@ def route_set_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scalar_subquery_long_trips(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
-    """The trips that last more than ``factor`` times the mean, and their excess over the mean."""
+    """The trips that last more than ``factor`` times the mean, and their excess over the mean.
+
+    Such rides are usually bikes that were not returned. The comparison with the mean is exact.
+    """
     trips = load(spark, data_dir, "bike_trips").select("trip_id", "duration_sec")
     duration = F.col("duration_sec")
     total, count = exact_sum(duration, 0), F.count(duration)

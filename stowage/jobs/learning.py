@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.functions.columns import not_null
 from stowage.functions.linalg import vector_cells
 from stowage.functions.numeric import uniform_draw
 from stowage.jobs.inputs import Target, load, workspace
@@ -30,7 +31,11 @@ LabelRule = Callable[[str | None], list[str]]
 def story_score_classifier(
     spark: SparkSession, data_dir: str, model_folder: str | None = None
 ) -> DataFrame:
-    """Learn from nine tenths of the stories which become popular, and score all of them."""
+    """Learn from nine tenths of the stories which become popular, and score all of them.
+
+    ``held_out`` marks the tenth that the model never saw, on which it can be judged. It is drawn
+    from the story's id, so it is the same in every run.
+    """
     held_out = uniform_draw("story_id", HELD_OUT_SEED) < HELD_OUT_SHARE
     stories = _labelled_stories(spark, data_dir).withColumn("held_out", held_out)
     model_folder = model_folder or f"{scratch_folder(spark)}/model"
@@ -41,12 +46,16 @@ def story_score_classifier(
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, model_folder: str | None = None
 ) -> DataFrame:
-    """Save a model trained on all stories, load it, and score stories and question titles."""
+    """Save a model trained on all stories, load it, and score stories and question titles.
+
+    The saved model carries its own text preparation, so whoever loads it can score any text in the
+    way that it was trained.
+    """
     model_folder = model_folder or f"{scratch_folder(spark)}/model"
     stories = _labelled_stories(spark, data_dir)
     classifier.train(stories, model_folder)
 
-    questions = load(spark, data_dir, "questions").dropna(subset="title")
+    questions = load(spark, data_dir, "questions").where(not_null("title"))
     texts = {
         "story": stories.select("story_id", "text").toDF("text_id", "text"),
         "question": questions.select("question_id", "title").toDF("text_id", "text"),
@@ -56,12 +65,16 @@ def saved_model_scoring(
 
 def _labelled_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.when(F.col("score") > POPULAR_SCORE, 1.0).otherwise(0.0)
-    stories = load(spark, data_dir, "stories").dropna(subset="body")
+    stories = load(spark, data_dir, "stories").where(not_null("body"))
     return stories.select("story_id", F.col("body").alias("text"), label.alias("label"))
 
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Store each question's score and views as a vector scaled to the range 0 to 1."""
+    """Store each question's score and views as a vector scaled to the range 0 to 1.
+
+    Scaling keeps the larger feature from dominating a model. Questions that lack either are left
+    out. The elements are returned from the vectors as read back.
+    """
     warehouse = workspace(spark, into=into)
     questions = load(spark, data_dir, "questions")
     scaled = with_scaled_vector(questions, ["score", "view_count"], "features")
@@ -114,7 +127,11 @@ def confident_labels(least_score: float = 0.9) -> LabelRule:
 def image_label_annotation(
     spark: SparkSession, data_dir: str, rule: LabelRule | None = None
 ) -> DataFrame:
-    """Label the openly licensed photos with the user's rule, and search the labels for birds."""
+    """Label the openly licensed photos with the user's rule, and search the labels for birds.
+
+    The rule stands for a call to an outside service, so it runs once per photo and its answers are
+    kept. By default it picks the confident labels from the service's recorded reply.
+    """
     images = load(spark, data_dir, "images").where(F.col("license") == OPEN_LICENSE)
     images = images.select("image_id", "original_url", "title", "service_reply")
     rule = rule or confident_labels()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.catalog.partitioning import PARTITION_DATE, PARTITION_TIME
+from stowage.functions.columns import not_null
 from stowage.functions.temporal import local_time, utc_date
 from stowage.jobs.inputs import Target, load, load_revised_reports, workspace
 from stowage.jobs.partitions import BY_BILLING_RUN
@@ -15,19 +16,30 @@ from stowage.warehouse import Warehouse
 
 
 def overwrite_dynamic_hour(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Replace the hours that a new delivery of trips covers."""
+    """Replace the hours that a new delivery of trips covers.
+
+    Other hours of the same day stay, and so do old trips without a start time.
+    """
     layout = {"partition_field": "start_date", "partition_type": "HOUR"}
     return _restate_trips(workspace(spark, into=into), data_dir, layout)
 
 
 def overwrite_dynamic_day(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Replace the days that a new delivery of trips covers."""
+    """Replace the days that a new delivery of trips covers.
+
+    A day with even one delivered trip is replaced whole, which is how voided rides disappear. Old
+    trips without a start time stay.
+    """
     layout = {"partition_field": "start_date", "partition_type": "DAY"}
     return _restate_trips(workspace(spark, into=into), data_dir, layout)
 
 
 def overwrite_dynamic_range(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Replace the ranges of billing runs that a new delivery of trips covers."""
+    """Replace the ranges of billing runs that a new delivery of trips covers.
+
+    Runs outside the range share one partition and unbilled trips another. Either is replaced whole
+    if the delivery has a row for it.
+    """
     return _restate_trips(workspace(spark, into=into), data_dir, BY_BILLING_RUN)
 
 
@@ -40,7 +52,11 @@ def _restate_trips(warehouse: Warehouse, data_dir: str, layout: dict) -> DataFra
 
 
 def overwrite_dynamic_month(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Replace the months of county reports that a revision covers."""
+    """Replace the months of county reports that a revision covers.
+
+    Counties that the revision lacks lose their reports of those months too. Old reports without a
+    date stay.
+    """
     warehouse = workspace(spark, into=into)
     cases, revisions = load(spark, data_dir, "county_cases"), load_revised_reports(spark, data_dir)
     warehouse.write(cases, "cases", partition_field="report_date", partition_type="MONTH")
@@ -49,7 +65,10 @@ def overwrite_dynamic_month(spark: SparkSession, data_dir: str, into: Target = N
 
 
 def incremental_daily_summary(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Refresh a summary per day and station by recomputing only the restated days."""
+    """Refresh a summary per day and station by recomputing only the restated days.
+
+    The refresh reads the new delivery alone, so its cost does not grow with the history.
+    """
     warehouse = workspace(spark, into=into)
     summarize_days(warehouse, load(spark, data_dir, "bike_trips"), "summary", restated=False)
     summarize_days(warehouse, load(spark, data_dir, "trip_reloads"), "summary", restated=True)
@@ -59,7 +78,7 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str, into: Target =
 def summarize_days(warehouse: Warehouse, trips: DataFrame, table: str, restated: bool) -> None:
     """Replace the days of a summary table that ``trips`` covers, creating the table if need be."""
     summary = (
-        trips.dropna(subset="start_date")
+        trips.where(not_null("start_date"))
         .groupBy(utc_date("start_date").alias("start_day"), "start_station_id")
         .agg(F.count("*").alias("trips"), F.sum("duration_sec").alias("total_seconds"))
         .withColumn("restated", F.lit(restated))
@@ -72,7 +91,11 @@ def summarize_days(warehouse: Warehouse, trips: DataFrame, table: str, restated:
 def overwrite_dynamic_year_in_place(
     spark: SparkSession, data_dir: str, into: Target = None
 ) -> DataFrame:
-    """Purge closed orders from recent years by overwriting the table with a read of itself."""
+    """Purge closed orders from recent years by overwriting the table with a read of itself.
+
+    The read keeps seeing the version from before the overwrite. A year without any open order is
+    not covered by it and so keeps all its rows.
+    """
     warehouse = workspace(spark, into=into)
     orders = load(spark, data_dir, "orders")
     warehouse.write(orders, "orders", partition_field="o_orderdate", partition_type="YEAR")
@@ -85,7 +108,10 @@ def overwrite_dynamic_year_in_place(
 def overwrite_single_partition(
     spark: SparkSession, data_dir: str, day: date = date(2021, 2, 15), into: Target = None
 ) -> DataFrame:
-    """Replace one named day of the county reports with its revisions, even if there are none."""
+    """Replace one named day of the county reports with its revisions, even if there are none.
+
+    Naming the partition is the safer way to restate: a row of any other day fails the write.
+    """
     warehouse = workspace(spark, into=into)
     warehouse.write(load(spark, data_dir, "county_cases"), "cases", partition_field="report_date")
     revised = load_revised_reports(spark, data_dir).where(F.col("report_date") == day)
@@ -96,7 +122,10 @@ def overwrite_single_partition(
 def overwrite_ingestion_partition(
     spark: SparkSession, data_dir: str, day: date = date(2024, 1, 5), into: Target = None
 ) -> DataFrame:
-    """Remove the rows that retried loads repeated on one day, and list the rows per load day."""
+    """Remove the rows that retried loads repeated on one day, and list the rows per load day.
+
+    The table is partitioned by ingestion time, so the repair reads and rewrites that day alone.
+    """
     warehouse = workspace(spark, into=into)
     trips = load(spark, data_dir, "bike_trips").withColumn(PARTITION_TIME, F.col("loaded_at"))
     warehouse.write(trips, "trips", partition_type="DAY")

@@ -24,7 +24,11 @@ RETENTION_CHECK_TIME = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
 def write_time_partitioned(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Store the trips by hour, day, month and year of their start, and list the partitions."""
+    """Store the trips by hour, day, month and year of their start, and list the partitions.
+
+    The sizes show which period suits the data. Periods are those of UTC, and trips without a start
+    time form the partition ``__NULL__``.
+    """
     warehouse = workspace(spark, into=into)
     trips = load(spark, data_dir, "bike_trips")
     first, last = F.min("start_date").alias("first_start"), F.max("start_date").alias("last_start")
@@ -39,7 +43,10 @@ def write_time_partitioned(spark: SparkSession, data_dir: str, into: Target = No
 
 
 def write_range_partitioned(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Store the trips by ranges of ten billing runs, and list the partitions."""
+    """Store the trips by ranges of ten billing runs, and list the partitions.
+
+    Bucket 0 holds the runs outside the range and bucket -1 the unbilled trips.
+    """
     warehouse = workspace(spark, into=into)
     warehouse.write(load(spark, data_dir, "bike_trips"), "trips", **BY_BILLING_RUN)
     buckets = warehouse.partitions(
@@ -52,7 +59,11 @@ def write_range_partitioned(spark: SparkSession, data_dir: str, into: Target = N
 def write_partitioned_clustered(
     spark: SparkSession, data_dir: str, into: Target = None
 ) -> DataFrame:
-    """Read one week from a daily, clustered table that refuses to be read without a date filter."""
+    """Read one week from a daily, clustered table that refuses to be read without a date filter.
+
+    The demand guards against scanning all of history by accident. Within a day the trips lie in
+    station order, so a filter on the station skips row groups as well.
+    """
     warehouse = workspace(spark, into=into)
     warehouse.write(
         load(spark, data_dir, "bike_trips"),
@@ -67,7 +78,11 @@ def write_partitioned_clustered(
 
 
 def read_ingestion_partitions(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """The trips that were loaded on one day, and in one hour, found by the pseudo columns."""
+    """The trips that were loaded on one day, and in one hour, found by the pseudo columns.
+
+    A late row belongs to the time at which it arrived, whenever the trip began, so a partition
+    holds exactly what one period's loads brought.
+    """
     warehouse = workspace(spark, into=into)
     # A backfill states when each row arrived; otherwise rows count as ingested now.
     trips = load(spark, data_dir, "bike_trips").withColumn(PARTITION_TIME, F.col("loaded_at"))
@@ -115,7 +130,10 @@ def join_pruned_partitions(spark: SparkSession, data_dir: str, into: Target = No
 def join_pruned_clusters(
     spark: SparkSession, data_dir: str, since: date = date(2023, 12, 1), into: Target = None
 ) -> DataFrame:
-    """How the newest stations are used, skipping the row groups that hold only other stations."""
+    """How the newest stations are used, skipping the row groups that hold only other stations.
+
+    The trips are clustered by station, and the wanted stations' ids reach the scan as a filter.
+    """
     warehouse = workspace(spark, into=into)
     trips = load(spark, data_dir, "bike_trips")
     warehouse.write(trips, "trips", clustered_fields=["start_station_id"])
@@ -132,7 +150,11 @@ def join_pruned_clusters(
 def partition_expiration(
     spark: SparkSession, data_dir: str, now: datetime = RETENTION_CHECK_TIME, into: Target = None
 ) -> DataFrame:
-    """The days of trips that are left at the time ``now`` under a retention of thirty days."""
+    """The days of trips that are left at the time ``now`` under a retention of thirty days.
+
+    A day expires whole once its first instant is thirty days old. Trips without a start time never
+    expire.
+    """
     warehouse = workspace(spark, into=into)
     trips = load(spark, data_dir, "bike_trips")
     layout = {"partition_field": "start_date", "partition_expiration_ms": RETENTION_MS}

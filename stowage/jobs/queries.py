@@ -60,18 +60,20 @@ WEEK_ON_WEEK = """
 """
 
 ROUTE_DISTANCES = """
-    WITH routes AS (
+    WITH rides AS (
         SELECT start_station_id, end_station_id, count(*) AS trips, avg(duration_sec) AS mean_sec
         FROM source.bike_trips
         WHERE duration_sec > 0
         GROUP BY start_station_id, end_station_id
-    ), measured AS (
-        SELECT routes.*, st_distance(origin.station_geom, goal.station_geom) AS meters
-        FROM routes
-        JOIN source.bike_stations AS origin ON origin.station_id = start_station_id
-        JOIN source.bike_stations AS goal ON goal.station_id = end_station_id
+    ), places AS (
+        SELECT station_id, st_x(station_geom) AS lon, st_y(station_geom) AS lat
+        FROM source.bike_stations
+        WHERE abs(st_x(station_geom)) <= 180 AND abs(st_y(station_geom)) <= 90
     )
-    SELECT * FROM measured WHERE meters IS NOT NULL AND NOT isnan(meters)
+    SELECT rides.*, great_circle_meters(origin.lon, origin.lat, goal.lon, goal.lat) AS meters
+    FROM rides
+    JOIN places AS origin ON origin.station_id = start_station_id
+    JOIN places AS goal ON goal.station_id = end_station_id
 """
 
 RIDE_TIME_MODEL = """
@@ -89,20 +91,31 @@ PREDICTED_RIDE_TIMES = """
 def station_trips_query_result(
     spark: SparkSession, data_dir: str, into: Target = None
 ) -> DataFrame:
-    """Keep the SQL join of stations and their departures as a table, and read that table."""
+    """Keep the SQL join of stations and their departures as a table, and read that table.
+
+    A stored result can be shared by many readers without each of them paying for the join. Trips
+    from unknown stations give no row.
+    """
     warehouse = workspace(spark, data_dir, "bike_stations", "bike_trips", into=into)
     result = warehouse.write(warehouse.sql(STATION_TRIPS), "results.station_trips").name
     return warehouse.read(result.table, dataset=result.dataset)
 
 
 def top_question_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tags used most since 2014, read by giving SQL in place of a table name."""
+    """The ten tags used most since 2014, read by giving SQL in place of a table name.
+
+    Tags count exactly as written, the empty tag included. A tie goes to the smaller tag.
+    """
     warehouse = workspace(spark, data_dir, "questions")
     return warehouse.read(TOP_TAGS, views_enabled=True, cache_expiration_time_in_minutes=0)
 
 
 def read_query_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent words of one work, asked for with named and with positional parameters."""
+    """The frequent words of one work, asked for with named and with positional parameters.
+
+    Values are bound as typed data and never become part of the SQL text, so they are safe to take
+    from users.
+    """
     warehouse = workspace(spark, data_dir, "corpus_words")
     values = {"corpus": "STRING:gatheredverse", "min_word_count": "INT64:250"}
     named = warehouse.sql(FREQUENT_WORDS_BY_NAME, named_parameters=values)
@@ -111,7 +124,10 @@ def read_query_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_view(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """The works that use one word, read through a view and through a materialized view."""
+    """The works that use one word, read through a view and through a materialized view.
+
+    Both give the same rows: the one by running its query, the other from the rows it stored.
+    """
     warehouse = workspace(spark, data_dir, "corpus_words", into=into)
     works = {}
     for view, materialized in (("view", False), ("materialized_view", True)):
@@ -122,7 +138,10 @@ def read_view(spark: SparkSession, data_dir: str, into: Target = None) -> DataFr
 
 
 def read_wildcard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each delivery of county reports covers, from one query over all tables of a prefix."""
+    """What each delivery of county reports covers, from one query over all tables of a prefix.
+
+    Tables are matched by column name, so older deliveries read as null in the newer columns.
+    """
     warehouse = workspace(spark, data_dir, "county_cases", "county_revisions")
     return warehouse.sql(REPORTS_PER_DELIVERY)
 
@@ -142,7 +161,11 @@ def query_pruned_partitions(
 
 
 def materialized_query_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes out of and into each station, both served by one kept count of the trips."""
+    """Routes out of and into each station, both served by one kept count of the trips.
+
+    The second read has the same SQL text, so it finds the stored result and does not touch the
+    trips.
+    """
     warehouse = workspace(spark, data_dir, "bike_trips")
 
     def per_station(column: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stowage.functions.columns import not_null
 from stowage.jobs.inputs import load
 from stowage.operators.ordering import (
     Frame,
@@ -17,14 +18,21 @@ from stowage.operators.selection import random_sample
 
 
 def sort_all_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all trips from the longest to the shortest, without a single-task sort."""
+    """Number all trips from the longest to the shortest, without a single-task sort.
+
+    Trips without a duration come last. Ties go by start time, missing times first, and then by id.
+    """
     trips = load(spark, data_dir, "bike_trips").select("duration_sec", "start_date", "trip_id")
     order = [*descending("duration_sec"), "start_date", "trip_id"]
     return number_rows(trips, order, "row_no").select("row_no", *trips.columns)
 
 
 def top_viewed_questions(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """The most viewed questions, each with its place by views and its place by age among them."""
+    """The most viewed questions, each with its place by views and its place by age among them.
+
+    Every task keeps only its own best ``count``, so the table is never sorted. A tie goes to the
+    smaller id.
+    """
     by_views = [F.desc_nulls_last("view_count"), "question_id"]
     by_age = [F.asc_nulls_first("creation_date"), "question_id"]
     # The windows have no partitioning, but they only ever see the rows that the limit keeps.
@@ -39,7 +47,11 @@ def top_viewed_questions(spark: SparkSession, data_dir: str, count: int = 100) -
 
 
 def word_ranks_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every word within its work in four styles, with its share of the work."""
+    """Rank every word within its work in four styles, with its share of the work.
+
+    ``place`` breaks ties by the word, ``tied_rank`` leaves gaps after them and ``gapless_rank``
+    does not. ``rank_fraction`` runs from 0 to 1. A large work is ranked by many tasks.
+    """
     words = load(spark, data_dir, "corpus_words")
     totals = words.groupBy("corpus", "word").agg(F.sum("word_count").alias("total"))
     return rank_in_groups(totals, ["corpus"], "total", ties=["word"]).select(
@@ -53,11 +65,15 @@ def word_ranks_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running and moving ride times over the departures of each station, however busy it is."""
+    """Running and moving ride times over the departures of each station, however busy it is.
+
+    Each departure gets the total so far, the mean of the two before it, the longest ride within
+    three on either side, and the number still to come. Repeated rows count once.
+    """
     departures = (
         load(spark, data_dir, "bike_trips")
         .select("trip_id", "loaded_at", "start_station_id", "start_date", "duration_sec")
-        .dropna(subset=["start_station_id", "start_date"])
+        .where(not_null("start_station_id", "start_date"))
         .distinct()
     )
     duration = F.col("duration_sec")
@@ -82,7 +98,7 @@ def moving_case_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = F.col("confirmed_cases")
     daily = (
         load(spark, data_dir, "county_cases")
-        .dropna(subset=keys)
+        .where(not_null(*keys))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("reports"),
@@ -106,6 +122,9 @@ def moving_case_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_row_sample(
     spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 1
 ) -> DataFrame:
-    """A random tenth of the questions, the same whenever the seed is."""
+    """A random tenth of the questions, the same whenever the seed is.
+
+    A row's draw comes from its id, so neither a retried task nor another file layout changes it.
+    """
     questions = load(spark, data_dir, "questions").select("question_id", "score")
     return random_sample(questions, share, seed, key="question_id")

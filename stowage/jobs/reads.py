@@ -27,14 +27,21 @@ NARROW_SCHEMA = """
 
 
 def read_filtered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short words that occur once or in an undated work: a filter option plus a program's own."""
+    """Short words that occur once or in an undated work: a filter option plus a program's own.
+
+    Both filters must hold. The table is read by name, and only in the columns that are returned or
+    filtered on.
+    """
     warehouse = workspace(spark, data_dir, "corpus_words")
     words = warehouse.read("source.corpus_words", filter="word_count = 1 OR corpus_date = 0")
     return words.where(F.length("word") <= 6).select("word_count", "word")
 
 
 def read_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filter on fields inside nested records, reading only the subfields that are used."""
+    """Filter on fields inside nested records, reading only the subfields that are used.
+
+    A null record anywhere on a filtered path drops the row.
+    """
     records = workspace(spark, data_dir, "all_types").read("source.all_types")
     outer, inner = F.col("nested_struct"), F.col("nested_struct.inner_struct")
     return records.where(inner["bl"] & (outer["int_null"] > 0)).select(
@@ -46,7 +53,10 @@ def read_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_friend_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, by how many members and by friends of what ages each link is shared."""
+    """How often, by how many members and by friends of what ages each link is shared.
+
+    Both levels of lists are unnested, and every occurrence of a link is one mention.
+    """
     friends = load(spark, data_dir, "persons").select("person_id", F.inline("friends"))
     mentions = friends.select("person_id", "age", F.inline("links")).dropna(subset="uri")
     return mentions.groupBy("uri").agg(
@@ -58,7 +68,11 @@ def flatten_friend_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_user_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read records with narrower integers and with their struct fields in another order."""
+    """Read records with narrower integers and with their struct fields in another order.
+
+    This fits a table to the types that a program expects. Fields are matched by name, and an
+    integer that does not fit keeps its low bits.
+    """
     return workspace(spark, data_dir, "all_types").read("source.all_types", schema=NARROW_SCHEMA)
 
 
@@ -75,7 +89,10 @@ def read_as_external_tables(
 
 
 def read_balanced_splits(spark: SparkSession, data_dir: str, splits: int = 5) -> DataFrame:
-    """The size of each split when the trips are read with a fixed parallelism."""
+    """The size of each split when the trips are read with a fixed parallelism.
+
+    Even splits matter where each one feeds a connection or a worker of its own.
+    """
     trips = workspace(spark, data_dir, "bike_trips").read(
         "source.bike_trips", preferred_min_parallelism=splits, max_parallelism=splits
     )
@@ -89,7 +106,10 @@ def read_balanced_splits(spark: SparkSession, data_dir: str, splits: int = 5) ->
 
 
 def filter_predicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each kind of row filter, how many word rows match and which words come first."""
+    """For each kind of row filter, how many word rows match and which words come first.
+
+    It shows how selective each filter is. One that matches nothing is listed all the same.
+    """
     count, corpus = F.col("word_count"), F.col("corpus")
     predicates = {
         "eq": count == 4,
@@ -112,7 +132,11 @@ def filter_predicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_typed_and_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that satisfy each of several typed, null-safe and literal text conditions."""
+    """The records that satisfy each of several typed, null-safe and literal text conditions.
+
+    Times compare to the microsecond in any session time zone, null never equals the empty text, and
+    ``%`` and ``_`` are wildcards only in a pattern.
+    """
     text, inner_text = F.col("str"), F.col("nested_struct.str")
     predicates = {
         "equal": text == inner_text,

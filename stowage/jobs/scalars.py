@@ -12,7 +12,10 @@ from stowage.jobs.inputs import load
 
 
 def integer_and_bit_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integer arithmetic and bit operations; overflow and division by zero give null."""
+    """Integer arithmetic and bit operations; overflow and division by zero give null.
+
+    The results are the same whether or not the session is in ANSI mode.
+    """
     a, b = F.col("int_null"), F.col("nested_struct.int_null")
     return _derive(
         load(spark, data_dir, "all_types"),
@@ -35,7 +38,10 @@ def integer_and_bit_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def math_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rounding, powers, logarithms and trigonometry; what is undefined or too large gives null."""
+    """Rounding, powers, logarithms and trigonometry; what is undefined or too large gives null.
+
+    No NaN or infinity is passed on to spoil later sums; ``not_a_number`` flags a NaN input.
+    """
     records = load(spark, data_dir, "all_types").withColumn("x", finite(F.col("flt")))
     x = F.col("x")
     results = {
@@ -70,7 +76,10 @@ def math_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_and_time_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar parts, shifted dates, period starts and clock texts, in any session time zone."""
+    """Calendar parts, shifted dates, period starts and clock texts, in any session time zone.
+
+    It covers all four temporal types: dates, instants, local times and times of day.
+    """
     day = F.col("cal_date")
     return _derive(
         load(spark, data_dir, "all_types"),
@@ -90,7 +99,10 @@ def date_and_time_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def string_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question titles in another case, trimmed, padded, searched, sliced and labelled."""
+    """Question titles in another case, trimmed, padded, searched, sliced and labelled.
+
+    Lengths and positions count code points, and case follows Unicode's rules without a locale.
+    """
     title = F.col("title")
     return _derive(
         load(spark, data_dir, "questions"),
@@ -113,7 +125,10 @@ def string_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_and_format_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts, masked titles, formatted sizes and Base64 texts for the photo catalog."""
+    """Hosts, masked titles, formatted sizes and Base64 texts for the photo catalog.
+
+    The formats do not depend on the locale, and a result is null if a value that it uses is.
+    """
     size_text, encoded = F.format_number("original_size", 0), text.to_base64(F.col("title"))
     caption = F.format_string("%s: %s bytes", "image_id", size_text)
     return _derive(
@@ -129,7 +144,11 @@ def pattern_and_format_functions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def cast_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A free-form field as each type that it fits, and the kind of value that it holds."""
+    """A free-form field as each type that it fits, and the kind of value that it holds.
+
+    It profiles a column before a type is chosen for it. Conversions are strict: text in any other
+    than the plain form gives null.
+    """
     value = F.trim("raw_value")
     converted = _derive(
         load(spark, data_dir, "persons"),

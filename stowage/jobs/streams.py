@@ -19,7 +19,11 @@ JSON_RECORDS = "col1 int, col2 string"
 
 
 def json_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archive of landed JSON files into a table of their records."""
+    """Stream the archive of landed JSON files into a table of their records.
+
+    The schema is declared, so an odd file cannot change it. A broken file leaves one row of nulls
+    rather than stopping the stream.
+    """
     archive = table_path(data_dir, "json_files")
     return load_json_files(workspace(spark), archive, "landed", "records", scratch_folder(spark))
 
@@ -54,6 +58,11 @@ def load_json_files(
     return warehouse.read(name, schema=schema)
 
 
+def append_trips(warehouse: Warehouse, trips: DataFrame, table: str, checkpoint: str) -> None:
+    """Append a stream of trips to a table, each exactly once however often it is stopped."""
+    drain(daily_trip_sink(warehouse, table, checkpoint).writer(trips))
+
+
 def daily_trip_sink(warehouse: Warehouse, table: str, checkpoint: str) -> TableSink:
     """A sink that appends trips, however late they are, to the partition of their start day."""
     return warehouse.sink(table, checkpoint, "append", partition_field="start_date")
@@ -62,11 +71,12 @@ def daily_trip_sink(warehouse: Warehouse, table: str, checkpoint: str) -> TableS
 def update_station_totals(
     warehouse: Warehouse, trips: DataFrame, table: str, checkpoint: str
 ) -> None:
-    """Replace ``table`` after each micro-batch with the totals per station and day so far.
+    """Replace ``table`` after each micro-batch with the totals of the stream so far."""
+    drain(warehouse.write_stream(station_totals(trips), table, checkpoint, "complete"))
 
-    The state holds one row per station and day, not per trip.
-    """
-    totals = trips.groupBy("start_station_id", utc_date("start_date").alias("start_day")).agg(
+
+def station_totals(trips: DataFrame) -> DataFrame:
+    """Trips and seconds per station and day. On a stream, that is all the state there is."""
+    return trips.groupBy("start_station_id", utc_date("start_date").alias("start_day")).agg(
         F.count("*").alias("trips"), F.sum("duration_sec").alias("total_seconds")
     )
-    drain(warehouse.write_stream(totals, table, checkpoint, "complete"))

@@ -15,7 +15,10 @@ from stowage.session import concurrently, small_frame
 
 
 def write_append(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Append two deliveries of trips to one table; the second has its columns in reverse order."""
+    """Append two deliveries of trips to one table; the second has its columns in reverse order.
+
+    The first append creates the table. Columns are matched by name, and nothing is merged.
+    """
     warehouse = workspace(spark, into=into)
     reloads = load(spark, data_dir, "trip_reloads")
     warehouse.write(load(spark, data_dir, "bike_trips"), "trips", "append")
@@ -24,27 +27,36 @@ def write_append(spark: SparkSession, data_dir: str, into: Target = None) -> Dat
 
 
 def write_overwrite_table(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """The three ways in which an overwrite replaces a whole table but keeps its definition."""
+    """The three ways in which an overwrite replaces a whole table but keeps its definition.
+
+    They are a static overwrite, a dynamic one of a table without partitions, and an overwrite with
+    no rows. Readers see the old or the new contents, never a mix.
+    """
     warehouse = workspace(spark, into=into)
     trips, reloads = load(spark, data_dir, "bike_trips"), load(spark, data_dir, "trip_reloads")
-    # Per table: the column that it is partitioned by, the overwrite mode and the new rows.
-    scenarios = {
-        "static": ("start_date", "STATIC", reloads),
-        "dynamic_unpartitioned": (None, "DYNAMIC", reloads),
-        "static_empty": (None, "STATIC", reloads.limit(0)),
-    }
 
-    def replace_contents(table: str) -> tuple[str, DataFrame]:
-        field, overwrite_mode, rows = scenarios[table]
+    def fill(table: str) -> None:
+        field = "start_date" if table == "static" else None
         warehouse.write(trips, table, partition_field=field, description="Bike rides")
-        warehouse.write(rows, table, "overwrite", partition_overwrite_mode=overwrite_mode)
-        return table, warehouse.read(table)
 
-    return stack("scenario", dict(concurrently(spark, replace_contents, scenarios)))
+    concurrently(spark, fill, ("static", "dynamic_unpartitioned"))
+    warehouse.copy("dynamic_unpartitioned", "static_empty")
+    overwrites = {
+        "static": (reloads, "STATIC"),
+        "dynamic_unpartitioned": (reloads, "DYNAMIC"),
+        "static_empty": (reloads.limit(0), "STATIC"),
+    }
+    for table, (rows, overwrite_mode) in overwrites.items():
+        warehouse.write(rows, table, "overwrite", partition_overwrite_mode=overwrite_mode)
+    return stack("scenario", {table: warehouse.read(table) for table in overwrites})
 
 
 def write_save_mode_guards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each guard on a write does when its target exists, and when it does not."""
+    """What each guard on a write does when its target exists, and when it does not.
+
+    Each write is really attempted on a table of its own. ``row_count`` is what that table holds
+    afterwards, and null if there is none.
+    """
     warehouse = workspace(spark)
     revisions = load_revised_reports(spark, data_dir)
     attempts = {
@@ -75,7 +87,11 @@ def write_save_mode_guards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_at_least_once(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Append members at least once, then audit per member that no row was lost or altered."""
+    """Append members at least once, then audit per member that no row was lost or altered.
+
+    The weaker guarantee saves the final renaming of all files. ``stored_rows`` can exceed
+    ``source_rows`` only if a task was retried.
+    """
     warehouse = workspace(spark, into=into)
     persons = load(spark, data_dir, "persons")
     warehouse.create_table("persons", persons.schema)
@@ -90,7 +106,10 @@ def write_at_least_once(spark: SparkSession, data_dir: str, into: Target = None)
 
 
 def write_staged_formats(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Load nested member records by way of staged Parquet files, and of staged ORC files."""
+    """Load nested member records by way of staged Parquet files, and of staged ORC files.
+
+    Staged files can be kept as a record of a delivery; here they are removed after the load.
+    """
     warehouse = workspace(spark, into=into)
     persons = load(spark, data_dir, "persons").select("person_id", "person_name", "friends")
 
@@ -103,7 +122,11 @@ def write_staged_formats(spark: SparkSession, data_dir: str, into: Target = None
 
 
 def upsert_corrected_trips(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
-    """Keep the latest version of each trip, then merge a delivery of corrections in by key."""
+    """Keep the latest version of each trip, then merge a delivery of corrections in by key.
+
+    A correction replaces its trip even if it moves it to another day. Days that lose no row are not
+    rewritten.
+    """
     warehouse = workspace(spark, into=into)
     trips, corrections = (
         latest_per_key(load(spark, data_dir, table), ["trip_id"], "loaded_at")

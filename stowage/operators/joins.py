@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from stowage.errors import InvalidOption
-from stowage.functions.nested import top_level
+from stowage.functions.columns import not_null, top_level
 from stowage.operators.sets import count_copies
 from stowage.plans.inspection import estimated_bytes, fits_broadcast
 from stowage.session import task_count
@@ -118,7 +116,7 @@ def _hot_keys(probes: Mapping[str, DataFrame], keys: list[str]) -> DataFrame | N
 
 def _sample_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys of a random share of the rows. All keys with a null in them count as one."""
-    keyed = rows.select(*(F.when(~_has_null(keys), top_level(key)).alias(key) for key in keys))
+    keyed = rows.select(*(F.when(not_null(*keys), top_level(key)).alias(key) for key in keys))
     share = max(_LEAST_PROBE_SHARE, _PROBE_BYTES / max(estimated_bytes(keyed), _PROBE_BYTES))
     return keyed.sample(share, seed=0)
 
@@ -131,14 +129,10 @@ def _in_cells(rows: DataFrame, side: str, keys: list[str], hot: DataFrame) -> Da
     # The input split tells identical rows apart and, unlike a random number, survives a retry.
     scattered = rows.withColumn("_scatter", F.xxhash64(*hashable, F.spark_partition_id()))
     # Null keys match nothing, so their rows may go anywhere.
-    own_piece = F.when(_has_null(keys), F.col("_scatter")).otherwise(F.pmod("_scatter", own_pieces))
+    own_piece = F.when(not_null(*keys), F.pmod("_scatter", own_pieces)).otherwise(F.col("_scatter"))
     return scattered.join(F.broadcast(hot), keys, "left").select(
         *map(top_level, rows.columns),
         own_piece.alias(f"_{side}_piece"),
         F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"_{other}_piece"),
         (other_pieces > 1).alias(f"_{side}_copied"),
     )
-
-
-def _has_null(keys: list[str]) -> Column:
-    return reduce(or_, (top_level(key).isNull() for key in keys))

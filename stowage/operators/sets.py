@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.functions.nested import top_level
+from stowage.functions.columns import top_level
 
 
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:

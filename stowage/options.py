@@ -7,7 +7,7 @@ session-wide default is the Spark setting of the same name under ``spark.stowage
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from typing import Any, TypeVar
 
@@ -15,18 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stowage.errors import InvalidOption
+from stowage.session import settings_under
 
 SETTING_PREFIX = "spark.stowage."
 OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 
 Parsed = TypeVar("Parsed", bound="Options")
+#: Checks a given value and returns it in the option's own type.
+Converter = Callable[[Any], Any]
 
 
 def _flag(value: Any) -> bool:
     return _one_of("true", "false")(value) == "true"
 
 
-def _one_of(*choices: str):
+def _one_of(*choices: str) -> Converter:
     def convert(value: Any) -> str:
         for choice in choices:
             if choice.lower() == str(value).lower():
@@ -36,7 +39,7 @@ def _one_of(*choices: str):
     return convert
 
 
-def _at_least(least: int):
+def _at_least(least: int) -> Converter:
     def convert(value: Any) -> int:
         if int(value) < least:
             raise ValueError(f"expected at least {least}")
@@ -59,11 +62,11 @@ def _one_column(value: DataFrame) -> DataFrame:
     return value
 
 
-def _option(convert=None, default=None):
+def _option(convert: Converter | None = None, default: Any = None) -> Any:
     return field(default=default, metadata={"convert": convert})
 
 
-def _mapping(convert=dict):
+def _mapping(convert: Converter = dict) -> Any:
     return field(default_factory=dict, metadata={"convert": convert, "mapping": True})
 
 
@@ -111,13 +114,8 @@ class Options:
 
 
 def _session_options(spark: SparkSession) -> dict[str, str]:
-    keys = spark._jsparkSession.conf().getAll().keys().mkString("\n").splitlines()
-    ours = {
-        key.removeprefix(SETTING_PREFIX): spark.conf.get(key)
-        for key in keys
-        if key.startswith(SETTING_PREFIX)
-    }
-    return {"partitionOverwriteMode": spark.conf.get(OVERWRITE_MODE_SETTING)} | ours
+    overwrite_mode = {"partitionOverwriteMode": spark.conf.get(OVERWRITE_MODE_SETTING)}
+    return overwrite_mode | settings_under(spark, SETTING_PREFIX)
 
 
 @dataclass(frozen=True)

@@ -53,6 +53,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How much of a shuffle adaptive execution aims to give one task."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def scanned_files(node: JavaObject) -> JavaObject | None:
     """The index of the files that a plan node reads, if it is a file scan."""
     if node.nodeName() != "LogicalRelation":

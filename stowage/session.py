@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stowage.errors import InvalidOption
-from stowage.plans.inspection import estimated_bytes
+from stowage.plans.inspection import estimated_bytes, task_bytes
 from stowage.storage import OwnPath, Storage
 
 Item = TypeVar("Item")
@@ -28,19 +29,22 @@ KEEP_SCRATCH_SETTING = "spark.stowage.keepScratch"
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Noting the Python line of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _LEAST_TASK_BYTES = 2**19
-_FULL_SPLIT_BYTES = 2**26
 
 _defaults_lock = threading.Lock()
 _defaults_in_use: Counter = Counter()
 
 
 def build_session(app_name: str = "stowage", settings: dict | None = None) -> SparkSession:
-    """A session in UTC. The master and resources come from ``settings`` or ``spark-submit``."""
+    """A session in UTC and without a web page, unless ``settings`` say otherwise.
+
+    The master and resources come from ``settings`` or ``spark-submit``.
+    """
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
@@ -93,9 +97,10 @@ def task_count(spark: SparkSession) -> int:
 
 def spread(rows: DataFrame) -> DataFrame:
     """``rows`` over more cores for costly work per row, if they are too few to fill many splits."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_SPLIT_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * task_bytes(spark) else rows
 
 
 def concurrently(
@@ -107,6 +112,25 @@ def concurrently(
         return [future.result() for future in running]
 
 
+@contextmanager
+def temporary_view(rows: DataFrame) -> Iterator[str]:
+    """A unique name by which SQL can read ``rows`` inside the block."""
+    name = f"stowage_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        # The public dropTempView would also evict whatever the user has cached of these rows.
+        rows.sparkSession._jsparkSession.sessionState().catalog().dropTempView(name)
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that start with ``prefix``, by the rest of their names."""
+    # spark.conf.getAll fetches every setting singly, which takes a tenth of a second.
+    keys = spark._jsparkSession.conf().getAll().keys().mkString("\n").splitlines()
+    return {key.removeprefix(prefix): spark.conf.get(key) for key in keys if key.startswith(prefix)}
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Use ``value`` inside the block unless the user has set ``key``. Safe across threads."""

@@ -15,14 +15,15 @@ from stowage.catalog.table import BATCH, Batch, Event, Table
 from stowage.catalog.types import find_field
 from stowage.catalog.versions import now_ms
 from stowage.errors import RowsRefused, StowageError
-from stowage.functions.nested import conformed_fields, convert, top_level
-from stowage.plans.inspection import estimated_bytes
+from stowage.functions.columns import top_level
+from stowage.functions.nested import conformed_fields, convert
+from stowage.plans.inspection import estimated_bytes, task_bytes
 from stowage.session import standard_timestamps
-from stowage.sinks.validation import refusal
+from stowage.sinks.validation import refusal_reasons
 from stowage.storage import OwnPath
 
-# Below this size a partitioned write is paid for by the file, not by the byte.
-SMALL_WRITE_BYTES = 8 * 2**20
+# Rows take up to about this many times their stored size in a shuffle.
+_SHUFFLE_GROWTH = 8
 
 _REFUSAL = "_refusal"
 _SCATTER = "_scatter"
@@ -88,16 +89,18 @@ class PendingBatch:
 
 
 def _prepared(rows: DataFrame, table: Table, only_partition: int | None) -> DataFrame:
-    """The table's columns, each row's partition and the reason, if any, to refuse the row."""
+    """The table's columns, each row's partition and, where rules apply, why to refuse the row."""
     columns = conformed_fields(top_level, rows.schema, table.schema)
-    reason = refusal(rows.schema, table.schema)
+    reasons = refusal_reasons(rows.schema, table.schema)
     if table.partitioning is not None:
         number = _partition_number(rows, table, only_partition).cast("long")
         columns.append(number.alias(PARTITION))
         if only_partition is not None:
             outside = ~number.eqNullSafe(only_partition)
-            reason = F.coalesce(reason, F.when(outside, "it lies outside the named partition"))
-    return rows.select(*columns, reason.alias(_REFUSAL))
+            reasons.append(F.when(outside, "it lies outside the named partition"))
+    if reasons:
+        columns.append(F.coalesce(*reasons).alias(_REFUSAL))
+    return rows.select(*columns)
 
 
 def _partition_number(rows: DataFrame, table: Table, only_partition: int | None) -> Column:
@@ -125,15 +128,12 @@ def _committer_options(at_least_once: bool) -> dict[str, str]:
 
 def _store(prepared: DataFrame, table: Table, folder: str, options: dict[str, str]) -> int:
     """Write the rows and return their number, checking them in the same pass."""
+    figures = [F.count("*").alias("rows")]
+    if _REFUSAL in prepared.columns:
+        figures += [F.count(_REFUSAL).alias("refused"), F.min(_REFUSAL).alias("reason")]
     # Observed after the last shuffle, where Spark counts a retried task only once.
     observation = Observation()
-    rows = _distributed(prepared, table).observe(
-        observation,
-        F.count("*").alias("rows"),
-        F.count(_REFUSAL).alias("refused"),
-        F.min(_REFUSAL).alias("reason"),
-    )
-    rows = rows.drop(_REFUSAL)
+    rows = _distributed(prepared, table).observe(observation, *figures).drop(_REFUSAL)
     folders = [PARTITION] if table.partitioning else []
     if table.clustering:
         rows = rows.sortWithinPartitions(*folders, *map(top_level, table.clustering))
@@ -142,7 +142,7 @@ def _store(prepared: DataFrame, table: Table, folder: str, options: dict[str, st
         rows.write.options(**options).partitionBy(*folders).parquet(folder)
 
     seen = observation.get
-    if seen["refused"]:
+    if seen.get("refused"):
         raise RowsRefused(
             f"Table {table.name} refuses {seen['refused']} of {seen['rows']} rows, so none was "
             f"written. One is refused because {seen['reason']}"
@@ -161,7 +161,9 @@ def _distributed(rows: DataFrame, table: Table) -> DataFrame:
         return rows.withColumn(_SCATTER, scatter).repartitionByRange(*keys, _SCATTER).drop(_SCATTER)
     if table.partitioning is None:
         return rows
-    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, PARTITION)
+    spark = rows.sparkSession
+    if estimated_bytes(rows) * _SHUFFLE_GROWTH <= task_bytes(spark):
+        # One task could hold it all, but would then open every partition's file in turn.
+        return rows.repartition(spark.sparkContext.defaultParallelism, PARTITION)
     # Adaptive execution splits large partitions over many tasks and packs small ones together.
     return rows.hint("rebalance", PARTITION)

@@ -12,8 +12,8 @@ from stowage.catalog.registry import Catalog
 from stowage.catalog.table import Event, Table
 from stowage.catalog.types import find_field
 from stowage.errors import ConcurrentChange, InvalidOption, RowsRefused
+from stowage.functions.columns import quoted
 from stowage.functions.nested import conform
-from stowage.functions.text import quoted
 from stowage.operators.joins import skew_safe_join
 from stowage.options import WriteOptions
 from stowage.plans.lineage import direct_inputs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from stowage.catalog.types import TYPE_MARK, find_field
+from stowage.catalog.types import DESCRIPTION_KEYS, TYPE_MARK, find_field
 from stowage.errors import SchemaMismatch
 from stowage.options import WriteOptions
 
@@ -14,8 +14,9 @@ def schema_after_write(
 ) -> T.StructType:
     """The table's schema once ``source``, in stored types, has been written to it.
 
-    That is ``target``, with fields added or relaxed where the options allow it. Fields are matched
-    by name, and the source may leave out nullable ones. Any misfit raises ``SchemaMismatch``.
+    That is ``target`` with the source's descriptions, and with fields added or relaxed where the
+    options allow it. Fields are matched by name, and the source may leave out nullable ones. Any
+    misfit raises ``SchemaMismatch``.
     """
     added = [field for field in source if find_field(target, field.name) is None]
     if added and not options.allow_field_addition:
@@ -39,7 +40,8 @@ def _field_after_write(
         return T.StructField(field.name, field.dataType, True, field.metadata)
     is_time = field.metadata.get(TYPE_MARK) == "TIME"
     data_type = _type_after_write(given.dataType, field.dataType, is_time, options, path)
-    return T.StructField(field.name, data_type, nullable, field.metadata)
+    descriptions = {key: text for key, text in given.metadata.items() if key in DESCRIPTION_KEYS}
+    return T.StructField(field.name, data_type, nullable, field.metadata | descriptions)
 
 
 def _type_after_write(

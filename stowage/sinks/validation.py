@@ -1,4 +1,4 @@
-"""The rules of a table that only the rows themselves can break, as one column expression."""
+"""The rules of a table that only the rows themselves can break, as column expressions."""
 
 from __future__ import annotations
 
@@ -9,24 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.catalog.types import MAX_LENGTH, entries_type, find_field
-from stowage.functions.nested import convert, top_level
+from stowage.functions.columns import top_level
+from stowage.functions.nested import convert
 
 #: A description of what is wrong, and the test that finds it in a value.
 Rule = tuple[str, Callable[[Column], Column]]
 
 
 def refusal(source: T.StructType, table: T.StructType) -> Column:
-    """Why a table refuses a row of schema ``source``; null for a row that it accepts.
+    """Why a table refuses a row of schema ``source``; null for a row that it accepts."""
+    return F.coalesce(*refusal_reasons(source, table), F.lit(None).cast("string"))
+
+
+def refusal_reasons(source: T.StructType, table: T.StructType) -> list[Column]:
+    """One text per rule, which is null in the rows that keep it.
 
     Required fields must have a value, texts must respect a declared length, and text for a TIME
     or DATETIME column must be one.
     """
-    reasons = [
+    return [
         F.when(is_broken(top_level(given.name)), problem)
         for given, field in _matched(source, table)
         for problem, is_broken in _field_rules(given, field, field.name)
     ]
-    return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
 def _matched(source: T.StructType, table: T.StructType) -> list[tuple[T.StructField, ...]]:

@@ -13,7 +13,7 @@ from stowage.catalog.table import ExternalFiles
 from stowage.catalog.types import WIDE_DECIMAL_ADVICE, Declared, as_schema
 from stowage.errors import InvalidOption, UnsupportedType
 from stowage.formats import READ_OPTIONS, require_format
-from stowage.functions.text import quoted
+from stowage.functions.columns import quoted
 from stowage.session import default_setting
 
 
@@ -46,3 +46,9 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """List many folders in one wave of tasks. By default Spark starts a task for each."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return default_setting(spark, setting, spark.sparkContext.defaultParallelism)
+
+
+def direct_listing(spark: SparkSession) -> AbstractContextManager:
+    """List some thousand folders without a job, where storage answers sooner than one starts."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    return default_setting(spark, setting, 4096)

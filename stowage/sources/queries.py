@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 from collections.abc import Callable
+from contextlib import ExitStack
 from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowage.functions.text import quoted
+from stowage.functions.columns import quoted
 from stowage.options import ReadOptions
 from stowage.plans import lineage
 from stowage.plans.inspection import mentioned_tables
-from stowage.session import materialize
+from stowage.session import materialize, temporary_view
 from stowage.sources import parameters
 
 
@@ -40,17 +40,12 @@ def run_query(
     for mention in reversed(mentions):
         if mention.name in found:
             text = text[: mention.start] + aliases[mention.name] + text[mention.end :]
-    views = {name: f"stowage_{uuid.uuid4().hex}" for name in found}
-    clauses = ", ".join(f"{aliases[name]} AS (TABLE {view})" for name, view in views.items())
-    try:
-        for name, view in views.items():
-            found[name].createTempView(view)
+    with ExitStack() as views:
+        clauses = ", ".join(
+            f"{aliases[name]} AS (TABLE {views.enter_context(temporary_view(rows))})"
+            for name, rows in found.items()
+        )
         return spark.sql(f"WITH {clauses} (\n{text}\n)", args=arguments)
-    finally:
-        # The public dropTempView would also evict whatever the user has cached of these tables.
-        session_catalog = spark._jsparkSession.sessionState().catalog()
-        for view in views.values():
-            session_catalog.dropTempView(view)
 
 
 def _aliases(names: list[str]) -> dict[str, str]:

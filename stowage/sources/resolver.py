@@ -11,7 +11,8 @@ from stowage.catalog.names import TableName
 from stowage.catalog.registry import Catalog
 from stowage.catalog.table import Kind, Table
 from stowage.errors import InvalidOption, NotFound
-from stowage.functions.nested import conform, top_level
+from stowage.functions.columns import top_level
+from stowage.functions.nested import conform
 from stowage.operators.sets import union_by_name
 from stowage.options import ReadOptions
 from stowage.plans import lineage

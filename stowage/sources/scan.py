@@ -15,7 +15,7 @@ from stowage.catalog.registry import Catalog
 from stowage.catalog.table import BATCH, Table
 from stowage.functions.nested import conform
 from stowage.plans.pruning import StandIns
-from stowage.sources.files import batched_listing, read_files
+from stowage.sources.files import batched_listing, direct_listing, read_files
 
 Scan = Callable[[Table], DataFrame]
 
@@ -75,7 +75,8 @@ def scan_with_partition(catalog: Catalog, table: Table) -> DataFrame:
     for batch in table.batches:
         folders = [batch.folder] if batch.is_whole else batch.data_folders
         by_owner[batch.folder.rpartition("/")[0]] += folders
-    with batched_listing(spark):
+    listing = direct_listing if catalog.storage.is_mounted else batched_listing
+    with listing(spark):
         scans = [
             spark.read.schema(schema)
             .option("basePath", f"{catalog.root}/{owner}")

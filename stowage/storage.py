@@ -31,10 +31,15 @@ class Storage:
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is a disk, where a request costs next to nothing, and not a remote store."""
+        return self.root.startswith("file:")
+
     @property
     def parquet_options(self) -> dict[str, str]:
         """Writer options that suit this file system."""
-        return _WITHOUT_CHECKSUM_FILES if self.root.startswith("file:") else {}
+        return _WITHOUT_CHECKSUM_FILES if self.is_mounted else {}
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -50,18 +52,19 @@ def data_folders(data_root, tmp_path_factory) -> dict[str, str]:
     return given | built
 
 
-@pytest.fixture(params=["sf0.01", "odd", "extreme", "empty"])
-def data_dir(request, data_folders, settings) -> str:
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "extreme", "empty"])
+def data_dir(request, spark, data_folders) -> Iterator[str]:
     """Each kind of input in turn. Odd rows get an odd session too: no result may depend on it."""
     folder = data_folders[request.param]
     if request.param == "odd" and not Path(folder).is_dir():
         pytest.skip("the data folder has no odd tables")
-    if request.param in ("odd", "extreme"):
-        settings("spark.sql.session.timeZone", "America/St_Johns")
-    if request.param == "odd":
-        settings("spark.sql.ansi.enabled", False)
-        settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    return folder
+    with _restored_afterwards(spark) as apply:
+        if request.param in ("odd", "extreme"):
+            apply("spark.sql.session.timeZone", "America/St_Johns")
+        if request.param == "odd":
+            apply("spark.sql.ansi.enabled", False)
+            apply("spark.sql.autoBroadcastJoinThreshold", -1)
+        yield folder
 
 
 @pytest.fixture
@@ -72,6 +75,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def settings(spark):
     """Sets session settings for one test."""
+    with _restored_afterwards(spark) as apply:
+        yield apply
+
+
+@contextmanager
+def _restored_afterwards(spark):
     before = {}
 
     def apply(key: str, value: object) -> None:

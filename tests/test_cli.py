@@ -78,6 +78,16 @@ def test_views_and_lineage(run, capsys):
     assert "main.source.corpus_words|main.stats.size" in capsys.readouterr().out
 
 
+def test_stream_takes_each_file_once(run, warehouse, tmp_path):
+    landing = tmp_path / "in"
+    landing.mkdir()
+    files = "--format", "csv", "--schema", "day date", "--option", "partitionField=day"
+    for day in ("2024-01-01", "2024-01-02"):
+        (landing / f"{day}.csv").write_text(day)
+        assert run("stream", landing, "shop.t", tmp_path / "checkpoint", *files) == 0
+    assert_rows(warehouse.partitions("t"), [("20240101", 1), ("20240102", 1)])
+
+
 def test_stream_json(run, warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.json").write_text('[{"col1": 1,\n"col2": "a"}]')

@@ -113,6 +113,12 @@ def test_descriptions_marks_and_labels_read_back(spark, warehouse):
         mark_as(rows, "id", "JSON")
 
 
+def test_a_later_write_can_change_a_description_but_not_lose_one(spark, warehouse):
+    for descriptions in ({"id": "A number"}, {"id": "The key"}, {}):
+        warehouse.write(with_descriptions(spark.range(1), descriptions), "t", "overwrite")
+    assert warehouse.read("t").schema["id"].metadata["description"] == "The key"
+
+
 def test_maps_are_stored_as_lists_and_read_as_maps(spark, warehouse):
     maps = [({"a": 1, "b": None},), ({},), (None,)]
     warehouse.write(spark.createDataFrame(maps, "m map<string, int>"), "maps")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -13,9 +14,23 @@ from tests.support import assert_matches_sql
 STATED_IN_SQL = [name for name in JOBS if expected_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Runs the selected jobs a few at a time, since small ones leave most cores idle."""
+
+    def compare(job: str) -> None:
+        assert_matches_sql(JOBS[job](spark, data_dir), data_dir, expected_sql(job))
+
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, expected_sql(job))
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 def test_every_sql_file_belongs_to_a_job():

@@ -16,7 +16,6 @@ from stowage import Warehouse, with_descriptions
 from stowage.catalog.partitioning import RangePartitioning, TimePartitioning
 from stowage.errors import InvalidOption, NotAllowed, RowsRefused
 from stowage.session import small_frame
-from stowage.sinks import batches
 from tests.support import assert_rows, column_of, files_read, physical_plan, rows_of, utc
 
 DYNAMIC = {"mode": "overwrite", "partition_overwrite_mode": "dynamic"}
@@ -366,8 +365,7 @@ def test_a_mass_of_copies_is_clustered_by_several_tasks(spark, warehouse, settin
     assert sum(sizes) == 24_000 and max(sizes) <= 6_000
 
 
-def test_a_large_partition_is_written_by_several_tasks(spark, warehouse, settings, monkeypatch):
-    monkeypatch.setattr(batches, "SMALL_WRITE_BYTES", 0)
+def test_a_large_partition_is_written_by_several_tasks(spark, warehouse, settings):
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     warehouse.write(skewed_days(spark), "t", partition_field="day")
     sizes = [pq.ParquetFile(path).metadata.num_rows for path in files_read(warehouse.read("t"))]

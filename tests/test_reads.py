@@ -38,6 +38,23 @@ def test_the_filter_option_holds_as_a_whole_next_to_other_filters(spark, warehou
     assert warehouse.count("t", filter="id < 3 OR id > 7") == 5
 
 
+@pytest.mark.parametrize(
+    ("condition", "pushed"),
+    [
+        ("id <=> 4", "EqualNullSafe(id,4)"),
+        ("id >= 2 AND id < 3", "GreaterThanOrEqual(id,2), LessThan(id,3)"),
+        ("id NOT IN (8, 9)", "Not(In(id, [8,9]))"),
+        ("id IS NULL OR word > 'm'", "Or(IsNull(id),GreaterThan(word,m))"),
+        ("word LIKE 'a%' AND word LIKE '%z'", "StringStartsWith(word,a), StringEndsWith(word,z)"),
+        ("contains(word, '%_')", "StringContains(word,%_)"),
+        ("day = DATE '2024-02-29'", "EqualTo(day,2024-02-29)"),
+    ],
+)
+def test_every_kind_of_filter_is_pushed_into_the_scan(spark, warehouse, condition, pushed):
+    warehouse.write(spark.sql("SELECT 1L AS id, 'a' AS word, current_date() AS day"), "t")
+    assert f"{pushed}]" in physical_plan(warehouse.read("t", filter=condition))
+
+
 def test_filters_and_columns_reach_the_scan_of_a_stored_table(spark, warehouse):
     rows = spark.sql("SELECT 1L AS id, now() AS at, named_struct('a', 1L, 'b', 2L) AS s, 0 AS pad")
     warehouse.write(rows, "t", partition_field="at")
