@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,15 @@ class Kind(str, Enum):
     MATERIALIZED_VIEW = "MATERIALIZED_VIEW"
 
 
+class Segment(NamedTuple):
+    """What one write stored in one partition: the unit in which rows are replaced."""
+
+    #: Relative to the warehouse's root.
+    folder: str
+    #: None both for the rows without a time and in a table without partitions.
+    partition: int | None
+
+
 @dataclass(frozen=True)
 class Batch:
     """The output of one write. Its files never change; a table may stop using some of them."""
@@ -49,10 +59,17 @@ class Batch:
         return self.row_count is not None
 
     @property
-    def data_folders(self) -> list[str]:
-        """The folders that directly hold the files in use."""
-        names = [NULL_FOLDER if number is None else number for number in self.partitions]
-        return [f"{self.folder}/{PARTITION}={name}" for name in names] or [self.folder]
+    def id(self) -> str:
+        """The value of the column ``BATCH`` in this batch's rows."""
+        return self.folder.rpartition("=")[2]
+
+    @property
+    def segments(self) -> list[Segment]:
+        def segment(number: int | None) -> Segment:
+            name = NULL_FOLDER if number is None else number
+            return Segment(f"{self.folder}/{PARTITION}={name}", number)
+
+        return list(map(segment, self.partitions)) or [Segment(self.folder, None)]
 
     @staticmethod
     def partitions_among(names: Iterable[str]) -> tuple[int | None, ...]:
@@ -119,17 +136,26 @@ class Table:
         """The numbers of the partitions that hold rows."""
         return {number for batch in self.batches for number in batch.partitions}
 
-    def only(self, partitions: set) -> Table:
-        """This version of a partitioned table, narrowed to ``partitions``."""
+    @property
+    def segments(self) -> set[Segment]:
+        return {segment for batch in self.batches for segment in batch.segments}
+
+    def keeping(self, segments: set[Segment]) -> Table:
+        """This version with only the rows of ``segments``."""
         batches = []
         for batch in self.batches:
-            kept = tuple(number for number in batch.partitions if number in partitions)
-            if kept == batch.partitions:
+            stored = batch.segments
+            kept = tuple(segment.partition for segment in stored if segment in segments)
+            if len(kept) == len(stored):
                 batches.append(batch)
             elif kept:
                 batches.append(Batch(batch.folder, kept, row_count=None, byte_count=None))
         return replace(self, batches=tuple(batches))
 
+    def only(self, partitions: set) -> Table:
+        """This version of a partitioned table, narrowed to ``partitions``."""
+        return self.keeping({part for part in self.segments if part.partition in partitions})
+
     def without(self, partitions: set) -> Table:
         return self.only(self.partitions - partitions)
 

@@ -166,13 +166,14 @@ class WriteOptions(Options):
     #: The layout of a new table. A type without a field partitions by ingestion time.
     partition_field: str | None = _option()
     partition_type: str | None = _option(_one_of("HOUR", "DAY", "MONTH", "YEAR"))
-    partition_expiration_ms: int | None = _option(_at_least(1))
     partition_range_start: int | None = _option(int)
     partition_range_end: int | None = _option(int)
     partition_range_interval: int | None = _option(_at_least(1))
-    partition_require_filter: bool = _option(_flag, False)
     clustered_fields: tuple[str, ...] = _option(_names, ())
 
+    #: Settings of the table that any write can change.
+    partition_expiration_ms: int | None = _option(_at_least(1))
+    partition_require_filter: bool | None = _option(_flag)
     description: str | None = _option(str)
     labels: Mapping[str, str] = _mapping()
     #: Recorded with this one commit, for finding it in the history.

@@ -27,32 +27,31 @@ def new_table(name: TableName, source: StructType, options: WriteOptions) -> Tab
         raise InvalidOption(f"{name} is a wildcard and cannot name a table")
     schema = _data_columns(source)
     layout = requested_partitioning(options, schema)
-    if options.partition_require_filter and layout is None:
-        raise InvalidOption("Only a partitioned table can require a partition filter")
-    if options.partition_expiration_ms and not isinstance(layout, TimePartitioning):
-        raise InvalidOption("Only time partitions can expire")
-    return Table(
-        name,
-        schema,
-        description=options.description,
-        labels=options.labels,
-        partitioning=layout,
-        partition_expiration_ms=options.partition_expiration_ms,
-        require_partition_filter=options.partition_require_filter,
-        clustering=_clustering(schema, options),
-    )
+    table = Table(name, schema, partitioning=layout, clustering=_clustering(schema, options))
+    return _with_settings(table, options)
 
 
 def evolved_table(table: Table, source: StructType, options: WriteOptions) -> Table:
     """``table`` once rows of schema ``source`` have been written to it. Its layout stays."""
     require_writable(table)
     _require_same_layout(table, options)
-    return replace(
-        table,
-        schema=schema_after_write(_data_columns(source), table.schema, options),
-        description=options.description or table.description,
-        labels={**table.labels, **options.labels},
-    )
+    schema = schema_after_write(_data_columns(source), table.schema, options)
+    return _with_settings(replace(table, schema=schema), options)
+
+
+def _with_settings(table: Table, options: WriteOptions) -> Table:
+    """Any write can change the settings that move no rows. Those that it does not name stay."""
+    if options.partition_require_filter and table.partitioning is None:
+        raise InvalidOption("Only a partitioned table can require a partition filter")
+    if options.partition_expiration_ms and not isinstance(table.partitioning, TimePartitioning):
+        raise InvalidOption("Only time partitions can expire")
+    settings = {
+        "description": options.description,
+        "labels": {**table.labels, **options.labels},
+        "partition_expiration_ms": options.partition_expiration_ms,
+        "require_partition_filter": options.partition_require_filter,
+    }
+    return replace(table, **{name: value for name, value in settings.items() if value is not None})
 
 
 def require_writable(table: Table) -> None:

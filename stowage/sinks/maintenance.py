@@ -7,8 +7,9 @@ from dataclasses import replace
 
 from stowage.catalog.names import TableName
 from stowage.catalog.registry import Catalog
-from stowage.catalog.table import Event, Kind, Table
+from stowage.catalog.table import Event, Kind, Segment, Table
 from stowage.errors import ConcurrentChange, NotAllowed, NotFound
+from stowage.session import concurrently
 from stowage.sinks.batches import PendingBatch
 from stowage.sinks.definitions import require_writable
 from stowage.sources.scan import scan
@@ -52,34 +53,34 @@ def expire_partitions(catalog: Catalog, name: TableName, now_ms: int) -> Table |
     return catalog.commit(name, change)
 
 
-def compact(catalog: Catalog, table: Table) -> Table | None:
-    """Rewrite the partitions whose rows are spread over several writes, as after a stream.
+def compact(catalog: Catalog, table: Table, small_bytes: int) -> Table | None:
+    """Join the segments under ``small_bytes`` that share a partition, as a stream leaves them.
 
+    Large segments stay as they are, so the cost follows the small writes and not the table.
     Appends may go on meanwhile. Returns the new version, or None if there was nothing to do.
     """
     require_writable(table)
-    scattered = table
-    if table.partitioning is not None:
-        writes = Counter(number for batch in table.batches for number in batch.partitions)
-        scattered = table.only({number for number, count in writes.items() if count > 1})
-    if len(scattered.batches) < 2:
+
+    def size(segment: Segment) -> int:
+        return catalog.storage.usage(f"{catalog.root}/{segment.folder}")[0]
+
+    crowded = list(_sharing_a_partition(table.segments))
+    sizes = zip(crowded, concurrently(catalog.spark, size, crowded))
+    small = _sharing_a_partition({segment for segment, used in sizes if used < small_bytes})
+    if not small:
         return None
-    rows = scan(catalog, scattered)
+    rows = scan(catalog, table.keeping(small))
     if table.partitioning is None and not table.clustering:
         rows = rows.hint("rebalance")
-    rewritten = {batch.folder for batch in scattered.batches}
 
     def base(current: Table | None) -> Table:
-        if current is None or not _data_folders(scattered) <= _data_folders(current):
+        if current is None or not small <= current.segments:
             raise ConcurrentChange(f"Rows of table {table.name} were replaced during compaction")
-        others = tuple(batch for batch in current.batches if batch.folder not in rewritten)
-        if table.partitioning is None:
-            return replace(current, batches=others)
-        old = replace(current, batches=tuple(b for b in current.batches if b.folder in rewritten))
-        return replace(current, batches=old.without(scattered.partitions).batches + others)
+        return current.keeping(current.segments - small)
 
     return PendingBatch(catalog, table, rows).commit(Event("compact", format="parquet"), base)
 
 
-def _data_folders(table: Table) -> set[str]:
-    return {folder for batch in table.batches for folder in batch.data_folders}
+def _sharing_a_partition(segments: set[Segment]) -> set[Segment]:
+    per_partition = Counter(segment.partition for segment in segments)
+    return {segment for segment in segments if per_partition[segment.partition] > 1}

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stowage.catalog.partitioning import PARTITION
 from stowage.catalog.registry import Catalog
-from stowage.catalog.table import Event, Table
+from stowage.catalog.table import BATCH, Event, Segment, Table
 from stowage.catalog.types import find_field
 from stowage.errors import ConcurrentChange, InvalidOption, RowsRefused
 from stowage.functions.columns import quoted
@@ -21,7 +21,7 @@ from stowage.session import materialize
 from stowage.sinks.batches import PendingBatch
 from stowage.sinks.definitions import evolved_table
 from stowage.sinks.validation import refusal
-from stowage.sources.scan import scan, scan_with_partition
+from stowage.sources.scan import scan, scan_with_folders
 
 
 def merge_into(
@@ -30,7 +30,7 @@ def merge_into(
     """Delete the rows of ``target`` whose key occurs in ``source`` and insert all of ``source``.
 
     Both happen in one commit. A key with a null in it matches nothing. Matches are found by
-    scanning only the key columns, and only partitions that lose a row are rewritten.
+    scanning only the key columns, and only the segments that lose a row are rewritten.
     """
     table = evolved_table(target, source.schema, options)
     if not keys or any(find_field(source.schema, key) is None for key in keys):
@@ -38,18 +38,14 @@ def merge_into(
     # The source is used several times, and every use must see the same rows.
     changes = _checked(materialize(source), table)
 
-    if table.partitioning is None:
-        touched, untouched = table, replace(table, batches=())
-    else:
-        partitions = _partitions_with_matches(catalog, table, changes, keys)
-        touched, untouched = table.only(partitions), table.without(partitions)
-    survivors = skew_safe_join(scan(catalog, touched), changes, keys, "anti")
+    touched = _segments_with_matches(catalog, table, changes, keys)
+    survivors = skew_safe_join(scan(catalog, table.keeping(touched)), changes, keys, "anti")
     batch = PendingBatch(catalog, table, survivors.unionByName(changes, allowMissingColumns=True))
 
     def base(current: Table | None) -> Table:
         if current is None or current.version != target.version:
             raise ConcurrentChange(f"Table {table.name} was changed during the merge")
-        return untouched
+        return table.keeping(table.segments - touched)
 
     inputs = tuple(direct_inputs(source))
     event = Event("merge", format="parquet", inputs=inputs, job_labels=options.job_labels)
@@ -64,9 +60,19 @@ def _checked(source: DataFrame, table: Table) -> DataFrame:
     return conform(source, table.schema)
 
 
-def _partitions_with_matches(
+def _segments_with_matches(
     catalog: Catalog, table: Table, changes: DataFrame, keys: Sequence[str]
-) -> set:
-    located = scan_with_partition(catalog, table).select(*map(quoted, keys), PARTITION)
-    matches = skew_safe_join(located, changes, keys, "semi")
-    return {row[PARTITION] for row in matches.select(PARTITION).distinct().collect()}
+) -> set[Segment]:
+    """At most one row per segment is fetched, and the table's record lists those anyway."""
+    place = [BATCH, PARTITION]
+    located = scan_with_folders(catalog, table)
+    if table.partitioning is None:
+        located = located.withColumn(PARTITION, F.lit(None).cast("long"))
+    matches = skew_safe_join(located.select(*map(quoted, keys), *place), changes, keys, "semi")
+    found = set(map(tuple, matches.select(*place).distinct().collect()))
+    return {
+        segment
+        for batch in table.batches
+        for segment in batch.segments
+        if (batch.id, segment.partition) in found
+    }

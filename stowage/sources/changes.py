@@ -22,13 +22,9 @@ def changed_rows(catalog: Catalog, old: Table, new: Table) -> DataFrame:
     require_stored(old)
     require_stored(new)
     if new.partitioning is not None and new.partitioning == old.partitioning:
-        touched = {number for _, number in _placements(old) ^ _placements(new)}
+        touched = {segment.partition for segment in old.segments ^ new.segments}
         old, new = old.only(touched), new.only(touched)
     new_rows = scan(catalog, new)
     old_rows = conform(scan(catalog, old), new_rows.schema)
     copies = count_copies(old_copies=old_rows, new_copies=new_rows)
     return copies.where(F.col("old_copies") != F.col("new_copies"))
-
-
-def _placements(table: Table) -> set[tuple[str, int | None]]:
-    return {(batch.folder, number) for batch in table.batches for number in batch.partitions}

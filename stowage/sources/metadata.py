@@ -15,7 +15,7 @@ from stowage.catalog.table import NULL_FOLDER, Table
 from stowage.errors import NotAllowed
 from stowage.plans.inspection import scanned_bytes
 from stowage.sources.files import batched_listing
-from stowage.sources.scan import scan, scan_with_partition
+from stowage.sources.scan import scan, scan_with_folders
 
 _RECORD_SCHEMA = """
     name struct<project: string, dataset: string, table: string>,
@@ -53,7 +53,7 @@ def partition_summary(catalog: Catalog, table: Table, *measures: Column) -> Data
     """One row per stored partition: ``partition_id``, ``row_count`` and the given aggregates."""
     if table.partitioning is None:
         raise NotAllowed(f"Table {table.name} is not partitioned")
-    per_partition = scan_with_partition(catalog, table).groupBy(PARTITION)
+    per_partition = scan_with_folders(catalog, table).groupBy(PARTITION)
     summary = per_partition.agg(F.count("*").alias("row_count"), *measures)
     partition_id = table.partitioning.partition_id(F.col(PARTITION)).alias("partition_id")
     return summary.select(partition_id, "*").drop(PARTITION)

@@ -42,6 +42,8 @@ class Reader:
 
     def count(self, name: TableName, options: ReadOptions) -> int:
         """The number of rows that a read would give. No table demands a partition filter for it."""
+        if name.is_wildcard:
+            return self._named(name, options).count()
         table = self._catalog.get(name, options.snapshot_time_millis)
         if table.query is None and not options.restricts_rows:
             return statistics(self._catalog, table).row_count

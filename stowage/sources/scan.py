@@ -50,7 +50,7 @@ def scan(catalog: Catalog, table: Table) -> DataFrame:
     """The rows of ``table`` in its stored types, followed by its pseudo columns."""
     if table.files is not None:
         return read_files(catalog.spark, table.files, table.schema)
-    rows, layout = scan_with_partition(catalog, table), table.partitioning
+    rows, layout = scan_with_folders(catalog, table).drop(BATCH), table.partitioning
     if layout is None:
         return rows
     derived = layout.pseudo_columns
@@ -62,8 +62,8 @@ def scan(catalog: Catalog, table: Table) -> DataFrame:
     return rows.withColumns(derived).drop(PARTITION)
 
 
-def scan_with_partition(catalog: Catalog, table: Table) -> DataFrame:
-    """The stored columns and, for a partitioned table, each row's partition number."""
+def scan_with_folders(catalog: Catalog, table: Table) -> DataFrame:
+    """The stored columns, each row's batch and, in a partitioned table, its partition number."""
     spark = catalog.spark
     folder_columns = [StructField(BATCH, StringType())]
     if table.partitioning is not None:
@@ -73,7 +73,7 @@ def scan_with_partition(catalog: Catalog, table: Table) -> DataFrame:
     # A copy of a table shares the original's folders and adds its own elsewhere.
     by_owner = defaultdict(list)
     for batch in table.batches:
-        folders = [batch.folder] if batch.is_whole else batch.data_folders
+        folders = [batch.folder] if batch.is_whole else [part.folder for part in batch.segments]
         by_owner[batch.folder.rpartition("/")[0]] += folders
     listing = direct_listing if catalog.storage.is_mounted else batched_listing
     with listing(spark):
@@ -83,5 +83,4 @@ def scan_with_partition(catalog: Catalog, table: Table) -> DataFrame:
             .parquet(*(f"{catalog.root}/{folder}" for folder in folders))
             for owner, folders in by_owner.items()
         ]
-    rows = reduce(DataFrame.union, scans) if scans else conform(spark.range(0).select(), schema)
-    return rows.drop(BATCH)
+    return reduce(DataFrame.union, scans) if scans else conform(spark.range(0).select(), schema)

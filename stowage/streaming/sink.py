@@ -41,7 +41,7 @@ class TableSink:
             raise InvalidOption(f"A table takes output mode append or complete, not {output_mode}")
         self._catalog = catalog
         self._name = name
-        self._checkpoint = checkpoint
+        self._checkpoint = Storage(catalog.spark, checkpoint)
         self._output_mode = output_mode.lower()
         mode = _SAVE_MODES[self._output_mode]
         self._options = replace(options, mode=mode, partition_overwrite_mode="STATIC")
@@ -49,19 +49,19 @@ class TableSink:
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer into this sink; the caller sets the trigger and starts it."""
         writer = stream.writeStream.outputMode(self._output_mode).foreachBatch(self)
-        return writer.option("checkpointLocation", self._checkpoint)
+        return writer.option("checkpointLocation", self._checkpoint.root)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         micro_batch = MicroBatch(self._stream_id, batch_id)
-        if write_table(self._catalog, rows, self._name, self._options, micro_batch) is None:
+        skipped = write_table(self._catalog, rows, self._name, self._options, micro_batch) is None
+        if skipped and self._checkpoint.exists(f"{self._checkpoint.root}/state"):
             # Stateful steps save their state only when the batch is run, even if it is not kept.
             rows.write.format("noop").mode("append").save()
 
     @cached_property
     def _stream_id(self) -> str:
         """Spark keeps this in the checkpoint: a restart has the same, a fresh start a new one."""
-        storage = Storage(self._catalog.spark, self._checkpoint)
-        return json.loads(storage.read_text(f"{storage.root}/metadata"))["id"]
+        return json.loads(self._checkpoint.read_text(f"{self._checkpoint.root}/metadata"))["id"]
 
 
 def drain(writer: DataStreamWriter) -> None:

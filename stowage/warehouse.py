@@ -163,9 +163,9 @@ class Warehouse:
         now_ms = versions.now_ms() if now_ms is None else now_ms
         return maintenance.expire_partitions(self.catalog, self.catalog.name(table), now_ms)
 
-    def compact(self, table: str) -> Table | None:
-        """Rewrite the partitions that many small writes have scattered."""
-        return maintenance.compact(self.catalog, self.table(table))
+    def compact(self, table: str, small_bytes: int = 2**27) -> Table | None:
+        """Join what writes of under ``small_bytes`` per partition have scattered."""
+        return maintenance.compact(self.catalog, self.table(table), small_bytes)
 
     def restore(self, table: str, as_of_ms: int) -> Table:
         """Make a table's earlier state its current one, also after a drop. No row is moved."""

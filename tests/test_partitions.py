@@ -400,3 +400,26 @@ def test_compaction_joins_scattered_partitions_and_leaves_the_rest(spark, wareho
     assert_rows(after, before)
     assert (len(files_read(after)), len(files_read(after) & files_read(before))) == (3, 1)
     assert warehouse.compact("t") is None
+
+
+@pytest.mark.parametrize("layout", [{}, {"partition_type": "YEAR"}])
+def test_merge_and_compaction_leave_a_large_write_alone(spark, warehouse, layout):
+    warehouse.write(spark.range(10, 5_000), "t", **layout)
+    large = files_read(warehouse.read("t"))
+    for number in range(3):
+        warehouse.write(spark.range(number, number + 1), "t", "append")
+    warehouse.merge(spark.range(2, 4), "t", ["id"])
+    assert len(warehouse.compact("t", small_bytes=10_000).batches) == 2
+    assert warehouse.compact("t", small_bytes=10_000) is None
+    assert large < files_read(warehouse.read("t"))
+    assert ids(warehouse) == [0, 1, 2, 3, *range(10, 5_000)]
+
+
+def test_a_later_write_changes_only_the_settings_that_it_names(spark, warehouse):
+    rows = timed(spark, {1: "2024-01-01"})
+    guarded = {"partition_expiration_ms": DAY_MS, "partition_require_filter": True}
+    warehouse.write(rows, "t", partition_field="at", **guarded)
+    longer = warehouse.write(rows, "t", "append", partition_expiration_ms=7 * DAY_MS)
+    opened = warehouse.write(rows, "t", "append", partition_require_filter=False)
+    assert longer.require_partition_filter and not opened.require_partition_filter
+    assert opened.partition_expiration_ms == 7 * DAY_MS
