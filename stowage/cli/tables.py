@@ -23,7 +23,6 @@ from stowage.cli.arguments import (
 from stowage.operators.selection import latest_per_key
 from stowage.sources.files import embedded_schema
 from stowage.streaming.landing import stream_files
-from stowage.streaming.sink import drain
 from stowage.warehouse import Warehouse
 
 FILE_OPTIONS = pairs("--file-option", "an option of Spark's file reader")
@@ -81,7 +80,7 @@ def stream(arguments: Arguments) -> None:
     files = ExternalFiles(arguments.folder, arguments.format, dict(arguments.file_option))
     columns = arguments.schema or embedded_schema(warehouse.spark, files)
     arrivals = stream_files(warehouse.spark, files, columns)
-    drain(warehouse.write_stream(arrivals, arguments.table, arguments.checkpoint, **options))
+    warehouse.sink(arguments.table, arguments.checkpoint, **options).catch_up(arrivals)
 
 
 @command("view", "query", argument("--materialized", action="store_true"))

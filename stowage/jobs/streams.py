@@ -10,9 +10,8 @@ from stowage.functions.temporal import utc_date
 from stowage.jobs.inputs import table_path, workspace
 from stowage.session import scratch_folder
 from stowage.sources.documents import json_records
-from stowage.sources.files import batched_listing
 from stowage.streaming.landing import stream_documents
-from stowage.streaming.sink import TableSink, drain
+from stowage.streaming.sink import TableSink
 from stowage.warehouse import Warehouse
 
 JSON_RECORDS = "col1 int, col2 string"
@@ -52,15 +51,13 @@ def load_json_files(
         with json_records(documents, schema, staging_folder) as records:
             sink(records, batch_id)
 
-    arrivals = stream_documents(warehouse.spark, source, files_per_batch)
-    with batched_listing(warehouse.spark):
-        drain(sink.writer(arrivals).foreachBatch(append_records))
+    sink.catch_up(stream_documents(warehouse.spark, source, files_per_batch), append_records)
     return warehouse.read(name, schema=schema)
 
 
 def append_trips(warehouse: Warehouse, trips: DataFrame, table: str, checkpoint: str) -> None:
     """Append a stream of trips to a table, each exactly once however often it is stopped."""
-    drain(daily_trip_sink(warehouse, table, checkpoint).writer(trips))
+    daily_trip_sink(warehouse, table, checkpoint).catch_up(trips)
 
 
 def daily_trip_sink(warehouse: Warehouse, table: str, checkpoint: str) -> TableSink:
@@ -72,7 +69,7 @@ def update_station_totals(
     warehouse: Warehouse, trips: DataFrame, table: str, checkpoint: str
 ) -> None:
     """Replace ``table`` after each micro-batch with the totals of the stream so far."""
-    drain(warehouse.write_stream(station_totals(trips), table, checkpoint, "complete"))
+    warehouse.sink(table, checkpoint, "complete").catch_up(station_totals(trips))
 
 
 def station_totals(trips: DataFrame) -> DataFrame:

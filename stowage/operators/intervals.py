@@ -39,6 +39,8 @@ def overlapping_pairs(intervals: DataFrame, group: str, item: str) -> DataFrame:
     # Repeats are removed, or they would be paired with each other. That changes no key, so hot
     # cells can be looked for without paying for it.
     covering, starting = sides(valid.distinct()).values()
+    # Spark's estimate overlooks that entries outnumber intervals, and might broadcast them.
+    starting = starting.hint("merge")
     met = skew_safe_join(covering, starting, [group, "_width", "_cell"], "inner", sides(valid))
 
     other_start = F.col("_other_start")

@@ -18,12 +18,14 @@ from stowage.errors import RowsRefused, StowageError
 from stowage.functions.columns import top_level
 from stowage.functions.nested import conformed_fields, convert
 from stowage.plans.inspection import estimated_bytes, task_bytes
-from stowage.session import standard_timestamps
+from stowage.session import standard_timestamps, task_count
 from stowage.sinks.validation import refusal_reasons
 from stowage.storage import OwnPath
 
 # Rows take up to about this many times their stored size in a shuffle.
 _SHUFFLE_GROWTH = 8
+# With this many buckets per task, adaptive execution can pack them into tasks of even size.
+_PACKING = 4
 
 _REFUSAL = "_refusal"
 _SCATTER = "_scatter"
@@ -161,9 +163,9 @@ def _distributed(rows: DataFrame, table: Table) -> DataFrame:
         return rows.withColumn(_SCATTER, scatter).repartitionByRange(*keys, _SCATTER).drop(_SCATTER)
     if table.partitioning is None:
         return rows
-    spark = rows.sparkSession
-    if estimated_bytes(rows) * _SHUFFLE_GROWTH <= task_bytes(spark):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) * _SHUFFLE_GROWTH <= task_bytes(rows.sparkSession):
         # One task could hold it all, but would then open every partition's file in turn.
-        return rows.repartition(spark.sparkContext.defaultParallelism, PARTITION)
+        return rows.repartitionById(cores, F.pmod(PARTITION, F.lit(cores)).cast("int"))
     # Adaptive execution splits large partitions over many tasks and packs small ones together.
-    return rows.hint("rebalance", PARTITION)
+    return rows.hint("rebalance", _PACKING * task_count(rows.sparkSession), PARTITION)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import cached_property
 
@@ -13,10 +15,15 @@ from stowage.catalog.names import TableName
 from stowage.catalog.registry import Catalog
 from stowage.errors import InvalidOption
 from stowage.options import WriteOptions
+from stowage.session import default_setting
 from stowage.sinks.writer import MicroBatch, write_table
+from stowage.sources.files import batched_listing
 from stowage.storage import Storage
 
 _SAVE_MODES = {"append": "append", "complete": "overwrite"}
+_STATE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+EachBatch = Callable[[DataFrame, int], None]
 
 
 class TableSink:
@@ -51,6 +58,18 @@ class TableSink:
         writer = stream.writeStream.outputMode(self._output_mode).foreachBatch(self)
         return writer.option("checkpointLocation", self._checkpoint.root)
 
+    def catch_up(self, stream: DataFrame, each_batch: EachBatch | None = None) -> None:
+        """Work through all that has arrived, and stop. ``each_batch`` must call this sink."""
+        spark = stream.sparkSession
+        with ExitStack() as defaults:
+            defaults.enter_context(batched_listing(spark))
+            if self._output_mode == "complete":
+                # State that is written whole in every batch is small, and Spark never merges its
+                # partitions. So one per core is better than the default of two hundred.
+                cores = spark.sparkContext.defaultParallelism
+                defaults.enter_context(default_setting(spark, _STATE_PARTITIONS_SETTING, cores))
+            drain(self.writer(stream).foreachBatch(each_batch or self))
+
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         micro_batch = MicroBatch(self._stream_id, batch_id)
         skipped = write_table(self._catalog, rows, self._name, self._options, micro_batch) is None
