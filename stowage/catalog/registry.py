@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from urllib.parse import unquote
 
@@ -16,6 +17,8 @@ from stowage.storage import Storage
 
 VERSIONS_FOLDER = "versions"
 
+_log = logging.getLogger(__name__)
+
 
 class Catalog:
     """Finds, commits and drops tables. Dropping removes a name and never deletes a file."""
@@ -54,7 +57,10 @@ class Catalog:
             changed = change(_table(record))
             return changed and changed.to_record()
 
-        return _table(self.versions(name).append(successor))
+        committed = _table(self.versions(name).append(successor))
+        if committed is not None:
+            _log.info("Committed version %d of %s: %s", committed.version, name, committed.event)
+        return committed
 
     def create(self, table: Table) -> Table:
         def add(current: Table | None) -> Table:

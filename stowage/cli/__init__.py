@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -17,6 +18,8 @@ from stowage.sinks.files import export_files
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and show or export the rows that it gives. Returns the exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("stowage").setLevel(logging.INFO)
     try:
         rows = arguments.command(arguments)
         if getattr(arguments, "output", None) is not None:
@@ -35,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stowage", description="Tables on plain Parquet.")
     parser.add_argument("--warehouse", metavar="FOLDER", help="the root folder of the tables")
-    parser.add_argument("--project", default="main", help="the project of names that give none")
+    parser.add_argument("--project", help="the project of names that give none")
     parser.add_argument("--dataset", help="the dataset of names that give none")
     flag, settings = pairs("--conf", "a Spark setting")
     parser.add_argument(flag, **settings)

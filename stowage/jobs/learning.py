@@ -33,7 +33,7 @@ def story_score_classifier(
 ) -> DataFrame:
     """Learn from nine tenths of the stories which become popular, and score all of them.
 
-    ``held_out`` marks the tenth that the model never saw, on which it can be judged. It is drawn
+    ``held_out`` marks the tenth that the model never saw, on which it can be tested. It is drawn
     from the story's id, so it is the same in every run.
     """
     held_out = uniform_draw("story_id", HELD_OUT_SEED) < HELD_OUT_SHARE

@@ -46,6 +46,6 @@ def correlation(x: Column, y: Column) -> Column:
 
 
 def _varies(value: Column, partner: Column) -> Column:
-    """Judged by the extremes, since rounding gives a constant a tiny spread across tasks."""
+    """Told by the extremes, since rounding gives a constant a tiny spread across tasks."""
     paired = F.when(partner.isNotNull(), value)
     return F.min(paired) < F.max(paired)

@@ -115,7 +115,8 @@ class Options:
 
 def _session_options(spark: SparkSession) -> dict[str, str]:
     overwrite_mode = {"partitionOverwriteMode": spark.conf.get(OVERWRITE_MODE_SETTING)}
-    return overwrite_mode | settings_under(spark, SETTING_PREFIX)
+    # A warehouse takes its project and dataset from the session once, when it is opened.
+    return overwrite_mode | settings_under(spark, SETTING_PREFIX) | dict(project=None, dataset=None)
 
 
 @dataclass(frozen=True)

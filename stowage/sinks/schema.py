@@ -1,4 +1,4 @@
-"""Whether rows of one schema may be written to a table, judged before any row is read."""
+"""Whether rows of one schema may be written to a table, decided before any row is read."""
 
 from __future__ import annotations
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import replace
@@ -25,6 +26,8 @@ _STATE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 EachBatch = Callable[[DataFrame, int], None]
 
+_log = logging.getLogger(__name__)
+
 
 class TableSink:
     """The ``foreachBatch`` function of a stream into a table.
@@ -72,8 +75,10 @@ class TableSink:
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         micro_batch = MicroBatch(self._stream_id, batch_id)
-        skipped = write_table(self._catalog, rows, self._name, self._options, micro_batch) is None
-        if skipped and self._checkpoint.exists(f"{self._checkpoint.root}/state"):
+        if write_table(self._catalog, rows, self._name, self._options, micro_batch) is not None:
+            return
+        _log.info("Skipped micro-batch %d, which %s already holds", batch_id, self._name)
+        if self._checkpoint.exists(f"{self._checkpoint.root}/state"):
             # Stateful steps save their state only when the batch is run, even if it is not kept.
             rows.write.format("noop").mode("append").save()
 

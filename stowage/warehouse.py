@@ -14,7 +14,7 @@ from stowage.catalog.table import ExternalFiles, Kind, Table
 from stowage.catalog.types import Declared, as_schema
 from stowage.errors import AlreadyExists, NotAllowed
 from stowage.formats import require_format
-from stowage.options import Options, ReadOptions, WriteOptions
+from stowage.options import SETTING_PREFIX, Options, ReadOptions, WriteOptions
 from stowage.sinks import maintenance, views
 from stowage.sinks.definitions import new_table
 from stowage.sinks.merge import merge_into
@@ -26,6 +26,8 @@ from stowage.sources.files import embedded_schema
 from stowage.sources.reader import Reader
 from stowage.streaming.sink import TableSink
 
+DEFAULT_PROJECT = "main"
+
 
 class Warehouse:
     """Named, versioned Parquet tables under ``root``, read and written as DataFrames.
@@ -35,9 +37,11 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, project: str = "main", dataset: str | None = None
+        self, spark: SparkSession, root: str, project: str | None = None, dataset: str | None = None
     ):
         self.spark = spark
+        project = project or spark.conf.get(f"{SETTING_PREFIX}project", DEFAULT_PROJECT)
+        dataset = dataset or spark.conf.get(f"{SETTING_PREFIX}dataset", None)
         self.catalog = Catalog(spark, root, project, dataset)
         self._reader = Reader(self.catalog)
 
@@ -56,7 +60,7 @@ class Warehouse:
         return self.read(query=query, **lazy | options)
 
     def count(self, table: str, **options: Any) -> int:
-        """The number of rows of a table, under the ``filter`` option if it is given."""
+        """The number of rows that :meth:`read` would give. Without a filter, none is read."""
         parsed = ReadOptions.parse(self.spark, options)
         return self._reader.count(self.catalog.name(table, parsed), parsed)
 

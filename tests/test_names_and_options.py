@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from stowage import Warehouse
 from stowage.catalog.names import TableName, is_query
 from stowage.errors import InvalidOption
 from stowage.options import ReadOptions, WriteOptions
@@ -67,6 +68,14 @@ def test_options_take_either_spelling_and_text_values(spark):
     assert (parsed.clustered_fields, parsed.partition_type) == (("a", "b"), "HOUR")
 
 
+def test_a_warehouse_falls_back_on_the_dataset_of_the_session(spark, settings, tmp_path):
+    settings("spark.stowage.dataset", "shared")
+    for dataset, expected in ((None, "shared"), ("own", "own")):
+        warehouse = Warehouse(spark, str(tmp_path), dataset=dataset)
+        assert warehouse.create_table("t", "id long").name.dataset == expected
+        assert warehouse.drop("t")
+
+
 def test_session_settings_are_defaults_that_options_override(spark, settings):
     settings("spark.stowage.viewsEnabled", "true")
     settings("spark.stowage.labels.team", "rides")
