@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from stowage.errors import UnsupportedType
+from stowage.errors import InvalidOption, UnsupportedType
 from stowage.options import Options
 
 TYPE_MARK = "sqlType"
@@ -66,6 +66,8 @@ def as_schema(declared: Declared, options: Options = Options()) -> T.StructType:
 
 
 def _declared_field(field: Mapping, options: Options) -> T.StructField:
+    if not {"name", "type"} <= field.keys():
+        raise InvalidOption(f"A column needs a name and a type, unlike {dict(field)}")
     name, kind, mode = field["name"], field["type"].upper(), field.get("mode", "NULLABLE").upper()
     if mode not in ("NULLABLE", "REQUIRED", "REPEATED"):
         raise UnsupportedType(f"Column {name} has the unknown mode {mode}")

@@ -70,6 +70,11 @@ def open_warehouse(arguments: Arguments, default_dataset: str | None = None) ->
     return Warehouse(open_session(arguments), arguments.warehouse, arguments.project, dataset)
 
 
+def rows_of(warehouse: Warehouse, source: str) -> DataFrame:
+    """A table, view or query that feeds a command once, and so need not be kept."""
+    return warehouse.read(source, views_enabled=True, cache_expiration_time_in_minutes=0)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

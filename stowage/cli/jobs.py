@@ -15,11 +15,14 @@ from stowage.cli.arguments import (
     open_session,
     open_warehouse,
     pairs,
+    rows_of,
     schema,
 )
 from stowage.errors import InvalidOption
+from stowage.functions.columns import not_null
 from stowage.jobs import exports, streams
 from stowage.jobs.registry import JOBS, Job
+from stowage.ml import classifier
 
 WORDS = argument("--words", default="source.corpus_words", help="the table of words")
 
@@ -68,6 +71,24 @@ def stream_json(arguments: Arguments) -> DataFrame:
     )
 
 
+@command("source", "model_folder")
+def train(arguments: Arguments) -> None:
+    """Train a classifier on the columns text and label of a table or query, and save it."""
+    examples = rows_of(open_warehouse(arguments), arguments.source)
+    classifier.train(examples.where(not_null("text", "label")), arguments.model_folder)
+
+
+@command("source", "model_folder", *EXPORT)
+def score(arguments: Arguments) -> DataFrame:
+    """Score the column text with a saved classifier, and test it if there is a column label."""
+    texts = rows_of(open_warehouse(arguments), arguments.source).where(not_null("text"))
+    scored = classifier.score(texts, arguments.model_folder)
+    if "label" in scored.columns:
+        area = classifier.area_under_roc(scored.where(not_null("label")))
+        print(f"Area under the ROC curve: {area:.3f}")
+    return scored
+
+
 @command()
 def jobs(arguments: Arguments) -> None:
     """List the ready-made jobs and their parameters."""

@@ -18,12 +18,12 @@ from stowage.cli.arguments import (
     open_session,
     open_warehouse,
     pairs,
+    rows_of,
     schema,
 )
 from stowage.operators.selection import latest_per_key
 from stowage.sources.files import embedded_schema
 from stowage.streaming.landing import stream_files
-from stowage.warehouse import Warehouse
 
 FILE_OPTIONS = pairs("--file-option", "an option of Spark's file reader")
 
@@ -53,7 +53,7 @@ def read(arguments: Arguments) -> DataFrame:
 def write(arguments: Arguments) -> None:
     """Write a table, a view or the result of SQL to a table."""
     warehouse = open_warehouse(arguments)
-    rows = _rows_of(warehouse, arguments.source)
+    rows = rows_of(warehouse, arguments.source)
     _report(warehouse.write(rows, arguments.table, arguments.mode, **dict(arguments.option)))
 
 
@@ -67,7 +67,7 @@ def write(arguments: Arguments) -> None:
 def merge(arguments: Arguments) -> None:
     """Replace the rows of a table that share their key with a source row, and insert the others."""
     warehouse = open_warehouse(arguments)
-    rows = _rows_of(warehouse, arguments.source)
+    rows = rows_of(warehouse, arguments.source)
     if arguments.latest_by is not None:
         rows = latest_per_key(rows, arguments.key, arguments.latest_by)
     _report(warehouse.merge(rows, arguments.table, arguments.key, **dict(arguments.option)))
@@ -132,6 +132,18 @@ def unused_folders(arguments: Arguments) -> DataFrame:
     return open_warehouse(arguments).unused_folders(arguments.since_ms)
 
 
+@command("namespace", argument("--comment"))
+def create_namespace(arguments: Arguments) -> None:
+    """Create an empty namespace."""
+    open_warehouse(arguments).catalog.create_namespace(arguments.namespace, arguments.comment)
+
+
+@command("namespace", argument("--cascade", action="store_true", help="drop its tables as well"))
+def drop_namespace(arguments: Arguments) -> None:
+    """Remove a namespace."""
+    open_warehouse(arguments).catalog.drop_namespace(arguments.namespace, arguments.cascade)
+
+
 @command()
 def tables(arguments: Arguments) -> None:
     """List the tables of every namespace."""
@@ -182,14 +194,10 @@ def lineage(arguments: Arguments) -> DataFrame:
 def script(arguments: Arguments) -> None:
     """Run a file of SQL statements on the session's catalog."""
     for name, table in arguments.table:
-        _rows_of(open_warehouse(arguments), table).createOrReplaceTempView(name)
+        rows_of(open_warehouse(arguments), table).createOrReplaceTempView(name)
     statements = arguments.file.read_text(encoding="utf-8")
     run_script(open_session(arguments), statements, **dict(arguments.set))
 
 
-def _rows_of(warehouse: Warehouse, source: str) -> DataFrame:
-    return warehouse.read(source, views_enabled=True, cache_expiration_time_in_minutes=0)
-
-
 def _report(table: Table | None) -> None:
     print(f"{table.name}: version {table.version}" if table else "Nothing was changed")

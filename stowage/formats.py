@@ -30,11 +30,11 @@ WRITE_OPTIONS = {
     },
     "json": EXACT_TIMES,
 }
-READ_OPTIONS = {
-    # Spark reads an empty field as nullValue, and then every nullValue as null. The default would
-    # take "" along, so the stand-in uses a code point that Unicode keeps out of real text.
-    "csv": {"multiLine": "true", "nullValue": "\ufdd0null", **_DOUBLED_QUOTES},
-}
+
+#: Spark reads an empty CSV field as nullValue, and then every nullValue as null. The default would
+#: take "" along, so this stand-in uses a code point that Unicode keeps out of real text.
+CSV_NULL = {"nullValue": "\ufdd0null"}
+READ_OPTIONS = {"csv": {"multiLine": "true", **CSV_NULL, **_DOUBLED_QUOTES}}
 
 
 def require_format(spark: SparkSession, name: str) -> str:

@@ -9,6 +9,9 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Starts the names of helper columns that travel with a table's own.
+RESERVED_PREFIX = "_stowage_"
+
 
 def quoted(name: str) -> str:
     """``name`` as one SQL identifier, even with dots, spaces or backticks in it."""

@@ -56,7 +56,10 @@ def word_mentions_export(
 
 
 def export_mentions(words: DataFrame, word: str, folder: str | None) -> DataFrame:
-    """Only the final total, at most one row, passes through the single writing task."""
+    """Export the total of one word's positive counts as a single CSV file.
+
+    Only that total, at most one row, passes through the single writing task.
+    """
     return _through_csv(_positive_totals(words.where(F.col("word") == word)).coalesce(1), folder)
 
 

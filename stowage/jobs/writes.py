@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from itertools import product
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.errors import AlreadyExists, NotFound
+from stowage.errors import AlreadyExists, NotFound, StowageError
 from stowage.jobs.inputs import Target, load, load_revised_reports, workspace
 from stowage.operators.selection import latest_per_key
 from stowage.operators.sets import stack
@@ -86,6 +90,40 @@ def write_save_mode_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+class Delivery(NamedTuple):
+    """Trips to write under a save mode, and the name of that stage of a load."""
+
+    stage: str
+    trips: DataFrame
+    mode: str
+
+
+def audit_deliveries(
+    stored: DataFrame,
+    deliveries: Sequence[Delivery],
+    on_failure: Callable[[Delivery, Exception], None],
+) -> DataFrame:
+    """Store trips, try each delivery in turn, and describe the table as read right after each.
+
+    A delivery that fails is reported to ``on_failure``, and the load goes on. Its row shows the
+    figures of the stage before, because nothing of a failed write ever becomes visible.
+    """
+    warehouse = workspace(stored.sparkSession)
+    warehouse.write(stored, "trips")
+    states = {}
+    for delivery in deliveries:
+        try:
+            warehouse.write(delivery.trips, "trips", delivery.mode)
+        except (StowageError, PySparkException, Py4JJavaError) as failure:
+            on_failure(delivery, failure)
+        states[delivery.stage] = warehouse.read("trips").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("trip_id").alias("distinct_trips"),
+            F.sum("duration_sec").alias("total_seconds"),
+        )
+    return stack("stage", states)
+
+
 def write_at_least_once(spark: SparkSession, data_dir: str, into: Target = None) -> DataFrame:
     """Append members at least once, then audit per member that no row was lost or altered.
 

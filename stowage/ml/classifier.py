@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -41,3 +42,8 @@ def score(texts: DataFrame, folder: str) -> DataFrame:
     chance = vector_to_array("probability")[1].alias("probability")
     scored = model.transform(spread(texts)).select(*texts.columns, chance)
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+
+
+def area_under_roc(scored: DataFrame) -> float:
+    """How well ``probability`` ranks rows of ``label`` 1 above the others; 0.5 is chance."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)

@@ -1 +1,4 @@
-"""DataFrame operators, mostly for cases where Spark's own would put a hot group into one task."""
+"""DataFrame operators, mostly for cases where Spark's own would put a hot group into one task.
+
+Their helper columns have names that start with an underscore, which inputs should avoid.
+"""

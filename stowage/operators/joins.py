@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from stowage.errors import InvalidOption
-from stowage.functions.columns import not_null, top_level
+from stowage.functions.columns import RESERVED_PREFIX, not_null, top_level
 from stowage.operators.sets import count_copies
 from stowage.plans.inspection import estimated_bytes, fits_broadcast
 from stowage.session import task_count
@@ -22,6 +22,7 @@ _LEAST_PIECE_ROWS = 500
 # Up to this many join keys are turned into a filter.
 _MOST_LISTED_KEYS = 1_000
 
+_SCATTER = f"{RESERVED_PREFIX}scatter"
 _SIDES = ("left", "right")
 _JOIN_TYPES = ("inner", "left", "right", "full", "semi", "anti")
 
@@ -127,9 +128,9 @@ def _in_cells(rows: DataFrame, side: str, keys: list[str], hot: DataFrame) -> Da
     own_pieces, other_pieces = (F.coalesce(f"_{s}_pieces", F.lit(1)) for s in (side, other))
     hashable = [top_level(f.name) for f in rows.schema if "map<" not in f.dataType.simpleString()]
     # The input split tells identical rows apart and, unlike a random number, survives a retry.
-    scattered = rows.withColumn("_scatter", F.xxhash64(*hashable, F.spark_partition_id()))
+    scattered = rows.withColumn(_SCATTER, F.xxhash64(*hashable, F.spark_partition_id()))
     # Null keys match nothing, so their rows may go anywhere.
-    own_piece = F.when(not_null(*keys), F.pmod("_scatter", own_pieces)).otherwise(F.col("_scatter"))
+    own_piece = F.when(not_null(*keys), F.pmod(_SCATTER, own_pieces)).otherwise(F.col(_SCATTER))
     return scattered.join(F.broadcast(hot), keys, "left").select(
         *map(top_level, rows.columns),
         own_piece.alias(f"_{side}_piece"),

@@ -44,8 +44,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, tasks: int | None = No
     pieces = Pieces(rows, [], order, count=tasks)
     if pieces.has_mass_of_ties:
         # An id lets boundaries fall among them. It is stored, or each pass might deal other ids.
-        order = [*order, "_id"]
-        with_ids = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+        order = [*order, "_tie"]
+        with_ids = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
         pieces = Pieces(with_ids, [], order, count=tasks)
     local = pieces.distributed().withColumn(name, F.row_number().over(pieces.part.orderBy(*order)))
     sizes = pieces.rows.groupBy(PIECE).count()

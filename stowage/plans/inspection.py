@@ -8,6 +8,8 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_KEEPING_ORDER = ("Project", "Filter", "GlobalLimit", "LocalLimit", "Offset")
+
 
 class Mention(NamedTuple):
     """A table name in SQL text, and the characters that it takes up."""
@@ -47,6 +49,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(optimized_plan(rows).stats().sizeInBytes())
 
 
+def is_sorted(rows: DataFrame) -> bool:
+    """Whether the last steps of ``rows`` put them in an order."""
+    node = optimized_plan(rows)
+    while node.nodeName() in _KEEPING_ORDER:
+        node = node.child()
+    return node.nodeName() == "Sort"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is under the session's limit for sending a join side to every executor."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -7,15 +7,14 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from stowage.catalog.partitioning import PARTITION, PARTITION_TIME
+from stowage.catalog.partitioning import PARTITION, PSEUDO_TYPES
 from stowage.catalog.registry import Catalog
 from stowage.catalog.table import BATCH, Batch, Event, Table
 from stowage.catalog.types import find_field
 from stowage.catalog.versions import now_ms
 from stowage.errors import RowsRefused, StowageError
-from stowage.functions.columns import top_level
+from stowage.functions.columns import RESERVED_PREFIX, top_level
 from stowage.functions.nested import conformed_fields, convert
 from stowage.plans.inspection import estimated_bytes, task_bytes
 from stowage.session import standard_timestamps, task_count
@@ -27,8 +26,8 @@ _SHUFFLE_GROWTH = 8
 # With this many buckets per task, adaptive execution can pack them into tasks of even size.
 _PACKING = 4
 
-_REFUSAL = "_refusal"
-_SCATTER = "_scatter"
+_REFUSAL = f"{RESERVED_PREFIX}refusal"
+_SCATTER = f"{RESERVED_PREFIX}scatter"
 
 
 class PendingBatch:
@@ -107,17 +106,18 @@ def _prepared(rows: DataFrame, table: Table, only_partition: int | None) -> Data
 
 def _partition_number(rows: DataFrame, table: Table, only_partition: int | None) -> Column:
     layout = table.partitioning
-    given = find_field(rows.schema, layout.field or PARTITION_TIME)
     if layout.field is not None:
-        held = table.schema[layout.field].dataType
+        given, held = find_field(rows.schema, layout.field), table.schema[layout.field].dataType
         value = convert(top_level(given.name), given.dataType, held) if given else F.lit(None)
         return layout.number(value.cast(held), held)
     # Rows are ingested now, unless they say otherwise or the write names a partition.
+    stated = [
+        layout.number(F.col(name).cast(kind), kind)
+        for name, kind in PSEUDO_TYPES.items()
+        if find_field(rows.schema, name)
+    ]
     default = layout.number_at(now_ms() * 1000) if only_partition is None else only_partition
-    if given is None:
-        return F.lit(default)
-    stated = layout.number(top_level(given.name), TimestampType())
-    return F.coalesce(stated, F.lit(default))
+    return F.coalesce(*stated, F.lit(default))
 
 
 def _committer_options(at_least_once: bool) -> dict[str, str]:

@@ -17,6 +17,7 @@ from stowage.catalog.partitioning import (
 from stowage.catalog.table import BATCH, Kind, Table
 from stowage.catalog.types import find_field, stored_schema
 from stowage.errors import InvalidOption, NotAllowed, SchemaMismatch
+from stowage.functions.columns import RESERVED_PREFIX
 from stowage.options import WriteOptions
 from stowage.sinks.schema import schema_after_write
 
@@ -65,8 +66,8 @@ def _data_columns(source: StructType) -> StructType:
     if not fields:
         raise InvalidOption("A table needs at least one column")
     for name, uses in Counter(field.name.lower() for field in fields).items():
-        if name in (PARTITION, BATCH):
-            raise SchemaMismatch((name,), "has a name that is reserved for the table's folders")
+        if name in (PARTITION, BATCH) or name.startswith(RESERVED_PREFIX):
+            raise SchemaMismatch((name,), "has a name that is reserved for the library's own use")
         if uses > 1:
             raise SchemaMismatch((name,), "occurs more than once in the source")
     return stored_schema(StructType(fields))

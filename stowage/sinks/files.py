@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stowage.catalog.table import ExternalFiles
-from stowage.formats import WRITE_OPTIONS, require_format
+from stowage.formats import CSV_NULL, WRITE_OPTIONS, require_format
 
 
 def export_files(
@@ -20,6 +20,9 @@ def export_files(
     """
     file_format = require_format(rows.sparkSession, file_format)
     options = WRITE_OPTIONS.get(file_format, {})
+    if file_format == "csv" and len(rows.columns) - len(partition_by) == 1:
+        # A lone null would be a blank line, and readers skip those.
+        options = options | CSV_NULL
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.save(folder, file_format, "errorifexists", list(partition_by), **options)

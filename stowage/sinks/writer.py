@@ -39,6 +39,8 @@ def write_table(
     Old rows are replaced by no longer naming their folders, so the cost of an overwrite depends
     only on the source, and the source may be a read of the same table.
     """
+    if rows.isStreaming:
+        raise InvalidOption(f"Use write_stream to write a stream to table {name}")
     write = _Write(name, rows.schema, options, micro_batch)
     planned = write.applied_to(catalog.find(name))
     if planned is None:

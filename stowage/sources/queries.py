@@ -8,11 +8,12 @@ from contextlib import ExitStack
 from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stowage.functions.columns import quoted
+from stowage.functions.columns import RESERVED_PREFIX, quoted
 from stowage.options import ReadOptions
 from stowage.plans import lineage
-from stowage.plans.inspection import mentioned_tables
+from stowage.plans.inspection import is_sorted, mentioned_tables
 from stowage.session import materialize, temporary_view
 from stowage.sources import parameters
 
@@ -76,6 +77,15 @@ class KeptResults:
         key = repr((query, values, lineage.all_versions(rows)))
         kept_at, result = self._results.get(key, (None, None))
         if result is None or monotonic() - kept_at >= lifetime:
-            result = lineage.tag(materialize(rows), lineage.direct_inputs(rows))
+            result = lineage.tag(_stored(rows), lineage.direct_inputs(rows))
             self._results[key] = monotonic(), result
         return result
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Spark reads files largest first, so a sorted result is stored with its row positions."""
+    if not is_sorted(rows):
+        return materialize(rows)
+    position = f"{RESERVED_PREFIX}position"
+    stored = materialize(rows.withColumn(position, F.monotonically_increasing_id()))
+    return stored.orderBy(position).drop(position)

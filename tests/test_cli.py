@@ -121,6 +121,22 @@ def test_a_job_takes_parameters_and_keeps_its_tables_in_the_warehouse(run, wareh
     assert days[0] == "20240131"
 
 
+def test_namespaces(run, warehouse):
+    assert run("create-namespace", "new", "--comment", "Just made") == 0
+    assert warehouse.catalog.namespace_comment("new") == "Just made"
+    assert run("create-namespace", "new") == run("drop-namespace", "source") == 1
+    assert run("drop-namespace", "source", "--cascade") == 0
+    assert warehouse.catalog.namespaces() == ["new"]
+
+
+def test_train_and_score(run, tmp_path, capsys):
+    examples = "SELECT * FROM VALUES ('good', 1), ('bad', 0), (NULL, 1) AS examples(text, label)"
+    held_out = "SELECT * FROM VALUES ('so  GOOD', 1), ('too bad', 0) AS examples(text, label)"
+    assert run("train", examples, tmp_path / "model") == 0
+    assert run("score", held_out, tmp_path / "model") == 0
+    assert "Area under the ROC curve: 1.000" in capsys.readouterr().out
+
+
 def test_jobs_are_listed_and_run(spark, data_root, capsys):
     assert main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)

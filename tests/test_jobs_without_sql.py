@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stowage.jobs import aggregates, history, learning, rankings, reads, scalars
 from stowage.jobs.inputs import load, table_path
-from tests.support import assert_matches_sql, assert_rows, duckdb_result, rows_of
+from tests.support import assert_rows, duckdb_result, rows_of
 
 
 def values_of(data_dir: str, table: str, column: str) -> list:
@@ -35,18 +35,20 @@ def test_splits_are_even_and_complete(spark, data_dir):
 
 
 def test_statistics_are_exact_and_sizes_positive(spark, data_dir):
+    riders = [
+        *values_of(data_dir, "bike_trips", "subscriber_type"),
+        *values_of(data_dir, "trip_reloads", "subscriber_type"),
+    ]
+    matches = {
+        "trips": [rider == "Customer" for rider in riders],
+        "words": [count > 3 for count in values_of(data_dir, "corpus_words", "word_count")],
+        "cases": [(deaths or 0) > 0 for deaths in values_of(data_dir, "county_cases", "deaths")],
+    }
     result = history.table_statistics(spark, data_dir)
-    sql = """
-        SELECT *, row_count > 0 AS has_size FROM (
-            SELECT 'trips' AS table_name, count(*) AS row_count,
-                count(*) FILTER (subscriber_type = 'Customer') AS filtered_count
-            FROM (FROM bike_trips UNION ALL FROM trip_reloads)
-            UNION ALL SELECT 'words', count(*), count(*) FILTER (word_count > 3) FROM corpus_words
-            UNION ALL SELECT 'cases', count(*), count(*) FILTER (deaths > 0) FROM county_cases
-        )
-    """
-    sized = result.withColumn("has_size", F.col("size_bytes") > 0).drop("size_bytes")
-    assert_matches_sql(sized, data_dir, sql)
+    assert_rows(
+        result.withColumn("size_bytes", F.col("size_bytes") > 0),
+        [(table, len(rows), sum(rows), bool(rows)) for table, rows in matches.items()],
+    )
 
 
 def test_metrics_count_what_was_read_and_written(spark, data_dir):
@@ -143,6 +145,15 @@ def test_every_text_gets_a_probability_however_odd_the_stories(spark, data_folde
     assert scored.probability.between(0, 1).all()
 
 
+def test_odd_stories_are_labelled_and_equal_texts_score_equally(spark, data_folders):
+    data_dir = data_folders["extreme"]
+    stories = load(spark, data_dir, "stories").select("story_id", "body", "score").toPandas()
+    scored = learning.story_score_classifier(spark, data_dir).toPandas().merge(stories)
+    assert len(scored) == stories.body.count()
+    assert (scored.label == (scored.score > 10)).all()
+    assert scored.groupby(scored.body.str.lower()).probability.nunique().max() == 1
+
+
 def test_held_out_scores_do_not_affect_the_model(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
     scored = learning.story_score_classifier(spark, data_dir)

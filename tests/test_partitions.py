@@ -322,6 +322,12 @@ def test_ingestion_time_is_now_unless_stated(spark, warehouse):
     assert (column_of(one_day, "id"), len(folders_read(one_day))) == ([1], 1)
 
 
+def test_a_backfill_may_state_just_the_date(spark, warehouse):
+    backfill = spark.sql("SELECT 1 AS id, DATE '2020-01-02' AS _PARTITIONDATE")
+    warehouse.write(backfill, "t", partition_type="DAY")
+    assert_rows(warehouse.partitions("t"), [("20200102", 1)])
+
+
 def test_only_daily_ingestion_tables_have_a_partition_date(spark, warehouse):
     warehouse.write(spark.range(1), "t", partition_type="HOUR")
     assert warehouse.read("t").columns == ["id", "_PARTITIONTIME"]

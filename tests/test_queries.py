@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, ParseException
 
 from stowage.errors import AlreadyExists, InvalidOption, NotAllowed, NotFound
 from stowage.sources import queries
-from tests.support import assert_rows, column_of, files_read, rows_of, utc
+from tests.support import assert_rows, column_of, files_read, physical_plan, rows_of, utc
 
 
 @pytest.fixture
@@ -135,6 +135,14 @@ def test_a_result_is_reused_until_it_ages_or_its_inputs_change(spark, numbers, m
     assert column_of(read(), "id") == [1, 2, 7]
 
 
+def test_a_kept_result_stays_in_order_and_is_not_sorted_for_an_aggregate(warehouse, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    query = "SELECT id * 2 AS twice FROM range(0, 5000, 1, 8) ORDER BY id DESC"
+    kept = warehouse.read(query, views_enabled=True)
+    assert [row.twice for row in kept.collect()] == list(range(9998, -1, -2))
+    assert "Sort" not in physical_plan(kept.groupBy().count())
+
+
 @pytest.mark.parametrize("materialized", [False, True])
 def test_views_are_opt_in_and_never_stale(spark, numbers, materialized):
     numbers.create_view("inner_view", "SELECT id FROM t")

@@ -8,10 +8,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stowage import Warehouse
-from stowage.errors import AlreadyExists, ConcurrentChange, InvalidOption, NotAllowed, NotFound
+from stowage.errors import (
+    AlreadyExists,
+    ConcurrentChange,
+    InvalidOption,
+    NotAllowed,
+    NotFound,
+    SchemaMismatch,
+)
 from stowage.session import concurrently
 from stowage.sinks.batches import PendingBatch
-from tests.support import column_of, files_read, files_stored
+from tests.support import assert_rows, column_of, files_read, files_stored
 
 
 def ids(warehouse, table="t"):
@@ -202,3 +209,19 @@ def test_a_write_leaves_the_session_settings_alone(spark, warehouse):
     concurrently(spark, lambda name: warehouse.write(spark.range(1), name), "abcd")
     warehouse.read("a")
     assert spark.conf.getAll == before
+
+
+def test_unusual_column_names_survive_and_reserved_ones_are_refused(spark, warehouse):
+    rows = spark.sql("SELECT 1L _refusal, 2L _scatter, 3L `a b`, 4L `x.y`, current_date() `d.d`")
+    warehouse.write(rows, "t", partition_field="d.d", clustered_fields=["x.y"])
+    warehouse.merge(rows, "t", ["x.y"])
+    assert_rows(warehouse.read("t", filter="`d.d` IS NOT NULL").drop("d.d"), [(1, 2, 3, 4)])
+    for name in ("_BATCH", "_stowage_refusal"):
+        with pytest.raises(SchemaMismatch, match="reserved"):
+            warehouse.write(spark.range(1).toDF(name), "u")
+
+
+@pytest.mark.parametrize("table", ["`orders from 2023`", "50%[x]{y}?", "_é/😀=1"])
+def test_unusual_table_names_make_harmless_folders(spark, warehouse, table):
+    warehouse.write(spark.range(2), table, partition_type="DAY")
+    assert (warehouse.read(table).count(), warehouse.history(table).count()) == (2, 1)
