@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowage.catalog.table import ExternalFiles
 from stowage.session import scratch_folder
+from stowage.sources.files import located
 from stowage.warehouse import Warehouse
 
 #: A warehouse of the caller's, with a default dataset, for a job whose tables should last.
@@ -31,7 +32,7 @@ def workspace(
     """``into`` or else a new scratch warehouse, with ``tables`` in its dataset ``source``."""
     warehouse = into or Warehouse(spark, scratch_folder(spark), dataset="work")
     for table in tables:
-        name, files = f"source.{table}", ExternalFiles(table_path(data_dir, table))
+        name, files = f"source.{table}", located(spark, ExternalFiles(table_path(data_dir, table)))
         if not (warehouse.exists(name) and warehouse.table(name).files == files):
             warehouse.create_external_table(name, files)
     return warehouse

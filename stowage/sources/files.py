@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,6 +16,7 @@ from stowage.errors import InvalidOption, UnsupportedType
 from stowage.formats import READ_OPTIONS, require_format
 from stowage.functions.columns import quoted
 from stowage.session import default_setting
+from stowage.storage import Storage
 
 
 def read_files(spark: SparkSession, files: ExternalFiles, schema: Declared) -> DataFrame:
@@ -27,6 +29,11 @@ def read_files(spark: SparkSession, files: ExternalFiles, schema: Declared) -> D
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
+def located(spark: SparkSession, files: ExternalFiles) -> ExternalFiles:
+    """``files`` by their full address, which means the same in any later working directory."""
+    return replace(files, path=Storage(spark, files.path).root)
+
+
 def embedded_schema(spark: SparkSession, files: ExternalFiles) -> StructType:
     """The schema that self-describing files state. Text files are never scanned to guess one."""
     file_format = require_format(spark, files.format)

@@ -22,7 +22,7 @@ from stowage.sinks.validation import refusal
 from stowage.sinks.writer import write_table
 from stowage.sources import metadata
 from stowage.sources.changes import changed_rows
-from stowage.sources.files import embedded_schema
+from stowage.sources.files import embedded_schema, located
 from stowage.sources.reader import Reader
 from stowage.streaming.sink import TableSink
 
@@ -124,7 +124,7 @@ class Warehouse:
     ) -> Table:
         """Name files without copying them. CSV and JSON files need a declared schema."""
         parsed = Options.parse(self.spark, options)
-        files = ExternalFiles(files) if isinstance(files, str) else files
+        files = located(self.spark, ExternalFiles(files) if isinstance(files, str) else files)
         require_format(self.spark, files.format)
         schema = embedded_schema(self.spark, files) if schema is None else as_schema(schema, parsed)
         name = self.catalog.name(table, parsed)
