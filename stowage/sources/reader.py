@@ -41,7 +41,7 @@ class Reader:
         return _split(rows, options.preferred_min_parallelism, options.max_parallelism)
 
     def count(self, name: TableName, options: ReadOptions) -> int:
-        """The number of rows that a read would give. No table demands a partition filter for it."""
+        """The number of rows that a read would give. One table needs no partition filter for it."""
         if name.is_wildcard:
             return self._named(name, options).count()
         table = self._catalog.get(name, options.snapshot_time_millis)

@@ -19,25 +19,26 @@ from stowage.sources.files import batched_listing, direct_listing, read_files
 
 Scan = Callable[[Table], DataFrame]
 
+# More tables than this are likely the shards of a wildcard, most of which a filter rules out.
+_FEW_TABLES = 4
+
 
 def with_pruned_scans(catalog: Catalog, build: Callable[[Scan], DataFrame]) -> DataFrame:
-    """``build(scan)``, where ``scan`` lists only the partitions that the result may need.
+    """``build(scan)``, where ``scan`` lists only the tables and partitions that may be needed.
 
-    If it uses any partitioned table, ``build`` is called twice, first to draft the result.
+    Unless it uses just a few unpartitioned tables, ``build`` is called twice, first for a draft.
     """
-    stand_ins, unpartitioned = StandIns(catalog.spark), {}
+    stand_ins, listed = StandIns(catalog.spark), {}
 
     def draft_scan(table: Table) -> DataFrame:
-        if table.partitioning is not None:
-            return stand_ins.of(table)
-        if table.name not in unpartitioned:
-            unpartitioned[table.name] = scan(catalog, table)
-        return unpartitioned[table.name]
+        if table.name not in listed:
+            if table.partitioning is not None or len(listed) >= _FEW_TABLES:
+                return stand_ins.of(table)
+            listed[table.name] = scan(catalog, table)
+        return listed[table.name]
 
     def final_scan(table: Table) -> DataFrame:
-        if table.partitioning is None:
-            return draft_scan(table)
-        return scan(catalog, narrowed.get(table.name, table))
+        return listed[table.name] if table.name in listed else scan(catalog, narrowed[table.name])
 
     draft = build(draft_scan)
     if not stand_ins:

@@ -180,3 +180,15 @@ def test_a_wildcard_reads_all_matching_tables_and_skips_by_suffix(spark, warehou
     assert files_read(latest) == files_read(warehouse.read("logs_2024"))
     with pytest.raises(NotFound):
         warehouse.read("nothing_*")
+
+
+def test_a_wildcard_does_not_even_list_shards_that_its_filter_rules_out(spark, warehouse, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "present"))
+    # The files of shard 6 are missing, so any attempt to list them would fail.
+    for shard in range(8):
+        folder = tmp_path / ("missing" if shard == 6 else "present")
+        warehouse.create_external_table(f"logs_{shard}", str(folder), "id long")
+    chosen = warehouse.read("logs_*", filter="_TABLE_SUFFIX IN ('0', '7')")
+    assert_rows(chosen, [(0, "0"), (0, "7")])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        warehouse.read("logs_*")
