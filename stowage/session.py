@@ -34,6 +34,7 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEAST_TASK_BYTES = 2**19
 
 _defaults_lock = threading.Lock()
@@ -72,10 +73,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, where losing an executor cannot hurt it."""
+    """Compute ``rows`` once into shared scratch space, where losing an executor cannot hurt it.
+
+    The shuffle files that led to the result are of no further use, and Spark is told so.
+    """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
-    with standard_timestamps(spark):
+    with standard_timestamps(spark), default_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -69,12 +69,12 @@ class Storage:
         finally:
             stream.close()
 
-    def publish(self, path: str, text: str) -> bool:
-        """Create ``path`` with all of ``text`` at once. False if the name is already taken."""
+    def publish(self, path: str, content: str | bytes) -> bool:
+        """Create ``path`` with all of ``content`` at once. False if the name is already taken."""
         draft = OwnPath(self, path.rpartition("/")[0], prefix=".draft-")
         stream = self._fs.create(self._path(draft.path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         with _RENAME_LOCK:
