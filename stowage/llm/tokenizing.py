@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
@@ -26,9 +27,14 @@ _LARGEST_VOCABULARY_BYTES = 2**27
 
 # A worker remembers the ids of this many words, which takes about 40 bytes each.
 _REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 20_000
 _BATCH_BYTES = 2**24
 
+# Words of these letters and marks are left alone by every form of Unicode composition.
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ENDING_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_ENDING_MARKS}]*$"
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a file in ``folder``, which defaults to the variable ``TOKENIZER_DIR``."""
@@ -58,14 +64,22 @@ def _encode(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
 
 
 class _Encoder:
-    """A tokenizer. If it drops white space, each distinct word is encoded only once."""
+    """A tokenizer. If it drops white space, each distinct word is encoded only once.
+
+    If it also ignores case and splits off punctuation, "Word," is put together from "word" and ",".
+    """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = "One  word's\tend, , 1 2\n\n of 's the\r\x0b\x0cline "
-        self._drops_spaces = self._ids(probe) == [*chain(*map(self._ids, probe.split()))]
+        self._model = self._tokenizer.model
+        spaced = "One  word's\tend, , 1 2\n\n of 's the\r\x0b\x0cline "
+        self._drops_spaces = self._splits(spaced, spaced.split())
+        self._shares_stems = all(self._splits(f"QuÉs{m}", ["qués", m]) for m in _ENDING_MARKS)
+        # Where it changes nothing, words of a-z skip the steps before the model, which cost most.
+        bare = string.ascii_lowercase
+        self._takes_bare_words = self._model_ids(bare) == self._ids(bare)
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -75,12 +89,28 @@ class _Encoder:
             each = [np.array(self._ids(text), "<u4") for text in texts.to_pylist()]
             return np.concatenate(each), np.cumsum([0, *map(len, each)])
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        ids = self._look_up(words.flatten())
+        coded = words.flatten().dictionary_encode()
+        look_up = self._look_up_in_parts if self._shares_stems else self._look_up
+        ids = look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word)]
+
+    def _splits(self, text: str, parts: list[str]) -> bool:
+        return self._ids(text) == [*chain(*map(self._ids, parts))]
+
+    def _look_up_in_parts(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _ENDING_MARKS)), words)
+        endings = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), "")
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        ids = self._look_up(pa.concat_arrays([stems, endings]).take(in_turn))
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2].copy(), ids.values)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _REMEMBERED_WORDS:
             # The frequent words are among those that came first.
@@ -95,11 +125,11 @@ class _Encoder:
         return self._word_ids.take(coded.indices)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        found = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        limits = np.searchsorted(found.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(limits, pa.array(found.ids, pa.uint32()))
+        def ids(word: str) -> list[int]:
+            is_bare = self._takes_bare_words and word.isascii() and word.isalpha()
+            return self._model_ids(word) if is_bare and word.islower() else self._ids(word)
+
+        return pa.array(list(map(ids, words.to_pylist())), self._word_ids.type)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

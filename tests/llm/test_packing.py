@@ -21,6 +21,7 @@ TEXTS = [
     *(prose(seed, int(random.Random(seed).lognormvariate(3, 1.2))) for seed in range(600)),
     *ODD_TEXTS,
     "it's <|endoftext|>a \u0301b, 12\u2003c",
+    "J\u030c. ÀÿßÞ?! Word, word.x ...",
 ]
 TIERS = Tiers((64, 128, 256, 512), step_tokens=2048, pool_tokens=50_000)
 
