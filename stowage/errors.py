@@ -39,3 +39,7 @@ class RowsRefused(StowageError):
 
 class ConcurrentChange(StowageError):
     """Another writer changed the table in a way that invalidates this write; run it again."""
+
+
+class NoExamples(StowageError):
+    """A model was to be trained on no rows."""

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.errors import NoExamples
 from stowage.functions.columns import not_null
 from stowage.functions.linalg import vector_cells
 from stowage.functions.numeric import uniform_draw
@@ -38,9 +39,7 @@ def story_score_classifier(
     """
     held_out = uniform_draw("story_id", HELD_OUT_SEED) < HELD_OUT_SHARE
     stories = _labelled_stories(spark, data_dir).withColumn("held_out", held_out)
-    model_folder = model_folder or f"{scratch_folder(spark)}/model"
-    classifier.train(stories.where(~F.col("held_out")), model_folder)
-    return classifier.score(stories, model_folder).drop("text")
+    return _train_and_score(stories.where(~F.col("held_out")), stories, model_folder)
 
 
 def saved_model_scoring(
@@ -51,16 +50,23 @@ def saved_model_scoring(
     The saved model carries its own text preparation, so whoever loads it can score any text in the
     way that it was trained.
     """
-    model_folder = model_folder or f"{scratch_folder(spark)}/model"
     stories = _labelled_stories(spark, data_dir)
-    classifier.train(stories, model_folder)
-
     questions = load(spark, data_dir, "questions").where(not_null("title"))
     texts = {
         "story": stories.select("story_id", "text").toDF("text_id", "text"),
         "question": questions.select("question_id", "title").toDF("text_id", "text"),
     }
-    return classifier.score(stack("source", texts), model_folder).drop("text")
+    return _train_and_score(stories, stack("source", texts), model_folder)
+
+
+def _train_and_score(examples: DataFrame, texts: DataFrame, model_folder: str | None) -> DataFrame:
+    """Without examples no model is saved, and every text gets even odds."""
+    model_folder = model_folder or f"{scratch_folder(texts.sparkSession)}/model"
+    try:
+        classifier.train(examples, model_folder)
+    except NoExamples:
+        return texts.drop("text").withColumns({"probability": F.lit(0.5), "prediction": F.lit(0.0)})
+    return classifier.score(texts, model_folder).drop("text")
 
 
 def _labelled_stories(spark: SparkSession, data_dir: str) -> DataFrame:

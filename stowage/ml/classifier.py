@@ -10,7 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.session import small_frame, spread
+from stowage.errors import NoExamples
+from stowage.session import spread
 
 FEATURES = 2**18
 L2_PENALTY = 0.001
@@ -18,16 +19,15 @@ MAX_ITERATIONS = 10
 
 # Spark's Tokenizer lowers by the machine's locale and makes empty tokens of double spaces.
 _TOKENIZE = r"SELECT *, regexp_extract_all(lower(text), r'(?U)\S+', 0) AS tokens FROM __THIS__"
-_NO_EVIDENCE = [("", 0.0), ("", 1.0)]
 
 
 def train(examples: DataFrame, folder: str) -> None:
     """Fit on non-null ``text`` and a ``label`` of 0 or 1, and save the model to a new folder.
 
-    The saved model includes the preparation of the text. Without examples it gives even odds.
+    The saved model includes the preparation of the text.
     """
     if examples.isEmpty():
-        examples = small_frame(examples.sparkSession, _NO_EVIDENCE, "text string, label double")
+        raise NoExamples("There are no examples to train on")
     stages = [
         SQLTransformer(statement=_TOKENIZE),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES),

@@ -7,41 +7,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import skew_safe_join
 from stowage.operators.ordering import number_rows
-from stowage.session import materialize
+from stowage.session import materialize, task_count
 
 
 def list_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct non-null value of each column.
 
-    ``indicator`` numbers them from 0, by column and then by value, and ``name`` is the column, an
-    underscore and the value. The list is a table of its own, since it grows with the data.
+    ``indicator`` numbers them from 0, by column and then by value, ``name`` is the column, an
+    underscore and the value, and ``row_count`` says how often it occurs. The list is a table of its
+    own, since it grows with the data.
     """
-    values = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    values = rows.select(F.posexplode(F.array(*columns)).alias("position", "value")).dropna()
+    counted = values.groupBy("position", "value").agg(F.count("*").alias("row_count"))
     # Numbering passes over its input several times, and the values are far fewer than the rows.
-    numbered = number_rows(materialize(values.dropna().distinct()), ["position", "value"], "number")
+    numbered = number_rows(materialize(counted), ["position", "value"], "number")
     column = F.lit(list(columns))[F.col("position")]
     return numbered.select(
         (F.col("number") - 1).alias("indicator"),
         F.concat_ws("_", column, "value").alias("name"),
         column.alias("column"),
         "value",
+        "row_count",
     )
 
 
 def encode_indicators(rows: DataFrame, columns: Sequence[str], indicators: DataFrame) -> DataFrame:
     """Replace ``columns`` by ``ones``, the indicators that are 1, and ``width``, their number.
 
-    Nulls and values that ``indicators`` does not list set no indicator.
+    Nulls and values that ``indicators`` does not list set no indicator. ``rows`` is read once: the
+    list's counts tell which values are hot. Those are looked up in a broadcast list, so their rows
+    and those with a null need not meet in one task for the join with all other values.
     """
     others = [name for name in rows.columns if name not in columns]
-    encoded = rows
+    # No more values than this can each hold over half a task's share of their column.
+    most_hot = 2 * task_count(rows.sparkSession) * len(columns)
+    hottest = indicators.orderBy(F.desc("row_count"), "indicator").limit(most_hot).toArrow()
+    hot = rows.sparkSession.createDataFrame(hottest, indicators.schema)
+
+    encoded, ones = rows.withColumn("_split", F.spark_partition_id().cast("string")), []
     for column in columns:
-        numbers = indicators.where(F.col("column") == column).select(
-            F.col("value").alias(column), F.col("indicator").alias(f"_{column}_indicator")
+        if_hot, if_rare, key = (f"_{column}_{use}" for use in ("hot", "rare", "key"))
+        is_settled = F.col(if_hot).isNotNull() | F.col(column).isNull()
+        encoded = (
+            encoded.join(F.broadcast(_numbers(hot, column, if_hot)), column, "left")
+            # A row that has its answer joins under any key, and what it finds is ignored.
+            .withColumn(key, F.when(is_settled, F.col("_split")).otherwise(F.col(column)))
+            .join(_numbers(indicators, column, if_rare).withColumnRenamed(column, key), key, "left")
         )
-        encoded = skew_safe_join(encoded, numbers, [column], "left", {"left": rows}).drop(column)
-    ones = F.array_compact(F.array(*(f"_{column}_indicator" for column in columns)))
-    width = indicators.agg(F.count("*")).scalar()
-    return encoded.select(*others, ones.alias("ones"), width.alias("width"))
+        ones.append(F.when(is_settled, F.col(if_hot)).otherwise(F.col(if_rare)))
+    width = indicators.agg(F.count("*")).scalar().alias("width")
+    return encoded.select(*others, F.array_compact(F.array(*ones)).alias("ones"), width)
+
+
+def _numbers(indicators: DataFrame, column: str, name: str) -> DataFrame:
+    listed = indicators.where(F.col("column") == column)
+    return listed.select(F.col("value").alias(column), F.col("indicator").alias(name))

@@ -1,20 +1,15 @@
-"""Finding overlapping intervals without comparing all pairs of a group."""
+"""Finding overlapping intervals without comparing any two that do not overlap."""
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.functions.numeric import distance_above
-from stowage.operators.joins import skew_safe_join
+from stowage.operators.ordering import frames_in_groups
+from stowage.session import materialize
 
-# Lengths and cell widths are given in bits, as powers of two. Cells are this much wider than the
-# length that their grid is made for, and no interval is this much longer than its cells.
-_MARGIN_BITS = 6
-_MOST_SPAN_BITS = 14
-_WIDEST_BITS = 63
+# An interval's partners are listed so many at a time, however many it has.
+_PARTNERS_AT_A_TIME = 4096
 
 
 def overlapping_pairs(intervals: DataFrame, group: str, item: str) -> DataFrame:
@@ -24,76 +19,47 @@ def overlapping_pairs(intervals: DataFrame, group: str, item: str) -> DataFrame:
     a null or without length are ignored. The result has ``group``, ``low`` and ``high``, the two
     items in order, and ``overlap``, the longest stretch that any two of their intervals share.
 
-    Of two overlapping intervals, one starts inside the other. So each interval is entered in the
-    grid cells that it covers and meets only the intervals that start in those cells. A cell has
-    room for only so many typical intervals that do not overlap, which keeps the work in proportion
-    to input and result, and spreads a busy group over many tasks.
+    Of two overlapping intervals, one starts inside the other. If a group's intervals are numbered
+    by start, those that start inside one have the numbers that follow its own, up to the count of
+    starts before its end. So a sort and a join on these numbers do it, the input is read once, and
+    the work is in proportion to input and result for any mix of lengths and any size of group.
     """
     valid = intervals.select(group, item, "start", "end").dropna().where("end > start")
-    one_row_per_bit = valid.groupBy(F.floor(F.log2(_length()))).count()
-    grids = _grids(dict(sorted(one_row_per_bit.collect())))
-
-    def sides(rows: DataFrame) -> dict[str, DataFrame]:
-        return {"left": _covering(rows, grids), "right": _starting(rows, grids, group, item)}
+    numbered = materialize(_numbered(materialize(valid.distinct()), group, item))
 
-    # Repeats are removed, or they would be paired with each other. That changes no key, so hot
-    # cells can be looked for without paying for it.
-    covering, starting = sides(valid.distinct()).values()
-    # Spark's estimate overlooks that entries outnumber intervals, and might broadcast them.
-    starting = starting.hint("merge")
-    met = skew_safe_join(covering, starting, [group, "_width", "_cell"], "inner", sides(valid))
-
-    other_start = F.col("_other_start")
-    starts_inside = (other_start >= F.col("start")) & (other_start < F.col("end"))
+    first, last, step = F.col("_first"), F.col("_last"), F.lit(_PARTNERS_AT_A_TIME)
+    covering = (
+        numbered.where(last > F.col("_number"))
+        .withColumn("_first", F.explode(F.sequence(F.col("_number") + 1, last, step)))
+        .withColumn("_number", F.explode(F.sequence(first, F.least(first + step - 1, last))))
+    )
+    starting = numbered.drop("_last").toDF(group, "_other", "_other_start", "_other_end", "_number")
     pair = F.least(item, "_other").alias("low"), F.greatest(item, "_other").alias("high")
     return (
-        met.where(starts_inside & (F.col(item) != F.col("_other")))
+        # Spark's estimate overlooks that partners outnumber intervals, and might broadcast them.
+        covering.join(starting.hint("merge"), [group, "_number"])
+        .where(F.col(item) != F.col("_other"))
         .groupBy(group, *pair)
-        .agg(F.max(F.least("end", "_other_end") - other_start).alias("overlap"))
+        .agg(F.max(F.least("end", "_other_end") - F.col("_other_start")).alias("overlap"))
     )
 
 
-def _grids(counts: dict[int, int]) -> dict[int, int]:
-    """The cell width to use from each length on, given how many intervals have each, ascending.
-
-    The finest grid is made for the lower quartile. Every start is entered in every grid, so a
-    coarser one is opened only once long intervals would add about as many entries without it.
-    """
-    total = sum(counts.values())
-    shorter = zip(counts, accumulate(counts.values()))
-    lengths, entries = [next((bits for bits, so_far in shorter if 4 * so_far >= total), 0)], 0
-    for bits, count in counts.items():
-        if (span := bits - lengths[-1] - _MARGIN_BITS) > 0:
-            entries += count << span
-            if 2 * entries > total or span > _MOST_SPAN_BITS:
-                lengths, entries = [*lengths, bits], 0
-    return {bits: min(bits + _MARGIN_BITS, _WIDEST_BITS) for bits in lengths}
-
-
-def _covering(rows: DataFrame, grids: dict[int, int]) -> DataFrame:
-    """Each interval once per cell that it covers in the grid for its length."""
-    width = F.lit(min(grids.values()))
-    for length, bits in grids.items():
-        width = F.when(_length() >= 2.0**length, bits).otherwise(width)
-    cells = F.sequence(_cell(F.col("start")), _cell(F.col("end") - 1))
-    return rows.withColumn("_width", width).withColumn("_cell", F.explode(cells))
-
-
-def _starting(rows: DataFrame, grids: dict[int, int], group: str, item: str) -> DataFrame:
-    """Each interval once per grid, in the cell where it starts."""
-    return rows.withColumn("_width", F.explode(F.lit(list(grids.values())))).select(
-        group,
-        "_width",
-        _cell(F.col("start")).alias("_cell"),
-        F.col(item).alias("_other"),
-        F.col("start").alias("_other_start"),
-        F.col("end").alias("_other_end"),
+def _numbered(intervals: DataFrame, group: str, item: str) -> DataFrame:
+    """The intervals that overlap any, with their ``_number`` and the ``_last`` to start in them."""
+    opens = F.col("_opens")
+    events = intervals.withColumn("_opens", F.explode(F.lit([1, 0]))).withColumn(
+        "_at", F.when(opens == 1, F.col("start")).otherwise(F.col("end"))
+    )
+    # At one position, ends come before starts: intervals that only touch do not overlap.
+    order = ["_at", "_opens", item, "start", "end"]
+    swept = frames_in_groups(events, [group], order, {"_starts": opens, "_open": 2 * opens - 1}, {})
+    return (
+        swept.groupBy(*intervals.columns)
+        .agg(
+            F.min("_starts").alias("_number"),
+            F.max("_starts").alias("_last"),
+            F.max("_open").alias("_open"),
+        )
+        .where((F.col("_last") > F.col("_number")) | (F.col("_open") > 1))
+        .drop("_open")
     )
-
-
-def _length() -> Column:
-    return distance_above(F.col("end"), F.col("start"))
-
-
-def _cell(position: Column) -> Column:
-    return F.call_function("shiftright", position, F.col("_width"))

@@ -11,26 +11,28 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stowage.formats import EXACT_TIMES
 from stowage.functions.numeric import uniform_draw
+from stowage.plans.inspection import estimated_bytes
 
 PIECE = "_piece"
 HOME = "_home"
 _KEY = "_key"
 
-# Pieces aim at this many rows. They are smaller where cores would idle, down to the least size.
+#: The session setting for how many rows a piece should have, which decides how many there are.
+PIECE_ROWS_SETTING = "spark.stowage.pieceRows"
 _PIECE_ROWS = 2_000_000
+# Pieces are smaller where cores would idle, down to this size.
 _LEAST_PIECE_ROWS = 1_000
-_MOST_PIECES = 20_000
 
-# The rows are counted in this share of them, and boundaries are chosen among so many keys.
-_COUNTED_SHARE = 1e-3
-_KEYS_PER_PIECE = 200
-_MOST_KEYS = 1_000_000
+# Boundaries are chosen among so many sampled keys per piece, and never among fewer than that.
+_KEYS_PER_PIECE, _LEAST_KEYS_PER_PIECE = 1_000, 25
+# A row is taken to be no smaller than this in Spark's estimate of a plan's size.
+_LEAST_ROW_BYTES = 8
 
 Order = Sequence[Column | str]
 
@@ -57,10 +59,11 @@ class Pieces:
         self._key_type = keyed.schema[_KEY].dataType
 
         draw = uniform_draw(_record([*group, *identity]), seed=0) if identity else F.rand(seed=0)
-        estimate = (rows.where(draw < _COUNTED_SHARE).count() + 1) / _COUNTED_SHARE
-        count = count or _piece_count(estimate, rows.sparkSession.sparkContext.defaultParallelism)
-        wanted = min(count * max(_KEYS_PER_PIECE, 20 * reach), _MOST_KEYS)
-        self._keys = _sorted_keys(keyed.where(draw < wanted / estimate)) if count > 1 else []
+        least_keys = _LEAST_KEYS_PER_PIECE * max(reach, 1)
+        share = _sampled_share(rows, count, least_keys)
+        self._keys = _sorted_keys(keyed.where(draw < share)) if count != 1 else []
+        sampled = len(self._keys)
+        count = count or _piece_count(rows.sparkSession, sampled / share, sampled // least_keys)
         stride = max(math.ceil(len(self._keys) / count), reach, 1)
         self._cuts = range(stride, len(self._keys) - reach, stride)
         self._reach = reach
@@ -128,13 +131,30 @@ class Pieces:
 
 def _sorted_keys(sample: DataFrame) -> list[str]:
     """The sample's keys as JSON, which Spark can turn back into constants of any type."""
-    keys = sample.select(_KEY).limit(2 * _MOST_KEYS).orderBy(_KEY)
+    keys = sample.select(_KEY).repartition(1).sortWithinPartitions(_KEY)
     return keys.select(F.to_json(_KEY, EXACT_TIMES)).toArrow()[0].to_pylist()
 
 
-def _piece_count(rows: float, cores: int) -> int:
-    enough = max(math.ceil(rows / _PIECE_ROWS), min(cores, int(rows / _LEAST_PIECE_ROWS)))
-    return min(enough, _MOST_PIECES)
+def _sampled_share(rows: DataFrame, count: int | None, least_keys: int) -> float:
+    """One share suits all large inputs, and the sample then tells their size.
+
+    The plan's estimate only raises it where a small input would leave cores idle. Rows are counted
+    just for a caller who asks for an exact number of pieces.
+    """
+    if count is not None:
+        return min(4 * count * least_keys / max(rows.count(), 1), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    for_cores = cores * _KEYS_PER_PIECE * _LEAST_ROW_BYTES / max(estimated_bytes(rows), 1)
+    return min(max(for_cores, least_keys / _piece_rows(rows.sparkSession)), 1)
+
+
+def _piece_count(spark: SparkSession, size: float, most_for_cores: int) -> int:
+    cores = min(spark.sparkContext.defaultParallelism, most_for_cores)
+    return max(math.ceil(size / _piece_rows(spark)), min(cores, int(size / _LEAST_PIECE_ROWS)), 1)
+
+
+def _piece_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_ROWS_SETTING, str(_PIECE_ROWS)))
 
 
 def _record(parts: Order) -> Column:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.session import small_frame
+
+# The sketch works in doubles. From this size on they round an integer, by at most that much.
+_EXACT_DOUBLES, _ROUNDING = 2**53, 1024
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
@@ -14,6 +19,7 @@ def describe(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) ->
     """One row per numeric column: count, mean, spread, extremes and quartiles, in one pass.
 
     A quartile is a value whose position is off by at most one ``accuracy``-th of the rows.
+    For integers beyond 2^53, finding that value takes another pass.
     """
     summaries = [
         F.struct(
@@ -27,16 +33,29 @@ def describe(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) ->
         )
         for column in columns
     ]
-    # The sketch works in doubles, which can carry a huge integer just past the true extremes.
-    quartiles = [
-        F.least(F.greatest(F.col("quartiles")[position], "min_value"), "max_value").alias(name)
-        for position, name in enumerate(_QUARTILES)
-    ]
-    return (
+    quartiles = [F.col("quartiles")[at].alias(name) for at, name in enumerate(_QUARTILES)]
+    described = (
         rows.agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("column_name", "n", "mean", "std", "min_value", *quartiles, "max_value")
     )
+    figures = described.toArrow().to_pylist()
+    for column, (name, share) in product(figures, _QUARTILES.items()):
+        if isinstance(column[name], int) and abs(column[name]) >= _EXACT_DOUBLES:
+            position = share * column["n"]
+            column[name] = _stored_value(rows, column["column_name"], column[name], position)
+    return small_frame(rows.sparkSession, map(dict.values, figures), described.schema)
+
+
+def _stored_value(rows: DataFrame, column: str, estimate: int, position: float) -> int:
+    """Of the values that round to about ``estimate``, the one nearest to a position in order."""
+    value = F.col(column)
+    low, high = max(estimate - _ROUNDING, -(2**63)), min(estimate + _ROUNDING, 2**63 - 1)
+    counts = dict(rows.where(value <= high).groupBy(F.when(value >= low, value)).count().collect())
+    position -= counts.pop(None, 0)
+    near = sorted(counts)
+    so_far = accumulate(counts[stored] for stored in near)
+    return next((stored for stored, total in zip(near, so_far) if total >= position), near[-1])
 
 
 def correlation(x: Column, y: Column) -> Column:

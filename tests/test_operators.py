@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stowage.errors import InvalidOption
+from stowage.errors import InvalidOption, NoExamples
 from stowage.functions.linalg import vector_cells
 from stowage.jobs.inputs import load
+from stowage.ml import classifier
 from stowage.ml.scaling import with_scaled_vector
 from stowage.operators.encoding import encode_indicators, list_indicators
 from stowage.operators.intervals import overlapping_pairs
@@ -31,7 +32,7 @@ from stowage.operators.selection import (
 )
 from stowage.operators.sets import count_copies
 from stowage.operators.statistics import correlation, describe
-from stowage.session import small_frame
+from stowage.session import materialize, small_frame
 from tests.support import assert_rows, column_of, physical_plan
 
 GROUPED = "grp string, id long, value long"
@@ -192,6 +193,45 @@ def test_one_huge_group_of_intervals_takes_no_quadratic_work(spark):
     assert overlapping_pairs(chain.limit(0), "bike", "id").count() == 0
 
 
+def test_short_intervals_among_long_ones_meet_only_those_that_they_overlap(spark):
+    ordinary = spark.range(1, 300_000).selectExpr("id bike", "id", "0L start", "1000000000L end")
+    short = spark.range(64_000).selectExpr("0L", "id", "id * 10", "id * 10 + 10 + int(id = 7)")
+    assert_rows(overlapping_pairs(ordinary.union(short), "bike", "id"), [(0, 7, 8, 1)])
+
+
+def test_pieces_take_one_pass_to_plan_and_follow_their_setting(spark, settings):
+    settings("spark.stowage.pieceRows", 2_000)
+    settings("spark.sql.adaptive.enabled", False)
+    context = spark.sparkContext
+    context.setJobGroup("planning", "")
+    numbered = number_rows(spark.range(60_000), ["id"], "n")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 25 <= numbered.rdd.getNumPartitions() <= 35
+    assert len(context.statusTracker().getJobIdsForGroup("planning")) == 1
+
+
+def test_quartiles_of_huge_integers_are_stored_values(spark):
+    values = [2**53 + 1 + 2 * step for step in range(9)]
+    described = describe(small_frame(spark, zip(values), "x long"), ["x"])
+    assert_rows(described.select("q25", "q50", "q75"), [(values[2], values[4], values[6])])
+
+
+def test_a_classifier_refuses_to_learn_from_nothing(spark, tmp_path):
+    with pytest.raises(NoExamples):
+        classifier.train(small_frame(spark, [], "text string, label double"), str(tmp_path / "m"))
+    assert not (tmp_path / "m").exists()
+
+
+def test_hot_and_rare_values_get_their_indicators_in_even_tasks(spark, no_shortcuts):
+    text = F.when(F.col("id") % 3 == 0, "0").when(F.col("id") % 3 == 1, F.expr("string(id % 900)"))
+    rows = spark.range(24_000, numPartitions=48).withColumn("x", text)
+    indicators = materialize(list_indicators(rows, ["x"]))
+    encoded = encode_indicators(rows, ["x"], indicators)
+    plain = rows.join(indicators, rows.x == indicators.value, "left")
+    assert_rows(encoded.drop("width"), plain.select("id", F.array_compact(F.array("indicator"))))
+    assert largest_share(encoded) < 0.25
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = small_frame(spark, [("a", 1, 5), ("a", 2, None), ("a", 3, 4), (None, 4, 1)], GROUPED)
     latest = latest_per_key(rows, ["grp"], "value")
