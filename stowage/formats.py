@@ -31,10 +31,11 @@ WRITE_OPTIONS = {
     "json": EXACT_TIMES,
 }
 
-#: Spark reads an empty CSV field as nullValue, and then every nullValue as null. The default would
-#: take "" along, so this stand-in uses a code point that Unicode keeps out of real text.
-CSV_NULL = {"nullValue": "\ufdd0null"}
-READ_OPTIONS = {"csv": {"multiLine": "true", **CSV_NULL, **_DOUBLED_QUOTES}}
+# Spark reads an empty CSV field as nullValue, and then every nullValue as null. The default would
+# take "" along, so this stand-in uses a code point that Unicode keeps out of real text.
+_CSV_NULL = {"nullValue": "\ufdd0null"}
+#: Files with line breaks inside fields also need ``multiLine``, which makes each file one task.
+READ_OPTIONS = {"csv": {**_CSV_NULL, **_DOUBLED_QUOTES}}
 
 
 def require_format(spark: SparkSession, name: str) -> str:

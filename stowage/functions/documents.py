@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_one_value(text: Column) -> Column:
@@ -13,30 +19,51 @@ def is_one_value(text: Column) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """JSON text as a variant; null unless the whole text is exactly one valid value."""
+    """JSON text in the form that the functions below take. Their paths look like ``$.a.b``.
+
+    Unless the whole text is exactly one valid value, it has no members. Spark cannot make a variant
+    of a document in which any object repeats a name, so that is kept as text and parsed per member.
+    """
     pair, marker = _ahead_of_marker(text)
     parsed = F.try_parse_json(pair)
     complete = F.try_variant_get(parsed, "$[1]", "string") == marker
-    return F.when(complete, F.variant_get(parsed, "$[0]", "variant"))
+    is_valid = F.get(F.from_json(pair, "array<string>", _STRICT), 1) == marker
+    return F.struct(
+        F.when(complete, F.variant_get(parsed, "$[0]", "variant")).alias("variant"),
+        F.when(parsed.isNull() & is_valid, text).alias("text"),
+    )
 
 
 def string_at(document: Column, path: str) -> Column:
     """The decoded member at ``path`` if it is a JSON string."""
-    return F.when(_kind_at(document, path) == "STRING", F.try_variant_get(document, path, "string"))
+    return _of_kind(document, path, "STRING")
 
 
 def integer_at(document: Column, path: str) -> Column:
     """The member at ``path`` if it is a number without point or exponent that fits 64 bits."""
-    return F.when(_kind_at(document, path) == "BIGINT", F.try_variant_get(document, path, "long"))
+    return _of_kind(document, path, "BIGINT")
 
 
 def length_at(document: Column, path: str) -> Column:
     """The number of elements at ``path`` if the member is an array."""
-    return F.array_size(F.try_variant_get(document, path, "array<variant>"))
+    return F.coalesce(
+        F.array_size(F.try_variant_get(document["variant"], path, "array<variant>")),
+        F.array_size(_parsed_member(document, path, ArrayType(StringType()))),
+    )
+
+
+def _of_kind(document: Column, path: str, kind: str) -> Column:
+    member = F.coalesce(
+        F.try_variant_get(document["variant"], path, "variant"),
+        _parsed_member(document, path, VariantType()),
+    )
+    return F.when(F.schema_of_variant(member) == kind, F.try_variant_get(member, "$", kind))
 
 
-def _kind_at(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+def _parsed_member(document: Column, path: str, member_type: DataType) -> Column:
+    names = path.split(".")[1:]
+    schema = reduce(lambda inner, name: StructType().add(name, inner), names[::-1], member_type)
+    return reduce(getitem, names, F.from_json(document["text"], schema, _STRICT))
 
 
 def _ahead_of_marker(text: Column) -> tuple[Column, Column]:

@@ -7,25 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stowage.catalog.table import ExternalFiles
-from stowage.formats import CSV_NULL, WRITE_OPTIONS, require_format
+from stowage.formats import WRITE_OPTIONS, require_format
 
 
 def export_files(
-    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    file_format: str,
+    partition_by: Sequence[str] = (),
+    null_text: str | None = None,
 ) -> ExternalFiles:
-    """Write ``rows`` to a folder that does not exist yet, and say how to read them back.
+    r"""Write ``rows`` to a folder that does not exist yet, and say how to read them back.
 
     Sorted rows keep their order across the files in name order. With ``partition_by``, the files
     go into ``column=value`` subfolders.
+
+    In CSV a null is an empty field, or ``null_text``, which no value may equal. With only one
+    column that would be a blank line, which readers skip, so there it defaults to ``\N``.
     """
     file_format = require_format(rows.sparkSession, file_format)
-    options = WRITE_OPTIONS.get(file_format, {})
-    if file_format == "csv" and len(rows.columns) - len(partition_by) == 1:
-        # A lone null would be a blank line, and readers skip those.
-        options = options | CSV_NULL
+    options, read_options = WRITE_OPTIONS.get(file_format, {}), {}
+    if file_format == "csv":
+        if null_text is None and len(rows.columns) - len(partition_by) == 1:
+            null_text = r"\N"
+        nulls = {"nullValue": null_text} if null_text else {}
+        # Left to guess the line separator, the reader would alter line breaks inside texts.
+        read_options = {"multiLine": "true", "lineSep": options["lineSep"], **nulls}
+        options = options | nulls
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.save(folder, file_format, "errorifexists", list(partition_by), **options)
-    # Left to guess the line separator, the CSV reader would alter line breaks inside texts.
-    read_options = {"lineSep": options["lineSep"]} if "lineSep" in options else {}
     return ExternalFiles(folder, file_format, read_options)

@@ -102,6 +102,20 @@ def test_json_members_are_taken_only_in_their_own_kind(check):
     check(documents.length_at(document, "$.m"), nothing | lengths)
 
 
+def test_a_repeated_json_member_leaves_the_others_alone(check):
+    document = documents.parse_document(value())
+    outer = '{"key":"a","value":1,"x":1,"x":2}'
+    inner = '{"tags":[{"n":1,"n":2},3],"key":7,"value":"1","geo":{"zone":"z"}}'
+    other_kinds = '{"x":1,"x":2,"geo":["zone"],"tags":{"n":1},"value":1.0,"key":"b"}'
+    # Deliberately broken documents, made up for the test.
+    neither = nulls(outer[:-1], f"{outer}}}", f"[{outer}]", outer.replace('"x"', "'x'"))
+    nothing = neither | nulls(outer, inner, other_kinds)
+    check(documents.string_at(document, "$.key"), nothing | {outer: "a", other_kinds: "b"})
+    check(documents.integer_at(document, "$.value"), nothing | {outer: 1})
+    check(documents.string_at(document, "$.geo.zone"), nothing | {inner: "z"})
+    check(documents.length_at(document, "$.tags"), nothing | {inner: 2})
+
+
 def test_special_doubles(check):
     check(numeric.finite(value()), {1e308: 1e308} | nulls(math.nan, math.inf, -math.inf), "double")
     check(numeric.floor_double(value()), {-0.5: -1.0, 2.5: 2.0, -1e300: -1e300}, "double")

@@ -126,6 +126,21 @@ def test_foreign_csv_files_take_reader_options_but_no_guessed_schema(warehouse,
     assert_rows(warehouse.read("codes"), [("007", 1)])
 
 
+def test_a_large_foreign_csv_file_is_read_by_several_tasks(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", 10_000)
+    (tmp_path / "n.csv").write_text("123456789\n" * 5_000)
+    rows = read_files(spark, ExternalFiles(str(tmp_path / "n.csv"), "csv"), "n long")
+    assert (rows.count(), rows.rdd.getNumPartitions()) == (5_000, 5)
+
+
+@pytest.mark.parametrize(("null_text", "written"), [(None, "\\N\n"), ("NULL", "NULL\n")])
+def test_a_lone_null_is_exported_as_plain_text(spark, tmp_path, null_text, written):
+    source = spark.sql("SELECT CAST(NULL AS string) AS note")
+    files = export_files(source, str(tmp_path / "out"), "csv", null_text=null_text)
+    assert [path.read_text() for path in (tmp_path / "out").glob("*.csv")] == [written]
+    assert_rows(read_files(spark, files, source.schema), [(None,)])
+
+
 def test_an_export_never_replaces_a_folder(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         export_files(spark.range(1), str(tmp_path), "csv")
