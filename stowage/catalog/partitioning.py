@@ -27,6 +27,9 @@ PARTITION_TIME = "_PARTITIONTIME"
 PARTITION_DATE = "_PARTITIONDATE"
 PSEUDO_TYPES = {PARTITION_TIME: T.TimestampType(), PARTITION_DATE: T.DateType()}
 
+#: The pseudo column that any partitioned table can add: the least value of the row's partition.
+PARTITION_START = "_PARTITIONSTART"
+
 NULL_PARTITION_ID = "__NULL__"
 NULL_BUCKET = -1
 OUTSIDE_BUCKET = 0
@@ -55,7 +58,7 @@ class TimePartitioning:
         """The columns that a read derives from the partition's number."""
         if self.field is not None:
             return {}
-        columns = {PARTITION_TIME: temporal.period_start(F.col(PARTITION), self.period)}
+        columns = {PARTITION_TIME: self.first_value(F.col(PARTITION))}
         if self.period == "DAY":
             columns[PARTITION_DATE] = F.date_from_unix_date(PARTITION)
         return columns
@@ -63,6 +66,9 @@ class TimePartitioning:
     def number(self, value: Column, value_type: T.DataType) -> Column:
         return temporal.period_number(value, value_type, self.period)
 
+    def first_value(self, number: Column) -> Column:
+        return temporal.period_start(number, self.period)
+
     def partition_id(self, number: Column) -> Column:
         """The name of a partition, such as 20240105."""
         day = temporal.period_start_date(number, self.period)
@@ -121,6 +127,10 @@ class RangePartitioning:
             .otherwise(whole_quotient(offset, self.interval) + 1)
         )
 
+    def first_value(self, number: Column) -> Column:
+        """Null for the buckets of nulls and of values outside the range."""
+        return F.when(number > OUTSIDE_BUCKET, (number - 1) * self.interval + self.start)
+
     def partition_id(self, number: Column) -> Column:
         return number.cast("string")
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable
+from functools import lru_cache, partial
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from stowage.catalog.names import TableName, dataset_folder, is_dataset_name, project_folder
-from stowage.catalog.table import Event, Table
+from stowage.catalog.table import Event, Segment, Table
 from stowage.catalog.versions import Versions
 from stowage.errors import AlreadyExists, NotAllowed, NotFound
 from stowage.options import Options
-from stowage.storage import Storage
+from stowage.storage import OwnPath, Storage
 
-VERSIONS_FOLDER = "versions"
+VERSIONS_FOLDER, DATA_FOLDER = "versions", "data"
 
 _log = logging.getLogger(__name__)
 
@@ -29,6 +31,9 @@ class Catalog:
         self.root = self.storage.root
         self.project = project
         self.dataset = dataset
+        #: The partition folders that were written through this object, by table and partitioning.
+        self.own_folders: dict[tuple, dict[Segment, OwnPath]] = defaultdict(dict)
+        self._versions_in = lru_cache(maxsize=256)(partial(Versions, self.storage))
 
     def name(self, text: str, options: Options = Options()) -> TableName:
         """``text`` completed by the options' or else the catalog's project and dataset."""
@@ -36,8 +41,11 @@ class Catalog:
         return TableName.parse(text, project, dataset)
 
     def find(self, name: TableName, as_of_ms: int | None = None) -> Table | None:
-        versions = self.versions(name)
-        return _table(versions.latest() if as_of_ms is None else versions.as_of(as_of_ms))
+        """The table with this name, or the one that the name is an alias of."""
+        entry = self._entry(name, as_of_ms)
+        if entry is not None and entry.target is not None:
+            entry = self._entry(entry.target, as_of_ms)
+        return None if entry is None or entry.target else entry
 
     def get(self, name: TableName, as_of_ms: int | None = None) -> Table:
         if table := self.find(name, as_of_ms):
@@ -81,11 +89,16 @@ class Catalog:
         return self.versions(name).append(tombstone) is not None
 
     def tables(self, dataset: str, project: str | None = None, prefix: str = "") -> list[Table]:
-        """The current tables of a dataset whose names start with ``prefix``."""
+        """The current tables and aliases of a dataset whose names start with ``prefix``."""
         names = self._names_in(project or self.project, dataset)
-        found = (self.find(name) for name in names if name.table.startswith(prefix))
+        found = (self._entry(name) for name in names if name.table.startswith(prefix))
         return [table for table in found if table is not None]
 
+    def all_tables(self) -> list[Table]:
+        """The current tables and aliases of all projects."""
+        names = (name for project in self.projects() for name in self.names_ever_used(project))
+        return [table for table in map(self._entry, names) if table is not None]
+
     def names_ever_used(self, project: str | None = None) -> list[TableName]:
         """The names of all tables of a project, dropped ones included."""
         project = project or self.project
@@ -96,7 +109,7 @@ class Catalog:
         return [entry for entry in entries if entry[0].isalnum()]
 
     def versions(self, name: TableName) -> Versions:
-        return Versions(self.storage, f"{self.root}/{name.folder}/{VERSIONS_FOLDER}")
+        return self._versions_in(f"{self.root}/{name.folder}/{VERSIONS_FOLDER}")
 
     def namespaces(self) -> list[str]:
         return [dataset for dataset in self._datasets(self.project) if self.has_namespace(dataset)]
@@ -126,6 +139,10 @@ class Catalog:
             self.drop(table.name)
         self._namespace(dataset).append(lambda _: {"dropped": True})
 
+    def _entry(self, name: TableName, as_of_ms: int | None = None) -> Table | None:
+        versions = self.versions(name)
+        return _table(versions.latest() if as_of_ms is None else versions.as_of(as_of_ms))
+
     def _datasets(self, project: str) -> list[str]:
         return list(filter(is_dataset_name, self._subfolders(project_folder(project))))
 

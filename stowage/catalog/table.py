@@ -31,6 +31,7 @@ class Kind(str, Enum):
     EXTERNAL = "EXTERNAL"
     VIEW = "VIEW"
     MATERIALIZED_VIEW = "MATERIALIZED_VIEW"
+    ALIAS = "ALIAS"
 
 
 class Segment(NamedTuple):
@@ -122,8 +123,9 @@ class Table:
     batches: tuple[Batch, ...] = ()
     files: ExternalFiles | None = None
     query: str | None = None
-    #: For a materialized view, the version of each table that its stored rows reflect.
-    built_from: Mapping[str, int] = field(default_factory=dict)
+    target: TableName | None = None
+    #: For a materialized view, the state of each table that its stored rows reflect.
+    built_from: Mapping[str, str] = field(default_factory=dict)
     #: The last micro-batch that each stream has committed.
     streams: Mapping[str, int] = field(default_factory=dict)
 
@@ -159,6 +161,21 @@ class Table:
     def without(self, partitions: set) -> Table:
         return self.only(self.partitions - partitions)
 
+    def expired(self, partitions: set, now_ms: int) -> set:
+        """Those of ``partitions`` whose first instant is at least the table's expiration ago.
+
+        Rows without a time never expire, and neither does a snapshot.
+        """
+        if self.partition_expiration_ms is None or self.kind is not Kind.TABLE:
+            return set()
+        cutoff_micros = (now_ms - self.partition_expiration_ms) * 1000
+        return self.partitioning.holding(partitions, None, cutoff_micros)
+
+    def unexpired(self, now_ms: int) -> Table:
+        """This version as reads show it at ``now_ms``."""
+        due = self.expired(self.partitions, now_ms)
+        return self.without(due) if due else self
+
     def to_record(self) -> dict:
         return asdict(replace(self, schema=self.schema.jsonValue()))
 
@@ -177,6 +194,7 @@ class Table:
                 for batch in record["batches"]
             ),
             "files": files and ExternalFiles(**files),
+            "target": record.get("target") and TableName(**record["target"]),
             "event": Event(**event | {"inputs": tuple(event["inputs"])}),
         }
         return cls(**record | typed)

@@ -6,7 +6,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from stowage.catalog.scripts import run_script
 from stowage.catalog.table import ExternalFiles, Table
 from stowage.cli.arguments import (
     EXPORT,
@@ -15,7 +14,6 @@ from stowage.cli.arguments import (
     Arguments,
     CommandGroup,
     argument,
-    open_session,
     open_warehouse,
     pairs,
     rows_of,
@@ -186,17 +184,11 @@ def lineage(arguments: Arguments) -> DataFrame:
     return open_warehouse(arguments).lineage(arguments.table)
 
 
-@command(
-    argument("file", type=Path),
-    pairs("--set", "the value of a :NAME marker"),
-    pairs("--table", "a name under which the script can read a table of the warehouse"),
-)
+@command(argument("file", type=Path), pairs("--set", "the value of a :NAME marker"), OPTIONS)
 def script(arguments: Arguments) -> None:
-    """Run a file of SQL statements on the session's catalog."""
-    for name, table in arguments.table:
-        rows_of(open_warehouse(arguments), table).createOrReplaceTempView(name)
+    """Run a file of CREATE, INSERT and DROP statements on the warehouse's tables."""
     statements = arguments.file.read_text(encoding="utf-8")
-    run_script(open_session(arguments), statements, **dict(arguments.set))
+    open_warehouse(arguments).run_script(statements, dict(arguments.set), **dict(arguments.option))
 
 
 def _report(table: Table | None) -> None:

@@ -56,6 +56,11 @@ def convert(value: Column, source: T.DataType, target: T.DataType, is_time: bool
             return convert(F.map_entries(value), entries_type(source), target)
         case T.ArrayType(), T.MapType():
             return entries_to_map(convert(value, source, entries_type(target)))
+        case T.AtomicType() | T.StructType(), T.ArrayType(elementType=wanted):
+            return F.when(value.isNotNull(), F.array(convert(value, source, wanted, is_time)))
+        case T.ArrayType(elementType=given), T.AtomicType() | T.StructType():
+            too_long = F.when(F.array_size(value) > 1, F.raise_error("A list has several values"))
+            return convert(too_long.otherwise(F.get(value, 0)), given, target, is_time)
         case T.IntegralType(), T.IntegralType() if target in _INTEGER_BITS:
             spare = 64 - _INTEGER_BITS[target]
             return F.shiftright(F.shiftleft(value.cast("long"), spare), spare).cast(target)

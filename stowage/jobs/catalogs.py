@@ -1,44 +1,52 @@
-"""Managing tables by name: SQL scripts on the session's catalog, and warehouse namespaces."""
+"""Managing tables by name: SQL scripts and namespaces."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.catalog.scripts import run_script
-from stowage.jobs.inputs import load, table_path, workspace
+from stowage.jobs.inputs import Target, load, workspace
 from stowage.operators.sets import stack
-from stowage.session import concurrently, scratch_folder, small_frame
-from stowage.storage import Storage
+from stowage.session import concurrently, small_frame
+from stowage.sources.parameters import with_values
 
-MAP_TABLE = "CREATE TABLE IDENTIFIER(:table) USING parquet LOCATION :location;"
-DROP_TABLE = "DROP TABLE IF EXISTS IDENTIFIER(:table);"
-CREATE_NAMESPACE = "CREATE NAMESPACE IDENTIFIER(:namespace) LOCATION :location;"
-DROP_NAMESPACE = "DROP NAMESPACE IF EXISTS IDENTIFIER(:namespace);"
+MAP_NAME = "CREATE TABLE IDENTIFIER(:mapped) USING stowage OPTIONS (table :source);"
+DROP_NAME = "DROP TABLE IDENTIFIER(:mapped);"
 
-CREATE_AS_SELECT = """
-    CREATE TABLE IDENTIFIER(:table) USING parquet LOCATION :location AS
+MENTIONS = """
     SELECT word, sum(word_count) AS word_count
-    FROM IDENTIFIER(:source)
+    FROM IDENTIFIER(:mapped)
     WHERE word = 'spark'
-    GROUP BY word;
+    GROUP BY word
 """
 
+CREATE_AS_SELECT = f"{MAP_NAME} CREATE TABLE IDENTIFIER(:table) AS {MENTIONS};"
+
 CREATE_AND_INSERT = """
-    CREATE TABLE IDENTIFIER(:table) (id bigint, data string) USING parquet LOCATION :location;
+    CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace);
+    CREATE TABLE IDENTIFIER(:table) (id bigint, data string);
     INSERT INTO IDENTIFIER(:table) VALUES (1, 'one');
-    INSERT INTO IDENTIFIER(:table) SELECT question_id, title FROM IDENTIFIER(:source);
+    INSERT INTO IDENTIFIER(:table) SELECT question_id, title FROM source.questions;
 """
 
-MENTIONS = """
-    SELECT word, sum(word_count) AS total_count
-    FROM IDENTIFIER(:source)
-    WHERE word = 'spark'
-    GROUP BY word
+TOWN_DAYS = """
+    SELECT landmark, start_day, sum(trips) AS trips, sum(seconds) AS total_seconds
+    FROM (
+        SELECT start_station_id,
+               date_from_unix_date(floor(unix_seconds(start_date) / 86400)) AS start_day,
+               count(*) AS trips, sum(duration_sec) AS seconds
+        FROM IDENTIFIER(:rides)
+        GROUP BY ALL
+    ) LEFT JOIN IDENTIFIER(:mapped) ON station_id = start_station_id
+    GROUP BY ALL
+"""
+
+NIGHTLY_LOAD = f"""
+    INSERT INTO IDENTIFIER(:rides) BY NAME
+    SELECT * FROM IDENTIFIER(:delivery) LEFT ANTI JOIN IDENTIFIER(:rides) USING (trip_id);
+    {MAP_NAME}
+    CREATE TABLE IDENTIFIER(:report) AS {TOWN_DAYS};
+    DROP TABLE IDENTIFIER(:delivery);
 """
 
 NAMESPACES = {"rides": "Bike sharing", "texts": "Words and questions", "scratch": "Short-lived"}
@@ -51,44 +59,81 @@ NAMESPACE_TABLES = {
 }
 
 
-def catalog_create_as_select(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_create_as_select(
+    spark: SparkSession, data_dir: str, table: str = "mentions", into: Target = None
+) -> DataFrame:
     """Name the word table in the catalog, and create a table from a query on that name.
 
     This is how a pure SQL script derives a table. The source is not copied, and the new table
     exists even if the query finds no row.
     """
-    with (
-        _mapped(spark, data_dir, "corpus_words") as words,
-        _created(spark, "default", CREATE_AS_SELECT, source=words) as totals,
-    ):
-        return spark.table(totals)
-
-
-def catalog_create_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = workspace(spark, data_dir, "corpus_words", into=into)
+    names = {"source": "source.corpus_words", "mapped": f"{table}_source", "table": table}
+    warehouse.run_script(CREATE_AS_SELECT, names)
+    return warehouse.read(table)
+
+
+def catalog_create_and_insert(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "titles",
+    namespace: str = "custom",
+    into: Target = None,
+) -> DataFrame:
     """Create a table in the default namespace and one in a new namespace, and insert into both.
 
     One script serves both tables, as their names are its parameters. Each gets a literal row and
     then every question's id and title.
     """
-    with (
-        _mapped(spark, data_dir, "questions") as questions,
-        _namespace(spark) as namespace,
-        _created(spark, "default", CREATE_AND_INSERT, source=questions) as in_default,
-        _created(spark, namespace, CREATE_AND_INSERT, source=questions) as in_custom,
-    ):
-        tables = {"default": spark.table(in_default), "custom": spark.table(in_custom)}
-        return stack("namespace_kind", tables)
+    warehouse = workspace(spark, data_dir, "questions", into=into)
+    tables = {}
+    for kind, dataset in {"default": warehouse.catalog.dataset, "custom": namespace}.items():
+        names = {"namespace": dataset, "table": f"{dataset}.{table}"}
+        warehouse.run_script(CREATE_AND_INSERT, names)
+        tables[kind] = warehouse.read(names["table"])
+    return stack("namespace_kind", tables)
+
+
+def catalog_mapped_table(
+    spark: SparkSession, data_dir: str, table: str = "words", into: Target = None
+) -> DataFrame:
+    """Query the word table through a catalog name, drop the name, and count the intact source.
+
+    A mapped name only points at its table, so the count shows that dropping it cost no data.
+    """
+    warehouse = workspace(spark, data_dir, "corpus_words", into=into)
+    names = {"source": "source.corpus_words", "mapped": table}
+    warehouse.run_script(MAP_NAME, names)
+    mentions = warehouse.sql(with_values(MENTIONS, names)).toDF("word", "total_count")
+    warehouse.run_script(DROP_NAME, names)
+    return mentions.withColumn("source_rows", F.lit(warehouse.count(names["source"])).cast("long"))
 
 
-def catalog_mapped_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query the word table through a catalog name, drop the name, and count the intact source.
+def sql_script_nightly_load(
+    spark: SparkSession, data_dir: str, table: str = "town_days", into: Target = None
+) -> DataFrame:
+    """Load a delivery's new trips with a SQL script, and read the script's report per town and day.
 
-    A mapped name only points at its files, so the count shows that dropping it cost no data.
+    The script works on tables that this program wrote, and the program reads what the script made.
+    ``trips_before`` is the same count on the rides as they stood before the script's insert.
     """
-    with _mapped(spark, data_dir, "corpus_words") as words:
-        mentions = spark.sql(MENTIONS, args={"source": words})
-    rows_after_drop = load(spark, data_dir, "corpus_words").agg(F.count("*")).scalar()
-    return mentions.withColumn("source_rows", rows_after_drop)
+    warehouse = workspace(spark, into=into)
+    inputs = {"rides": "bike_trips", "delivery": "trip_reloads", "stations": "bike_stations"}
+
+    def fill(name: str) -> int:
+        rows, day = load(spark, data_dir, inputs[name]), "start_date" if name == "rides" else None
+        return warehouse.write(rows, name, partition_field=day).commit_time_ms
+
+    filled_at = max(concurrently(spark, fill, inputs))
+    names = {"rides": "rides", "delivery": "delivery", "source": "stations", "report": table}
+    warehouse.run_script(NIGHTLY_LOAD, names | {"mapped": "docks"})
+
+    same_query = with_values(TOWN_DAYS, names | {"mapped": "stations"})
+    before = warehouse.sql(same_query, snapshot_time_millis=filled_at).select(
+        F.struct("landmark", "start_day").alias("key"), F.col("trips").alias("trips_before")
+    )
+    report = warehouse.read(table).withColumn("key", F.struct("landmark", "start_day"))
+    return report.join(before, "key", "left").drop("key").fillna(0, "trips_before")
 
 
 def catalog_namespace_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,34 +160,3 @@ def catalog_namespace_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     columns = "namespace_name string, table_name string, row_count bigint, column_count int"
     return small_frame(spark, listed, columns)
-
-
-# The session's catalog may be shared and lasting, so each name below is unique and is dropped
-# again. Every table states its location: dropping it leaves the files, and reads of them, alone.
-
-
-@contextmanager
-def _created(spark: SparkSession, namespace: str, script: str, **values: str) -> Iterator[str]:
-    table = f"{namespace}.table_{uuid.uuid4().hex}"
-    location = values.pop("location", None) or f"{scratch_folder(spark)}/rows"
-    try:
-        run_script(spark, script, table=table, location=location, **values)
-        yield table
-    finally:
-        run_script(spark, DROP_TABLE, table=table)
-
-
-def _mapped(spark: SparkSession, data_dir: str, source: str) -> AbstractContextManager[str]:
-    # The catalog would take a relative location to lie inside its own warehouse folder.
-    location = Storage(spark, table_path(data_dir, source)).root
-    return _created(spark, "default", MAP_TABLE, location=location)
-
-
-@contextmanager
-def _namespace(spark: SparkSession) -> Iterator[str]:
-    namespace = f"namespace_{uuid.uuid4().hex}"
-    try:
-        run_script(spark, CREATE_NAMESPACE, namespace=namespace, location=scratch_folder(spark))
-        yield namespace
-    finally:
-        run_script(spark, DROP_NAMESPACE, namespace=namespace)

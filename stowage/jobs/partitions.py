@@ -11,7 +11,7 @@ from stowage.catalog.partitioning import PARTITION_DATE, PARTITION_TIME
 from stowage.functions.temporal import instant, utc_date
 from stowage.jobs.inputs import Target, load, workspace
 from stowage.operators.sets import stack
-from stowage.session import concurrently
+from stowage.session import concurrently, small_frame
 
 BY_BILLING_RUN = {
     "partition_field": "billing_run",
@@ -19,7 +19,8 @@ BY_BILLING_RUN = {
     "partition_range_end": 100,
     "partition_range_interval": 10,
 }
-RETENTION_MS = 30 * 24 * 60 * 60 * 1000
+THIRTY_DAYS = {"partition_field": "start_date", "partition_expiration_ms": 30 * 24 * 60 * 60 * 1000}
+RUN_DATES = "2024-01-01,2024-01-20,2024-02-10"
 RETENTION_CHECK_TIME = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
@@ -157,12 +158,44 @@ def partition_expiration(
     """
     warehouse = workspace(spark, into=into)
     trips = load(spark, data_dir, "bike_trips")
-    layout = {"partition_field": "start_date", "partition_expiration_ms": RETENTION_MS}
-    warehouse.write(trips, "trips", **layout)
-    in_utc = now if now.tzinfo else now.replace(tzinfo=timezone.utc)
-    warehouse.expire_partitions("trips", now_ms=round(in_utc.timestamp() * 1000))
+    warehouse.write(trips, "trips", **THIRTY_DAYS)
+    warehouse.expire_partitions("trips", _epoch_ms(now))
     return (
-        warehouse.read("trips")
+        warehouse.read("trips", present_time_millis=_epoch_ms(now))
         .groupBy(utc_date("start_date").alias("start_day"))
         .agg(F.count("*").alias("row_count"), F.sum("duration_sec").alias("total_seconds"))
     )
+
+
+def rolling_retention_cleanup(
+    spark: SparkSession, data_dir: str, run_dates: str = RUN_DATES, into: Target = None
+) -> DataFrame:
+    """Keep a rolling table of thirty days over several loads, and report each load's effect.
+
+    A run takes its date as the present. It appends the trips that were loaded before then, the last
+    run all that remain, and frees what has expired. Old days leave reads by themselves, as
+    ``rows_before`` shows, and ``stored_rows`` shows that their files are gone after freeing.
+    """
+    warehouse, waiting = workspace(spark, into=into), load(spark, data_dir, "bike_trips")
+    warehouse.create_table("trips", waiting.schema, **THIRTY_DAYS)
+    days, report = sorted(run_dates.split(",")), []
+    for day in days:
+        is_due = (F.col("loaded_at") < instant(day)) | F.lit(day == days[-1])
+        offered, waiting = waiting.where(is_due), waiting.where(~is_due)
+        now_ms = _epoch_ms(datetime.fromisoformat(day))
+
+        before = warehouse.count("trips", present_time_millis=now_ms)
+        appended = warehouse.write(offered, "trips", "append").event.row_count
+        visible = warehouse.read("trips", present_time_millis=now_ms)
+        after, oldest_day = visible.agg(F.count("*"), F.min(utc_date("start_date"))).first()
+        freed = warehouse.free_expired("trips", now_ms)
+        stored = warehouse.footprint("trips").row_count
+        report.append((date.fromisoformat(day), before, appended, after, oldest_day, stored, freed))
+    columns = """run_date date, rows_before bigint, offered_rows bigint, rows_after bigint,
+                 oldest_day date, stored_rows bigint, freed_bytes bigint"""
+    return small_frame(spark, report, columns)
+
+
+def _epoch_ms(moment: datetime) -> int:
+    """A time without a zone counts as UTC."""
+    return round(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp() * 1000)

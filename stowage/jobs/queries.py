@@ -47,15 +47,17 @@ REPORTS_PER_DELIVERY = """
     GROUP BY _TABLE_SUFFIX, state_name
 """
 
-DEPARTURES = "SELECT start_station_id AS station_id, start_date AS departed_at FROM trips"
+DEPARTURES = """
+    SELECT start_station_id AS station_id, _PARTITIONSTART AS departure_day FROM trips
+"""
 
 WEEK_ON_WEEK = """
     SELECT station_id,
-           count_if(departed_at < @week_start) AS week_before,
-           count_if(departed_at >= @week_start) AS this_week
+           count_if(departure_day < @week_start) AS week_before,
+           count_if(departure_day >= @week_start) AS this_week
     FROM departures
-    WHERE departed_at >= @week_start - INTERVAL 168 HOURS
-      AND departed_at < @week_start + INTERVAL 168 HOURS
+    WHERE departure_day >= @week_start - INTERVAL 168 HOURS
+      AND departure_day < @week_start + INTERVAL 168 HOURS
     GROUP BY station_id
 """
 
@@ -149,9 +151,10 @@ def read_wildcard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_pruned_partitions(
     spark: SparkSession, data_dir: str, week_start: str = "2024-01-01", into: Target = None
 ) -> DataFrame:
-    """Compare two weeks of departures in SQL, listing and reading only those fourteen days.
+    """Compare two weeks of departures in SQL, reading only those fourteen days.
 
-    The table demands a partition filter. It gets one from the query's parameter, through a view.
+    The table demands a partition filter. It gets one from the query's parameter, through a view
+    that shows the start of each trip's partition. Spark itself prunes the folders by that.
     """
     warehouse = workspace(spark, into=into)
     trips = load(spark, data_dir, "bike_trips")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.catalog.types import Declared
-from stowage.functions.temporal import utc_date
+from stowage.functions.temporal import instant, utc_date
 from stowage.jobs.inputs import table_path, workspace
-from stowage.session import scratch_folder
+from stowage.session import concurrently, scratch_folder
 from stowage.sources.documents import json_records
 from stowage.streaming.landing import stream_documents
 from stowage.streaming.sink import TableSink
@@ -65,11 +69,39 @@ def daily_trip_sink(warehouse: Warehouse, table: str, checkpoint: str) -> TableS
     return warehouse.sink(table, checkpoint, "append", partition_field="start_date")
 
 
+def backfill_beside_stream(
+    warehouse: Warehouse,
+    table: str,
+    trips: DataFrame,
+    checkpoint: str,
+    reloads: DataFrame,
+    limits: Sequence[str],
+) -> None:
+    """Restate old days of a daily table while a stream and a load go on appending to it.
+
+    ``limits`` are ascending dates. Up to each, a backfill of its own replaces the days on which
+    ``reloads`` has rows. Later reloads and those without a start are appended, as is the stream
+    ``trips``. No writer waits for another: one that is overtaken applies its change to the newer
+    version, without writing its rows again.
+    """
+    writers, rest = [partial(append_trips, warehouse, trips, table, checkpoint)], reloads
+    for limit in limits:
+        is_old = (F.col("start_date") < instant(limit)).eqNullSafe(True)
+        old, rest = rest.where(is_old), rest.where(~is_old)
+        restate = partial(warehouse.write, mode="overwrite", partition_overwrite_mode="DYNAMIC")
+        writers.append(partial(restate, old, table))
+    concurrently(warehouse.spark, call, [*writers, partial(warehouse.write, rest, table, "append")])
+
+
 def update_station_totals(
-    warehouse: Warehouse, trips: DataFrame, table: str, checkpoint: str
+    warehouse: Warehouse, trips: DataFrame, table: str, checkpoint: str, state_partitions: int = 8
 ) -> None:
-    """Replace ``table`` after each micro-batch with the totals of the stream so far."""
-    warehouse.sink(table, checkpoint, "complete").catch_up(station_totals(trips))
+    """Replace ``table`` after each micro-batch with the totals of the stream so far.
+
+    The state has a row per station and day, so few partitions hold it however many trips come.
+    """
+    sink = warehouse.sink(table, checkpoint, "complete", state_partitions=state_partitions)
+    sink.catch_up(station_totals(trips))
 
 
 def station_totals(trips: DataFrame) -> DataFrame:

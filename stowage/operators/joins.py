@@ -6,9 +6,10 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from stowage.errors import InvalidOption
+from stowage.formats import EXACT_TIMES
 from stowage.functions.columns import RESERVED_PREFIX, not_null, top_level
 from stowage.operators.sets import count_copies
 from stowage.plans.inspection import estimated_bytes, fits_broadcast
@@ -19,8 +20,8 @@ _PROBE_BYTES = 2**20
 _LEAST_PROBE_SHARE = 1e-3
 # A key is cut into pieces of no fewer probed rows than this.
 _LEAST_PIECE_ROWS = 500
-# Up to this many join keys are turned into a filter.
-_MOST_LISTED_KEYS = 1_000
+# The keys of a membership filter reach the scan as up to this many ranges.
+_KEY_RANGES = 32
 
 _SCATTER = f"{RESERVED_PREFIX}scatter"
 _SIDES = ("left", "right")
@@ -73,18 +74,27 @@ def skew_safe_join(
 def membership_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that keeps the rows whose value occurs in the one, equally named column of ``keys``.
 
-    A few keys become an IN list, by which a scan can skip files and row groups. More than that
-    are joined, which gives the same rows.
+    Spark covers the keys, however many, with a few ranges. These reach the scan as a filter, which
+    skips files and row groups, and a semi join then picks the rows. ``keys`` is read several times.
     """
     (field,) = keys.schema
-    # Values of these types pass through Python unchanged in any time zone.
-    if isinstance(field.dataType, IntegralType | StringType | DateType):
-        listed = [key for (key,) in keys.dropna().distinct().take(_MOST_LISTED_KEYS + 1)]
-        if len(listed) <= _MOST_LISTED_KEYS:
-            return lambda rows: rows.where(top_level(field.name).isin(listed))
-    return lambda rows: skew_safe_join(rows, keys, [field.name], "semi").select(
-        *map(top_level, rows.columns)
-    )
+    key = top_level(field.name)
+    in_order = keys.dropna().distinct().repartitionByRange(_KEY_RANGES, key)
+    # As JSON, the limits keep their exact value whatever their type and the time zone.
+    limits = F.to_json(F.array(F.min(key), F.max(key)), EXACT_TIMES)
+    covered = F.lit(False)
+    for _, text in in_order.groupBy(F.spark_partition_id()).agg(limits).collect():
+        ends = F.from_json(F.lit(text), ArrayType(field.dataType), EXACT_TIMES)
+        covered |= key.between(ends[0], ends[1])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        # Texts are ordered in another way than the numbers or times that they may stand for.
+        types = {field.dataType, rows.select(key).schema[0].dataType}
+        near = rows if len(types) > 1 and StringType() in types else rows.where(covered)
+        matched = skew_safe_join(near, keys, [field.name], "semi")
+        return matched.select(*map(top_level, rows.columns))
+
+    return keep
 
 
 def _hot_keys(probes: Mapping[str, DataFrame], keys: list[str]) -> DataFrame | None:

@@ -136,13 +136,17 @@ class ReadOptions(Options):
     #: Read only the partitions that the values of this one-column DataFrame fall into.
     partitions_of: DataFrame | None = _option(_one_column)
     #: Keep the rows whose value occurs in the equally named column of this one-column DataFrame.
-    #: Few values reach the scan as a filter, which skips partitions and clustered row groups.
+    #: However many values there are, they choose the partitions and skip clustered row groups.
     matching: DataFrame | None = _option(_one_column)
+    #: Add ``_PARTITIONSTART``, by which Spark prunes folders in any later filter or join.
+    with_partition_start: bool = _option(_flag, False)
     #: The columns and types to deliver, matched by name at every level.
     schema: StructType | str | Sequence[Mapping] | None = _option()
     allow_map_type_conversion: bool = _option(_flag, True)
     #: Read the table as it stood at this time, in epoch milliseconds.
     snapshot_time_millis: int | None = _option(int)
+    #: The time at which partitions count as expired: by default the snapshot time, or else now.
+    present_time_millis: int | None = _option(int)
     preferred_min_parallelism: int | None = _option(_at_least(1))
     max_parallelism: int | None = _option(_at_least(1))
 
@@ -182,6 +186,8 @@ class WriteOptions(Options):
 
     allow_field_addition: bool = _option(_flag, False)
     allow_field_relaxation: bool = _option(_flag, False)
+    #: If off, a single value may go into a list field, and a list of at most one into a single one.
+    enable_mode_check_for_schema_fields: bool = _option(_flag, True)
 
     #: An indirect write stages its rows as files and then loads those.
     write_method: str = _option(_one_of("direct", "indirect"), "direct")
@@ -190,3 +196,13 @@ class WriteOptions(Options):
     persistent_staging_folder: str | None = _option()
     #: Let tasks of an append publish files themselves: faster, but a retry may repeat rows.
     write_at_least_once: bool = _option(_flag, False)
+
+
+@dataclass(frozen=True)
+class StreamOptions(WriteOptions):
+    """Options of :meth:`stowage.Warehouse.sink`."""
+
+    #: Join the table's small folders after every so many micro-batches. With 0 that never happens.
+    compact_every: int = _option(_at_least(0), 100)
+    #: How many partitions ``catch_up`` gives a new checkpoint's state, instead of the session's.
+    state_partitions: int | None = _option(_at_least(1))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 _KEEPING_ORDER = ("Project", "Filter", "GlobalLimit", "LocalLimit", "Offset")
+_QUERY_START = re.compile(r"\(|\b(?:SELECT|WITH|VALUES|TABLE|FROM)\b", re.IGNORECASE)
 
 
 class Mention(NamedTuple):
@@ -19,6 +23,13 @@ class Mention(NamedTuple):
     end: int
 
 
+class Statement(NamedTuple):
+    """One statement of a script, as written and as parsed."""
+
+    text: str
+    plan: JavaObject
+
+
 def items(sequence: JavaObject) -> list:
     """A Scala sequence as a list."""
     return [sequence.apply(index) for index in range(sequence.size())]
@@ -89,10 +100,42 @@ def mentioned_tables(spark: SparkSession, query: str) -> list[Mention]:
 
     Any statement other than a query is a syntax error, so a read cannot change anything.
     """
-    plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
     mentions = set()
-    for node in walk(plan):
+    for node in walk(_parser(spark).parseQuery(query)):
         if node.nodeName() == "UnresolvedRelation":
             start, last = node.origin().startIndex().get(), node.origin().stopIndex().get()
             mentions.add(Mention(node.multipartIdentifier().mkString("."), start, last + 1))
     return sorted(mentions, key=lambda mention: mention.start)
+
+
+def defined_names(spark: SparkSession, query: str) -> set[str]:
+    """The names that the WITH clauses of ``query`` define, at any depth."""
+    nodes = walk(_parser(spark).parseQuery(query))
+    clauses = (node.cteRelations() for node in nodes if node.nodeName() == "UnresolvedWith")
+    return {definition._1() for clause in clauses for definition in items(clause)}
+
+
+def statements_of(spark: SparkSession, script: str) -> list[Statement]:
+    """The statements of a script in which each ends in a semicolon."""
+    block = f"BEGIN\n{script}\nEND"
+    return [
+        Statement(
+            block[node.origin().startIndex().get() : node.origin().stopIndex().get() + 1],
+            node.parsedPlan() if node.nodeName() == "SingleStatement" else node,
+        )
+        for node in items(_parser(spark).parsePlan(block).collection())
+    ]
+
+
+def trailing_query(spark: SparkSession, statement: Statement) -> str:
+    """The query that a statement ends in: its longest tail that Spark parses as such a query."""
+    for start in _QUERY_START.finditer(statement.text):
+        tail = statement.text[start.start() :]
+        with suppress(ParseException):
+            if _parser(spark).parseQuery(tail).nodeName() == statement.plan.query().nodeName():
+                return tail
+    raise ValueError(f"No query ends this statement: {statement.text}")
+
+
+def _parser(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().sqlParser()

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.plans.inspection import scanned_bytes
-
-# monotonically_increasing_id keeps the task's number above this many bits of row counter.
-_COUNTER_BITS = 33
-
 
 class Transfer(NamedTuple):
     """How much was read or written, and by how many parallel readers or writers."""
@@ -22,32 +21,35 @@ class Transfer(NamedTuple):
 
 
 class ReadMeter:
-    """Use ``rows`` in place of the source in one job, then ask for the ``result``."""
+    """Use ``rows`` in place of the source in one job, then ask for the ``result``.
+
+    Each task reports the rows of its split. Only the split's number passes through Python, so the
+    rows stay in the JVM and the job still reads just the columns that it needs.
+    """
 
     def __init__(self, source: DataFrame):
-        self._source = source
-        self._observation = Observation()
-        task = F.spark_partition_id()
-        is_first = F.monotonically_increasing_id() == F.shiftleft(task.cast("long"), _COUNTER_BITS)
-        self.rows = (
-            source.withColumn("_started_task", F.when(is_first, task))
-            .observe(
-                self._observation,
-                F.count("*").alias("rows"),
-                F.count("_started_task").alias("attempts"),
-                F.size(F.collect_set("_started_task")).alias("tasks"),
-            )
-            .drop("_started_task")
-        )
+        self._context = source.sparkSession.sparkContext
+        self._reports = reports = self._context.accumulator((), AddingAccumulatorParam(()))
+
+        def counted(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            split, row_count = None, 0
+            for batch in splits:
+                split, row_count = batch[0].as_py(), row_count + len(batch)
+                yield batch.is_valid()
+            if row_count:
+                reports.add(((split, row_count, TaskContext.get().stageId()),))
+
+        self.rows = source.where(F.arrow_udf(counted, "boolean")(F.spark_partition_id()))
 
     def result(self) -> Transfer:
-        """The figures of the finished job. Bytes are the stored size of the files it covered."""
-        size = scanned_bytes(self._source)
-        # Spark discards the measurement along with a stage whose output turns out to be empty.
-        if not self._observation._jo.getRow().size():
-            return Transfer(self._source.count(), size, self._source.rdd.getNumPartitions())
-        seen = self._observation.get
-        # A task that ran again after its executor was lost reports its rows twice. Then too the
-        # source is counted anew, which for a whole table needs just the file footers.
-        repeated = seen["attempts"] > seen["tasks"]
-        return Transfer(self._source.count() if repeated else seen["rows"], size, seen["tasks"])
+        """The figures of the finished job.
+
+        A split that was read again replaces its earlier row count. The bytes are those that the
+        reading stages fetched from storage, repeats included.
+        """
+        row_counts = {split: row_count for split, row_count, _ in self._reports.value}
+        context = self._context._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        stages, status = {stage for _, _, stage in self._reports.value}, context.statusStore()
+        fetched = sum(status.lastStageAttempt(stage).inputBytes() for stage in stages)
+        return Transfer(sum(row_counts.values()), fetched, len(row_counts))

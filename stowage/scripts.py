@@ -1,14 +1,173 @@
-"""SQL scripts against the session's own catalog."""
+"""SQL scripts that act on a warehouse's tables.
+
+Spark's parser splits a script and says what each statement means. The statement is then handed to
+the warehouse's own methods, so it is checked, committed and recorded like any other call.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+import re
+from collections.abc import Mapping
+from typing import TYPE_CHECKING, Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from stowage.catalog.table import ExternalFiles
+from stowage.catalog.types import find_field
+from stowage.errors import InvalidOption, NotAllowed, NotFound, SchemaMismatch
+from stowage.functions.columns import top_level
+from stowage.plans.inspection import Statement, items, statements_of, trailing_query
+from stowage.sources.parameters import with_values
+
+if TYPE_CHECKING:
+    from stowage.warehouse import Warehouse
+
+# How PARTITIONED BY can name the period of a time column.
+_PERIODS = {"identity": "DAY", "hours": "HOUR", "days": "DAY", "months": "MONTH", "years": "YEAR"}
+
+
+def run_script(
+    warehouse: Warehouse, script: str, values: Mapping[str, str], options: Mapping[str, Any]
+) -> None:
+    """Run the statements in turn. None runs unless all can be parsed and are of a known kind."""
+    runner = _Runner(warehouse, options)
+    actions = {
+        "CreateNamespace": runner.create_namespace,
+        "DropNamespace": runner.drop_namespace,
+        "CreateTable": runner.create_table,
+        "CreateTableAsSelect": runner.create_table_as_select,
+        "CreateView": runner.create_view,
+        "InsertIntoStatement": runner.insert,
+        "DropTable": runner.drop,
+        "DropView": runner.drop,
+    }
+    statements = statements_of(warehouse.spark, with_values(script, values))
+    for statement in statements:
+        if statement.plan.nodeName() not in actions:
+            raise NotAllowed(f"A script can CREATE, INSERT and DROP, but not run: {statement.text}")
+    for statement in statements:
+        actions[statement.plan.nodeName()](statement)
+
+
+class _Runner:
+    def __init__(self, warehouse: Warehouse, options: Mapping[str, Any]):
+        self._warehouse = warehouse
+        self._catalog = warehouse.catalog
+        self._options = dict(options)
+
+    def create_namespace(self, statement: Statement) -> None:
+        plan = statement.plan
+        name = plan.name().multipartIdentifier().mkString(".")
+        if not (plan.ifNotExists() and self._catalog.has_namespace(name)):
+            self._catalog.create_namespace(name, _or_none(plan.properties().get("comment")))
+
+    def drop_namespace(self, statement: Statement) -> None:
+        plan = statement.plan
+        name = plan.namespace().multipartIdentifier().mkString(".")
+        if not plan.ifExists() or self._catalog.has_namespace(name):
+            self._catalog.drop_namespace(name, plan.cascade())
+
+    def create_table(self, statement: Statement) -> None:
+        """With the option ``table`` it maps a name, and with a location it names files."""
+        plan, name = statement.plan, _name(statement.plan.name())
+        if plan.ignoreIfExists() and self._warehouse.exists(name):
+            return
+        schema = T.StructType.fromJson(json.loads(plan.tableSchema().json()))
+        stated = _stated_options(plan)
+        if target := stated.get("table"):
+            self._warehouse.create_alias(name, target)
+        elif location := _or_none(plan.tableSpec().location()):
+            file_format = _or_none(plan.tableSpec().provider()) or "parquet"
+            files = ExternalFiles(location, file_format, stated)
+            self._warehouse.create_external_table(name, files, schema or None)
+        else:
+            self._warehouse.create_table(name, schema, **self._options | _definition(plan))
+
+    def create_table_as_select(self, statement: Statement) -> None:
+        plan = statement.plan
+        if plan.tableSpec().location().isDefined():
+            raise NotAllowed(f"The warehouse chooses where a new table lies: {statement.text}")
+        mode = "ignore" if plan.ignoreIfExists() else "error"
+        options = self._options | _definition(plan)
+        self._warehouse.write(self._rows(statement), _name(plan.name()), mode, **options)
+
+    def create_view(self, statement: Statement) -> None:
+        plan, name = statement.plan, _name(statement.plan.child())
+        if plan.replace() or plan.userSpecifiedColumns().nonEmpty():
+            raise NotAllowed(f"A view takes neither OR REPLACE nor a column list: {statement.text}")
+        if not (plan.allowExisting() and self._warehouse.exists(name)):
+            self._warehouse.create_view(name, plan.originalText().get())
+
+    def insert(self, statement: Statement) -> None:
+        """Columns are matched by position, unless the statement says BY NAME."""
+        plan, rows = statement.plan, self._rows(statement)
+        if plan.partitionSpec().nonEmpty():
+            raise NotAllowed(f"Rows find their partition by their values: {statement.text}")
+        name = plan.table().multipartIdentifier().mkString(".")
+        schema = self._warehouse.table(name).schema
+        if not plan.byName():
+            rows = _renamed(rows, items(plan.userSpecifiedCols()) or schema.names)
+        is_literal = re.search("InlineTable|LocalRelation", plan.query().nodeName()) is not None
+        rows = _with_typed_literals(rows, schema, is_literal)
+        mode = "overwrite" if plan.overwrite() else "append"
+        self._warehouse.write(rows, name, mode, **self._options)
+
+    def drop(self, statement: Statement) -> None:
+        name = _name(statement.plan.child())
+        if not self._warehouse.drop(name) and not statement.plan.ifExists():
+            raise NotFound(f"Table {name} was not found")
+
+    def _rows(self, statement: Statement) -> DataFrame:
+        return self._warehouse.sql(trailing_query(self._warehouse.spark, statement))
+
+
+def _definition(plan: JavaObject) -> dict[str, Any]:
+    """The write options that say the same as the clauses of a CREATE TABLE."""
+    spec = plan.tableSpec()
+    options = {
+        "description": _or_none(spec.comment()),
+        "labels": {pair._1(): pair._2() for pair in items(spec.properties().toSeq())},
+    }
+    for layout in items(plan.partitioning()):
+        columns = [".".join(column.fieldNames()) for column in layout.references()]
+        if layout.name() == "cluster_by":
+            options["clustered_fields"] = columns
+        elif layout.name() in _PERIODS and "partition_field" not in options:
+            options |= {"partition_field": columns[0], "partition_type": _PERIODS[layout.name()]}
+        else:
+            raise InvalidOption("PARTITIONED BY takes one time column, alone or in days() and such")
+    return options | _stated_options(plan)
+
+
+def _stated_options(plan: JavaObject) -> dict[str, str]:
+    pairs = items(plan.tableSpec().optionExpression().options())
+    return {pair._1(): pair._2().toString() for pair in pairs}
+
+
+def _renamed(rows: DataFrame, names: list[str]) -> DataFrame:
+    if len(rows.columns) > len(names):
+        raise SchemaMismatch((rows.columns[len(names)],), "has no column to be inserted into")
+    if len(rows.columns) < len(names):
+        raise SchemaMismatch((names[len(rows.columns)],), "gets no value from the insert")
+    return rows.toDF(*names)
+
+
+def _with_typed_literals(rows: DataFrame, schema: T.StructType, is_literal: bool) -> DataFrame:
+    """A bare NULL takes its column's type, and so does a number in VALUES if that is double."""
+    for given in rows.schema:
+        held = (find_field(schema, given.name) or given).dataType
+        is_number = is_literal and isinstance(given.dataType, T.NumericType)
+        if given.dataType == T.NullType() or is_number and held == T.DoubleType():
+            rows = rows.withColumn(given.name, top_level(given.name).cast(held.simpleString()))
+    return rows
+
 
+def _name(identifier: JavaObject) -> str:
+    return identifier.nameParts().mkString(".")
 
-def run_script(spark: SparkSession, script: str, **values: str) -> None:
-    """Run statements that each end in a semicolon, stopping at the first that fails.
 
-    ``values`` fill the script's ``:name`` markers; ``IDENTIFIER(:name)`` makes one a table or
-    namespace name. Spark binds them as data, so no value can add or change a statement.
-    """
-    spark.sql(f"BEGIN\n{script}\nEND", args=values)
+def _or_none(option: JavaObject) -> Any:
+    return option.get() if option.isDefined() else None

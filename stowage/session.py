@@ -37,7 +37,7 @@ _SESSION_DEFAULTS = {
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEAST_TASK_BYTES = 2**19
 
-_defaults_lock = threading.Lock()
+_defaults_lock, _override_lock = threading.Lock(), threading.RLock()
 _defaults_in_use: Counter = Counter()
 
 
@@ -55,11 +55,16 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It is removed when the application ends, unless ``spark.stowage.keepScratch`` is true.
     """
+    return own_scratch(spark).path
+
+
+def own_scratch(spark: SparkSession) -> OwnPath:
+    """A :func:`scratch_folder` that its holder can also remove earlier."""
     storage = Storage(spark, _shared_folder(spark))
     folder = OwnPath(storage, storage.root, prefix="stowage-")
     if spark.conf.get(KEEP_SCRATCH_SETTING, "false").lower() != "true":
         folder.make_temporary_folder()
-    return folder.path
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -72,13 +77,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, scratch: OwnPath | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where losing an executor cannot hurt it.
 
     The shuffle files that led to the result are of no further use, and Spark is told so.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
+    folder = f"{(scratch or own_scratch(spark)).path}/rows"
     with standard_timestamps(spark), default_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -155,6 +160,21 @@ def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
                     spark.conf.unset(key)
 
 
+@contextmanager
+def overridden_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Use ``value`` inside the block, which should be short, whatever the user has set."""
+    with _override_lock:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 def standard_timestamps(spark: SparkSession) -> AbstractContextManager:
     """Write Parquet timestamps with statistics. Spark's default form has none to prune by."""
     return default_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stowage.catalog.partitioning import PARTITION, PSEUDO_TYPES
-from stowage.catalog.registry import Catalog
+from stowage.catalog.registry import DATA_FOLDER, Catalog
 from stowage.catalog.table import BATCH, Batch, Event, Table
 from stowage.catalog.types import find_field
 from stowage.catalog.versions import now_ms
 from stowage.errors import RowsRefused, StowageError
 from stowage.functions.columns import RESERVED_PREFIX, top_level
 from stowage.functions.nested import conformed_fields, convert
-from stowage.plans.inspection import estimated_bytes, task_bytes
-from stowage.session import standard_timestamps, task_count
+from stowage.session import default_setting, standard_timestamps, task_count
 from stowage.sinks.validation import refusal_reasons
 from stowage.storage import OwnPath
 
-# Rows take up to about this many times their stored size in a shuffle.
-_SHUFFLE_GROWTH = 8
 # With this many buckets per task, adaptive execution can pack them into tasks of even size.
 _PACKING = 4
 
-_REFUSAL = f"{RESERVED_PREFIX}refusal"
+# Opening files takes time too, so even a small write is worth dividing among the cores.
+_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
+
+_REFUSAL = "A row is refused because "
+_RAISED_REFUSAL = re.compile(rf"\[USER_RAISED_EXCEPTION] ({_REFUSAL}.*?) SQLSTATE")
 _SCATTER = f"{RESERVED_PREFIX}scatter"
 
 
@@ -46,15 +50,15 @@ class PendingBatch:
     ):
         self._catalog = catalog
         self._table = table
-        data_folder = f"{catalog.root}/{table.name.folder}/data"
+        data_folder = f"{catalog.root}/{table.name.folder}/{DATA_FOLDER}"
         self._folder = OwnPath(catalog.storage, data_folder, prefix=f"{BATCH}=")
         try:
             prepared = _prepared(rows, table, only_partition)
             options = catalog.storage.parquet_options | _committer_options(at_least_once)
             self.row_count = _store(prepared, table, self._folder.path, options)
             self.byte_count, self.file_count = catalog.storage.usage(self._folder.path)
-            names = catalog.storage.names_in(self._folder.path) if table.partitioning else []
-            self.partitions = Batch.partitions_among(names)
+            self._entries = self._folder.entries() if table.partitioning else {}
+            self.partitions = Batch.partitions_among(self._entries)
         except BaseException:
             self._folder.remove()
             raise
@@ -86,11 +90,14 @@ class PendingBatch:
             raise
         if committed is None:
             self._folder.remove()
+        elif added and committed.partition_expiration_ms is not None:
+            own = self._catalog.own_folders[committed.name, committed.partitioning]
+            own |= {part: self._entries[part.folder.rpartition("/")[2]] for part in batch.segments}
         return committed
 
 
 def _prepared(rows: DataFrame, table: Table, only_partition: int | None) -> DataFrame:
-    """The table's columns, each row's partition and, where rules apply, why to refuse the row."""
+    """The table's columns and each row's partition. A row that breaks a rule fails its task."""
     columns = conformed_fields(top_level, rows.schema, table.schema)
     reasons = refusal_reasons(rows.schema, table.schema)
     if table.partitioning is not None:
@@ -100,7 +107,10 @@ def _prepared(rows: DataFrame, table: Table, only_partition: int | None) -> Data
             outside = ~number.eqNullSafe(only_partition)
             reasons.append(F.when(outside, "it lies outside the named partition"))
     if reasons:
-        columns.append(F.coalesce(*reasons).alias(_REFUSAL))
+        # Unlike a filter, a column is never computed for rows that the source itself drops.
+        reason, first = F.coalesce(*reasons), table.schema[0]
+        failure = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit(_REFUSAL), reason)))
+        columns[0] = failure.otherwise(columns[0]).alias(first.name, metadata=first.metadata)
     return rows.select(*columns)
 
 
@@ -129,27 +139,22 @@ def _committer_options(at_least_once: bool) -> dict[str, str]:
 
 
 def _store(prepared: DataFrame, table: Table, folder: str, options: dict[str, str]) -> int:
-    """Write the rows and return their number, checking them in the same pass."""
-    figures = [F.count("*").alias("rows")]
-    if _REFUSAL in prepared.columns:
-        figures += [F.count(_REFUSAL).alias("refused"), F.min(_REFUSAL).alias("reason")]
+    """Write the rows and return their number. The first refused row stops the job."""
     # Observed after the last shuffle, where Spark counts a retried task only once.
-    observation = Observation()
-    rows = _distributed(prepared, table).observe(observation, *figures).drop(_REFUSAL)
+    observation, spark = Observation(), prepared.sparkSession
+    rows = _distributed(prepared, table).observe(observation, F.count("*").alias("rows"))
     folders = [PARTITION] if table.partitioning else []
     if table.clustering:
         rows = rows.sortWithinPartitions(*folders, *map(top_level, table.clustering))
 
-    with standard_timestamps(rows.sparkSession):
-        rows.write.options(**options).partitionBy(*folders).parquet(folder)
-
-    seen = observation.get
-    if seen.get("refused"):
-        raise RowsRefused(
-            f"Table {table.name} refuses {seen['refused']} of {seen['rows']} rows, so none was "
-            f"written. One is refused because {seen['reason']}"
-        )
-    return seen["rows"]
+    try:
+        with standard_timestamps(spark), default_setting(spark, *_LEAST_TASK_SIZE):
+            rows.write.options(**options).partitionBy(*folders).parquet(folder)
+    except (PySparkException, Py4JJavaError) as error:
+        if refusal := _RAISED_REFUSAL.search(str(error)):
+            raise RowsRefused(f"Nothing was written to {table.name}. {refusal[1]}") from None
+        raise
+    return observation.get["rows"]
 
 
 def _distributed(rows: DataFrame, table: Table) -> DataFrame:
@@ -163,9 +168,5 @@ def _distributed(rows: DataFrame, table: Table) -> DataFrame:
         return rows.withColumn(_SCATTER, scatter).repartitionByRange(*keys, _SCATTER).drop(_SCATTER)
     if table.partitioning is None:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) * _SHUFFLE_GROWTH <= task_bytes(rows.sparkSession):
-        # One task could hold it all, but would then open every partition's file in turn.
-        return rows.repartitionById(cores, F.pmod(PARTITION, F.lit(cores)).cast("int"))
     # Adaptive execution splits large partitions over many tasks and packs small ones together.
     return rows.hint("rebalance", _PACKING * task_count(rows.sparkSession), PARTITION)

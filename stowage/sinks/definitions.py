@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, StructType
 from stowage.catalog.names import TableName
 from stowage.catalog.partitioning import (
     PARTITION,
+    PARTITION_START,
     PSEUDO_TYPES,
     TimePartitioning,
     requested_partitioning,
@@ -62,7 +63,7 @@ def require_writable(table: Table) -> None:
 
 def _data_columns(source: StructType) -> StructType:
     """The source's columns in stored types. Pseudo columns place rows but are not stored."""
-    fields = [f for f in source if f.name.upper() not in PSEUDO_TYPES]
+    fields = [f for f in source if f.name.upper() not in (*PSEUDO_TYPES, PARTITION_START)]
     if not fields:
         raise InvalidOption("A table needs at least one column")
     for name, uses in Counter(field.name.lower() for field in fields).items():

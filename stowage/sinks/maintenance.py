@@ -1,4 +1,4 @@
-"""Upkeep of tables: copies and snapshots, restoring, retention, and compaction."""
+"""Upkeep of tables: copies and snapshots, restoring, and compaction."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import replace
 from stowage.catalog.names import TableName
 from stowage.catalog.registry import Catalog
 from stowage.catalog.table import Event, Kind, Segment, Table
-from stowage.errors import ConcurrentChange, NotAllowed, NotFound
+from stowage.errors import ConcurrentChange, NotAllowed
 from stowage.session import concurrently
 from stowage.sinks.batches import PendingBatch
 from stowage.sinks.definitions import require_writable
@@ -34,25 +34,6 @@ def restore(catalog: Catalog, earlier: Table) -> Table:
     return catalog.commit(earlier.name, change)
 
 
-def expire_partitions(catalog: Catalog, name: TableName, now_ms: int) -> Table | None:
-    """Drop the partitions whose first instant is at least the table's expiration ago.
-
-    Rows without a time never expire. Returns the new version, or None if nothing was due.
-    """
-
-    def change(table: Table | None) -> Table | None:
-        if table is None:
-            raise NotFound(f"Table {name} was not found")
-        require_writable(table)
-        if table.partition_expiration_ms is None:
-            raise NotAllowed(f"Table {name} has no partition expiration")
-        cutoff_micros = (now_ms - table.partition_expiration_ms) * 1000
-        due = table.partitioning.holding(table.partitions, None, cutoff_micros)
-        return replace(table.without(due), event=Event("expire")) if due else None
-
-    return catalog.commit(name, change)
-
-
 def compact(catalog: Catalog, table: Table, small_bytes: int) -> Table | None:
     """Join the segments under ``small_bytes`` that share a partition, as a stream leaves them.
 

@@ -12,7 +12,7 @@ from stowage.catalog.registry import Catalog
 from stowage.catalog.table import BATCH, Event, Segment, Table
 from stowage.catalog.types import find_field
 from stowage.errors import ConcurrentChange, InvalidOption, RowsRefused
-from stowage.functions.columns import quoted
+from stowage.functions.columns import not_null, quoted
 from stowage.functions.nested import conform
 from stowage.operators.joins import skew_safe_join
 from stowage.options import WriteOptions
@@ -29,14 +29,16 @@ def merge_into(
 ) -> Table:
     """Delete the rows of ``target`` whose key occurs in ``source`` and insert all of ``source``.
 
-    Both happen in one commit. A key with a null in it matches nothing. Matches are found by
-    scanning only the key columns, and only the segments that lose a row are rewritten.
+    Both happen in one commit. A key with a null in it matches nothing, and a source that has any
+    other key twice is refused. Matches are found by scanning only the key columns, and only the
+    segments that lose a row are rewritten.
     """
     table = evolved_table(target, source.schema, options)
     if not keys or any(find_field(source.schema, key) is None for key in keys):
         raise InvalidOption(f"A merge needs key columns that the source has, unlike {list(keys)}")
     # The source is used several times, and every use must see the same rows.
     changes = _checked(materialize(source), table)
+    _require_distinct_keys(changes, table, keys)
 
     touched = _segments_with_matches(catalog, table, changes, keys)
     survivors = skew_safe_join(scan(catalog, table.keeping(touched)), changes, keys, "anti")
@@ -60,6 +62,15 @@ def _checked(source: DataFrame, table: Table) -> DataFrame:
     return conform(source, table.schema)
 
 
+def _require_distinct_keys(changes: DataFrame, table: Table, keys: Sequence[str]) -> None:
+    per_key = changes.where(not_null(*keys)).groupBy(F.struct(*map(quoted, keys)).alias("key"))
+    if repeated := per_key.count().where(F.col("count") > 1).first():
+        raise RowsRefused(
+            f"Table {table.name} refuses the merge: the source has {repeated['count']} rows with "
+            f"the key {repeated.key.asDict()}"
+        )
+
+
 def _segments_with_matches(
     catalog: Catalog, table: Table, changes: DataFrame, keys: Sequence[str]
 ) -> set[Segment]:

@@ -53,6 +53,10 @@ def _type_after_write(
         case T.ArrayType(), T.ArrayType():
             element = _type_after_write(given.elementType, held.elementType, is_time, options, path)
             return T.ArrayType(element)
+        case T.ArrayType(), _ if not options.enable_mode_check_for_schema_fields:
+            return _type_after_write(given.elementType, held, is_time, options, path)
+        case _, T.ArrayType() if not options.enable_mode_check_for_schema_fields:
+            return T.ArrayType(_type_after_write(given, held.elementType, is_time, options, path))
         case T.DecimalType(), T.DecimalType():
             whole_digits_fit = given.precision - given.scale <= held.precision - held.scale
             fits = whole_digits_fit and given.scale <= held.scale

@@ -41,7 +41,11 @@ def _matched(source: T.StructType, table: T.StructType) -> list[tuple[T.StructFi
 
 def _field_rules(given: T.StructField, field: T.StructField, path: str) -> Iterator[Rule]:
     if not field.nullable:
-        yield f"the required column {path} is null", lambda value: value.isNull()
+        is_list, takes_list = (isinstance(f.dataType, T.ArrayType) for f in (given, field))
+        yield (
+            f"the required column {path} is null",
+            lambda value: (F.get(value, 0) if is_list and not takes_list else value).isNull(),
+        )
     yield from _value_rules(given.dataType, field.dataType, field.metadata.get(MAX_LENGTH), path)
 
 
@@ -59,6 +63,12 @@ def _value_rules(
         case T.MapType(), T.ArrayType():
             rules = _value_rules(entries_type(given).elementType, held.elementType, None, path)
             yield from (_in_elements(rule, F.map_entries) for rule in rules)
+        case T.ArrayType(), _:
+            yield f"{path} has more than one value", lambda value: F.array_size(value) > 1
+            rules = _value_rules(given.elementType, held, max_length, path)
+            yield from (_in_elements(rule, lambda value: value) for rule in rules)
+        case _, T.ArrayType():
+            yield from _value_rules(given, held.elementType, max_length, path)
         case T.StringType(), T.LongType() | T.TimestampNTZType():
             kind = "time of day" if held == T.LongType() else "date and time"
             yield (

@@ -26,12 +26,15 @@ def define_view(catalog: Catalog, name: TableName, query: str) -> Table:
 
 def store_view(catalog: Catalog, name: TableName, query: str, previous: Table | None) -> Table:
     """Store the result of ``query`` as a materialized view, in place of ``previous``."""
-    rows = with_pruned_scans(catalog, partial(Resolver(catalog).view, name, query))
+    resolver = Resolver(catalog)
+    # Taken before any file is listed for reading, so that a file in between counts as a change.
+    states = resolver.states(resolver.outline(name, query))
+    rows = with_pruned_scans(catalog, partial(resolver.view, name, query))
     view = replace(
         new_table(name, rows.schema, WriteOptions()),
         kind=Kind.MATERIALIZED_VIEW,
         query=query,
-        built_from=lineage.all_versions(rows),
+        built_from=states,
     )
 
     def base(current: Table | None) -> Table:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowage.catalog.table import ExternalFiles
@@ -29,6 +30,13 @@ def read_files(spark: SparkSession, files: ExternalFiles, schema: Declared) -> D
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
+def files_fingerprint(spark: SparkSession, files: ExternalFiles) -> int:
+    """A hash of the names, sizes and times of the files. None of them is opened."""
+    with batched_listing(spark):
+        listed = spark.read.load(files.path, "binaryFile", recursiveFileLookup=True)
+    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def located(spark: SparkSession, files: ExternalFiles) -> ExternalFiles:
     """``files`` by their full address, which means the same in any later working directory."""
     return replace(files, path=Storage(spark, files.path).root)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.catalog.names import TableName
 from stowage.catalog.partitioning import PARTITION
-from stowage.catalog.registry import Catalog
+from stowage.catalog.registry import DATA_FOLDER, Catalog
 from stowage.catalog.table import NULL_FOLDER, Table
 from stowage.errors import NotAllowed
 from stowage.plans.inspection import scanned_bytes
@@ -24,7 +24,9 @@ _RECORD_SCHEMA = """
     event struct<operation: string, save_mode: string, write_method: string, format: string,
                  row_count: long, byte_count: long, file_count: long, inputs: array<string>,
                  job_labels: map<string, string>>,
-    batches array<struct<folder: string, partitions: array<long>>>
+    batches array<struct<folder: string, partitions: array<long>>>,
+    added array<struct<folder: string, partitions: array<long>>>,
+    removed array<struct<folder: string, partitions: array<long>>>
 """
 
 
@@ -49,6 +51,16 @@ def statistics(catalog: Catalog, table: Table) -> Statistics:
     return Statistics(rows, size)
 
 
+def footprint(catalog: Catalog, table: Table) -> Statistics:
+    """The rows and bytes in all files that were written to the table, in use or not."""
+    folder = f"{catalog.root}/{table.name.folder}/{DATA_FOLDER}"
+    if not catalog.storage.exists(folder):
+        return Statistics(0, 0)
+    with batched_listing(catalog.spark):
+        files = catalog.spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True)
+    return Statistics(files.count(), catalog.storage.usage(folder)[0])
+
+
 def partition_summary(catalog: Catalog, table: Table, *measures: Column) -> DataFrame:
     """One row per stored partition: ``partition_id``, ``row_count`` and the given aggregates."""
     if table.partitioning is None:
@@ -81,21 +93,26 @@ def unused_folders(catalog: Catalog, since_ms: int) -> DataFrame:
     Deleting them frees the space, and ends only reads as of earlier times.
     """
     names = [name for project in catalog.projects() for name in catalog.names_ever_used(project)]
-    replaced_at = F.lead("commit_time_ms").over(Window.partitionBy("name").orderBy("version"))
-    batches = (
-        _records(catalog, names)
-        .withColumn("in_use", replaced_at.isNull() | (replaced_at > since_ms))
-        .select("in_use", F.inline("batches"))
-    )
+
+    def listed(column: str, in_use: Column) -> DataFrame:
+        return records.select("name", "version", in_use.alias("in_use"), F.inline(column))
 
     def subfolder(number: Column) -> Column:
         name = F.coalesce(number.cast("string"), F.lit(NULL_FOLDER))
         return F.concat(F.lit(f"{PARTITION}="), name)
 
-    uses = batches.withColumn("subfolder", F.explode_outer(F.transform("partitions", subfolder)))
-    folder = F.concat_ws("/", F.lit(catalog.root), "folder", "subfolder").alias("folder")
-    in_use = uses.groupBy(folder).agg(F.bool_or("in_use").alias("in_use"))
-    return in_use.where(~F.col("in_use")).select("folder")
+    # For each table, the last record that names a folder says whether it has been in use since.
+    records = _records(catalog, names)
+    mentions = (
+        listed("batches", F.lit(True))
+        .union(listed("added", F.lit(True)))
+        .union(listed("removed", F.col("commit_time_ms") > since_ms))
+        .withColumn("subfolder", F.explode_outer(F.transform("partitions", subfolder)))
+        .withColumn("folder", F.concat_ws("/", F.lit(catalog.root), "folder", "subfolder"))
+    )
+    uses = mentions.groupBy("folder", "name").agg(F.max_by("in_use", "version").alias("in_use"))
+    folders = uses.groupBy("folder").agg(F.bool_or("in_use").alias("in_use"))
+    return folders.where(~F.col("in_use")).select("folder")
 
 
 def _records(catalog: Catalog, names: list[TableName]) -> DataFrame:

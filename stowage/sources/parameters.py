@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+from collections.abc import Mapping
 from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
 
@@ -12,12 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stowage.errors import InvalidOption
+from stowage.functions.columns import quoted
 from stowage.options import ReadOptions
 
-# Quoted text and comments come first, so that an @ inside them is passed over.
-_QUOTED_OR_PARAMETER = re.compile(
-    r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|@(\w+)""",
-    re.DOTALL,
+# Quoted text and comments come first, so that a marker inside them is passed over.
+_QUOTED = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_QUOTED_OR_PARAMETER = re.compile(rf"{_QUOTED}|@(\w+)", re.DOTALL)
+_QUOTED_OR_MARKER = re.compile(
+    rf"{_QUOTED}|(?i:\bIDENTIFIER)\s*\(\s*:(\w+)\s*\)|(?<![:\w]):(\w+)", re.DOTALL
 )
 
 
@@ -102,3 +105,19 @@ def arguments(options: ReadOptions) -> dict[str, Column] | list[Column]:
 def with_spark_markers(query: str) -> str:
     """``query`` with every ``@name`` as Spark's ``:name``. Names match whatever their case."""
     return _QUOTED_OR_PARAMETER.sub(lambda m: f":{m[1].lower()}" if m[1] else m[0], query)
+
+
+def with_values(script: str, values: Mapping[str, str]) -> str:
+    """``script`` with each ``:name`` as a quoted text and each ``IDENTIFIER(:name)`` as a name."""
+
+    def filled(found: re.Match) -> str:
+        marker = found[1] or found[2]
+        if marker is None:
+            return found[0]
+        if marker not in values:
+            raise InvalidOption(f"The script needs a value for :{marker}")
+        if found[1]:
+            return ".".join(map(quoted, values[marker].split(".")))
+        return "'" + values[marker].replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    return _QUOTED_OR_MARKER.sub(filled, script)

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable
 from contextlib import ExitStack
 from time import monotonic
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from stowage.functions.columns import RESERVED_PREFIX, quoted
 from stowage.options import ReadOptions
 from stowage.plans import lineage
-from stowage.plans.inspection import is_sorted, mentioned_tables
-from stowage.session import materialize, temporary_view
+from stowage.plans.inspection import defined_names, is_sorted, mentioned_tables
+from stowage.session import materialize, own_scratch, temporary_view
 from stowage.sources import parameters
+from stowage.storage import OwnPath
 
 
 def run_query(
@@ -33,7 +35,7 @@ def run_query(
     text = parameters.with_spark_markers(query).strip().rstrip(";")
     mentions = mentioned_tables(spark, text)
     tables = {name: find_table(name) for name in sorted({mention.name for mention in mentions})}
-    aliases = _aliases(list(tables))
+    aliases = _aliases(list(tables), defined_names(spark, text))
     found = {name: rows for name, rows in tables.items() if rows is not None}
     if not found:
         return spark.sql(text, args=arguments)
@@ -49,43 +51,61 @@ def run_query(
         return spark.sql(f"WITH {clauses} (\n{text}\n)", args=arguments)
 
 
-def _aliases(names: list[str]) -> dict[str, str]:
-    """A table goes by the last part of its name unless two share it, so ``table.column`` works."""
+def _aliases(names: list[str], taken: set[str]) -> dict[str, str]:
+    """A table goes by the last part of its name, so that ``table.column`` works.
+
+    It goes by its whole name if another table or a WITH clause of the query has that part too.
+    """
     last_part = {name: name.rpartition(".")[2] for name in names}
-    uses = Counter(part.lower() for part in last_part.values())
+    uses = Counter(part.lower() for part in [*last_part.values(), *taken])
     return {
         name: quoted(part if uses[part.lower()] == 1 else name) for name, part in last_part.items()
     }
 
 
+class _Kept(NamedTuple):
+    rows: DataFrame
+    folder: OwnPath
+    kept_at: float
+    lifetime: float
+
+
 class KeptResults:
     """Query results in shared scratch space, reused while they are young enough.
 
-    A result is only reused for the same text, parameters and table versions, so a commit to any
-    of its tables is seen at once.
+    A result is only reused for the same text, parameters and states of its tables, so a change to
+    any of them is seen at once.
     """
 
     def __init__(self):
-        self._results: dict[str, tuple[float, DataFrame]] = {}
+        self._results: dict[str, list[_Kept]] = {}
 
-    def serve(self, query: str, options: ReadOptions, rows: DataFrame) -> DataFrame:
+    def serve(self, query: str, options: ReadOptions, rows: DataFrame, states: dict) -> DataFrame:
         """The kept result of ``query``, computing ``rows`` if there is none."""
         lifetime = options.cache_expiration_time_in_minutes * 60
-        if not lifetime:
-            return rows
         values = options.named_parameters, options.positional_parameters
-        key = repr((query, values, lineage.all_versions(rows)))
-        kept_at, result = self._results.get(key, (None, None))
-        if result is None or monotonic() - kept_at >= lifetime:
-            result = lineage.tag(_stored(rows), lineage.direct_inputs(rows))
-            self._results[key] = monotonic(), result
-        return result
-
-
-def _stored(rows: DataFrame) -> DataFrame:
+        results = self._results.setdefault(repr((query, values, rows.columns, states)), [])
+        if not results or monotonic() - results[-1].kept_at >= lifetime:
+            folder = own_scratch(rows.sparkSession)
+            result = lineage.tag(_stored(rows, folder), lineage.direct_inputs(rows))
+            results.append(_Kept(result, folder, monotonic(), lifetime))
+        results[-1] = results[-1]._replace(lifetime=max(lifetime, results[-1].lifetime))
+        return results[-1].rows
+
+    def free_expired(self) -> int:
+        """Delete the results that have outlived their time, and return the bytes that frees."""
+        freed = 0
+        for results in self._results.values():
+            while results and monotonic() - results[0].kept_at >= results[0].lifetime:
+                freed += results.pop(0).folder.free()
+        self._results = {key: results for key, results in self._results.items() if results}
+        return freed
+
+
+def _stored(rows: DataFrame, folder: OwnPath) -> DataFrame:
     """Spark reads files largest first, so a sorted result is stored with its row positions."""
     if not is_sorted(rows):
-        return materialize(rows)
+        return materialize(rows, folder)
     position = f"{RESERVED_PREFIX}position"
-    stored = materialize(rows.withColumn(position, F.monotonically_increasing_id()))
+    stored = materialize(rows.withColumn(position, F.monotonically_increasing_id()), folder)
     return stored.orderBy(position).drop(position)

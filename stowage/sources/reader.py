@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -13,6 +13,7 @@ from stowage.catalog.registry import Catalog
 from stowage.catalog.table import Table
 from stowage.catalog.types import as_schema, find_field, with_maps
 from stowage.errors import InvalidOption, NotAllowed, SchemaMismatch
+from stowage.functions.columns import top_level
 from stowage.functions.nested import conform
 from stowage.operators.joins import membership_filter
 from stowage.options import ReadOptions
@@ -28,7 +29,7 @@ class Reader:
 
     def __init__(self, catalog: Catalog):
         self._catalog = catalog
-        self._kept = KeptResults()
+        self.kept = KeptResults()
 
     def read(self, source: str | None, options: ReadOptions) -> DataFrame:
         if (source is None) == (options.query is None):
@@ -46,29 +47,34 @@ class Reader:
             return self._named(name, options).count()
         table = self._catalog.get(name, options.snapshot_time_millis)
         if table.query is None and not options.restricts_rows:
-            return statistics(self._catalog, table).row_count
+            present_ms = Resolver(self._catalog, options).present_ms
+            return statistics(self._catalog, table.unexpired(present_ms)).row_count
         return self._table(replace(table, require_partition_filter=False), options).count()
 
     def _query(self, text: str, options: ReadOptions) -> DataFrame:
         _require_views(options, "a query")
-        resolver = Resolver(self._catalog, options.snapshot_time_millis)
+        resolver = Resolver(self._catalog, options)
         rows = with_pruned_scans(self._catalog, partial(resolver.query, text, options))
-        # A kept result also serves reads with other filters, so it is stored whole.
-        return _row_filter(options)(self._kept.serve(text, options, rows))
+        if options.cache_expiration_time_in_minutes:
+            # A kept result also serves reads with other filters, so it is stored whole.
+            rows = self.kept.serve(text, options, rows, resolver.states(rows))
+        return _row_filter(options)(rows)
 
     def _named(self, name: TableName, options: ReadOptions) -> DataFrame:
         if not name.is_wildcard:
             return self._table(self._catalog.get(name, options.snapshot_time_millis), options)
-        resolver = Resolver(self._catalog, options.snapshot_time_millis)
-        return self._filtered(partial(resolver.wildcard, name), options)
+        resolver = Resolver(self._catalog, options)
+        rows_of = partial(resolver.wildcard, name, with_start=options.with_partition_start)
+        return self._filtered(rows_of, options)
 
     def _table(self, table: Table, options: ReadOptions) -> DataFrame:
         if table.query is not None:
             _require_views(options, f"the view {table.name}")
-        if options.partitions_of is not None:
-            chosen = table.only(partitions_holding(table, options.partitions_of))
+        for values in _partition_values(table, options):
+            chosen = table.only(partitions_holding(table, values))
             table = replace(chosen, require_partition_filter=False)
-        rows_of = partial(Resolver(self._catalog, options.snapshot_time_millis).table, table)
+        resolver = Resolver(self._catalog, options)
+        rows_of = partial(resolver.table, table, with_start=options.with_partition_start)
         if table.query or table.require_partition_filter or options.restricts_rows:
             return self._filtered(rows_of, options)
         return rows_of(partial(scan, self._catalog))
@@ -83,6 +89,17 @@ def _require_views(options: ReadOptions, what: str) -> None:
         raise NotAllowed(f"Views are disabled. To read {what}, set the option viewsEnabled to true")
 
 
+def _partition_values(table: Table, options: ReadOptions) -> Iterator[DataFrame]:
+    """The DataFrames among the options whose values choose the table's partitions."""
+    if options.partitions_of is not None:
+        yield options.partitions_of
+    if options.matching is not None and table.partitioning is not None:
+        (name,) = options.matching.columns
+        field = find_field(table.schema, name)
+        if field is not None and field.name == table.partitioning.field:
+            yield options.matching.select(top_level(name).try_cast(field.dataType).alias(name))
+
+
 def _row_filter(options: ReadOptions) -> Callable[[DataFrame], DataFrame]:
     """The step that applies the options ``filter`` and ``matching``."""
     match = None if options.matching is None else membership_filter(options.matching)

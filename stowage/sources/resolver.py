@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.catalog.names import TableName
+from stowage.catalog.partitioning import PARTITION_START
 from stowage.catalog.registry import Catalog
 from stowage.catalog.table import Kind, Table
+from stowage.catalog.versions import now_ms
 from stowage.errors import InvalidOption, NotFound
 from stowage.functions.columns import top_level
 from stowage.functions.nested import conform
@@ -17,6 +19,7 @@ from stowage.operators.sets import union_by_name
 from stowage.options import ReadOptions
 from stowage.plans import lineage
 from stowage.plans.pruning import StandIns
+from stowage.sources.files import files_fingerprint
 from stowage.sources.queries import run_query
 from stowage.sources.scan import Scan
 
@@ -27,37 +30,54 @@ TABLE_SUFFIX = "_TABLE_SUFFIX"
 class Resolver:
     """Serves one read, which sees the same version of a table however often it names it."""
 
-    def __init__(self, catalog: Catalog, as_of_ms: int | None = None):
+    def __init__(self, catalog: Catalog, options: ReadOptions = ReadOptions()):
         self._catalog = catalog
-        self._as_of_ms = as_of_ms
-        self._find = cache(partial(catalog.find, as_of_ms=as_of_ms))
+        self._as_of_ms = options.snapshot_time_millis
+        times = options.present_time_millis, self._as_of_ms, now_ms()
+        #: The time at which partitions count as expired.
+        self.present_ms = next(time for time in times if time is not None)
+        self._find = cache(partial(catalog.find, as_of_ms=self._as_of_ms))
         self._list = cache(catalog.tables)
+        self._state = cache(self._state_of)
 
-    def table(self, table: Table, scan: Scan) -> DataFrame:
-        """The rows of a table or view, marked for lineage with its name and version."""
+    def table(self, table: Table, scan: Scan, with_start: bool = False) -> DataFrame:
+        """The unexpired rows of a table or view, marked for lineage with its name and version."""
         if table.query is None:
-            rows = scan(table)
+            rows = scan(table.unexpired(self.present_ms), with_start)
         elif table.kind is Kind.VIEW:
             rows = self.view(table.name, table.query, scan)
-        elif lineage.all_versions(self.outline(table.name, table.query)) == table.built_from:
-            rows = lineage.tag(scan(table), table.built_from)
+        elif self.states(outline := self.outline(table.name, table.query)) == table.built_from:
+            rows = lineage.tag(scan(table, False), lineage.all_versions(outline))
         else:
             # The stored rows of the materialized view are out of date, so its query serves.
             rows = conform(self.view(table.name, table.query, scan), table.schema)
         return lineage.tag(rows, {str(table.name): table.version})
 
-    def wildcard(self, pattern: TableName, scan: Scan) -> DataFrame:
-        """The rows of all tables, views aside, whose names match ``prefix*``."""
+    def states(self, rows: DataFrame) -> dict[str, str]:
+        """For every table that ``rows`` depends on, a text that changes whenever its rows do."""
+        versions = lineage.all_versions(rows)
+        return {name: f"{version}{self._state(name)}" for name, version in versions.items()}
+
+    def _state_of(self, name: str) -> str:
+        """What can change without a commit: external files, and which partitions have expired."""
+        table = self._find(self._catalog.name(name))
+        if table is not None and table.files is not None:
+            return f" files {files_fingerprint(self._catalog.spark, table.files)}"
+        expired = table and table.expired(table.partitions, self.present_ms)
+        return f" less {len(expired)}" if expired else ""
+
+    def wildcard(self, pattern: TableName, scan: Scan, with_start: bool = False) -> DataFrame:
+        """The rows of all tables, views and aliases aside, whose names match ``prefix*``."""
         if self._as_of_ms is not None:
             raise InvalidOption("A wildcard read cannot take a snapshot time")
         prefix = pattern.table.removesuffix("*")
         # The suffix is a constant per table, so Spark drops the tables that a filter rules out.
         parts = [
-            self.table(table, scan).withColumn(
+            self.table(table, scan, with_start).withColumn(
                 TABLE_SUFFIX, F.lit(table.name.table.removeprefix(prefix))
             )
             for table in self._list(pattern.dataset, pattern.project, prefix)
-            if table.query is None
+            if table.query is None and table.target is None
         ]
         if not parts:
             raise NotFound(f"No table matches {pattern}")
@@ -66,6 +86,7 @@ class Resolver:
 
     def query(self, text: str, options: ReadOptions, scan: Scan) -> DataFrame:
         """SQL text as a lazy DataFrame. It sees tables in their stored types."""
+        with_start = options.with_partition_start or PARTITION_START in text.upper()
 
         def rows_of(mention: str) -> DataFrame | None:
             try:
@@ -73,9 +94,9 @@ class Resolver:
             except InvalidOption:
                 return None
             if name.is_wildcard:
-                return self.wildcard(name, scan)
+                return self.wildcard(name, scan, with_start)
             table = self._find(name)
-            return None if table is None else self.table(table, scan)
+            return None if table is None else self.table(table, scan, with_start)
 
         return run_query(self._catalog.spark, text, options, rows_of)
 

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from stowage.catalog.partitioning import PARTITION, TimePartitioning
+from stowage.catalog.partitioning import PARTITION, PARTITION_START, TimePartitioning
 from stowage.catalog.registry import Catalog
 from stowage.catalog.table import BATCH, Table
 from stowage.functions.nested import conform
 from stowage.plans.pruning import StandIns
 from stowage.sources.files import batched_listing, direct_listing, read_files
 
-Scan = Callable[[Table], DataFrame]
+#: Gives the rows of a table, with or without the start of each row's partition.
+Scan = Callable[[Table, bool], DataFrame]
 
 # More tables than this are likely the shards of a wildcard, most of which a filter rules out.
 _FEW_TABLES = 4
@@ -30,15 +31,17 @@ def with_pruned_scans(catalog: Catalog, build: Callable[[Scan], DataFrame]) -> D
     """
     stand_ins, listed = StandIns(catalog.spark), {}
 
-    def draft_scan(table: Table) -> DataFrame:
+    def draft_scan(table: Table, with_start: bool) -> DataFrame:
         if table.name not in listed:
             if table.partitioning is not None or len(listed) >= _FEW_TABLES:
-                return stand_ins.of(table)
+                return stand_ins.of(table, with_start)
             listed[table.name] = scan(catalog, table)
         return listed[table.name]
 
-    def final_scan(table: Table) -> DataFrame:
-        return listed[table.name] if table.name in listed else scan(catalog, narrowed[table.name])
+    def final_scan(table: Table, with_start: bool) -> DataFrame:
+        if table.name in listed:
+            return listed[table.name]
+        return scan(catalog, narrowed[table.name], with_start)
 
     draft = build(draft_scan)
     if not stand_ins:
@@ -47,7 +50,7 @@ def with_pruned_scans(catalog: Catalog, build: Callable[[Scan], DataFrame]) -> D
     return build(final_scan)
 
 
-def scan(catalog: Catalog, table: Table) -> DataFrame:
+def scan(catalog: Catalog, table: Table, with_start: bool = False) -> DataFrame:
     """The rows of ``table`` in its stored types, followed by its pseudo columns."""
     if table.files is not None:
         return read_files(catalog.spark, table.files, table.schema)
@@ -60,6 +63,8 @@ def scan(catalog: Catalog, table: Table) -> DataFrame:
         # The folder tells the whole value, so Spark itself can prune by later filters and joins.
         day = F.date_from_unix_date(PARTITION)
         derived = {field.name: day.alias(field.name, metadata=field.metadata)}
+    if with_start:
+        derived[PARTITION_START] = layout.first_value(F.col(PARTITION))
     return rows.withColumns(derived).drop(PARTITION)
 
 

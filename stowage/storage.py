@@ -6,6 +6,7 @@ up for. Only small metadata files pass through here, never table rows.
 
 from __future__ import annotations
 
+import copy
 import threading
 import uuid
 
@@ -94,6 +95,19 @@ class OwnPath:
     def remove(self) -> None:
         self._storage._fs.delete(self._storage._path(self.path), True)
 
+    def free(self) -> int:
+        """Remove the path and return the bytes that were under it."""
+        size = self._storage.usage(self.path)[0] if self._storage.exists(self.path) else 0
+        self.remove()
+        return size
+
+    def entries(self) -> dict[str, OwnPath]:
+        """What has been written into this folder, by name."""
+        entries = {name: copy.copy(self) for name in self._storage.names_in(self.path)}
+        for name, entry in entries.items():
+            entry.path = f"{self.path}/{name}"
+        return entries
+
     def make_temporary_folder(self) -> None:
         """Create the folder and have it removed when the application ends."""
         path = self._storage._path(self.path)

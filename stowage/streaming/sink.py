@@ -14,15 +14,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stowage.catalog.names import TableName
 from stowage.catalog.registry import Catalog
-from stowage.errors import InvalidOption
-from stowage.options import WriteOptions
-from stowage.session import default_setting
+from stowage.catalog.table import Table
+from stowage.errors import ConcurrentChange, InvalidOption
+from stowage.options import StreamOptions
+from stowage.session import overridden_setting
+from stowage.sinks.maintenance import compact
 from stowage.sinks.writer import MicroBatch, write_table
 from stowage.sources.files import batched_listing
 from stowage.storage import Storage
 
 _SAVE_MODES = {"append": "append", "complete": "overwrite"}
-_STATE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The folders that the sink joins from time to time are under this size.
+_SMALL_BYTES = 2**24
 
 EachBatch = Callable[[DataFrame, int], None]
 
@@ -43,7 +47,7 @@ class TableSink:
         name: TableName,
         checkpoint: str | None,
         output_mode: str,
-        options: WriteOptions,
+        options: StreamOptions,
     ):
         if not checkpoint:
             raise InvalidOption("A stream into a table needs a checkpoint location")
@@ -63,25 +67,33 @@ class TableSink:
 
     def catch_up(self, stream: DataFrame, each_batch: EachBatch | None = None) -> None:
         """Work through all that has arrived, and stop. ``each_batch`` must call this sink."""
-        spark = stream.sparkSession
-        with ExitStack() as defaults:
-            defaults.enter_context(batched_listing(spark))
-            if self._output_mode == "complete":
-                # State that is written whole in every batch is small, and Spark never merges its
-                # partitions. So one per core is better than the default of two hundred.
-                cores = spark.sparkContext.defaultParallelism
-                defaults.enter_context(default_setting(spark, _STATE_PARTITIONS_SETTING, cores))
-            drain(self.writer(stream).foreachBatch(each_batch or self))
+        spark, partitions = stream.sparkSession, self._options.state_partitions
+        writer = self.writer(stream).foreachBatch(each_batch or self).trigger(availableNow=True)
+        # A stream copies the session's settings as it starts, so they are back before it runs.
+        with ExitStack() as settings:
+            settings.enter_context(batched_listing(spark))
+            if partitions is not None:
+                settings.enter_context(overridden_setting(spark, _STATE_PARTITIONS, partitions))
+            running = writer.start()
+        running.awaitTermination()
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         micro_batch = MicroBatch(self._stream_id, batch_id)
-        if write_table(self._catalog, rows, self._name, self._options, micro_batch) is not None:
+        if table := write_table(self._catalog, rows, self._name, self._options, micro_batch):
+            if self._options.compact_every and (batch_id + 1) % self._options.compact_every == 0:
+                self._compact(table)
             return
         _log.info("Skipped micro-batch %d, which %s already holds", batch_id, self._name)
         if self._checkpoint.exists(f"{self._checkpoint.root}/state"):
             # Stateful steps save their state only when the batch is run, even if it is not kept.
             rows.write.format("noop").mode("append").save()
 
+    def _compact(self, table: Table) -> None:
+        try:
+            compact(self._catalog, table, _SMALL_BYTES)
+        except ConcurrentChange as error:
+            _log.info("Left the compaction for next time: %s", error)
+
     @cached_property
     def _stream_id(self) -> str:
         """Spark keeps this in the checkpoint: a restart has the same, a fresh start a new one."""

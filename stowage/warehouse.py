@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stowage.catalog import versions
 from stowage.catalog.registry import Catalog
-from stowage.catalog.table import ExternalFiles, Kind, Table
+from stowage.catalog.table import Event, ExternalFiles, Kind, Table
 from stowage.catalog.types import Declared, as_schema
 from stowage.errors import AlreadyExists, NotAllowed
 from stowage.formats import require_format
-from stowage.options import SETTING_PREFIX, Options, ReadOptions, WriteOptions
-from stowage.sinks import maintenance, views
+from stowage.options import SETTING_PREFIX, Options, ReadOptions, StreamOptions, WriteOptions
+from stowage.scripts import run_script
+from stowage.sinks import maintenance, retention, views
 from stowage.sinks.definitions import new_table
 from stowage.sinks.merge import merge_into
 from stowage.sinks.validation import refusal
@@ -107,10 +108,20 @@ class Warehouse:
         self, table: str, checkpoint: str | None, output_mode: str = "append", **options: Any
     ) -> TableSink:
         """What :meth:`write_stream` calls per micro-batch, for one's own ``foreachBatch``."""
-        parsed = WriteOptions.parse(self.spark, options)
+        parsed = StreamOptions.parse(self.spark, options)
         name = self.catalog.name(table, parsed)
         return TableSink(self.catalog, name, checkpoint, output_mode, parsed)
 
+    def run_script(
+        self, script: str, values: Mapping[str, str] | None = None, **options: Any
+    ) -> None:
+        """Run CREATE, INSERT and DROP statements on these tables, up to the first that fails.
+
+        Each ends in a semicolon and is one commit. ``values`` fill the script's ``:name`` markers,
+        always quoted, and ``IDENTIFIER(:name)`` makes one a name. Options apply to every write.
+        """
+        run_script(self, script, values or {}, options)
+
     # Defining
 
     def create_table(self, table: str, schema: Declared, **options: Any) -> Table:
@@ -130,6 +141,14 @@ class Warehouse:
         name = self.catalog.name(table, parsed)
         return self.catalog.create(Table(name, schema, Kind.EXTERNAL, files=files))
 
+    def create_alias(self, alias: str, table: str) -> Table:
+        """Give a table a second name to read and write it by. Dropping that leaves the table."""
+        target = self.table(table)
+        event = Event("create", inputs=(str(target.name),))
+        name = self.catalog.name(alias)
+        entry = Table(name, target.schema, Kind.ALIAS, target=target.name, event=event)
+        return self.catalog.create(entry)
+
     def create_view(self, view: str, query: str, materialized: bool = False) -> Table:
         """Name a query. A materialized view stores its rows and uses them while up to date."""
         name = self.catalog.name(view)
@@ -163,9 +182,19 @@ class Warehouse:
     # Upkeep
 
     def expire_partitions(self, table: str, now_ms: int | None = None) -> Table | None:
-        """Drop the time partitions that have outlived the table's expiration at ``now_ms``."""
+        """Drop for good the expired partitions, which reads leave out in any case."""
         now_ms = versions.now_ms() if now_ms is None else now_ms
-        return maintenance.expire_partitions(self.catalog, self.catalog.name(table), now_ms)
+        return retention.expire_partitions(self.catalog, self.table(table).name, now_ms)
+
+    def free_expired(self, table: str | None = None, now_ms: int | None = None) -> int:
+        """Delete expired query results and a table's expired partitions. Returns the bytes freed.
+
+        Only what this object has written itself is deleted, and nothing that a snapshot or a copy
+        uses. Reads as of earlier times can then fail. :meth:`unused_folders` lists the rest.
+        """
+        now_ms = versions.now_ms() if now_ms is None else now_ms
+        freed = retention.free_expired(self.catalog, self.table(table), now_ms) if table else 0
+        return freed + self._reader.kept.free_expired()
 
     def compact(self, table: str, small_bytes: int = 2**27) -> Table | None:
         """Join what writes of under ``small_bytes`` per partition have scattered."""
@@ -176,7 +205,7 @@ class Warehouse:
         return maintenance.restore(self.catalog, self.table(table, as_of_ms))
 
     def unused_folders(self, since_ms: int) -> DataFrame:
-        """The data folders that nothing has used since then. The library never deletes them."""
+        """The data folders that nothing has used since then, for your storage's clean-up."""
         return metadata.unused_folders(self.catalog, since_ms)
 
     # Describing
@@ -189,8 +218,12 @@ class Warehouse:
         return self.catalog.get(self.catalog.name(table), as_of_ms)
 
     def statistics(self, table: str) -> metadata.Statistics:
-        """A table's exact row count and stored size, without reading any column."""
-        return metadata.statistics(self.catalog, self.table(table))
+        """The exact number and stored size of the unexpired rows, without reading any column."""
+        return metadata.statistics(self.catalog, self.table(table).unexpired(versions.now_ms()))
+
+    def footprint(self, table: str) -> metadata.Statistics:
+        """The rows and bytes in all of a table's files, replaced and expired ones included."""
+        return metadata.footprint(self.catalog, self.table(table))
 
     def partitions(self, table: str, *measures: Column) -> DataFrame:
         """One row per stored partition, with its row count and any further aggregates."""

@@ -95,22 +95,13 @@ def test_stream_json(run, warehouse, tmp_path):
     assert_rows(warehouse.read("landed.records"), [(1, "a")])
 
 
-def test_script(spark, tmp_path):
-    script = tmp_path / "make.sql"
-    script.write_text("CREATE TABLE IDENTIFIER(:name) USING parquet AS SELECT 1 AS one;\n")
-    assert main(["script", str(script), "--set", "name=from_script"]) == 0
-    assert_rows(spark.table("from_script"), [(1,)])
-    spark.sql("DROP TABLE from_script")
-
-
-def test_a_script_can_read_tables_of_the_warehouse(spark, run, warehouse, tmp_path):
+def test_a_script_reads_and_creates_tables_of_the_warehouse(spark, run, warehouse, tmp_path):
     warehouse.write(spark.range(3), "t")
-    script = tmp_path / "copy.sql"
-    script.write_text("CREATE TABLE copied USING parquet AS SELECT sum(id) AS total FROM numbers;")
-    assert run("script", script, "--table", "numbers=shop.t") == 0
-    assert_rows(warehouse.sql("TABLE copied"), [(3,)])
-    spark.sql("DROP TABLE copied")
-    spark.catalog.dropTempView("numbers")
+    script = tmp_path / "total.sql"
+    script.write_text("CREATE TABLE IDENTIFIER(:name) AS SELECT sum(id) AS total FROM shop.t;\n")
+    assert run("script", script, "--set", "name=shop.total", "--option", "labels.by=script") == 0
+    assert_rows(warehouse.read("total"), [(3,)])
+    assert warehouse.table("total").labels == {"by": "script"}
 
 
 def test_a_job_takes_parameters_and_keeps_its_tables_in_the_warehouse(run, warehouse, data_root):

@@ -35,4 +35,11 @@ def test_job_matches_its_sql(comparisons, job):
 
 def test_every_sql_file_belongs_to_a_job():
     statements = (resources.files("stowage.jobs") / "sql").iterdir()
-    assert {path.name.removesuffix(".sql") for path in statements} == set(STATED_IN_SQL)
+    names = {path.name.removesuffix(".sql") for path in statements}
+    assert names == {*STATED_IN_SQL, "rolling_retention_rows"}
+
+
+def test_rolling_retention_matches_its_sql_except_for_the_bytes(spark, data_dir):
+    runs = JOBS["rolling_retention_cleanup"](spark, data_dir)
+    assert_matches_sql(runs.drop("freed_bytes"), data_dir, expected_sql("rolling_retention_rows"))
+    assert runs.where("freed_bytes < 0").isEmpty()

@@ -15,6 +15,9 @@ from pyspark.sql.types import LongType, TimestampType
 from stowage import Warehouse, with_descriptions
 from stowage.catalog.partitioning import RangePartitioning, TimePartitioning
 from stowage.errors import InvalidOption, NotAllowed, RowsRefused
+from stowage.jobs import partitions as partition_jobs
+from stowage.jobs import queries as query_jobs
+from stowage.plans.inspection import items
 from stowage.session import small_frame
 from tests.support import assert_rows, column_of, files_read, physical_plan, rows_of, utc
 
@@ -271,17 +274,74 @@ def test_spark_prunes_daily_date_partitions_by_any_later_filter(spark, warehouse
     assert tuesdays.schema["at"].metadata["description"] == "The day"
 
 
-def test_few_matching_keys_prune_and_many_are_joined(spark, ten_days):
-    few = small_frame(spark, zip([15, 15, 16, None]), "at long")
-    pruned = ten_days.read("r", matching=few)
-    assert (column_of(pruned, "at"), len(folders_read(pruned))) == ([15, 16], 1)
-    assert "PushedFilters: [In(at, [15,16])]" in physical_plan(pruned)
+@pytest.mark.parametrize("count", [10, 1_001, 100_000])
+def test_any_number_of_matching_keys_chooses_partitions(spark, ten_days, count):
+    few = small_frame(spark, zip([15, 15, None]), "at long")
+    matched = ten_days.read("r", matching=few.union(spark.range(105, 104 + count)))
+    assert (column_of(matched, "at"), len(folders_read(matched))) == ([15, 105], 2)
 
-    joined = ten_days.read("r", matching=spark.range(103, 5000).toDF("at"))
-    assert column_of(joined, "at") == [103, 104, 105] and "LeftSemi" in physical_plan(joined)
-    noon = timed(spark, {0: "2024-01-04 12:00:00"}).select("at")
-    assert_rows(ten_days.read("t", matching=noon), [(4, utc("2024-01-04 12:00:00"))])
-    assert ten_days.count("r", matching=few.limit(0)) == 0
+    noon = F.unix_micros(F.lit(utc("2024-01-02 12:00:00"))) + F.col("id") % 2 * 7_000 * DAY_MS
+    times = spark.range(count).select(F.timestamp_micros(noon + F.expr("id div 2")).alias("at"))
+    matched = ten_days.read("t", matching=times)
+    assert (column_of(matched, "id"), len(folders_read(matched))) == ([2, 9], 2)
+
+
+def test_matching_keys_can_be_texts_or_none_at_all(spark, ten_days):
+    texts = spark.range(8, 200).select(F.col("id").cast("string").alias("at"))
+    assert column_of(ten_days.read("r", matching=texts), "at") == list(range(8, 106))
+    assert ten_days.count("r", matching=texts.limit(0)) == 0
+
+
+def test_a_join_to_few_stations_skips_most_clustered_rows(spark, warehouse, data_root, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    settings("spark.sql.shuffle.partitions", 80)
+    usage = partition_jobs.join_pruned_clusters(spark, str(data_root / "sf0.01"), into=warehouse)
+    settings("spark.sql.adaptive.enabled", False)
+    assert (usage := usage.select("*")).collect()
+    scans = items(usage._jdf.queryExecution().executedPlan().collectLeaves())
+    scanned = max(scan.metrics().apply("numOutputRows").value() for scan in scans)
+    assert scanned < warehouse.count("trips") / 2
+
+
+def test_spark_prunes_by_the_partition_start_in_filters_and_joins(spark, ten_days, tmp_path):
+    assert ten_days.read("t").columns == ["id", "at"]
+    rows = ten_days.read("t", with_partition_start=True)
+    fridays = rows.where("weekday(_PARTITIONSTART) = 4")
+    assert re.search(r"PartitionFilters: \[.*weekday", physical_plan(fridays))
+    assert column_of(fridays, "id") == [5]
+
+    timed(spark, {1: "2024-01-03", 2: "2024-01-04"}).write.parquet(str(tmp_path / "days"))
+    chosen = spark.read.parquet(str(tmp_path / "days")).toDF("n", "_PARTITIONSTART").where("n = 1")
+    joined = rows.join(chosen, "_PARTITIONSTART")
+    assert re.search(r"PartitionFilters: \[.*dynamicpruning", physical_plan(joined))
+    assert column_of(joined, "id") == [3]
+    in_sql = ten_days.sql("SELECT at FROM r WHERE _PARTITIONSTART = 11")
+    assert column_of(in_sql, "at") == list(range(11, 21))
+
+
+def test_a_view_can_hand_the_partition_start_to_spark(spark, data_root):
+    weeks = query_jobs.query_pruned_partitions(spark, str(data_root / "sf0.001"))
+    assert re.search(r"PartitionFilters: \[.*_partition.*2023-12-25", physical_plan(weeks))
+
+
+def test_a_required_partition_filter_cannot_be_met_by_accident(spark, warehouse):
+    rows = timed(spark, {1: "2024-01-01", 2: "2024-01-02", 3: None})
+    warehouse.write(rows, "t", partition_field="at", partition_require_filter=True)
+    for refused in (
+        "SELECT * FROM t a JOIN t b USING (at)",
+        "SELECT * FROM t WHERE at >= '2024-01-02' OR id > 0",
+        "SELECT * FROM t WHERE unix_seconds(at) > id",
+        "SELECT count(id) FROM t",
+    ):
+        with pytest.raises(NotAllowed, match="condition on at"):
+            warehouse.sql(refused)
+    for allowed, count in (
+        ("SELECT count(*) FROM t", 3),
+        ("SELECT count(id) FROM t WHERE at IS NOT NULL", 2),
+        ("SELECT count(id) FROM t WHERE at IS NULL OR at >= '2024-01-02' AND id > 0", 2),
+        ("SELECT count(*) FROM t a JOIN t b USING (at) WHERE a.at < '2024-01-02'", 1),
+    ):
+        assert_rows(warehouse.sql(allowed), [(count,)])
 
 
 def test_the_values_of_another_table_choose_partitions(spark, ten_days):
@@ -340,7 +400,7 @@ def test_partitions_expire_whole_and_only_once(spark, warehouse):
     assert warehouse.expire_partitions("t", now_ms - 1) is None
     assert warehouse.expire_partitions("t", now_ms).event.operation == "expire"
     assert warehouse.expire_partitions("t", now_ms) is None
-    assert ids(warehouse) == [0, 2]
+    assert ids(warehouse, present_time_millis=now_ms - 1) == [0, 2]
 
 
 def skewed_days(spark):
@@ -396,6 +456,15 @@ def test_a_merge_without_partitions_and_with_null_keys(spark, warehouse):
     assert_rows(warehouse.read("t"), [(1, None), (2, "c"), (None, "d"), (None, "e")])
 
 
+def test_a_merge_refuses_a_source_that_repeats_a_key(spark, warehouse):
+    stored = warehouse.write(small_frame(spark, zip(range(3)), "id long"), "t")
+    with pytest.raises(RowsRefused, match="2 rows with the key {'id': 1}"):
+        warehouse.merge(small_frame(spark, zip([1, 1, 7]), "id long"), "t", ["id"])
+    assert warehouse.table("t") == stored
+    warehouse.merge(small_frame(spark, zip([None, None]), "id long"), "t", ["id"])
+    assert ids(warehouse) == [None, None, 0, 1, 2]
+
+
 def test_compaction_joins_scattered_partitions_and_leaves_the_rest(spark, warehouse):
     warehouse.write(timed(spark, {1: "2024-01-01", 2: "2024-01-02"}), "t", partition_field="at")
     for number in (3, 4):

@@ -192,3 +192,25 @@ def test_a_wildcard_does_not_even_list_shards_that_its_filter_rules_out(spark, w
     assert_rows(chosen, [(0, "0"), (0, "7")])
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         warehouse.read("logs_*")
+
+
+def test_a_with_clause_does_not_capture_a_qualified_table(numbers):
+    shadow = "WITH T AS (SELECT 99L AS id) SELECT count(*), max(id) FROM"
+    assert_rows(numbers.sql(f"{shadow} shop.t"), [(3, 2)])
+    assert_rows(numbers.sql(f"{shadow} t"), [(1, 99)])
+    assert_rows(numbers.sql(f"SELECT * FROM ({shadow} main.shop.t)"), [(3, 2)])
+
+
+def test_stored_results_notice_changes_to_external_files(spark, warehouse, tmp_path):
+    def counts():
+        sources = "v", "SELECT * FROM outside"
+        return [warehouse.read(source, views_enabled=True).count() for source in sources]
+
+    folder = tmp_path / "outside"
+    spark.range(3).write.parquet(str(folder))
+    warehouse.create_external_table("outside", str(folder))
+    warehouse.create_view("v", "TABLE outside", materialized=True)
+    assert counts() == [3, 3]
+    assert not any(folder in path.parents for path in files_read(warehouse.sql("TABLE v")))
+    spark.range(3).write.mode("append").parquet(str(folder))
+    assert counts() == [6, 6]

@@ -95,7 +95,7 @@ def test_one_null_in_a_required_field_refuses_the_whole_write(spark, warehouse,
     schema = "id long NOT NULL, s struct<a: long NOT NULL>, l array<struct<a: long NOT NULL>>"
     warehouse.create_table("t", schema)
     rows = spark.createDataFrame([(0, None, [None]), row], schema.replace(" NOT NULL", ""))
-    with pytest.raises(RowsRefused, match=f"1 of 2 rows.* column {path} is null"):
+    with pytest.raises(RowsRefused, match=f"required column {path} is null"):
         warehouse.write(rows, "t", "append")
     assert (warehouse.count("t"), files_stored(warehouse)) == (0, set())
 
@@ -140,7 +140,7 @@ def test_text_becomes_a_time_or_is_screened_out(spark, warehouse, settings, kind
     settings("spark.sql.session.timeZone", "America/New_York")
     warehouse.create_table("t", [{"name": "at", "type": kind}])
     texts = spark.createDataFrame([(text,) for text in [None, *valid, *invalid]], "at string")
-    with pytest.raises(RowsRefused, match=f"{len(invalid)} of .* at is not a valid"):
+    with pytest.raises(RowsRefused, match="because at is not a valid"):
         warehouse.write(texts, "t", "append")
 
     accepted, refused = warehouse.screen(texts, "t")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from threading import Barrier
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,10 @@ from stowage import ExternalFiles
 from stowage.errors import InvalidOption
 from stowage.jobs import streams
 from stowage.session import small_frame
+from stowage.sinks.batches import PendingBatch
 from stowage.streaming.landing import stream_files
 from stowage.streaming.sink import drain
-from tests.support import assert_rows, column_of, utc
+from tests.support import assert_rows, column_of, files_read, utc
 
 TRIPS = "trip_id long, start_station_id long, start_date timestamp, duration_sec long"
 NOON = utc("2024-01-01 12:00:00")
@@ -127,3 +129,50 @@ def test_json_files_are_loaded_once_whatever_they_hold(warehouse, tmp_path):
     assert_rows(load(), expected)
     (landing / "0-late.json").write_text('{"col1": 1, "col2": "one"}')
     assert_rows(load(), [*expected, (1, "one")])
+
+
+def test_a_sink_compacts_what_it_has_scattered(warehouse, land, tmp_path):
+    for trip_id in range(4):
+        stream = land((trip_id, 1, NOON, 60))
+    warehouse.sink("t", str(tmp_path / "checkpoint"), compact_every=3).catch_up(stream)
+    assert column_of(warehouse.read("t"), "trip_id") == [0, 1, 2, 3]
+    assert len(warehouse.table("t").batches) == 2
+
+
+def test_state_partitions_are_the_sinks_own(spark, warehouse, land, tmp_path):
+    sink = warehouse.sink("t", str(tmp_path / "checkpoint"), "complete", state_partitions=3)
+    seen = []
+
+    def note_setting(rows, batch_id):
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        sink(rows, batch_id)
+
+    sink.catch_up(streams.station_totals(land((1, 1, NOON, 60))), note_setting)
+    assert seen == ["8"] and len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+
+
+def test_backfills_a_load_and_a_stream_all_land_although_they_overlap(
+    spark, warehouse, land, tmp_path, monkeypatch
+):
+    def trips(starts: dict):
+        rows = [(trip_id, 1, day and utc(day), 60) for trip_id, day in starts.items()]
+        return small_frame(spark, rows, TRIPS)
+
+    stored = {1: "2023-11-01", 2: "2023-11-02", 3: "2023-12-01"}
+    warehouse.write(trips(stored), "t", partition_field="start_date")
+    untouched = files_read(warehouse.read("t", filter="start_date = '2023-11-02'"))
+
+    # No writer commits before all four have stored their rows, so three are overtaken.
+    all_stored, commit = Barrier(4, timeout=120), PendingBatch.commit
+
+    def commit_together(*arguments):
+        all_stored.wait()
+        return commit(*arguments)
+
+    monkeypatch.setattr(PendingBatch, "commit", commit_together)
+    reloads = trips({4: "2023-11-01", 5: "2023-12-01", 6: "2024-01-01", 7: None})
+    checkpoint, limits = str(tmp_path / "checkpoint"), ["2023-12-01", "2024-01-01"]
+    stream = land((8, 1, NOON, 60))
+    streams.backfill_beside_stream(warehouse, "t", stream, checkpoint, reloads, limits)
+    assert column_of(warehouse.read("t"), "trip_id") == [2, 4, 5, 6, 7, 8]
+    assert warehouse.table("t").version == 5 and untouched < files_read(warehouse.read("t"))
