@@ -28,7 +28,7 @@ _LARGEST_VOCABULARY_BYTES = 2**27
 # A worker remembers the ids of this many words, which takes about 40 bytes each.
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 20_000
-_BATCH_BYTES = 2**24
+_BATCH_BYTES = 5_000_000
 
 # Words of these letters and marks are left alone by every form of Unicode composition.
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -116,13 +116,19 @@ class _Encoder:
             # The frequent words are among those that came first.
             self._words = self._words[: _REMEMBERED_WORDS // 2]
             self._word_ids = self._word_ids[: _REMEMBERED_WORDS // 2]
-        known = len(self._words)
-        coded = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
-        self._words = coded.dictionary
-        starts = range(known, len(self._words), _WORDS_PER_CALL)
-        learned = (self._encode_words(self._words[at : at + _WORDS_PER_CALL]) for at in starts)
+        # The few words at hand are hashed and the many known ones only probe, which saves memory.
+        coded, known = words.dictionary_encode(), len(self._words)
+        matches = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = np.arange(known, known + len(new))
+
+        starts = range(0, len(new), _WORDS_PER_CALL)
+        learned = (self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in starts)
         self._word_ids = pa.concat_arrays([self._word_ids, *learned])
-        return self._word_ids.take(coded.indices)
+        self._words = pa.concat_arrays([self._words, new])
+        return self._word_ids.take(places[coded.indices.to_numpy()])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         def ids(word: str) -> list[int]:

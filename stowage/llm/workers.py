@@ -50,7 +50,10 @@ def in_batches(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, _slices(batch, batch_bytes))
+            for some in _slices(batch, batch_bytes):
+                yield function(some)
+                # Workers live on between tasks, and Arrow would keep all that they ever needed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
 
