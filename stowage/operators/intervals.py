@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stowage.operators.ordering import frames_in_groups
-from stowage.session import materialize
+from stowage.operators.pieces import HOME, PIECE, Pieces
 
 # An interval's partners are listed so many at a time, however many it has.
 _PARTNERS_AT_A_TIME = 4096
@@ -19,47 +18,54 @@ def overlapping_pairs(intervals: DataFrame, group: str, item: str) -> DataFrame:
     a null or without length are ignored. The result has ``group``, ``low`` and ``high``, the two
     items in order, and ``overlap``, the longest stretch that any two of their intervals share.
 
-    Of two overlapping intervals, one starts inside the other. If a group's intervals are numbered
-    by start, those that start inside one have the numbers that follow its own, up to the count of
-    starts before its end. So a sort and a join on these numbers do it, the input is read once, and
-    the work is in proportion to input and result for any mix of lengths and any size of group.
+    Of two overlapping intervals, one starts inside the other. If intervals are numbered by start,
+    those that start inside one have the numbers that follow its own, up to the count of starts
+    before its end. The order is cut into even pieces, and an interval visits each piece that it
+    reaches. So the work is in proportion to input and result, for any mix of lengths and any size
+    of group, and the input is read once for the boundaries and once for the pairs.
     """
-    valid = intervals.select(group, item, "start", "end").dropna().where("end > start")
-    numbered = materialize(_numbered(materialize(valid.distinct()), group, item))
+    valid = intervals.select(group, item, "start", "end").dropna().where("end > start").distinct()
+    pieces = Pieces(valid, [group], ["start"], identity=[item, "start", "end"])
+    numbered = _numbered(pieces.distributed_through([F.col("end") - 1]), pieces.part, item)
 
-    first, last, step = F.col("_first"), F.col("_last"), F.lit(_PARTNERS_AT_A_TIME)
-    covering = (
-        numbered.where(last > F.col("_number"))
-        .withColumn("_first", F.explode(F.sequence(F.col("_number") + 1, last, step)))
+    # Each interval takes its own number and those of its partners, and meets them there.
+    own, first, last, number = map(F.col, ("_own", "_first", "_last", "_number"))
+    step = F.lit(_PARTNERS_AT_A_TIME)
+    owner_first = Window.partitionBy(group, PIECE, number).orderBy(own.desc())
+    met = (
+        numbered.withColumn("_first", F.explode(F.sequence(own, last, step)))
         .withColumn("_number", F.explode(F.sequence(first, F.least(first + step - 1, last))))
+        .withColumn("_other", F.first(F.struct(item, "start", "end")).over(owner_first))
     )
-    starting = numbered.drop("_last").toDF(group, "_other", "_other_start", "_other_end", "_number")
-    pair = F.least(item, "_other").alias("low"), F.greatest(item, "_other").alias("high")
+    other = F.col("_other")
+    pair = F.least(item, other[item]).alias("low"), F.greatest(item, other[item]).alias("high")
     return (
-        # Spark's estimate overlooks that partners outnumber intervals, and might broadcast them.
-        covering.join(starting.hint("merge"), [group, "_number"])
-        .where(F.col(item) != F.col("_other"))
+        met.where((number > own) & (F.col(item) != other[item]))
         .groupBy(group, *pair)
-        .agg(F.max(F.least("end", "_other_end") - F.col("_other_start")).alias("overlap"))
+        .agg(F.max(F.least("end", other["end"]) - other["start"]).alias("overlap"))
     )
 
 
-def _numbered(intervals: DataFrame, group: str, item: str) -> DataFrame:
-    """The intervals that overlap any, with their ``_number`` and the ``_last`` to start in them."""
-    opens = F.col("_opens")
-    events = intervals.withColumn("_opens", F.explode(F.lit([1, 0]))).withColumn(
-        "_at", F.when(opens == 1, F.col("start")).otherwise(F.col("end"))
-    )
+def _numbered(visits: DataFrame, part: WindowSpec, item: str) -> DataFrame:
+    """The intervals that overlap any, with their ``_own`` number and their ``_last`` partner's.
+
+    Numbers begin anew in each piece, and visitors from earlier pieces all have the number 0.
+    """
+    change = F.col("_change")
+    events = visits.withColumn("_change", F.explode(F.lit([1, -1])))
+    position = F.when(change == 1, F.col("start")).otherwise(F.col("end"))
     # At one position, ends come before starts: intervals that only touch do not overlap.
-    order = ["_at", "_opens", item, "start", "end"]
-    swept = frames_in_groups(events, [group], order, {"_starts": opens, "_open": 2 * opens - 1}, {})
+    in_order = part.orderBy("_at", change, item, "start", "end")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = F.count_if((change == 1) & (F.col(HOME) == F.col(PIECE)))
     return (
-        swept.groupBy(*intervals.columns)
+        events.withColumn("_at", position)
+        .withColumns({"_starts": starts.over(so_far), "_open": F.sum(change).over(so_far)})
+        .groupBy(*visits.columns)
         .agg(
-            F.min("_starts").alias("_number"),
+            F.min("_starts").alias("_own"),
             F.max("_starts").alias("_last"),
             F.max("_open").alias("_open"),
         )
-        .where((F.col("_last") > F.col("_number")) | (F.col("_open") > 1))
-        .drop("_open")
+        .where((F.col("_last") > F.col("_own")) | (F.col("_open") > 1))
     )

@@ -99,6 +99,16 @@ class Pieces:
         visits = self._placed.withColumnRenamed(PIECE, HOME).withColumn(PIECE, F.explode(visited))
         return visits.drop(_KEY).repartitionById(len(self._cuts) + 1, PIECE)
 
+    def distributed_through(self, last: Order) -> DataFrame:
+        """Like :meth:`distributed`, but a row also visits all pieces up to the place ``last``.
+
+        ``HOME`` holds a row's own piece.
+        """
+        ends = self._placed.withColumnRenamed(PIECE, HOME)
+        placed = self._with_piece(ends.withColumn(_KEY, _record([*self._group, *last])))
+        visits = placed.withColumn(PIECE, F.explode(F.sequence(HOME, PIECE)))
+        return visits.drop(_KEY).repartitionById(len(self._cuts) + 1, PIECE)
+
     def with_carry(self, rows: DataFrame, summary: DataFrame, **carried: Column) -> DataFrame:
         """``rows`` with the ``carried`` columns of a summary that has a row per group and piece.
 

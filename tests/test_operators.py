@@ -162,8 +162,11 @@ def test_a_join_without_hot_keys_or_with_a_small_side_stays_plain(spark, setting
     assert "_piece" not in physical_plan(skew_safe_join(even, even, ["id"], "full"))
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_overlaps_equal_brute_force_for_any_mix_of_lengths(spark, no_shortcuts, seed):
+@pytest.mark.parametrize(("seed", "piece_rows"), [(0, 10**6), (1, 50), (2, 7)])
+def test_overlaps_equal_brute_force_for_any_mix_of_lengths(
+    spark, no_shortcuts, settings, seed, piece_rows
+):
+    settings("spark.stowage.pieceRows", piece_rows)
     rng = random.Random(seed)
     rows = [(1, 0, -(2**63), 2**63 - 1), (None, 1, 0, 9), (None, 2, 0, 9), (1, 3, None, 9)]
     for _ in range(250):

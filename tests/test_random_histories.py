@@ -52,6 +52,8 @@ class Model:
         return [row for row in self.rows if day_of(row) != START.date()] + first_day
 
     def merge(self, delivery):
+        last_per_key = {row[0]: row for row in delivery if row[0] is not None}
+        delivery = [*last_per_key.values(), *(row for row in delivery if row[0] is None)]
         self.warehouse.merge(small_frame(self.warehouse.spark, delivery, SCHEMA), "t", ["id"])
         keys = {row[0] for row in delivery} - {None}
         return [row for row in self.rows if row[0] not in keys] + delivery
