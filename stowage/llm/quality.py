@@ -138,7 +138,7 @@ def train_quality_model(
     # The bias is the prior, which is what decides a text too short to give much evidence.
     good_share = labels.shares[0].clip(_LEAST_DOUBT, 1 - _LEAST_DOUBT)
     bias = float(np.log(good_share / (1 - good_share)))
-    weights = _fit_scorer(described.join(F.broadcast(soft_labels), "votes"), bias)
+    weights = _fit_scorer(described.join(F.broadcast(soft_labels), "votes"), shards, bias)
     return QualityModel(labellers, insults, labels, weights, bias)
 
 
@@ -174,11 +174,10 @@ def _votes(labellers: Sequence[Labeller], signals: Column) -> Column:
     return F.array(*(labeller.vote(signals) for labeller in labellers))
 
 
-def _fit_scorer(examples: DataFrame, bias: float) -> np.ndarray:
+def _fit_scorer(examples: DataFrame, shards: int, bias: float) -> np.ndarray:
     """Each shard of the examples is fitted by a task of its own, and the weights are averaged."""
-    fitted = examples.groupBy("shard").applyInArrow(
-        lambda shard: _fit_shard(shard, bias), "feature long, weight double"
-    )
+    dealt = examples.repartitionById(shards, "shard").groupBy("shard")
+    fitted = dealt.applyInArrow(lambda some: _fit_shard(some, bias), "feature long, weight double")
     mean = fitted.groupBy("feature").agg(F.avg("weight").alias("weight")).toArrow()
     weights = np.zeros(FEATURES)
     weights[mean["feature"].to_numpy()] = mean["weight"].to_numpy()
