@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stowage.llm.frames import terms, whole_text
 from stowage.llm.guessing import COMMON_PASSWORDS, Guesser, total_bits
 from stowage.llm.workers import in_batches
+from stowage.session import materialize
 
 # The kinds that a pattern alone decides: the pattern, a group of it and that group's least length.
 _PATTERNS = {
@@ -74,7 +75,10 @@ def frequent_words(documents: DataFrame, count: int = 20_000) -> list[str]:
     """The attacker's dictionary: the words of 3 to 24 letters that are in most of the texts."""
     words = documents.select(F.explode(F.array_distinct(terms(whole_text()))).alias("word"))
     counted = words.groupBy("word").count().where(F.col("word").rlike(r"^\p{L}{3,24}$"))
-    return [row.word for row in counted.orderBy(F.desc("count"), "word").take(count)]
+    order = F.desc("count"), "word"
+    # Fetched directly, the best words of every task would all be sent here to be merged.
+    best = materialize(counted.orderBy(*order).limit(count))
+    return [row.word for row in best.orderBy(*order).collect()]
 
 
 def scan_secrets(
