@@ -16,6 +16,7 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _PROSE = _HEADINGS | {TEXT, "p", "blockquote", "pre", "ul", "ol", "dl", "figure"}
 # Within an article, these and all elements with a class are dropped if they are only template.
 _BOXES = frozenset(("div", "section", "table", "ul", "ol"))
+_FRAMES = frozenset(("article", "div", "form", "section"))
 
 # How many times its text counts in an element that calls itself the content, and in one of a list
 # of like records, such as comments or teasers.
@@ -35,9 +36,11 @@ class _Region:
         self.name, self.tag, self.blocks = own.name, own.name.partition(".")[0], own.blocks
         parts = list(_matched(own, known))
         # A form or a frame with a misleading name can lie around the whole article.
+        elsewhere = sum(part.varying for part in parts if not part.is_furniture)
         for part in parts:
-            if part.is_furniture and part.is_titled and part.tag in ("form", "div", "section"):
-                part.is_furniture = 2 * part.varying <= sum(other.varying for other in parts)
+            may_be_frame = part.tag in _FRAMES and "comment" not in part.name.lower()
+            if part.is_furniture and part.is_titled and may_be_frame:
+                part.is_furniture = part.varying <= elsewhere
         self.parts = parts = [part for part in parts if not part.is_furniture]
         self.is_furniture = own.role == FURNITURE
 

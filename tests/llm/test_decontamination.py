@@ -38,14 +38,17 @@ def leaking(seed: int) -> str:
     return " ".join([prose(1_000 + seed, 10 * seed), *kept[:cut], prose(2_000 + seed), *kept[cut:]])
 
 
-@pytest.mark.parametrize("threshold, block_bytes", [(0.8, 2**20), (0.8, 12_000), (0.3, 2**20), (1, 2**20)])
+@pytest.mark.parametrize(
+    "threshold, block_bytes", [(0.8, 2**20), (0.8, 12_000), (0.3, 2**20), (1, 2**20)]
+)
 def test_every_contained_item_is_found(spark, threshold, block_bytes):
-    texts = [*map(leaking, range(150)), PREAMBLE, "one two", *ODD_TEXTS, f"{ODD_TEXTS[-1]} {ITEMS[0]}"]
+    texts = [*map(leaking, range(150)), PREAMBLE, "one two", *ODD_TEXTS]
+    texts.append(f"{ODD_TEXTS[-1]} {ITEMS[0]}")
     wanted = [(item_id, held) for item_id, item in enumerate(ITEMS) if (held := shingles(item))]
-    expected = [
-        (doc_id, [(n, share) for n, item in wanted if (share := len(item & held) / len(item)) >= threshold])
-        for doc_id, held in enumerate(map(shingles, texts))
-    ]
+    expected = []
+    for doc_id, held in enumerate(map(shingles, texts)):
+        shares = [(item_id, len(item & held) / len(item)) for item_id, item in wanted]
+        expected.append((doc_id, [leak for leak in shares if leak[1] >= threshold]))
     assert sum(bool(leaks) for _, leaks in expected) > 15
     benchmark = benchmark_of(spark, enumerate(ITEMS))
     found = find_leaks(documents_of(spark, texts), benchmark, Containment(threshold), block_bytes)

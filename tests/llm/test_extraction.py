@@ -25,7 +25,8 @@ TEMPLATES = {
     "<div class=d><h1>{title}</h1><div class=e>{body}<div class=f>Tell your friends!</div></div>"
     "</div><div class=g>{comments}</div></div><div class=h><p>{aside}</p></div>",
     "bare": "<div><ul>{menu}</ul></div><div><h1>{title}</h1>{body}</div><div><p>{notice}</div>",
-    "table": "<table><tr><td colspan=2>{notice}<tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}</table>",
+    "table": "<table><tr><td colspan=2>{notice}<tr><td><ul>{menu}</ul>"
+    "<td><h1>{title}</h1>{body}</table>",
     "in a form": "<form><div id=top>{menu}</div><div id=story><h1>{title}</h1>{body}<ul>{menu}</ul>"
     "</div></form><form><p>{aside}<button>Send</button></form>",
 }
@@ -86,7 +87,7 @@ def test_only_the_wrapper_can_tell_unmarked_template_text():
 
 
 def test_copies_of_an_article_are_not_taken_for_the_template():
-    pages = [f"<div class=ad>{n}</div><div><h1>Title</h1><p>The same story.</div>" for n in range(5)]
+    pages = [f"<div class=ad>{n}</div><div><h1>Title</h1><p>The same story." for n in range(5)]
     assert text_of(pages[0], wrapper_of(pages)) == "Title The same story."
 
 
@@ -105,8 +106,10 @@ def test_a_shrunken_wrapper_loses_no_text():
         ("<P> un<B>broken</B>\n\tword<br>next </P><p></p><p>1 < 2", "unbroken word next 1 < 2"),
         ('<script>s="</p><p>no"</script><p title="a>b">x<!-- <p>no -->y', "xy"),
         ("<article><p>a<span class=ad><span>no</span> no</span><table><td>b<td>c</table>", "a b c"),
-        ("<article><h2>A</h2><p>b<p>b<h2>C</h2><p>d<ul><li>e<li>f</ul>g</article>", "A b b C d e f g"),
+        ("<article><h2>A</h2><p>b<p>b<h2>C</h2><p>d<ul><li>e<li>f</ul>g", "A b b C d e f g"),
         ("<nav>only a menu</nav><footer>and a footer", ""),
+        ("<article class='post ads-on'><h1>A</h1><p>b</article><div class=ad>no</div>", "A b"),
+        ("<article><p>a<div id=comments><article><p>a much longer reply", "a"),
         ("plain text", "plain text"),
         ("<p>cut off <a href='", "cut off"),
         pytest.param("<div>" * 5_000 + "deep<nav>no</nav><p>down", "deep down", id="deep"),
@@ -117,7 +120,8 @@ def test_single_pages(html, text):
     assert text_of(html) == text
 
 
-SOUP = "<p> </p> <div> </div> <li> <td> <h2> <a </a> <nav> <article> <!-- <script> > \" = a b".split()
+SOUP = "<p> </p> <div> </div> <li> <td> <h2> <a </a> <nav> <article> <!-- <script>".split()
+SOUP += [">", '"', "=", "a", "b"]
 
 
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=40).map("".join), min_size=1, max_size=4))
@@ -137,7 +141,8 @@ def test_hosts_and_odd_rows_in_spark(spark, settings, broadcast_bytes):
         for n, (html, article) in enumerate(site(template))
     ]
     rows += [rows[0], (None, "<p>no host", "no host"), (rows[0][0], None, ""), ("", "", "")]
-    pages = with_clashes(small_frame(spark, rows, "url string, html string, text string"), "host", "wrapper")
+    pages = small_frame(spark, rows, "url string, html string, text string")
+    pages = with_clashes(pages, "host", "wrapper")
     wrappers = infer_wrappers(pages)
     assert column_of(wrappers, "host") == [f"site{number}.example" for number in range(5)]
     found = extract_articles(pages.withColumn("text", pages.url), wrappers)

@@ -11,7 +11,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from stowage.llm.fingerprints import SUBSETS, build_lexicon, fingerprint_texts, likeness
-from stowage.session import small_frame
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, rows_as_documents, with_clashes
 from tests.support import assert_rows, column_of, physical_plan
 
@@ -50,14 +49,14 @@ def test_fingerprints_are_equal_exactly_if_the_band_terms_are(spark):
 def test_likeness_falls_as_more_is_changed(spark):
     words, others = prose(100).split(), prose(101).split()
     edits = [" ".join(words[: 120 - count] + others[:count]) for count in (0, 10, 60, 120)]
-    original, *edited = fingerprints_of(spark, [*edits, *TEXTS])[:4]
-    pairs = small_frame(spark, [(original, other) for other in (original, *edited)], "a string, b string")
-    same, slight, half, whole = (row[0] for row in pairs.select(likeness(pairs.a, pairs.b)).collect())
+    found = list(map(F.lit, fingerprints_of(spark, [*edits, *TEXTS])[:4]))
+    same, slight, half, whole = spark.range(1).select([likeness(found[0], x) for x in found]).head()
     assert same == 1 > slight > 0.6 > half > 0.12 > whole
 
 
 def test_likeness_leaves_out_subsets_without_terms(spark):
-    one, other = ("0" * 16 + ":" + start + "---" * (SUBSETS - 3) for start in ("abcdef---", "abc123456"))
+    main, rest = "0" * 16, "---" * (SUBSETS - 3)
+    one, other = f"{main}:abcdef---{rest}", f"{main}:abc123456{rest}"
     assert spark.range(1).select(likeness(F.lit(one), F.lit(other))).first()[0] == 2 / 4
 
 

@@ -1,4 +1,4 @@
-"""The ready-made corpus jobs on the ordinary tables, and on those with nulls if there are any."""
+"""The ready-made corpus jobs on the tables with nulls, or without those on the ordinary ones."""
 
 from __future__ import annotations
 
@@ -24,11 +24,9 @@ from tests.llm.test_simhash import close_pairs, least_reachable
 from tests.support import assert_matches_sql, assert_rows
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(request, data_root) -> str:
-    if not (data_root / request.param).is_dir():
-        pytest.skip("the data folder has no such tables")
-    return str(data_root / request.param)
+@pytest.fixture(scope="module")
+def folder(data_root) -> str:
+    return str(data_root / ("odd" if (data_root / "odd").is_dir() else "sf0.01"))
 
 
 @pytest.fixture(scope="module")

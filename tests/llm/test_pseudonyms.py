@@ -58,7 +58,7 @@ def pseudonym_of(replaced):
 
 
 def layout(value: str) -> str:
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in value)
+    return re.sub(r"\d", "9", re.sub(r"[^\W\d_]", lambda letter: "aA"[letter[0].isupper()], value))
 
 
 def digits(value: str) -> str:
@@ -113,7 +113,7 @@ def test_only_the_same_secret_restores_the_texts(spark, replaced):
 def test_the_network_is_a_permutation(spark, high, low):
     places = F.array(F.floor(F.col("id") / low), F.col("id") % low)
     other = Feistel("test secret").numbers(places, F.lit([high, low]), F.lit("tweak"))
-    numbers = spark.range(high * low).select(other.alias("n")).selectExpr(f"n[0] * {low} + n[1] AS n")
+    numbers = spark.range(high * low).select((other[0] * low + other[1]).alias("n"))
     assert column_of(numbers, "n") == list(range(high * low))
 
 

@@ -36,7 +36,8 @@ def test_accuracies_are_recovered_without_labels():
     on_good, on_bad = np.array([0.99, 0.95, 0.9, 0.97, 0.7]), np.array([0.95, 0.9, 0.9, 0.8, 0.3])
     is_good = draw.random((50_000, 1)) < 0.75
     right = draw.random((50_000, 5)) < np.where(is_good, on_good, on_bad)
-    votes = np.where(draw.random((50_000, 5)) < 0.05, ABSTAIN, np.where(right == is_good, GOOD, BAD))
+    votes = np.where(right == is_good, GOOD, BAD)
+    votes[draw.random(votes.shape) < 0.05] = ABSTAIN
     fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True), bad_classes=1)
     assert fitted.shares[0] == pytest.approx(0.75, abs=0.02)
     assert fitted.accuracy_on_good == pytest.approx(on_good, abs=0.02)
@@ -72,7 +73,7 @@ def test_odd_rows_and_tables(spark, model):
     documents = with_clashes(rows_as_documents(spark, rows), "keep", "signals", "quality_score")
     judged = judge_quality(documents, model)
     found = judged.select("doc_id", "keep", F.array_contains("objections", "stutters"), "signals")
-    expected = [(None, True, False), (1, False, True), (1, False, True), (2, False, False), (3, False, False)]
+    expected = [(None, True, False), *[(1, False, True)] * 2, (2, False, False), (3, False, False)]
     assert_rows(found, [(*row, "extra") for row in expected])
     assert judge_quality(documents.limit(0), model).isEmpty()
     assert drop_low_quality(documents, train_quality_model(documents.limit(0))).count() == 3

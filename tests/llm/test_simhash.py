@@ -60,7 +60,7 @@ def test_links_connect_what_close_pairs_do(spark, settings, max_distance, tile_r
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
     draw = random.Random(max_distance)
     centres = [draw.getrandbits(64) for _ in range(30)] + [2**64 - 1] * 30
-    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 5))) for _ in range(900))
+    flips = (sum(2**at for at in draw.sample(range(64), draw.randint(0, 5))) for _ in range(900))
     fingerprints = list({draw.choice(centres) ^ flipped for flipped in flips})
     rows = small_frame(spark, enumerate(map(signed, fingerprints)), "id long, fingerprint long")
     links = hamming.near_links(rows, max_distance, tile_rows=tile_rows).collect()
@@ -78,9 +78,11 @@ def test_close_fingerprints_share_a_bucket_at_every_size(rows):
 
 def test_components_of_paths_stars_and_odd_links(spark):
     path = random.Random(0).sample(range(60), 60)
-    pairs = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 199)), (70, 71), (71, 70), (80, 80)]
+    star = [(199, leaf) for leaf in range(100, 199)]
+    pairs = [*zip(path, path[1:]), *star, (70, 71), (71, 70), (80, 80)]
     links = small_frame(spark, [*pairs, (None, 5)], "a long, b long")
-    expected = [(node, root) for node, root in enumerate(least_reachable(200, pairs)) if node != root]
+    roots = least_reachable(200, pairs)
+    expected = [(node, root) for node, root in enumerate(roots) if node != root]
     assert_rows(connected_components(links), expected)
 
 

@@ -55,7 +55,8 @@ def test_counts_match_brute_force(spark, ranks, rule):
 
 
 def test_sentences_and_a_word_with_its_leading_space(spark, ranks):
-    counted = count_tokens(documents_of(spark, ["Go on. We wait.\n"]), sentences(F.col("text")), ranks)
+    documents = documents_of(spark, ["Go on. We wait.\n"])
+    counted = count_tokens(documents, sentences(F.col("text")), ranks)
     assert_rows(counted, [(0, 0, 0, 7, 3, 1, 7), (0, 1, 7, 16, 4, 1, 7)])
 
 

@@ -24,7 +24,7 @@ LISTED = [
 
 # Neither "free" nor "prize" is bad alone.
 LABELLED = [
-    (f"http://{host}.example/{path}/{number}", "block" if (host, path) == ("free", "prize") else "allow")
+    (f"http://{host}.example/{path}/{number}", "block" if host + path == "freeprize" else "allow")
     for host, path, number in product(("free", "news", "shop"), ("prize", "story"), range(10))
 ]
 
@@ -50,7 +50,7 @@ def test_parts_rules_and_verdicts(spark, settings, listed, mined, broadcast_byte
     long_host = "a." * 5_000 + "com"
     expected = [
         ("https://A.Example.COM/en/X?q#f", "a.example.com", "/en/X", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
@@ -66,7 +66,8 @@ def test_parts_rules_and_verdicts(spark, settings, listed, mined, broadcast_byte
         (None, "", "", None, "allow"),
     ]
     pages = with_clashes(pages_of(spark, [row[0] for row in expected]), "host", "verdict", "tokens")
-    judged = judge_urls(pages, listed, mined).select("url", "host", "path", "rule", "verdict", "tokens")
+    columns = "url", "host", "path", "rule", "verdict", "tokens"
+    judged = judge_urls(pages, listed, mined).select(*columns)
     assert_rows(judged, [(*row, "extra") for row in expected])
 
 
@@ -78,10 +79,10 @@ def test_mined_rules_are_the_shortest_confident_combinations(spark, mined):
             for chosen in map(frozenset, combinations(tokens, size)):
                 fits[chosen] += 1
                 agrees[chosen, verdict] += 1
-    confident = {rule for rule, count in agrees.items() if count >= max(5, 0.9 * fits[rule[0]])}
+    confident = {rule: n for rule, n in agrees.items() if n >= max(5, 0.9 * fits[rule[0]])}
     expected = [
-        (sorted(tokens), verdict, agrees[tokens, verdict] / fits[tokens], agrees[tokens, verdict] / 60)
-        for tokens, verdict in confident
+        (sorted(tokens), verdict, count / fits[tokens], count / len(LABELLED))
+        for (tokens, verdict), count in confident.items()
         if not any((tokens - {token}, verdict) in confident for token in tokens)
     ]
     assert (["host:free", "path:prize"], "block", 1.0, 10 / 60) in expected
@@ -110,4 +111,5 @@ def test_empty_tables(spark, listed):
     rules = mine_rules(seed_labels(nothing, listed))
     assert rules.isEmpty() and rules.schema == small_frame(spark, [], MINED_RULES).schema
     assert judge_urls(nothing, listed, rules).isEmpty()
-    assert judge_urls(pages_of(spark, ["http://a.com/"]), listed.limit(0), rules).first().verdict == "allow"
+    unruled = judge_urls(pages_of(spark, ["http://a.com/"]), listed.limit(0), rules)
+    assert unruled.first().verdict == "allow"

@@ -21,7 +21,8 @@ _VOCABULARY = [
 def prose(seed: int, words: int = 120) -> str:
     """Sentences of invented words that look like prose to a heuristic."""
     draw = random.Random(seed)
-    chosen = [draw.choice(_FUNCTION_WORDS if draw.random() < 0.3 else _VOCABULARY) for _ in range(words)]
+    kinds = (_FUNCTION_WORDS if draw.random() < 0.3 else _VOCABULARY for _ in range(words))
+    chosen = list(map(draw.choice, kinds))
     return " ".join(" ".join(chosen[at : at + 12]).capitalize() + "." for at in range(0, words, 12))
 
 
