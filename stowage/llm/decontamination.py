@@ -89,7 +89,7 @@ def drop_leaks(
 def _search(
     documents: DataFrame, benchmark: DataFrame, rule: Containment, block_bytes: int
 ) -> DataFrame:
-    items = materialize(_signed_items(benchmark, rule))
+    items = materialize(_signed_items(benchmark, rule)).where(F.col("signature").isNotNull())
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
     rows = documents.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
     for block in range(blocks):
@@ -102,7 +102,10 @@ def _search(
 
 
 def _signed_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
-    """Each item with its partition, its signature and how much of that a candidate must have."""
+    """Each item with its partition, its signature and how much of that a candidate must have.
+
+    All three are null for an item without words.
+    """
 
     def may_lack(shingles: Column) -> Column:
         return F.floor(shingles * (1 - rule.threshold) + 1e-9).cast("int")
@@ -112,16 +115,12 @@ def _signed_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     size = F.size("hashes")
     size_limit = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long")
     signature = F.slice("hashes", 1, may_lack(size_limit) + _AGREEING_HASHES)
-    return (
-        items.withColumn("hashes", F.sort_array(F.array_distinct(hashes)))
-        .where(size > 0)
-        .select(
-            "item_id",
-            "text",
-            size_limit.alias("size_limit"),
-            signature.alias("signature"),
-            (F.size(signature) - may_lack(size)).alias("needed"),
-        )
+    return items.withColumn("hashes", F.sort_array(F.array_distinct(hashes))).select(
+        "item_id",
+        "text",
+        size_limit.alias("size_limit"),
+        signature.alias("signature"),
+        (F.size(signature) - may_lack(size)).alias("needed"),
     )
 
 
