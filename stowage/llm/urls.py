@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -79,48 +81,48 @@ def mine_rules(
     for ``least_confidence`` of those it fits, and would not be a rule with a token less. Its
     ``anchor`` is its rarest token, under which the inverted index files it.
 
-    The combinations of n tokens number 2^n, so each URL is mined with the ``basket_size`` of its
-    frequent tokens that tell the verdicts apart best. Repeated labels count once. Rows with a null
-    URL or a verdict other than ``allow`` and ``block`` are ignored, and no labels give no rules.
+    The combinations of n tokens number 2^n, so FP-growth takes the URLs with up to ``basket_size``
+    frequent tokens, and the combinations in longer ones are grown a token at a time. Every rule is
+    counted on all URLs, and the result is the same for any ``basket_size``.
+
+    Repeated labels count once. Rows with a null URL or a verdict other than ``allow`` and ``block``
+    are ignored, and no labels give no rules.
     """
     valid = labelled.where(not_null("url") & F.col("verdict").isin(ALLOW, BLOCK))
-    examples = materialize(valid.select("url", "verdict").distinct())
-    total, blocked = examples.agg(F.count("*"), F.count_if(_blocks())).first()
-    if total < max(least_urls, 1):
-        return small_frame(labelled.sparkSession, [], MINED_RULES)
-    # Half a URL less keeps the count from being rounded up.
-    support = max(least_support, (least_urls - 0.5) / total)
+    examples = materialize(valid.select("url", F.col("verdict").alias("label")).distinct())
+    total = examples.count()
+    needed = max(math.ceil(least_support * total), least_urls, 1)
 
     occurrences = examples.withColumn("token", F.explode(url_tokens(F.col("url"))))
-    leverage = F.abs(F.count_if(_blocks()) - F.count("*") * (blocked / total))
-    tokens = materialize(
-        occurrences.groupBy("token")
-        .agg(F.count("*").alias("urls"), leverage.alias("leverage"))
-        .where(F.col("urls") >= support * total)
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("leverage", "token")), asc=False)["token"]
+    tokens = materialize(occurrences.groupBy("token").count().where(F.col("count") >= needed))
+    if tokens.isEmpty():
+        return small_frame(labelled.sparkSession, [], MINED_RULES)
     baskets = materialize(
         skew_safe_join(occurrences, tokens, ["token"], "inner", {"left": occurrences})
-        .groupBy("url", "verdict")
-        .agg(F.slice(ranked, 1, basket_size).alias("tokens"))
-        .select(F.array_append("tokens", F.col("verdict")).alias("items"))
-    )
-    found = FPGrowth(minSupport=support, minConfidence=least_confidence).fit(baskets)
-    rules = materialize(
-        found.associationRules.select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.col("consequent")[0].alias("verdict"),
-            "confidence",
-            "support",
-        ).where(F.col("verdict").isin(ALLOW, BLOCK))
+        .groupBy("url", "label")
+        .agg(_rarest_first().alias("held"))
+        .drop("url")
     )
-    return materialize(
-        _shortest(rules)
-        .withColumn("token", F.explode("tokens"))
-        .join(tokens, "token")
-        .groupBy(*rules.columns)
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
+    is_long = F.size("held") > basket_size
+    counted = _by_fp_growth(baskets, is_long, tokens, needed, least_confidence)
+    if not baskets.where(is_long).isEmpty():
+        distinct = materialize(baskets.groupBy("held", "label").count())
+        long = distinct.where(is_long)
+        completed = (
+            counted.unionByName(_counted(counted.select("tokens", "verdict"), long))
+            .groupBy("tokens", "verdict")
+            .agg(*(F.sum(name).alias(name) for name in ("fitting", "agreeing")))
+        )
+        counted = reduce(DataFrame.unionByName, _grown(long, distinct, needed), completed)
+
+    rules = counted.distinct().select(
+        F.sort_array("tokens").alias("tokens"),
+        "verdict",
+        (F.col("agreeing") / F.col("fitting")).alias("confidence"),
+        (F.col("agreeing") / total).alias("support"),
+        F.col("tokens")[0].alias("anchor"),
     )
+    return materialize(_shortest(materialize(rules.where(F.col("confidence") >= least_confidence))))
 
 
 def listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
@@ -150,12 +152,8 @@ def mined_verdicts(pages: DataFrame, mined: DataFrame) -> DataFrame:
     A URL meets only the rules that are anchored at one of its tokens. The most confident rule
     wins, then the best supported, then a blocking one.
     """
-    postings = pages.select("url", url_tokens(F.col("url")).alias("held")).withColumn(
-        "anchor", F.explode_outer("held")
-    )
     return (
-        skew_safe_join(postings, mined, ["anchor"], "inner")
-        .where(F.forall("tokens", lambda token: F.array_contains("held", token)))
+        _matches(pages.select("url", url_tokens(F.col("url")).alias("held")), mined)
         .groupBy("url")
         .agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("rule"))
     )
@@ -184,6 +182,84 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     return with_lookup(pages, F.col("url"), decided, "url", columns)
 
 
+def _by_fp_growth(
+    baskets: DataFrame, is_long: Column, tokens: DataFrame, needed: int, least_confidence: float
+) -> DataFrame:
+    """The rules of the short baskets, with how many of those are ``fitting`` and ``agreeing``."""
+    label = F.array("label")
+    items = F.when(is_long, label).otherwise(F.concat("held", label)).alias("items")
+    size = baskets.count()
+    # Half a URL less keeps the count from being rounded up.
+    miner = FPGrowth(minSupport=(needed - 0.5) / size, minConfidence=least_confidence)
+    agreeing = F.col("support") * size
+    found = miner.fit(baskets.select(items)).associationRules.select(
+        "antecedent",
+        F.col("consequent")[0].alias("verdict"),
+        F.round(agreeing / F.col("confidence")).cast("long").alias("fitting"),
+        F.round(agreeing).cast("long").alias("agreeing"),
+    )
+    return materialize(
+        found.where(F.col("verdict").isin(ALLOW, BLOCK))
+        .withColumn("token", F.explode("antecedent"))
+        .join(tokens, "token")
+        .groupBy(*found.columns)
+        .agg(_rarest_first().alias("tokens"))
+        .drop("antecedent")
+    )
+
+
+def _grown(long: DataFrame, baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """By size, the frequent combinations in the ``long`` baskets, counted on all ``baskets``.
+
+    No shortest rule extends a combination that is always right, or has a token that narrows
+    nothing down. Growth ends there, so tokens that always go together do not multiply.
+    """
+    held, fitting, agreeing = F.col("held"), F.col("fitting"), F.col("agreeing")
+    candidates = long.withColumn("token", F.explode(held)).select(
+        F.array("token").alias("tokens"), F.col("label").alias("verdict"), F.lit(0).alias("before")
+    )
+    while True:
+        counted = _counted(materialize(candidates.distinct()), baskets)
+        narrower = counted.where((agreeing >= needed) & (fitting != F.col("before")))
+        level = materialize(narrower.drop("before"))
+        if level.isEmpty():
+            return
+        yield level
+        last = F.array_position(held, F.element_at("tokens", -1)).cast("int")
+        candidates = (
+            _matches(long, _anchored(level.where(agreeing < fitting)))
+            .where(F.col("label") == F.col("verdict"))
+            .withColumn("token", F.explode(F.slice(held, last + 1, F.size(held))))
+            .withColumn("tokens", F.array_append("tokens", F.col("token")))
+            .select("tokens", "verdict", fitting.alias("before"))
+        )
+
+
+def _counted(combinations: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each combination with the URLs ``fitting`` it, and those of them ``agreeing`` with it."""
+    agreeing = F.when(F.col("label") == F.col("verdict"), F.col("count")).otherwise(0)
+    return (
+        _matches(baskets, _anchored(combinations))
+        .groupBy(*combinations.columns)
+        .agg(F.sum("count").alias("fitting"), F.sum(agreeing).alias("agreeing"))
+    )
+
+
+def _matches(holders: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with the rules whose ``tokens`` it has all ``held``, found by their ``anchor``."""
+    postings = holders.withColumn("anchor", F.explode_outer("held"))
+    anchored = skew_safe_join(postings, rules, ["anchor"], "inner")
+    return anchored.where(F.forall("tokens", lambda token: F.array_contains("held", token)))
+
+
+def _anchored(combinations: DataFrame) -> DataFrame:
+    return combinations.withColumn("anchor", F.col("tokens")[0])
+
+
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+
+
 def _shortest(rules: DataFrame) -> DataFrame:
     """The rules that are not another rule with one more token."""
     shortened = rules.withColumn("token", F.explode("tokens")).withColumn(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import combinations, product
 
@@ -71,29 +72,53 @@ def test_parts_rules_and_verdicts(spark, settings, listed, mined, broadcast_byte
     assert_rows(judged, [(*row, "extra") for row in expected])
 
 
-def test_mined_rules_are_the_shortest_confident_combinations(spark, mined):
-    labelled = small_frame(spark, LABELLED, "url string, verdict string")
+def shortest_confident_combinations(labelled):
+    rows = labelled.select(url_tokens(F.col("url")), "verdict").collect()
     fits, agrees = Counter(), Counter()
-    for tokens, verdict in labelled.select(url_tokens(F.col("url")), "verdict").collect():
+    for tokens, verdict in rows:
         for size in range(1, len(tokens) + 1):
             for chosen in map(frozenset, combinations(tokens, size)):
                 fits[chosen] += 1
                 agrees[chosen, verdict] += 1
     confident = {rule: n for rule, n in agrees.items() if n >= max(5, 0.9 * fits[rule[0]])}
-    expected = [
-        (sorted(tokens), verdict, count / fits[tokens], count / len(LABELLED))
+    return [
+        (sorted(tokens), verdict, count / fits[tokens], count / len(rows))
         for (tokens, verdict), count in confident.items()
         if not any((tokens - {token}, verdict) in confident for token in tokens)
     ]
+
+
+def test_mined_rules_are_the_shortest_confident_combinations(spark, mined):
+    labelled = small_frame(spark, LABELLED, "url string, verdict string")
+    expected = shortest_confident_combinations(labelled)
     assert (["host:free", "path:prize"], "block", 1.0, 10 / 60) in expected
     assert_rows(mined.drop("anchor"), expected)
 
 
+@pytest.mark.parametrize("basket_size", [4, 10])
+def test_rules_do_not_depend_on_the_basket_size(spark, basket_size):
+    draw, rows = random.Random(1), [("no tokens", "block")]
+    for number in range(300):
+        words = draw.sample("abcdef", draw.randint(1, 6))
+        is_bad = ({"a", "b", "c"} <= {*words} or {"e", "f"} <= {*words}) != (draw.random() < 0.06)
+        rows.append((f"http://site/{'/'.join(words)}#{number}", "block" if is_bad else "allow"))
+    labelled = small_frame(spark, rows, "url string, verdict string")
+    expected = shortest_confident_combinations(labelled)
+    assert {len(tokens) for tokens, *_ in expected} >= {2, 3}
+    assert_rows(mine_rules(labelled, basket_size=basket_size).drop("anchor"), expected)
+
+
 def test_long_urls_do_not_blow_up_the_mining(spark):
-    path = "/".join(first + second for first, second in product("abcdefgh", repeat=2))
-    rows = [(f"http://long.example/{path}/{number}", "block") for number in range(10)] + LABELLED
-    rules = mine_rules(small_frame(spark, rows, "url string, verdict string"))
-    assert 0 < rules.where("verdict = 'block' AND size(tokens) = 1").count() <= 10
+    words = [first + second for first, second in product("abcdefgh", repeat=2)]
+    rows = [(f"http://long.example/{'/'.join(words)}/{number}", "block") for number in range(10)]
+    undecided = [
+        (f"http://mixed.example/?{'&'.join(words)}#{number}", ("allow", "block")[number % 2])
+        for number in range(10)
+    ]
+    labelled = small_frame(spark, rows + undecided + LABELLED, "url string, verdict string")
+    blocking = mine_rules(labelled).where("verdict = 'block'").select("tokens")
+    singles = [([token],) for token in ("host:long", *(f"path:{word}" for word in words))]
+    assert_rows(blocking, [*singles, (["host:free", "path:prize"],)])
 
 
 def test_seed_labels(spark, listed):
