@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.errors import InvalidOption
+from stowage.functions.columns import not_null
+from stowage.llm.components import connected_components
 from stowage.llm.words import mixed
 from stowage.llm.workers import ship_library
 from stowage.operators.joins import skew_safe_join
@@ -30,6 +32,8 @@ from stowage.session import materialize
 # Blocks are added until unrelated fingerprints fill a bucket no further than this on average,
 # unless that would put each fingerprint into more buckets than that.
 _BUCKET_ROWS, _MOST_BUCKETS = 256, 128
+# So many neighbours in the sort order of a crowded bucket are searched together at first.
+_STRETCH_ROWS = 256
 
 
 def near_links(
@@ -39,8 +43,11 @@ def near_links(
 
     The fingerprints must be distinct and cheap to read several times. The result is a spanning
     forest per task, not every close pair: rows are reachable from each other exactly if they are
-    through close pairs. A bucket of over ``tile_rows`` rows is cut into parts of about that size,
-    and any two parts meet in a tile of their own.
+    through close pairs.
+
+    A bucket of over ``tile_rows`` rows is a mass of near copies, most of which are connected by
+    searching only their neighbours in sort order. Its largest component then needs no more search
+    among itself, and only the rows outside of that meet all others, in tiles of bounded size.
     """
     if not 0 <= max_distance < 64:
         raise InvalidOption("The bit distance must be from 0 to 63")
@@ -56,9 +63,17 @@ def near_links(
         F.array(*distances).alias("distances"),
         F.explode(F.array(*buckets)).alias("bucket"),
     )
-    tiles = _in_tiles(table, tile_rows).repartition("tile")
-    ordered = tiles.sortWithinPartitions("tile", F.col("distances")[0], "fingerprint")
-    return ordered.mapInArrow(partial(_link_tiles, max_distance), "id long, other_id long")
+    crowded = materialize(table.groupBy("bucket").count().where(F.col("count") > tile_rows))
+    if crowded.isEmpty():
+        return _searched(table.withColumnRenamed("bucket", "tile"), max_distance)
+
+    marked = skew_safe_join(table, crowded, ["bucket"], "left", {"left": table})
+    sparse = marked.where(~not_null("count")).drop("count").withColumnRenamed("bucket", "tile")
+    dense = materialize(marked.where(not_null("count")).drop("count"))
+    first_links = _searched(sparse.unionByName(_in_stretches(dense, tile_rows)), max_distance)
+    stars = connected_components(first_links).toDF("id", "other_id")
+    by_component = dense.join(stars, "id", "left").withColumn("id", F.coalesce("other_id", "id"))
+    return stars.union(_searched(_in_open_tiles(by_component, tile_rows), max_distance))
 
 
 def _bucket_masks(rows: int, max_distance: int) -> list[int]:
@@ -74,19 +89,46 @@ def _bucket_masks(rows: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _in_tiles(table: DataFrame, tile_rows: int) -> DataFrame:
-    sizes = table.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    crowded = materialize(sizes.where(F.col("parts") > 1))
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+def _in_stretches(table: DataFrame, tile_rows: int) -> DataFrame:
+    """Each row in two tiles of its neighbours in sort order, which overlap by half."""
+    order = "bucket", "fingerprint"
+    half = F.floor(F.monotonically_increasing_id() * 2 / min(tile_rows, _STRETCH_ROWS))
+    numbered = table.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", half)
+    return numbered.withColumn("at", F.explode(F.array("at", F.col("at") + 1))).select(
+        F.xxhash64("bucket", "at").alias("tile"), "id", "fingerprint", "distances"
+    )
+
+
+def _in_open_tiles(table: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles in which any two rows of a bucket meet, unless both have its most frequent ``id``.
+
+    The other rows, the strays, fill a bucket's first parts. Each of these meets every part.
+    """
+    rows, strays, cores = F.col("count"), F.col("stray_parts"), F.col("core_parts")
+    components = table.groupBy("bucket", "id").count()
+    shapes = components.groupBy("bucket").agg(
+        F.max_by("id", rows).alias("core"),
+        F.ceil(F.max(rows) / tile_rows).alias("core_parts"),
+        F.ceil((F.sum(rows) - F.max(rows)) / tile_rows).alias("stray_parts"),
+    )
+    in_core, draw = F.col("id") == F.col("core"), F.xxhash64("fingerprint")
+    own = F.when(in_core, strays + F.pmod(draw, cores)).otherwise(F.pmod(draw, strays))
+    partners = F.when(in_core, strays).otherwise(strays + cores)
+    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    unsettled = materialize(shapes.where(strays > 0))
     return (
-        skew_safe_join(table, crowded, ["bucket"], "left", {"left": table})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        skew_safe_join(table, unsettled, ["bucket"], "inner", {"left": table})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(tile.alias("tile"), "id", "fingerprint", "distances")
     )
 
 
+def _searched(tiles: DataFrame, max_distance: int) -> DataFrame:
+    order = "tile", F.col("distances")[0], "fingerprint"
+    ordered = tiles.repartition("tile").sortWithinPartitions(*order)
+    return ordered.mapInArrow(partial(_link_tiles, max_distance), "id long, other_id long")
+
+
 def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links of each batch. Its last tile may go on, and so is searched again with the next."""
     unfinished: list[pa.RecordBatch] = []
@@ -95,17 +137,25 @@ def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         tiles, ids = rows["tile"].to_numpy(), rows["id"].to_numpy()
         distances = rows["distances"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
         fingerprints = rows["fingerprint"].to_numpy().view(np.uint64)
-        roots = _roots(tiles, distances, fingerprints, max_distance)
-        linked = np.flatnonzero(roots != np.arange(len(rows)))
+        roots = _roots(tiles, ids, distances, fingerprints, max_distance)
+        linked = np.flatnonzero(ids != ids[roots])
         yield pa.record_batch({"id": ids[linked], "other_id": ids[roots[linked]]})
         unfinished = [rows.slice(np.searchsorted(tiles, tiles[-1]))]
 
 
 def _roots(
-    tiles: np.ndarray, distances: np.ndarray, fingerprints: np.ndarray, max_distance: int
+    tiles: np.ndarray,
+    ids: np.ndarray,
+    distances: np.ndarray,
+    fingerprints: np.ndarray,
+    max_distance: int,
 ) -> np.ndarray:
-    """For rows in the order of tile and first distance, the first row that each is linked to."""
-    roots = first = np.arange(len(tiles))
+    """For rows in the order of tile and first distance, the first row that each is linked to.
+
+    Rows with the same id are linked from the start, and never compared.
+    """
+    _, first_with_id, id_numbers = np.unique(ids, return_index=True, return_inverse=True)
+    roots, first = first_with_id[id_numbers], np.arange(len(tiles))
     for gap in count(1):
         # Once a row is too far from the one ``gap`` rows on, it is from all later ones.
         first = first[first + gap < len(tiles)]

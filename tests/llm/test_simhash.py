@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from stowage.llm import hamming
 from stowage.llm.components import connected_components
@@ -16,6 +17,8 @@ from stowage.session import small_frame
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, rows_as_documents, with_clashes
 from tests.support import assert_rows
 
+HIGH_BITS = [2**at for at in range(12, 64)]
+
 
 def plain_simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -68,6 +71,32 @@ def test_links_connect_what_close_pairs_do(spark, settings, max_distance, tile_r
     assert least_reachable(len(fingerprints), links) == expected
 
 
+def test_a_dense_cluster_with_outliers_matches_all_pairs(spark):
+    draw = random.Random(0)
+    core = (draw.getrandbits(12) for _ in range(900))
+    fringe = (draw.getrandbits(12) | sum(draw.sample(HIGH_BITS, 4)) for _ in range(300))
+    fingerprints = list({*core, *fringe})
+    rows = small_frame(spark, enumerate(map(signed, fingerprints)), "id long, fingerprint long")
+    expected = least_reachable(len(fingerprints), close_pairs(fingerprints, 4))
+    assert 50 < len(set(expected)) < 280
+    links = hamming.near_links(rows, 4, tile_rows=32).collect()
+    assert least_reachable(len(fingerprints), links) == expected
+
+
+def test_connected_rows_of_a_crowded_bucket_meet_only_the_strays(spark):
+    number = F.col("id")
+    bucket = spark.range(10_000).select(
+        F.least(number, F.lit(5)).alias("id"),
+        number.alias("fingerprint"),
+        F.array().alias("distances"),
+        F.lit(0).alias("bucket"),
+    )
+    tiles = hamming._in_open_tiles(bucket, tile_rows=100)
+    # The five strays meet each other and the hundred parts of the rest.
+    assert tiles.select("tile").distinct().count() == 1 + 100
+    assert tiles.count() == 9_995 + 5 * (1 + 100)
+
+
 @pytest.mark.parametrize("rows", [10, 10**7, 10**10, 10**13])
 def test_close_fingerprints_share_a_bucket_at_every_size(rows):
     masks, draw = hamming._bucket_masks(rows, 4), random.Random(rows)
