@@ -65,7 +65,8 @@ class Pieces:
         sampled = len(self._keys)
         count = count or _piece_count(rows.sparkSession, sampled / share, sampled // least_keys)
         stride = max(math.ceil(len(self._keys) / count), reach, 1)
-        self._cuts = range(stride, len(self._keys) - reach, stride)
+        cuts = range(stride, len(self._keys) - reach, stride)
+        self._cuts = _before_ties(self._keys, cuts, reach) if reach else cuts
         self._reach = reach
         self._placed = self._with_piece(keyed)
 
@@ -91,7 +92,8 @@ class Pieces:
         ``reach`` sampled keys of a boundary includes the ``reach`` rows next to it.
         """
         key, home = F.col(_KEY), F.col(HOME)
-        near_start = key < F.get(self._keys_at(cut + self._reach for cut in self._cuts), home - 1)
+        last_in_reach = self._keys_at(cut + self._reach - 1 for cut in self._cuts)
+        near_start = F.lit(self._reach > 0) & (key <= F.get(last_in_reach, home - 1))
         near_end = key >= F.get(self._keys_at(cut - self._reach for cut in self._cuts), home)
         visited = F.sequence(
             F.when(near_start, home - 1).otherwise(home), F.when(near_end, home + 1).otherwise(home)
@@ -145,6 +147,19 @@ def _sorted_keys(sample: DataFrame) -> list[str]:
     return keys.select(F.to_json(_KEY, EXACT_TIMES)).toArrow()[0].to_pylist()
 
 
+def _before_ties(keys: list[str], cuts: range, reach: int) -> list[int]:
+    """Each cut moved to the first of its equal keys, where at least ``reach`` keys lie between.
+
+    Equal keys share a piece, and visitors could not cross one that ties had left nearly empty.
+    """
+    moved, start = [0], 0
+    for place, key in enumerate(keys):
+        start = start if key == keys[start] else place
+        if place in cuts and start - moved[-1] >= reach:
+            moved.append(start)
+    return moved[1:]
+
+
 def _sampled_share(rows: DataFrame, count: int | None, least_keys: int) -> float:
     """One share suits all large inputs, and the sample then tells their size.
 

@@ -291,3 +291,13 @@ def test_scaling_keeps_close_large_values_apart(spark):
     features = small_frame(spark, rows, "close long, wide long, constant long")
     scaled = with_scaled_vector(features, features.columns, "v").select(vector_cells(F.col("v")))
     assert_rows(scaled, [([0.0, 0.0, 0.5],), ([0.5, 0.5, 0.5],), ([1.0, 1.0, 0.5],)])
+
+
+@pytest.mark.parametrize("tasks", [3, 16])
+def test_moving_frames_see_past_repeated_rows(spark, tasks):
+    values = [0, 1, *[2] * 9, 3, 4, *[5] * 7, 6, 6, 7, 8, 9]
+    rows = spark.range(1).select(F.explode(F.lit(values)).alias("value"))
+    around = {"around": Frame(F.sum("value"), -2, 1)}
+    result = frames_in_groups(rows, [], ["value"], {}, around, tasks)
+    expected = [(at, sum(values[max(at - 2, 0) : at + 2])) for at in range(len(values))]
+    assert_rows(result.select("earlier_rows", "around"), expected)
