@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.errors import InvalidOption
@@ -35,6 +35,9 @@ _BUCKET_ROWS, _MOST_BUCKETS = 256, 128
 # So many neighbours in the sort order of a crowded bucket are searched together at first.
 _STRETCH_ROWS = 256
 
+_ROW = ("id", "fingerprint", "distances")
+_MEMBER, _GUEST, _STRAY = range(3)
+
 
 def near_links(
     fingerprints: DataFrame, max_distance: int, pivots: int = 16, tile_rows: int = 1024
@@ -46,8 +49,8 @@ def near_links(
     through close pairs.
 
     A bucket of over ``tile_rows`` rows is a mass of near copies, most of which are connected by
-    searching only their neighbours in sort order. Its largest component then needs no more search
-    among itself, and only the rows outside of that meet all others, in tiles of bounded size.
+    searching only their neighbours in sort order. Its large components then need no more search
+    among themselves, and meet only the rows that lie near them, in tiles of bounded size.
     """
     if not 0 <= max_distance < 64:
         raise InvalidOption("The bit distance must be from 0 to 63")
@@ -73,7 +76,8 @@ def near_links(
     first_links = _searched(sparse.unionByName(_in_stretches(dense, tile_rows)), max_distance)
     stars = connected_components(first_links).toDF("id", "other_id")
     by_component = dense.join(stars, "id", "left").withColumn("id", F.coalesce("other_id", "id"))
-    return stars.union(_searched(_in_open_tiles(by_component, tile_rows), max_distance))
+    tiles = _in_open_tiles(materialize(by_component.drop("other_id")), tile_rows, max_distance)
+    return stars.union(_searched(tiles, max_distance))
 
 
 def _bucket_masks(rows: int, max_distance: int) -> list[int]:
@@ -95,31 +99,76 @@ def _in_stretches(table: DataFrame, tile_rows: int) -> DataFrame:
     half = F.floor(F.monotonically_increasing_id() * 2 / min(tile_rows, _STRETCH_ROWS))
     numbered = table.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", half)
     return numbered.withColumn("at", F.explode(F.array("at", F.col("at") + 1))).select(
-        F.xxhash64("bucket", "at").alias("tile"), "id", "fingerprint", "distances"
+        F.xxhash64("bucket", "at").alias("tile"), *_ROW
+    )
+
+
+def _in_open_tiles(table: DataFrame, tile_rows: int, max_distance: int) -> DataFrame:
+    """Tiles in which any two rows of a bucket meet that may be close and differ in their ``id``.
+
+    A component of over ``tile_rows`` rows is a core, and its centre becomes a pivot. Its members
+    lie in rings by their distance to that, and any other row is a guest only in the rings within
+    ``max_distance`` of its own distance. The rows of no core, the strays, also meet each other.
+    """
+    fingerprint, radius = F.col("fingerprint"), F.col("radius")
+    distance = F.bit_count(fingerprint.bitwiseXOR(F.col("centre")))
+    centres = materialize(
+        table.groupBy("bucket", "id")
+        .agg(F.when(F.count("*") > tile_rows, _majority(fingerprint)).alias("centre"))
+        .where(not_null("centre"))
     )
+    marked = skew_safe_join(table, centres, ["bucket", "id"], "left", {"left": table})
+    cores = materialize(
+        marked.where(not_null("centre"))
+        .groupBy("bucket", F.col("id").alias("core"), "centre")
+        .agg(F.max(distance).alias("radius"))
+    )
+
+    is_member = F.col("id") == F.col("core")
+    reach = F.when(is_member, 0).otherwise(max_distance)
+    rings = F.sequence(distance - reach, F.least(distance + reach, radius))
+    role = F.when(is_member, _MEMBER).otherwise(_GUEST)
+    in_rings = (
+        skew_safe_join(table, cores, ["bucket"], "inner", {"left": table})
+        .where(distance - reach <= radius)
+        .withColumn("ring", F.explode(rings))
+        .select(F.xxhash64("bucket", "core", "ring").alias("cell"), role.alias("role"), *_ROW)
+    )
+    strays = marked.where(~not_null("centre")).select("bucket", F.lit(_STRAY), *_ROW)
+    return _in_pairs_of_parts(materialize(in_rings.union(strays)), tile_rows)
+
+
+def _majority(fingerprint: Column) -> Column:
+    """An aggregate: the fingerprint with the bits that most of the group's have set."""
+    votes = (F.avg(F.getbit(fingerprint, F.lit(bit))) > 0.5 for bit in range(64))
+    bits = (F.shiftleft(vote.cast("long"), bit) for bit, vote in enumerate(votes))
+    return reduce(lambda some, more: some.bitwiseOR(more), bits)
 
 
-def _in_open_tiles(table: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles in which any two rows of a bucket meet, unless both have its most frequent ``id``.
+def _in_pairs_of_parts(cells: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles of two parts of a ``cell``, such that members meet guests and strays meet strays.
 
-    The other rows, the strays, fill a bucket's first parts. Each of these meets every part.
+    The members' parts are numbered after the others.
     """
-    rows, strays, cores = F.col("count"), F.col("stray_parts"), F.col("core_parts")
-    components = table.groupBy("bucket", "id").count()
-    shapes = components.groupBy("bucket").agg(
-        F.max_by("id", rows).alias("core"),
-        F.ceil(F.max(rows) / tile_rows).alias("core_parts"),
-        F.ceil((F.sum(rows) - F.max(rows)) / tile_rows).alias("stray_parts"),
+    role, outer, inner = F.col("role"), F.col("outer_parts"), F.col("member_parts")
+    shapes = materialize(
+        cells.groupBy("cell")
+        .agg(
+            F.ceil(F.count_if(role != _MEMBER) / tile_rows).alias("outer_parts"),
+            F.ceil(F.count_if(role == _MEMBER) / tile_rows).alias("member_parts"),
+            F.bool_or(role == _STRAY).alias("has_strays"),
+        )
+        .where(F.col("has_strays") | (F.least(outer, inner) > 0))
     )
-    in_core, draw = F.col("id") == F.col("core"), F.xxhash64("fingerprint")
-    own = F.when(in_core, strays + F.pmod(draw, cores)).otherwise(F.pmod(draw, strays))
-    partners = F.when(in_core, strays).otherwise(strays + cores)
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    unsettled = materialize(shapes.where(strays > 0))
+    draw = F.xxhash64("fingerprint")
+    own = F.when(role == _MEMBER, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    outer_parts = F.sequence(F.lit(0), outer - 1)
+    member_parts = F.sequence(outer, outer + inner - 1)
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
     return (
-        skew_safe_join(table, unsettled, ["bucket"], "inner", {"left": table})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(tile.alias("tile"), "id", "fingerprint", "distances")
+        skew_safe_join(cells, shapes, ["cell"], "inner", {"left": cells})
+        .withColumn("other", F.explode(F.when(role == _GUEST, member_parts).otherwise(outer_parts)))
+        .select(tile.alias("tile"), *_ROW)
     )
 
 

@@ -83,18 +83,44 @@ def test_a_dense_cluster_with_outliers_matches_all_pairs(spark):
     assert least_reachable(len(fingerprints), links) == expected
 
 
-def test_connected_rows_of_a_crowded_bucket_meet_only_the_strays(spark):
-    number = F.col("id")
-    bucket = spark.range(10_000).select(
-        F.least(number, F.lit(5)).alias("id"),
-        number.alias("fingerprint"),
-        F.array().alias("distances"),
-        F.lit(0).alias("bucket"),
-    )
-    tiles = hamming._in_open_tiles(bucket, tile_rows=100)
-    # The five strays meet each other and the hundred parts of the rest.
-    assert tiles.select("tile").distinct().count() == 1 + 100
-    assert tiles.count() == 9_995 + 5 * (1 + 100)
+def crowded_bucket(spark, rows):
+    """Rows of a component's id and a fingerprint, all in one bucket."""
+    table = small_frame(spark, [(id_, signed(x)) for id_, x in rows], "id long, fingerprint long")
+    return table.withColumns({"distances": F.array(F.lit(0)), "bucket": F.lit(0).cast("long")})
+
+
+def test_connected_rows_of_a_crowded_bucket_meet_only_the_strays_in_reach(spark):
+    # The core has the centre 0, and rings of 13 choose d rows at each distance d up to 13.
+    core = [(5, low) for low in range(2**13)]
+    strays = [(number, (2**15 - 1) << (20 + number)) for number in range(5)]
+    tiles = hamming._in_open_tiles(crowded_bucket(spark, core + strays), 100, max_distance=4)
+    # The five strays, at 15 bits, meet each other and the rings at 11, 12 and 13.
+    assert tiles.select("tile").distinct().count() == 1 + 3
+    assert tiles.count() == 78 + 13 + 1 + 5 * (1 + 3)
+
+
+def test_large_components_far_apart_do_not_meet(spark):
+    centres = (0, 2**40 - 2**13, 2**64 - 2**37)
+    rows = [(id_, centre | low) for id_, centre in enumerate(centres) for low in range(2**13)]
+    assert hamming._in_open_tiles(crowded_bucket(spark, rows), 100, max_distance=4).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_close_rows_of_different_components_share_a_tile(spark, settings, broadcast_bytes):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    draw = random.Random(0)
+    centres = (2**64 - 1, 2**64 - 2**6, 2**64 - 2**12)
+    owners = {}
+    for number in range(900):
+        flipped = sum(2**at for at in draw.sample(range(20), draw.randint(0, 6)))
+        owners[centres[number % 3] ^ flipped] = number if number % 7 == 0 else number % 3
+    bucket = crowded_bucket(spark, [(id_, x) for x, id_ in owners.items()])
+    tiles = hamming._in_open_tiles(bucket, 30, max_distance=4)
+    met = dict(tiles.groupBy("fingerprint").agg(F.collect_set("tile")).collect())
+    ids, places = list(owners.values()), [set(met.get(signed(x), ())) for x in owners]
+    wanted = [(i, j) for i, j in close_pairs(list(owners), 4) if ids[i] != ids[j]]
+    assert len(wanted) > 1_000
+    assert all(places[i] & places[j] for i, j in wanted)
 
 
 @pytest.mark.parametrize("rows", [10, 10**7, 10**10, 10**13])
