@@ -106,6 +106,32 @@ def pack_documents(
     return numbered.mapInArrow(partial(_pack_task, tiers), from_arrow_schema(_PACKED))
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
+    """One row per sequence of the ``pieces`` of :func:`pack_documents`, as a trainer reads it.
+
+    Gives ``step_id``, ``sequence_id``, ``tier`` and ``ids``, which ``pad_id`` fills up to the
+    tier's size. ``doc_ids`` and ``ends`` say whose each piece is and where it ends, so that
+    attention can be kept within a piece; the last end is where the padding starts. Null and
+    repeated ids stay as they are, further columns are ignored, and no pieces give no rows.
+    """
+    piece = F.struct((F.col("offset") + F.col("length")).alias("end"), "doc_id", "ids")
+    # A piece has a token at least, so the tier's size bounds what is gathered.
+    sequences = pieces.groupBy("step_id", "sequence_id", "tier").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
+    room = (F.col("tier") - F.array_max("pieces.end")).cast("int")
+    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), room))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
+    return sequences.select(
+        "step_id",
+        "sequence_id",
+        "tier",
+        F.concat(ids, padding).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.end").alias("ends"),
+    )
+
+
 def _pack_task(tiers: Tiers, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return

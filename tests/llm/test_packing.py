@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from stowage.errors import InvalidOption
 from stowage.llm import tokenizing
-from stowage.llm.packing import Tiers, pack_documents
+from stowage.llm.packing import Tiers, assemble_sequences, pack_documents
 from stowage.llm.tokenizing import vocabulary_file
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, rows_as_documents, with_clashes
 from tests.support import assert_rows
@@ -78,6 +78,29 @@ def test_few_documents_that_fit_a_window_are_cut(pieces):
     assert sum(count > 1 for count in counts.values()) < 0.2 * len(counts)
 
 
+def test_assembled_sequences_hold_their_pieces_and_then_padding(spark, pieces):
+    by_sequence = grouped(pieces, "sequence_id", "offset")
+    table = pa.Table.from_pylist([piece.asDict() for piece in reversed(pieces)])
+    sequences = assemble_sequences(spark.createDataFrame(table), pad_id=70_000).collect()
+    assert sorted(sequence.sequence_id for sequence in sequences) == sorted(by_sequence)
+    for sequence in sequences:
+        held = by_sequence[sequence.sequence_id]
+        ids = np.frombuffer(b"".join(piece.ids for piece in held), "<u4").tolist()
+        padded = ids + [70_000] * (sequence.tier - len(ids))
+        assert np.frombuffer(sequence.ids, "<u4").tolist() == padded
+        assert sequence.doc_ids == [piece.doc_id for piece in held]
+        assert sequence.ends == [piece.offset + piece.length for piece in held]
+
+
+def test_odd_pieces_are_assembled(spark):
+    documents = rows_as_documents(spark, [(None, None), (None, "")])
+    packed = pack_documents(documents, vocabulary_file("word_bpe_49k.json"), 1, Tiers((4,)))
+    (sequence,) = assemble_sequences(with_clashes(packed, "pieces", "ends"), pad_id=9).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [1, 1, 9, 9]
+    assert (sequence.doc_ids, sequence.ends) == ([None, None], [1, 2])
+    assert assemble_sequences(packed.limit(0), pad_id=9).isEmpty()
+
+
 def test_forgetting_words_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
     tokenizer = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
