@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, pairwise, product
 from math import log2
 from typing import NamedTuple
 
@@ -94,14 +94,19 @@ class Guesser:
 
     def patterns(self, value: str) -> Iterator[Segment]:
         """The words, dates, repeats, keyboard walks and sequences in ``value``, overlapping."""
-        found = chain(
-            self._words(value),
-            _dates(value),
+        runs = self._runs(value)
+        found = [*_long_enough(self._words(value), _dates(value)), *runs]
+        yield from found
+        for start, end in _remainders(runs, found):
+            for run in self._runs(value[start:end]):
+                yield run._replace(start=start + run.start, end=start + run.end)
+
+    def _runs(self, value: str) -> list[Segment]:
+        return _long_enough(
             self._repeats(value),
             _walks(value, "walk", _key_move, len(_KEY_PLACES), len(_KEY_MOVES)),
             _walks(value, "sequence", _alphabet_move, 26, 2),
         )
-        return (segment for segment in found if segment.end - segment.start >= _SHORTEST_PATTERN)
 
     def _words(self, value: str) -> Iterator[Segment]:
         letters = "".join(_LOOKALIKES.get(character, character.lower()[0]) for character in value)
@@ -129,6 +134,27 @@ def character_bits(character: str) -> float:
     return log2(10 if character.isdigit() else 26 if character.isalpha() else 33)
 
 
+def _long_enough(*found: Iterable[Segment]) -> list[Segment]:
+    return [part for part in chain(*found) if part.end - part.start >= _SHORTEST_PATTERN]
+
+
+def _remainders(runs: list[Segment], others: list[Segment]) -> Iterator[tuple[int, int]]:
+    """What is left of each run beside the patterns that reach over its ends.
+
+    In "adminmnbvcx" the longest walk starts inside the word, but the cheapest cover has both.
+    """
+    covering = {at: [] for run in runs for at in (run.start, run.end - 1)}
+    for other in others:
+        for at in covering.keys() & range(other.start, other.end):
+            covering[at].append(other)
+    for run in runs:
+        starts = {run.start, *(other.end for other in covering[run.start])}
+        ends = {run.end, *(other.start for other in covering[run.end - 1])}
+        for start, end in product(starts, ends):
+            if _SHORTEST_PATTERN <= end - start < run.end - run.start:
+                yield start, end
+
+
 def _spelling_bits(written: str) -> int:
     """A bit for each look-alike and each capital, or one for all if the word is in capitals."""
     capitals = 1 if written.isupper() else sum(map(str.isupper, written))
