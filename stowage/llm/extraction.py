@@ -17,14 +17,15 @@ from stowage.llm.markup import parse
 from stowage.llm.urls import url_host
 from stowage.llm.workers import in_batches, ship_library
 from stowage.llm.wrappers import Pattern, page_pattern
-from stowage.session import materialize
+from stowage.operators.joins import skew_safe_join
+from stowage.session import materialize, task_count
 
 _WRAPPERS = "host string, wrapper string"
 
 # A host's partial wrappers are first merged in up to this many tasks, and then in one.
 _MERGING_TASKS = 256
-# Every so many merges, a wrapper is cut back to so many patterns.
-_MERGES_PER_CUT, _MOST_PATTERNS = 16, 2_000
+# A longer wrapper is sent once to each task with pages of its host, instead of with every page.
+_LONG_WRAPPER_BYTES = 2**16
 _ROWS_AT_A_TIME = 256
 
 
@@ -35,6 +36,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     batch of pages is reduced to a wrapper per host where it is read. Only those are shuffled, and
     they are merged one at a time, so a host may have any number of pages. Pages without a host are
     left out, a null page is empty, and a repeated page teaches nothing new.
+
+    A wrapper keeps every layout, however rare, so its size follows the host's distinct markup.
     """
     ship_library(pages.sparkSession)
     hosted = pages.select(url_host(F.col("url")).alias("host"), whole_text("html"))
@@ -57,7 +60,31 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         given = F.struct(whole_text("html").alias("html"), of_host["wrapper"].alias("wrapper"))
         return {"text": in_batches(_extract, given, "string")}
 
-    return with_lookup(pages, url_host(F.col("url")), wrappers, "host", columns)
+    host, is_long = url_host(F.col("url")), F.octet_length("wrapper") > _LONG_WRAPPER_BYTES
+    long = wrappers.where(is_long).select("host", "wrapper")
+    if long.isEmpty():
+        return with_lookup(pages, host, wrappers, "host", columns)
+    hosted = pages.select(F.struct("*").alias("row"), host.alias("host"))
+    hosts = materialize(long.select("host"))
+    of_long, others = (skew_safe_join(hosted, hosts, ["host"], how) for how in ("semi", "anti"))
+    looked_up = with_lookup(others.select("row.*"), host, wrappers.where(~is_long), "host", columns)
+    return looked_up.union(_behind_wrappers(of_long, long))
+
+
+def _behind_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``text``. A host's pages are dealt into runs that its wrapper leads."""
+    run = F.pmod(F.xxhash64("row.url", "row.html"), task_count(hosted.sparkSession))
+    dealt = hosted.withColumn("run", run)
+    leaders = dealt.select("host", "run").distinct().join(wrappers, "host")
+    return (
+        dealt.unionByName(leaders, allowMissingColumns=True)
+        .repartition("host", "run")
+        .sortWithinPartitions("host", "run", F.col("wrapper").isNull())
+        .select("row", "wrapper", whole_text("row.html").alias("html"))
+        .mapInArrow(_extract_runs, hosted.select("row").schema.toNullable().add("text", "string"))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
+        .select("row.*")
+    )
 
 
 def _infer_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,11 +103,8 @@ def _merged(
 
     def wrapper_of(rows: Iterator[tuple[str, str]]) -> str:
         wrapper = read(next(rows)[1])
-        for merges, (_, text) in enumerate(rows, start=1):
+        for _, text in rows:
             wrapper.absorb(read(text))
-            if merges % _MERGES_PER_CUT == 0:
-                wrapper.shrink(_MOST_PATTERNS)
-        wrapper.shrink(_MOST_PATTERNS)
         return wrapper.to_json()
 
     rows = ((host.as_py(), text.as_py()) for batch in batches for host, text in zip(*batch.columns))
@@ -98,3 +122,16 @@ def _extract(pages: pa.StructArray) -> pa.Array:
         for html, wrapper in zip(*(column.to_pylist() for column in pages.flatten()))
     ]
     return pa.array(texts, pa.string())
+
+
+def _extract_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wrapper = None
+    for batch in batches:
+        texts = []
+        for stored, html in zip(batch["wrapper"], batch["html"]):
+            if stored.is_valid:
+                wrapper = Pattern.from_json(stored.as_py())
+            else:
+                texts.append(article_text(page_pattern(parse(html.as_py())), wrapper))
+        rows = batch["row"].filter(batch["wrapper"].is_null())
+        yield pa.record_batch([rows, pa.array(texts, pa.string())], names=["row", "text"])

@@ -9,6 +9,7 @@ Wrappers align with each other in the same way, so tasks can infer them apart an
 from __future__ import annotations
 
 import json
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, field
 from difflib import SequenceMatcher
@@ -88,13 +89,6 @@ class Pattern:
             yield (pattern := pending.pop())
             pending += pattern.children
 
-    def shrink(self, most_patterns: int) -> None:
-        """Forget the rarest parts of a wrapper that has grown too large."""
-        counts = sorted((pattern.count for pattern in self.descendants()), reverse=True)
-        if len(counts) > most_patterns:
-            for pattern in self.descendants():
-                pattern.children = [c for c in pattern.children if c.count > counts[most_patterns]]
-
     def to_json(self) -> str:
         def listed(p: Pattern) -> list:
             slot, children = p.slot and astuple(p.slot), list(map(listed, p.children))
@@ -149,7 +143,27 @@ def align(ours: list[Pattern], theirs: list[Pattern]) -> list[tuple[Pattern | No
             pairs += zip(left, right)
         else:
             pairs += [(part, None) for part in left] + [(None, part) for part in right]
-    return pairs
+    return _reunited(pairs)
+
+
+def _reunited(pairs: list[tuple[Pattern | None, ...]]) -> list[tuple[Pattern | None, ...]]:
+    """``pairs`` with lone parts of equal keys paired, unless a required part lies between them.
+
+    Layouts stand in a wrapper in the order in which it met them, which differs between tasks.
+    """
+    stretch, lone, wanting = 0, defaultdict(deque), []
+    for at, (ours, theirs) in enumerate(pairs):
+        if ours and theirs:
+            stretch += not (ours.optional or theirs.optional)
+        elif ours:
+            wanting.append((at, (stretch, ours.key)))
+        else:
+            lone[stretch, theirs.key].append(at)
+    for at, place in wanting:
+        if lone.get(place):
+            other = lone[place].popleft()
+            pairs[at], pairs[other] = (pairs[at][0], pairs[other][1]), (None, None)
+    return list(filter(any, pairs))
 
 
 def _folded(parts: list[Pattern]) -> list[Pattern]:

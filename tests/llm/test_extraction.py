@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -94,7 +96,7 @@ def test_copies_of_an_article_are_not_taken_for_the_template():
 def test_a_shrunken_wrapper_loses_no_text():
     pages = site(TEMPLATES["semantic"])
     wrapper = wrapper_of(html for html, _ in pages)
-    wrapper.shrink(3)
+    wrapper.children = wrapper.children[-1:]
     assert len(list(wrapper.descendants())) <= 3
     assert [text_of(html, wrapper) for html, _ in pages] == [article for _, article in pages]
 
@@ -148,3 +150,26 @@ def test_hosts_and_odd_rows_in_spark(spark, settings, broadcast_bytes):
     found = extract_articles(pages.withColumn("text", pages.url), wrappers)
     assert_rows(found.select("url", "html", "text", "wrapper"), [(*row, "extra") for row in rows])
     assert extract_articles(pages.limit(0), infer_wrappers(pages.limit(0))).isEmpty()
+
+
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_a_host_keeps_all_of_its_layouts(spark, settings, batch_rows):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    names = ["".join(letters) for letters in product("qvwxyzj", repeat=3)]
+    layouts = [f"<div class=n{x}><p>{NOTICE}</div><div class=s{x}>{{}}</div>" for x in names]
+    # The last page is alone in its layout, and knows its notice only from another one.
+    layouts = [*layouts, *layouts, f"{layouts[0]}<div class=once><a href=/>Back</a></div>"]
+    rows = [
+        ("https://small.example/", "<p>a small host", "a small host"),
+        ("https://large.example/", None, ""),
+        (None, "<p>no host", "no host"),
+    ]
+    for n, layout in enumerate(layouts):
+        article = prose(n, 12)
+        rows.append((f"https://large.example/{n}", layout.format(f"<p>{article}"), article))
+    pages = small_frame(spark, [*rows, rows[-1]], "url string, html string, text string")
+    pages = with_clashes(pages, "host", "wrapper", "run")
+    wrappers = infer_wrappers(pages)
+    assert_rows(extract_articles(pages.withColumn("text", pages.url), wrappers), pages)
+    large = Pattern.from_json(wrappers.where("host = 'large.example'").first().wrapper)
+    assert len(list(large.descendants())) > 2_000
