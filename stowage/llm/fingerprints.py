@@ -4,6 +4,9 @@ The lexicon is the terms of middling inverse document frequency: common terms sa
 text, and rare ones are mostly noise. A signature is the hash of a text's sorted, distinct terms
 within a lexicon. One changed term changes it, so the lexicon is also dealt at random into subsets
 with a signature each, and an edit spoils only the subsets that it touches.
+
+A large group of near copies makes its own terms common. A text with too few terms in the lexicon
+is therefore topped up from a secondary one.
 """
 
 from __future__ import annotations
@@ -27,24 +30,36 @@ SUBSETS = _PILES * _SUBSETS_PER_PILE
 _MAIN_DIGITS, _SUBSET_DIGITS = 16, 3
 _NO_TERMS = "-" * _SUBSET_DIGITS
 
+# Terms are used in the order of their ranks: the band, common terms from the rarest on, rare terms.
+_BAND_RANK, _RARE_RANK = 0, 2**30
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``size`` terms, as 64-bit hashes in the column ``term``."""
+    """``size`` terms, as 64-bit hashes in the column ``term``.
+
+    ``common`` has the ``common_size`` terms that are too frequent for it, each with its ``rank``.
+    """
 
     terms: DataFrame
     size: int
+    common: DataFrame
+    common_size: int
 
 
 def build_lexicon(documents: DataFrame, least_idf: float = 3.0, most_idf: float = 8.0) -> Lexicon:
-    """The terms of ``text`` whose ln(rows / rows with the term) lies in the band, ends included.
+    """The terms of ``text`` whose ln(texts / texts with the term) lies in the band, ends included.
 
-    Every row counts, also a repeated one and one with a null or empty text.
+    Equal texts count once, and a null text is the empty one.
     """
-    frequencies = documents.select(F.explode(_distinct_terms()).alias("term")).groupBy("term")
-    idf = F.log(F.lit(documents.count()) / F.col("count"))
-    band = materialize(frequencies.count().where(idf.between(least_idf, most_idf)).select("term"))
-    return Lexicon(band, band.count())
+    texts, total = _distinct_texts(documents)
+    frequencies = texts.select(F.explode(_distinct_terms()).alias("term")).groupBy("term")
+    idf = F.log(F.lit(total) / F.col("count"))
+    counted = materialize(frequencies.count().where(idf <= most_idf))
+    band = counted.where(idf >= least_idf).select("term")
+    rank = F.ceil(F.col("count") / total * (_RARE_RANK - 1)).cast("int")
+    common = counted.where(idf < least_idf).select("term", rank.alias("rank"))
+    return Lexicon(band, band.count(), common, common.count())
 
 
 def fingerprint_texts(
@@ -54,6 +69,7 @@ def fingerprint_texts(
     least_terms: int = 5,
     seed: int = 0,
     broadcast_terms: int = 2_000_000,
+    least_share: float = 0.2,
 ) -> DataFrame:
     """``documents`` with a ``fingerprint`` in place of their ``text``.
 
@@ -61,6 +77,10 @@ def fingerprint_texts(
     A text with fewer than ``least_terms`` terms in the lexicon takes its first signature over all
     of its terms, so that unrelated short texts do not collide. A null text counts as empty.
 
+    If the lexicon has fewer than ``least_terms`` or ``least_share`` of a text's terms, others make
+    up the number: first its common terms from the rarest on, then its rare ones. Only the shortfall
+    is added, so near copies on either side of the limit stay alike.
+
     Rows that are equal in ``keys``, nulls included, and in their terms give one row. A column named
     ``fingerprint`` is replaced. A lexicon of over ``broadcast_terms`` terms is joined by a shuffle.
     """
@@ -75,21 +95,33 @@ def fingerprint_texts(
         "key", "all_terms", "row", F.posexplode_outer("terms").alias("place", "term")
     ).withColumn("row", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row")))
 
-    codes = lexicon.terms.withColumn("code", F.hash("term", F.lit(seed)))
-    if lexicon.size <= broadcast_terms:
-        coded = occurrences.join(F.broadcast(codes), "term", "left")
+    ranks = lexicon.terms.withColumn("rank", F.lit(_BAND_RANK)).unionByName(lexicon.common)
+    if lexicon.size + lexicon.common_size <= broadcast_terms:
+        ranked = occurrences.join(F.broadcast(ranks), "term", "left")
     else:
-        coded = skew_safe_join(occurrences, codes, ["term"], "left", {"left": occurrences})
-    gathered = (
-        coded.where(F.col("code").isNotNull() | F.col("row").isNotNull())
-        .groupBy("all_terms", "key")
-        .agg(
-            F.first("row", ignorenulls=True).alias("row"),
-            F.sort_array(F.collect_set("code")).alias("codes"),
-        )
+        ranked = skew_safe_join(occurrences, ranks, ["term"], "left", {"left": occurrences})
+    code = F.when(F.col("term").isNotNull(), F.hash("term", F.lit(seed)))
+    rank = F.coalesce("rank", F.lit(_RARE_RANK)).cast("long")
+    # A spare term is one number that sorts by its rank and has its code in the lower half.
+    spare = F.shiftleft(rank, 32) + code
+    gathered = ranked.groupBy("all_terms", "key").agg(
+        F.first("row", ignorenulls=True).alias("row"),
+        F.collect_set(F.when(rank == _BAND_RANK, code)).alias("band"),
+        F.collect_set(F.when(rank != _BAND_RANK, spare)).alias("spare"),
     )
-    main = F.when(F.size("codes") >= least_terms, F.xxhash64("codes")).otherwise(F.col("all_terms"))
-    fingerprint = F.concat_ws(":", _digits(main, _MAIN_DIGITS), _subset_signatures(F.col("codes")))
+
+    held = F.size("band")
+    wanted = F.greatest(held, F.lit(least_terms), F.ceil((held + F.size("spare")) * least_share))
+    added = F.transform(
+        F.slice(F.sort_array("spare"), 1, (wanted - held).cast("int")),
+        lambda term: F.shiftright(F.shiftleft(term, 32), 32).cast("int"),
+    )
+
+    def signed(codes: Column) -> Column:
+        main = F.when(held >= least_terms, F.xxhash64(codes)).otherwise(F.col("all_terms"))
+        return F.concat_ws(":", _digits(main, _MAIN_DIGITS), _subset_signatures(codes))
+
+    fingerprint = computed_once(F.sort_array(F.concat("band", added)), signed)
     return gathered.select("row.*", fingerprint.alias("fingerprint"))
 
 
@@ -106,6 +138,15 @@ def likeness(first: Column, second: Column) -> Column:
     return computed_once(compared, lambda same: F.size(F.array_remove(same, False)) / F.size(same))
 
 
+def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once, and their number. Only texts whose hash is repeated have to meet."""
+    texts = documents.select(whole_text().alias("text")).withColumn("hash", F.xxhash64("text"))
+    copies = materialize(texts.groupBy("hash").count())
+    repeated = materialize(copies.where(F.col("count") > 1).select("hash"))
+    once, often = (skew_safe_join(texts, repeated, ["hash"], how) for how in ("anti", "semi"))
+    return once.unionByName(often.distinct()), copies.count()
+
+
 def _distinct_terms() -> Column:
     return F.array_distinct(F.transform(terms(whole_text()), lambda term: F.xxhash64(term)))
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -81,3 +82,24 @@ def test_odd_rows_and_tables(spark):
     assert "Python" not in physical_plan(result)
     nothing = documents.limit(0)
     assert fingerprint_texts(nothing, build_lexicon(nothing)).isEmpty()
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    plain, copied = (documents_of(spark, texts) for texts in (TEXTS, TEXTS + TEXTS[:1] * 30))
+    assert_rows(build_lexicon(copied).terms, build_lexicon(plain).terms)
+
+
+@pytest.mark.parametrize("changed_words", [3, 8])
+def test_near_copies_in_a_third_of_the_rows_stay_alike(spark, changed_words):
+    original = prose(500, 300)
+    copies = []
+    for copy in range(50):
+        words = original.split()
+        words[5 * copy : 5 * copy + changed_words] = (f"w{copy}x{n}" for n in range(changed_words))
+        copies.append(" ".join(words))
+    documents = documents_of(spark, [original, *copies, *(prose(seed) for seed in range(100))])
+    found = fingerprint_texts(documents, build_lexicon(documents))
+    first = F.lit(found.where("doc_id = 0").first().fingerprint)
+    rows = sorted(found.select("doc_id", likeness(first, F.col("fingerprint"))).collect())
+    assert min(alike for _, alike in rows[1:51]) > 0.5
+    assert max(alike for _, alike in rows[51:]) < 0.05
