@@ -22,7 +22,7 @@ from stowage.llm.secret_scan import PATTERN_KINDS, frequent_words, scan_secrets
 from stowage.llm.simhash import near_duplicate_groups
 from stowage.llm.token_counts import count_tokens, sentences
 from stowage.llm.tokenizing import vocabulary_file
-from stowage.llm.urls import judge_urls, mine_rules, seed_labels
+from stowage.llm.urls import BANNED_WORDS, judge_urls, mine_rules, seed_labels
 from stowage.session import small_frame, spread
 
 #: The session setting with the key of the pseudonyms. Spark hides settings so named from its logs.
@@ -66,10 +66,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the list or else by the rules mined from seed labels."""
+    """Allow or block every page, by the list, by banned host words or else by mined rules."""
     pages = load(spark, data_dir, "pages").select("page_id", "url")
     listed = small_frame(spark, _LISTED_URLS, "host string, path string, verdict string")
-    return judge_urls(pages, listed, mine_rules(seed_labels(pages, listed))).drop("url")
+    mined = mine_rules(seed_labels(pages, listed))
+    return judge_urls(pages, listed, mined, BANNED_WORDS).drop("url")
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,10 +58,10 @@ def seed_labels(
 
     A URL counts as blocked if a listed rule blocks it or if its host has a banned word.
     """
-    banned = F.lit([f"host:{word}" for word in banned_words]).cast("array<string>")
+    banned = _has_banned_host(banned_words)
 
     def label(by_list: Column) -> dict[str, Column]:
-        blocked = F.arrays_overlap(url_tokens(F.col("url")), banned) | (by_list["verdict"] == BLOCK)
+        blocked = banned | (by_list["verdict"] == BLOCK)
         return {"verdict": F.when(blocked, BLOCK).otherwise(ALLOW)}
 
     urls = pages.select("url")
@@ -77,8 +77,8 @@ def mine_rules(
 ) -> DataFrame:
     """The combinations of tokens in ``url`` that predict ``verdict``, found by FP-growth.
 
-    A rule holds for ``least_support`` of the labelled URLs and for ``least_urls`` of them, is right
-    for ``least_confidence`` of those it fits, and would not be a rule with a token less. Its
+    A rule holds for ``least_support`` of the URLs with its verdict and for ``least_urls`` of them,
+    is right for ``least_confidence`` of those it fits, and would not be one with a token less. Its
     ``anchor`` is its rarest token, under which the inverted index files it.
 
     The combinations of n tokens number 2^n, so FP-growth takes the URLs with up to ``basket_size``
@@ -90,11 +90,23 @@ def mine_rules(
     """
     valid = labelled.where(not_null("url") & F.col("verdict").isin(ALLOW, BLOCK))
     examples = materialize(valid.select("url", F.col("verdict").alias("label")).distinct())
-    total = examples.count()
-    needed = max(math.ceil(least_support * total), least_urls, 1)
+    sizes = dict(examples.groupBy("label").count().collect())
+    total = sum(sizes.values())
+    floors = {label: max(math.ceil(least_support * n), least_urls, 1) for label, n in sizes.items()}
+
+    def floor_of(verdict: str) -> Column:
+        return F.when(F.col(verdict) == BLOCK, floors.get(BLOCK, 1)).otherwise(floors.get(ALLOW, 1))
 
     occurrences = examples.withColumn("token", F.explode(url_tokens(F.col("url"))))
-    tokens = materialize(occurrences.groupBy("token").count().where(F.col("count") >= needed))
+    is_frequent = F.bool_or(F.col("urls") >= floor_of("label"))
+    tokens = materialize(
+        occurrences.groupBy("token", "label")
+        .agg(F.count("*").alias("urls"))
+        .groupBy("token")
+        .agg(F.sum("urls").alias("count"), is_frequent.alias("is_frequent"))
+        .where("is_frequent")
+        .drop("is_frequent")
+    )
     if tokens.isEmpty():
         return small_frame(labelled.sparkSession, [], MINED_RULES)
     baskets = materialize(
@@ -104,7 +116,8 @@ def mine_rules(
         .drop("url")
     )
     is_long = F.size("held") > basket_size
-    counted = _by_fp_growth(baskets, is_long, tokens, needed, least_confidence)
+    needed = floor_of("verdict")
+    counted = _by_fp_growth(baskets, is_long, tokens, min(floors.values()), least_confidence)
     if not baskets.where(is_long).isEmpty():
         distinct = materialize(baskets.groupBy("held", "label").count())
         long = distinct.where(is_long)
@@ -115,7 +128,8 @@ def mine_rules(
         )
         counted = reduce(DataFrame.unionByName, _grown(long, distinct, needed), completed)
 
-    rules = counted.distinct().select(
+    supported = counted.where(F.col("agreeing") >= needed)
+    rules = supported.distinct().select(
         F.sort_array("tokens").alias("tokens"),
         "verdict",
         (F.col("agreeing") / F.col("fitting")).alias("confidence"),
@@ -159,22 +173,28 @@ def mined_verdicts(pages: DataFrame, mined: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, listed: DataFrame, mined: DataFrame, banned_words: Iterable[str] = ()
+) -> DataFrame:
     """``pages`` with a ``verdict`` on each ``url``: a listed rule's, a mined rule's or ``allow``.
 
+    Unless a listed rule fits, a host with one of ``banned_words`` is blocked, however rare it is.
+
     Also adds ``host``, ``path``, the listed ``rule``, and the best ``mined_rule`` with its
     ``confidence``; columns of these names are replaced. Every row stays, repeated ones too.
     A null URL has an empty host and path, fits no rule and is allowed.
     """
     by_mining = mined_verdicts(pages, mined).withColumnRenamed("rule", "mined")
     decided = listed_verdicts(pages, listed).join(by_mining, "url", "full")
+    banned = F.when(_has_banned_host(banned_words), BLOCK)
 
     def columns(found: Column) -> dict[str, Column]:
+        unlisted = F.coalesce(banned, found["mined"]["verdict"], F.lit(ALLOW))
         return {
             "host": url_host(F.col("url")),
             "path": url_path(F.col("url")),
             "rule": found["rule"],
-            "verdict": F.coalesce(found["verdict"], found["mined"]["verdict"], F.lit(ALLOW)),
+            "verdict": F.coalesce(found["verdict"], unlisted),
             "mined_rule": F.array_join(found["mined"]["tokens"], " "),
             "confidence": found["mined"]["confidence"],
         }
@@ -208,7 +228,7 @@ def _by_fp_growth(
     )
 
 
-def _grown(long: DataFrame, baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
+def _grown(long: DataFrame, baskets: DataFrame, needed: Column) -> Iterator[DataFrame]:
     """By size, the frequent combinations in the ``long`` baskets, counted on all ``baskets``.
 
     No shortest rule extends a combination that is always right, or has a token that narrows
@@ -281,6 +301,11 @@ def _domains(host: Column) -> Column:
     return computed_once(F.split(F.substring_index(host, ".", -127), r"\."), endings)
 
 
+def _has_banned_host(banned_words: Iterable[str]) -> Column:
+    banned = F.lit([f"host:{word}" for word in banned_words]).cast("array<string>")
+    return F.arrays_overlap(url_tokens(F.col("url")), banned)
+
+
 def _blocks() -> Column:
     return F.col("verdict") == BLOCK
 

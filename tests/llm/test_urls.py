@@ -138,3 +138,22 @@ def test_empty_tables(spark, listed):
     assert judge_urls(nothing, listed, rules).isEmpty()
     unruled = judge_urls(pages_of(spark, ["http://a.com/"]), listed.limit(0), rules)
     assert unruled.first().verdict == "allow"
+
+
+def test_rare_block_rules_survive_among_many_allowed_urls(spark):
+    rows = [(f"http://news.example/{number}", "allow") for number in range(5_000)]
+    for host, verdict in (("casino", "block"), ("blog", "allow")):
+        rows += [(f"http://{host}.example/{number}", verdict) for number in range(6)]
+    rules = mine_rules(small_frame(spark, rows, "url string, verdict string"))
+    rare = rules.where("anchor IN ('host:casino', 'host:blog')").select("tokens", "verdict")
+    assert_rows(rare, [(["host:casino"], "block")])
+
+
+def test_a_banned_host_is_blocked_without_a_mined_rule(spark, listed, mined):
+    expected = [
+        ("http://casino.org/story", "block"),
+        ("http://casino.com/", "allow"),
+        ("http://news.org/casino", "allow"),
+    ]
+    judged = judge_urls(pages_of(spark, [url for url, _ in expected]), listed, mined, ["casino"])
+    assert_rows(judged.select("url", "verdict"), expected)
