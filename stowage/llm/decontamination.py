@@ -34,6 +34,7 @@ from stowage.session import materialize
 _AGREEING_HASHES = 3
 
 _WORD = re.compile(r"[^\W_]+")
+_HASHED = "struct<width: int, hashes: array<long>>"
 _LEAKS = "array<struct<item_id: long, containment: double>>"
 _LEAK = pa.struct({"item_id": pa.int64(), "containment": pa.float64()})
 
@@ -42,8 +43,8 @@ _LEAK = pa.struct({"item_id": pa.int64(), "containment": pa.float64()})
 class Containment:
     """An item has leaked if a document holds ``threshold`` of its distinct word shingles.
 
-    Words are runs of letters and digits, in lower case. A text with fewer words than a shingle is
-    one shingle, so such an item is found only in a document of exactly its words.
+    Words are runs of letters and digits, in lower case. An item with fewer words than a shingle is
+    one shingle, and is sought among a document's runs of as many words.
     """
 
     threshold: float = 0.8
@@ -53,9 +54,9 @@ class Containment:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise InvalidOption("The threshold must be in (0, 1], and a shingle must have a word")
 
-    def shingles(self, text: str) -> set[tuple[str, ...]]:
-        words = _WORD.findall(text.lower())
-        return set(zip(*(words[at:] for at in range(min(self.shingle_words, len(words))))))
+    def shingles(self, text: str, width: int | None = None) -> set[tuple[str, ...]]:
+        words, width = _WORD.findall(text.lower()), width or self.shingle_words
+        return set(zip(*(words[at:] for at in range(min(width, len(words))))))
 
 
 def find_leaks(
@@ -102,38 +103,49 @@ def _search(
 
 
 def _signed_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
-    """Each item with its partition, its signature and how much of that a candidate must have.
+    """Each item with its shingles' width, its partition, its signature and how much is needed.
 
-    All three are null for an item without words.
+    The last three are null for an item without words.
     """
 
     def may_lack(shingles: Column) -> Column:
         return F.floor(shingles * (1 - rule.threshold) + 1e-9).cast("int")
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    hashes = in_batches(partial(_hash_lists, rule), F.col("text"), "array<long>")
+    hashed = in_batches(partial(_hash_lists, rule), F.col("text"), _HASHED)
+    items = items.withColumn("hashed", hashed)
     size = F.size("hashes")
     size_limit = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long")
     signature = F.slice("hashes", 1, may_lack(size_limit) + _AGREEING_HASHES)
-    return items.withColumn("hashes", F.sort_array(F.array_distinct(hashes))).select(
+    return items.withColumn("hashes", F.sort_array(F.array_distinct("hashed.hashes"))).select(
         "item_id",
         "text",
+        "hashed.width",
         size_limit.alias("size_limit"),
         signature.alias("signature"),
         (F.size(signature) - may_lack(size)).alias("needed"),
     )
 
 
-def _shingle_hashes(texts: list[str], rule: Containment) -> tuple[np.ndarray, np.ndarray]:
-    words = Words([text.lower() for text in texts], LETTER | DIGIT)
-    rows, hashes = words.shingles(rule.shingle_words)
+def _words(texts: list[str]) -> Words:
+    return Words([text.lower() for text in texts], LETTER | DIGIT)
+
+
+def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    rows, hashes = words.shingles(width)
     return rows, hashes.view(np.int64)
 
 
 def _hash_lists(rule: Containment, texts: pa.Array) -> pa.Array:
-    rows, hashes = _shingle_hashes(texts.to_pylist(), rule)
+    words = _words(texts.to_pylist())
+    widths = np.minimum(words.counts, rule.shingle_words).astype(np.int32)
+    rows, hashes = _shingle_hashes(words, rule.shingle_words)
+    for width in set(widths.tolist()) - {0, rule.shingle_words}:
+        short_rows, short_hashes = _shingle_hashes(words, width)
+        hashes[widths[rows] == width] = short_hashes[widths[short_rows] == width]
     limits = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(limits, hashes)
+    lists = pa.ListArray.from_arrays(limits, hashes)
+    return pa.StructArray.from_arrays([pa.array(widths), lists], ["width", "hashes"])
 
 
 def _leaks(index: Broadcast, texts: pa.Array) -> pa.Array:
@@ -171,21 +183,24 @@ class _Partition:
 class _Index:
     def __init__(self, items: pa.Table, rule: Containment):
         self._rule = rule
-        self._partitions = [
-            _Partition(items.filter(pc.field("size_limit") == size_limit))
-            for size_limit in items["size_limit"].unique()
-        ]
+        self._partitions = defaultdict(list)
+        for width in items["width"].unique().to_pylist():
+            of_width = items.filter(pc.field("width") == width)
+            for size_limit in of_width["size_limit"].unique():
+                of_size = of_width.filter(pc.field("size_limit") == size_limit)
+                self._partitions[width].append(_Partition(of_size))
 
     def search(self, texts: list[str]) -> list[list[tuple[int, float]]]:
-        rows, hashes = _shingle_hashes(texts, self._rule)
-        candidates = defaultdict(list)
-        for partition in self._partitions:
-            for row, item_id, item_text in partition.candidates(rows, hashes):
-                candidates[row].append((item_id, item_text))
+        words, candidates = _words(texts), defaultdict(list)
+        for width, partitions in self._partitions.items():
+            rows, hashes = _shingle_hashes(words, width)
+            for partition in partitions:
+                for row, item_id, item_text in partition.candidates(rows, hashes):
+                    candidates[row, width].append((item_id, item_text))
 
         leaks = [[] for _ in texts]
-        for row, items in candidates.items():
-            held = self._rule.shingles(texts[row])
+        for (row, width), items in candidates.items():
+            held = self._rule.shingles(texts[row], width)
             for item_id, item_text in items:
                 wanted = self._rule.shingles(item_text)
                 if (share := len(wanted & held) / len(wanted)) >= self._rule.threshold:

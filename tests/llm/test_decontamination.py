@@ -24,9 +24,10 @@ def benchmark_of(spark, rows):
     return small_frame(spark, rows, "item_id long, text string")
 
 
-def shingles(text: str | None) -> set[str]:
+def shingles(text: str | None, width: int = 5) -> set[str]:
     words = [word for word in re.split(r"[\W_]", (text or "").lower()) if word]
-    return {" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    runs = max(len(words) - width + 1, bool(words))
+    return {" ".join(words[at : at + width]) for at in range(runs)}
 
 
 def leaking(seed: int) -> str:
@@ -46,7 +47,8 @@ def test_every_contained_item_is_found(spark, threshold, block_bytes):
     texts.append(f"{ODD_TEXTS[-1]} {ITEMS[0]}")
     wanted = [(item_id, held) for item_id, item in enumerate(ITEMS) if (held := shingles(item))]
     expected = []
-    for doc_id, held in enumerate(map(shingles, texts)):
+    for doc_id, text in enumerate(texts):
+        held = set().union(*(shingles(text, width) for width in range(1, 6)))
         shares = [(item_id, len(item & held) / len(item)) for item_id, item in wanted]
         expected.append((doc_id, [leak for leak in shares if leak[1] >= threshold]))
     assert sum(bool(leaks) for _, leaks in expected) > 15
@@ -65,3 +67,11 @@ def test_odd_rows_and_tables(spark):
     assert_rows(drop_leaks(documents, benchmark), documents.where("doc_id = 2"))
     assert_rows(drop_leaks(documents, benchmark.limit(0)), documents)
     assert find_leaks(documents.limit(0), benchmark).isEmpty()
+
+
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = ["Red", "red green", "red, green, blue", "red green blue grey", "green red"]
+    texts = [f"{prose(1)} RED green blue grey {prose(2)}", "so red green", "green", prose(3)]
+    found = find_leaks(documents_of(spark, texts), benchmark_of(spark, enumerate(items)))
+    expected = [(0, [0, 1, 2, 3]), (1, [0, 1]), (2, []), (3, [])]
+    assert_rows(found.select("doc_id", "leaks.item_id"), expected)
