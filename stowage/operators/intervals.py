@@ -33,7 +33,8 @@ def overlapping_pairs(intervals: DataFrame, group: str, item: str) -> DataFrame:
     step = F.lit(_PARTNERS_AT_A_TIME)
     owner_first = Window.partitionBy(group, PIECE, number).orderBy(own.desc())
     met = (
-        numbered.withColumn("_first", F.explode(F.sequence(own, last, step)))
+        _with_last_partner(numbered, pieces.part)
+        .withColumn("_first", F.explode(F.sequence(own, last, step)))
         .withColumn("_number", F.explode(F.sequence(first, F.least(first + step - 1, last))))
         .withColumn("_other", F.first(F.struct(item, "start", "end")).over(owner_first))
     )
@@ -47,25 +48,32 @@ def overlapping_pairs(intervals: DataFrame, group: str, item: str) -> DataFrame:
 
 
 def _numbered(visits: DataFrame, part: WindowSpec, item: str) -> DataFrame:
-    """The intervals that overlap any, with their ``_own`` number and their ``_last`` partner's.
+    """The intervals that overlap any, with their ``_own`` number. The others take no more memory.
 
     Numbers begin anew in each piece, and visitors from earlier pieces all have the number 0.
     """
-    change = F.col("_change")
-    events = visits.withColumn("_change", F.explode(F.lit([1, -1])))
-    position = F.when(change == 1, F.col("start")).otherwise(F.col("end"))
+    by_start = part.orderBy("start", "end", item)
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    own = F.count_if(F.col(HOME) == F.col(PIECE)).over(so_far)
+    starts_inside = F.col("start") < F.max("end").over(earlier)
+    reaches_next = F.col("end") > F.lead("start").over(by_start)
+    return (
+        visits.withColumns({"_own": own, "_overlaps": starts_inside | reaches_next})
+        .where("_overlaps")
+        .drop(HOME, "_overlaps")
+    )
+
+
+def _with_last_partner(numbered: DataFrame, part: WindowSpec) -> DataFrame:
+    """``numbered`` with ``_last``, the greatest number that starts before the interval's end."""
+    is_start = F.col("_is_start")
     # At one position, ends come before starts: intervals that only touch do not overlap.
-    in_order = part.orderBy("_at", change, item, "start", "end")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = F.count_if((change == 1) & (F.col(HOME) == F.col(PIECE)))
+    so_far = part.orderBy("_at", is_start).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        events.withColumn("_at", position)
-        .withColumns({"_starts": starts.over(so_far), "_open": F.sum(change).over(so_far)})
-        .groupBy(*visits.columns)
-        .agg(
-            F.min("_starts").alias("_own"),
-            F.max("_starts").alias("_last"),
-            F.max("_open").alias("_open"),
-        )
-        .where((F.col("_last") > F.col("_own")) | (F.col("_open") > 1))
+        numbered.withColumn("_is_start", F.explode(F.lit([True, False])))
+        .withColumn("_at", F.when(is_start, F.col("start")).otherwise(F.col("end")))
+        .withColumn("_last", F.max("_own").over(so_far))
+        .where(~is_start)
+        .drop("_is_start", "_at")
     )

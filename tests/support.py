@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowage import Warehouse
+from stowage.plans.inspection import walk
 
 
 def duckdb_result(data_dir: str, sql: str) -> pa.Table:
@@ -61,6 +62,15 @@ def physical_plan(result: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def rows_made(result: DataFrame, step: str, after: str) -> list[int]:
+    """The rows out of each ``step`` that follows an ``after`` in a finished, non-adaptive plan."""
+    return [
+        node.longMetric("numOutputRows").value()
+        for node in walk(result._jdf.queryExecution().executedPlan())
+        if node.nodeName() == step and any(below.nodeName() == after for below in walk(node))
+    ]
+
+
 def files_read(result: DataFrame) -> set[Path]:
     return {Path(unquote(urlparse(uri).path)) for uri in result.inputFiles()}
 

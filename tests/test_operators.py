@@ -33,7 +33,7 @@ from stowage.operators.selection import (
 from stowage.operators.sets import count_copies
 from stowage.operators.statistics import correlation, describe
 from stowage.session import materialize, small_frame
-from tests.support import assert_rows, column_of, physical_plan
+from tests.support import assert_rows, column_of, physical_plan, rows_made
 
 GROUPED = "grp string, id long, value long"
 
@@ -202,6 +202,19 @@ def test_short_intervals_among_long_ones_meet_only_those_that_they_overlap(spark
     assert_rows(overlapping_pairs(ordinary.union(short), "bike", "id"), [(0, 7, 8, 1)])
 
 
+@pytest.mark.parametrize("every", [1, 500])
+def test_a_piece_of_intervals_unfolds_and_aggregates_only_its_overlaps(spark, settings, every):
+    settings("spark.sql.adaptive.enabled", False)
+    intervals = spark.range(20_001).selectExpr(
+        "0 bike", "id", "id * 10 start", f"id * 10 + 10 + int(id % {every} = 0) end"
+    )
+    pairs = [(0, low, low + 1, 1) for low in range(0, 20_000, every)]
+    result = overlapping_pairs(intervals, "bike", "id")
+    assert_rows(result, pairs)
+    assert max(rows_made(result, "HashAggregate", after="Sort")) == len(pairs)
+    assert max(rows_made(result, "Generate", after="Sort")) <= 4 * len(pairs)
+
+
 def test_pieces_take_one_pass_to_plan_and_follow_their_setting(spark, settings):
     settings("spark.stowage.pieceRows", 2_000)
     settings("spark.sql.adaptive.enabled", False)
