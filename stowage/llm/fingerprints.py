op1_imatch_fingerprints: sort far fewer rows in each task

Symptom: Fingerprinting 0.51 GB of documents spilled 696 MB to disk.
Evidence: All of it came from the step that gathers a text's terms after the lexicon join, which sorted a row for every term of every text in its task.
Fix: A text's term codes travel in one row, the commonest terms are matched within that row, and after the join only terms outside the lexicon keep a row. Fingerprints are unchanged.
Effect: at 0.6 GB of input CPU 1046 -> 1146 s, shuffle 4.34 -> 4.30 GB, spill 1.11 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 74 -> 74 MB; at 6 GB of input CPU 7306 -> 7598 s, shuffle 22.50 -> 22.18 GB, spill 13.26 -> 0.00 GB, read 45.67 -> 45.67 GB, longest task 61 -> 40 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 718 -> 715 s, shuffle 1.63 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -33,6 +33,9 @@ _NO_TERMS = "-" * _SUBSET_DIGITS
 # Terms are used in the order of their ranks: the band, common terms from the rarest on, rare terms.
 _BAND_RANK, _RARE_RANK = 0, 2**30
 
+# So many of the commonest terms are matched within each text's row. All others go to the join.
+_STOP_TERMS = 1_000
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -90,39 +93,36 @@ def fingerprint_texts(
         F.struct(*map(top_level, kept)).alias("row"),
         F.sort_array(_distinct_terms()).alias("terms"),
     ).withColumn("all_terms", F.xxhash64("terms"))
-    # The other columns travel with a text's first term only.
-    occurrences = listed.select(
-        "key", "all_terms", "row", F.posexplode_outer("terms").alias("place", "term")
-    ).withColumn("row", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row")))
+    stop_terms, stop_ranks = _stop_list(lexicon, seed)
+    gathered = _look_up(listed, lexicon, stop_terms, seed, broadcast_terms)
 
-    ranks = lexicon.terms.withColumn("rank", F.lit(_BAND_RANK)).unionByName(lexicon.common)
-    if lexicon.size + lexicon.common_size <= broadcast_terms:
-        ranked = occurrences.join(F.broadcast(ranks), "term", "left")
-    else:
-        ranked = skew_safe_join(occurrences, ranks, ["term"], "left", {"left": occurrences})
-    code = F.when(F.col("term").isNotNull(), F.hash("term", F.lit(seed)))
-    rank = F.coalesce("rank", F.lit(_RARE_RANK)).cast("long")
-    # A spare term is one number that sorts by its rank and has its code in the lower half.
-    spare = F.shiftleft(rank, 32) + code
-    gathered = ranked.groupBy("all_terms", "key").agg(
-        F.first("row", ignorenulls=True).alias("row"),
-        F.collect_set(F.when(rank == _BAND_RANK, code)).alias("band"),
-        F.collect_set(F.when(rank != _BAND_RANK, spare)).alias("spare"),
-    )
+    def needed(term_count: Column) -> Column:
+        return F.greatest(F.lit(least_terms), F.ceil(term_count * least_share))
 
+    def code_at(place: Column) -> Column:
+        return F.col("codes")[place]
+
+    places = F.transform("codes", lambda _, place: place)
+    band = F.transform(F.array_except(places, F.transform("outside", _unranked)), code_at)
+    spare = F.array_union(
+        F.transform("stop_codes", lambda code: _ranked(stop_ranks[code], code)),
+        F.transform("outside", lambda at: _ranked(F.shiftright(at, 32), code_at(_unranked(at)))),
+    )
     held = F.size("band")
-    wanted = F.greatest(held, F.lit(least_terms), F.ceil((held + F.size("spare")) * least_share))
-    added = F.transform(
-        F.slice(F.sort_array("spare"), 1, (wanted - held).cast("int")),
-        lambda term: F.shiftright(F.shiftleft(term, 32), 32).cast("int"),
+    falls_short = held < needed(F.size("codes") + F.size("stop_codes"))
+    split = gathered.withColumn("band", F.array_distinct(band)).withColumn(
+        "spare", F.when(falls_short, spare).otherwise(F.array())
     )
 
+    wanted = F.greatest(held, needed(held + F.size("spare")))
+    added = F.transform(F.slice(F.sort_array("spare"), 1, (wanted - held).cast("int")), _unranked)
+
     def signed(codes: Column) -> Column:
         main = F.when(held >= least_terms, F.xxhash64(codes)).otherwise(F.col("all_terms"))
         return F.concat_ws(":", _digits(main, _MAIN_DIGITS), _subset_signatures(codes))
 
     fingerprint = computed_once(F.sort_array(F.concat("band", added)), signed)
-    return gathered.select("row.*", fingerprint.alias("fingerprint"))
+    return split.withColumn("fingerprint", fingerprint).select("row.*", "fingerprint")
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -151,6 +151,72 @@ def _distinct_terms() -> Column:
     return F.array_distinct(F.transform(terms(whole_text()), lambda term: F.xxhash64(term)))
 
 
+def _stop_list(lexicon: Lexicon, seed: int) -> tuple[Column, Column]:
+    """The commonest terms, one for each code, and a map from their codes to their ranks."""
+    coded = lexicon.common.withColumn("code", _code(F.col("term"), seed))
+    commonest = {row.code: row for row in coded.orderBy(F.desc("rank"), "term").take(_STOP_TERMS)}
+    listed = ", ".join(str(row.term) for row in commonest.values())
+    ranks = ", ".join(f"{code}, {row.rank}" for code, row in commonest.items())
+    return (
+        F.expr(f"array({listed})").cast("array<long>"),
+        F.expr(f"map({ranks})").cast("map<int, int>"),
+    )
+
+
+def _look_up(
+    listed: DataFrame, lexicon: Lexicon, stop_terms: Column, seed: int, broadcast_terms: int
+) -> DataFrame:
+    """Each distinct text's ``row``, its ``stop_codes`` and the ``codes`` of its other terms.
+
+    ``outside`` has the rank and place of each of the ``codes`` that is not in the band. A task has
+    to sort all the rows that it gathers, and these terms are far fewer than those in the band.
+    """
+
+    def codes(of_terms: str) -> Column:
+        return F.transform(of_terms, lambda term: _code(term, seed))
+
+    split = listed.withColumn("stops", F.array_intersect(stop_terms, "terms"))
+    split = split.withColumn("others", F.array_except("terms", "stops"))
+    whole = F.struct("row", codes("stops").alias("stop_codes"), codes("others").alias("codes"))
+    # What belongs to the whole text travels with its first term only.
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    occurrences = (
+        split.withColumn("whole", whole)
+        .select("key", "all_terms", "whole", F.posexplode_outer("others").alias("place", "term"))
+        .withColumn("whole", F.when(is_first, F.col("whole")))
+    )
+
+    ranks = lexicon.terms.withColumn("rank", F.lit(_BAND_RANK)).unionByName(lexicon.common)
+    if lexicon.size + lexicon.common_size <= broadcast_terms:
+        ranked = occurrences.join(F.broadcast(ranks), "term", "left")
+    else:
+        ranked = skew_safe_join(occurrences, ranks, ["term"], "left", {"left": occurrences})
+    rank = F.coalesce("rank", F.lit(_RARE_RANK))
+    is_outside = rank != _BAND_RANK
+    return (
+        ranked.where(is_first | is_outside)
+        .groupBy("all_terms", "key")
+        .agg(
+            F.first("whole", ignorenulls=True).alias("whole"),
+            F.collect_set(F.when(is_outside, _ranked(rank, F.col("place")))).alias("outside"),
+        )
+        .select("all_terms", "whole.*", "outside")
+    )
+
+
+def _code(term: Column, seed: int) -> Column:
+    return F.hash(term, F.lit(seed))
+
+
+def _ranked(rank: Column, value: Column) -> Column:
+    """One number that sorts by ``rank`` and has the 32-bit ``value`` in its lower half."""
+    return F.shiftleft(rank.cast("long"), 32) + value
+
+
+def _unranked(number: Column) -> Column:
+    return F.shiftright(F.shiftleft(number, 32), 32).cast("int")
+
+
 def _subset_signatures(codes: Column) -> Column:
     def dealt(held: Column, count: int, shift: int, sign: Callable[[Column], Column]) -> Column:
         def part(number: Column) -> Column:

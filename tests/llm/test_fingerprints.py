@@ -11,7 +11,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from stowage.llm import fingerprints
 from stowage.llm.fingerprints import SUBSETS, build_lexicon, fingerprint_texts, likeness
+from stowage.plans.inspection import walk
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, rows_as_documents, with_clashes
 from tests.support import assert_rows, column_of, physical_plan
 
@@ -31,6 +33,15 @@ def band_terms(texts) -> list[set[str]]:
     return [terms & band for terms in held]
 
 
+def subset_signatures(codes) -> str:
+    hashes = {}
+    for code in sorted(codes):
+        subset = (code >> 16) % 8 * 16 + code % 16
+        content = code.to_bytes(4, "little", signed=True)
+        hashes[subset] = xxhash.xxh64_intdigest(content, hashes.get(subset, 42))
+    return "".join(f"{hashes[at]:016x}"[:3] if at in hashes else "---" for at in range(SUBSETS))
+
+
 def test_the_lexicon_is_the_band(spark):
     lexicon = build_lexicon(documents_of(spark, TEXTS), 1.5, 3.8)
     expected = {xxhash.xxh64_intdigest(t.encode(), 42) for t in set().union(*band_terms(TEXTS))}
@@ -67,6 +78,44 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, settings):
     assert fingerprints_of(spark, TEXTS, broadcast_terms=0) == expected
 
 
+def test_only_a_row_per_text_and_rare_term_is_gathered(spark, settings):
+    settings("spark.sql.adaptive.enabled", False)
+    documents = documents_of(spark, TEXTS)
+    result = fingerprint_texts(documents, build_lexicon(documents, 1.5, 3.8))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan()
+    *_, gathering = (node for node in walk(plan) if "Aggregate" in node.nodeName())
+    source = next(n for n in walk(gathering.child()) if n.metrics().contains("numOutputRows"))
+    counts = Counter(term for text in TEXTS for term in set(re.findall("[a-z]+", text.lower())))
+    rare = sum(count == 1 for count in counts.values())
+    assert source.longMetric("numOutputRows").value() <= len(TEXTS) + rare < counts.total() / 4
+
+
+@pytest.mark.parametrize("stop_terms, least_share", [(1_000, 0.2), (4, 0.75), (0, 0.75), (20, 0.9)])
+def test_texts_are_topped_up_in_order(spark, monkeypatch, stop_terms, least_share):
+    monkeypatch.setattr(fingerprints, "_STOP_TERMS", stop_terms)
+    odd = [None, "", "the of and to in is a for", "qq ww ee rr tt yy uu", "The zz of xx"]
+    repeated = [(1, TEXTS[1]), (1, TEXTS[2]), *[(None, TEXTS[3]), (None, None)] * 2]
+    rows = [*enumerate(TEXTS + odd), *repeated]
+    held = {text or "": set(re.findall("[a-z]+", (text or "").lower())) for _, text in rows}
+    counts = Counter(term for terms in held.values() for term in terms)
+    idf = {term: math.log(len(held) / count) for term, count in counts.items()}
+    hashed = documents_of(spark, counts).select("text", F.hash(F.xxhash64("text"), F.lit(7)))
+    codes = dict(hashed.collect())
+
+    def signed_codes(terms: set[str]) -> list[int]:
+        band = {term for term in terms if 1.5 <= idf[term] <= 3.8}
+        spare = sorted(terms - band, key=lambda term: (idf[term] > 3.8, counts[term], codes[term]))
+        wanted = max(len(band), 5, math.ceil(len(terms) * least_share))
+        return [codes[term] for term in [*band, *spare][:wanted]]
+
+    documents = with_clashes(rows_as_documents(spark, rows), "whole", "codes", "outside", "band")
+    lexicon = build_lexicon(documents, 1.5, 3.8)
+    result = fingerprint_texts(documents, lexicon, seed=7, least_share=least_share)
+    expected = [(key, subset_signatures(signed_codes(held[text or ""]))) for key, text in set(rows)]
+    assert_rows(result.select("doc_id", F.substring_index("fingerprint", ":", -1)), expected)
+
+
 def test_odd_texts(spark):
     null, empty, blank, word, marks, *others = fingerprints_of(spark, ODD_TEXTS)
     assert null == empty == blank == marks
