op6_secret_scan: rule out texts without secrets more cheaply

Symptom: Scanning documents for secrets took 348 CPU seconds a GB, 324 of them in the JVM.
Evidence: Half of the JVM time lay in the stage that picks the texts for Python, whose one regular expression tried twelve alternatives at every character and let through any text with "key" or "pin" inside a word.
Fix: Plain substring searches go first, and a credential's name is sought only back from a colon or equals sign. The same secrets are found.
Effect: at 0.6 GB of input CPU 591 -> 437 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 3504 -> 2247 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 307 -> 300 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.frames import terms, whole_text
@@ -34,12 +34,14 @@ PATTERN_KINDS = tuple(_PATTERNS)
 #: All kinds, in the order in which findings with the same start are listed.
 KINDS = (*PATTERN_KINDS, "weak", "strong")
 
+_NAME = (
+    "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?"
+    "|(?:api|access|private|secret)[_-]?key|(?<![a-z])(?:pass|pin|auth))"
+)
 # Places where a credential stands: after its name, in a sentence, in a header or in a URL.
 _CREDENTIAL = re.compile(
-    r"""
-    (?: (?: pass(?:word|wd|phrase|code) | pwd | secret | token | credentials?
-          | (?:api|access|private|secret)[_-]?key | (?<![a-z])(?:pass|pin|auth) )
-        ["']? [ \t]*+ (?: := | => | [:=] ) [ \t]*+
+    rf"""
+    (?: {_NAME} ["']? [ \t]*+ (?: := | => | [:=] ) [ \t]*+
       | pass(?:word|phrase|code) \ (?:is|was) :? \ ++
       | (?<![a-z])bearer \ ++ )
     (?: "([^"\n]++)" | '([^'\n]++)' | ["']?([^\s"',;]*[^\s"',;.]) )
@@ -51,8 +53,6 @@ _CREDENTIAL = re.compile(
 _PLACEHOLDER = re.compile(
     r"\$[A-Z_]+|(?:\$[{(]|%\(|[{<\[]).*|[xX*.•_-]+|(?i:none|null|true|false|redacted)"
 )
-# Every match of the patterns above holds one of these, so other texts need not leave the JVM.
-_ANY_SIGN = "(?i)pass|pwd|secret|token|credential|key|pin|auth|bearer|@|akia|[0-9a-f]{24}"
 
 _SHORTEST_VALUE = 4
 _RESULT = "array<struct<kind: string, start: long, end: long, bits: double, patterns: string>>"
@@ -97,12 +97,30 @@ def scan_secrets(
     a column named ``secrets`` is replaced.
     """
     guesser = documents.sparkSession.sparkContext.broadcast(Guesser(dictionary))
-    text = F.when(whole_text().rlike(_ANY_SIGN), whole_text()).otherwise("")
+    text = F.when(_has_sign(whole_text()), whole_text()).otherwise("")
     return documents.withColumn(
         "secrets", in_batches(partial(_scan, guesser, strong_bits), text, _RESULT)
     )
 
 
+def _has_sign(text: Column) -> Column:
+    """True of every text that a pattern above can match. The others need not leave the JVM.
+
+    Java tries each branch and range of a regular expression at every character. So plain searches
+    go first, names are sought only back from a colon or equals sign, and the digits are listed.
+    """
+    lower = F.lower(text)
+    after_name = rf"""[:=](?<=(?i:{_NAME})["']?[ \t]?.|[ \t][ \t].)"""
+    return (
+        ((text.contains(":") | text.contains("=")) & text.rlike(after_name))
+        | (text.contains("://") & text.rlike(r"://[^\s/@]++@"))
+        | text.contains("AKIA")
+        | lower.contains("bearer ")
+        | (lower.contains("pass") & text.rlike("(?i)pass(?:word|phrase|code) (?:is|was)"))
+        | text.rlike("[0123456789abcdef]{24,}")
+    )
+
+
 def _scan(guesser: Broadcast, strong_bits: float, texts: pa.Array) -> pa.Array:
     def findings(text: str) -> list[_Finding]:
         found = [*_by_pattern(text), *_by_guess_cost(text, guesser.value, strong_bits)]
